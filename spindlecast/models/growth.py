@@ -1,24 +1,91 @@
-"""How a forest's ranking quality grows with each added tree."""
+"""How a forest's ranking quality grows with each added tree.
+
+Every row has one score per size, so this measures a hundred times as many scores as there are rows. To keep that
+cheap, scores cross the shuffle in arrays, one per size and band of scores, rather than one to a row.
+"""
+
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from spindlecast import settings
 from spindlecast.models.ensemble import TreeEnsemble
-from spindlecast.operators.roc import roc_area
+from spindlecast.operators.roc import area_from_bands, area_from_counts
+from spindlecast.sources.scratch import materialize
+
+# A band's edges are estimated from this many rows. With the most bands, edges take 8 kB per tree.
+_PROBES_PER_BAND = 50
+_MOST_BANDS = 1000
+
+_PACKED = "n_trees int, band int, pred array<double>, n_positive array<int>, n_negative array<int>"
 
 
 def area_by_size(forest: TreeEnsemble, labelled: DataFrame) -> list[float | None]:
     """The exact ROC area on `labelled` rows of the forest's first tree, of its first two, and so on."""
-    running_totals, n_trees = forest.running_totals(), len(forest.trees)
+    rows = materialize(labelled.select("label", *dict.fromkeys(forest.inputs)))
+    n_rows = rows.count()
+    n_bands = math.ceil(n_rows / settings.chunk_rows(rows.sparkSession))
+    vectors = rows.selectExpr("label", f"{forest.input_vector} AS vector")
+    if n_bands <= _MOST_BANDS:
+        packed = _packed_counts(forest, vectors, _band_edges(forest, vectors, n_rows, n_bands))
+        areas = area_from_bands(_tally_bands(packed), ["n_trees"])
+    else:
+        # With so many bands an array would hold next to nothing, and plain rows do as well.
+        packed = _packed_counts(forest, vectors, np.empty((len(forest.trees), 0)))
+        counts = packed.selectExpr("n_trees", "inline(arrays_zip(pred, n_positive, n_negative))")
+        areas = area_from_counts(counts, ["n_trees"], "pred")
+    by_size = {row.n_trees: row.auc for row in areas.collect()}
+    return [by_size.get(n_trees) for n_trees in range(1, len(forest.trees) + 1)]
+
+
+def _band_edges(forest: TreeEnsemble, vectors: DataFrame, n_rows: int, n_bands: int) -> np.ndarray:
+    """For each size, the scores that cut its rows into bands of similar length. They affect no result."""
+    if n_bands <= 1:
+        return np.empty((len(forest.trees), 0))
+    probes = vectors.sample(min(1.0, _PROBES_PER_BAND * n_bands / n_rows), seed=0).toArrow()["vector"].combine_chunks()
+    totals = forest.running_totals()(probes)
+    return np.array([np.quantile(total / n, np.arange(1, n_bands) / n_bands) for n, total in enumerate(totals, 1)])
+
+
+def _packed_counts(forest: TreeEnsemble, vectors: DataFrame, edges: np.ndarray) -> DataFrame:
+    """Per batch of rows, size and band: the distinct scores and their class counts. Ties thus never pile up."""
+    running_totals = forest.running_totals()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_positive = batch["label"].to_numpy(zero_copy_only=False) == 1
+            for n_trees, total in enumerate(running_totals(batch["vector"]), 1):
+                means = total / n_trees
+                scores, counts = np.unique(means, return_counts=True)
+                positives = np.bincount(scores.searchsorted(means[is_positive]), minlength=len(scores))
+                offsets = np.r_[0, scores.searchsorted(edges[n_trees - 1]), len(scores)].astype(np.int32)
+                bands = np.arange(len(offsets) - 1, dtype=np.int32)
+                yield pa.record_batch(
+                    {
+                        "n_trees": np.full_like(bands, n_trees),
+                        "band": bands,
+                        "pred": pa.ListArray.from_arrays(offsets, scores),
+                        "n_positive": pa.ListArray.from_arrays(offsets, positives.astype(np.int32)),
+                        "n_negative": pa.ListArray.from_arrays(offsets, (counts - positives).astype(np.int32)),
+                    }
+                )
+
+    return vectors.mapInArrow(pack, _PACKED)
+
 
-    @F.arrow_udf("array<double>")
-    def means_so_far(vectors: pa.Array) -> pa.Array:
-        means = np.column_stack(list(running_totals(vectors))) / np.arange(1, n_trees + 1)
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * n_trees, means.ravel())
+def _tally_bands(packed: DataFrame) -> DataFrame:
+    def tally(key: tuple, band: pa.Table) -> pa.Table:
+        scores, positives, negatives = (
+            band[name].combine_chunks().flatten().to_numpy() for name in ("pred", "n_positive", "n_negative")
+        )
+        _, rank = np.unique(scores, return_inverse=True)
+        positives, negatives = np.bincount(rank, positives), np.bincount(rank, negatives)
+        wins = (positives * (negatives.cumsum() - negatives / 2)).sum()
+        totals = {"n_positive": int(positives.sum()), "n_negative": int(negatives.sum()), "wins": float(wins)}
+        return pa.Table.from_pylist([{"n_trees": key[0], "band": key[1], **totals}])
 
-    staged = labelled.select("label", means_so_far.asNondeterministic()(F.expr(forest.input_vector)).alias("means"))
-    areas = roc_area(staged.selectExpr("label", "posexplode(means) AS (stage, pred)"), ["stage"])
-    by_stage = {row.stage: row.auc for row in areas.collect()}
-    return [by_stage.get(stage) for stage in range(n_trees)]
+    schema = "n_trees int, band int, n_positive bigint, n_negative bigint, wins double"
+    return packed.groupBy("n_trees", "band").applyInArrow(tally, schema)

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from spindlecast import settings
-from spindlecast.functions.columns import add_columns, aggregate, listed, named
+from spindlecast.functions.columns import add_columns, aggregate, listed, named, quoted
 from spindlecast.functions.metrics import change_rate
 from spindlecast.operators.skew import heavy_keys
 from spindlecast.panel import DISKS, Panel
@@ -20,11 +20,11 @@ from spindlecast.smart import LOOKBACK_DAYS
 def last_before(rows: DataFrame, values: Mapping[str, str], keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add, for each expression in `values`, its last non-null result on the earlier rows of the same key.
 
-    `order` ends in the unique row position. Ordinary keys take one window. The series of a heavy key is cut into
-    chunks of bounded size, each a window of its own, and a small side table hands every chunk what the chunks before
-    it left behind. That table joins on the window's own partitioning, so the rows are still shuffled only once.
+    `order` ends in the unique row position. An ordinary key is one window partition. The series of a heavy key is cut
+    into chunks of bounded size, each a partition of its own that starts with a seed row: what the chunks before it
+    left behind. Either way the rows are shuffled and sorted once.
     """
-    heavy = heavy_keys(rows, keys)
+    heavy, columns = heavy_keys(rows, keys), rows.columns
     if heavy is None:
         return add_columns(rows, {name: _last_earlier(value, keys, order) for name, value in values.items()})
 
@@ -32,17 +32,17 @@ def last_before(rows: DataFrame, values: Mapping[str, str], keys: Sequence[str],
     cuts = [*coarse, f"{position} DIV {settings.chunk_rows(rows.sparkSession)}"]
     chunk = {f"_chunk_{number}": f"if({heavy}, {cut}, NULL)" for number, cut in enumerate(cuts)}
     chunk_keys = [*keys, *chunk]
-    chunked = add_columns(rows, chunk)
+    sources = {name: value if value in columns else f"_for_{name}" for name, value in values.items()}
+    chunked = add_columns(rows, chunk | {sources[name]: value for name, value in values.items()})
 
-    closing = {name: f"max_by({value}, if({value} IS NULL, NULL, {position}))" for name, value in values.items()}
-    opening = {f"_carried_{name}": _last_earlier(name, keys, list(chunk)) for name in values}
-    carried = aggregate(chunked.where(heavy), chunk_keys, closing).selectExpr(*chunk_keys, *named(opening))
+    closing = {x: f"max_by({x}, if({x} IS NULL, NULL, {position}))" for x in sources.values()}
+    opening = {x: _last_earlier(x, keys, list(chunk)) for x in sources.values()}
+    seeds = aggregate(chunked.where(heavy), chunk_keys, closing).selectExpr(*chunk_keys, *named(opening))
 
-    in_chunk = add_columns(chunked, {name: _last_earlier(value, chunk_keys, order) for name, value in values.items()})
-    joined = in_chunk.join(carried, chunk_keys, "left")
-    return add_columns(joined, {name: f"coalesce({name}, _carried_{name})" for name in values}).select(
-        *rows.columns, *values
-    )
+    # A seed has no day or position, and nulls sort first.
+    in_chunk = {name: _last_earlier(source, chunk_keys, order) for name, source in sources.items()}
+    seeded = chunked.unionByName(seeds, allowMissingColumns=True)
+    return seeded.selectExpr(*map(quoted, columns), *named(in_chunk)).where(f"{position} IS NOT NULL")
 
 
 def _last_earlier(value: str, keys: Sequence[str], order: Sequence[str]) -> str:

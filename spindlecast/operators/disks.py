@@ -1,6 +1,7 @@
 """Facts about whole disks: when they were seen, how they reported, and what their metrics add up to."""
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +10,9 @@ from spindlecast.functions.metrics import sample_std
 from spindlecast.operators.ranking import first_per_group, top_per_group
 from spindlecast.operators.skew import lookup
 from spindlecast.panel import DISKS, Panel
-from spindlecast.smart import LOOKBACK_DAYS
+from spindlecast.period import Period
+from spindlecast.smart import LOOKBACK_DAYS, MONTH_DAYS
+from spindlecast.sources.scratch import materialize
 
 _AGGREGATES = {
     "count": "count({})".format,
@@ -79,6 +82,25 @@ def metric_stats(rows: DataFrame, metrics: Sequence[str], statistics: Sequence[s
     return aggregate(rows, panel.keys, {f"{x}_{name}": _AGGREGATES[name](x) for x in metrics for name in statistics})
 
 
+def day_with_history(
+    rows: DataFrame, day: date, metrics: Sequence[str], statistics: Sequence[str], days: int = MONTH_DAYS, panel: Panel = DISKS
+) -> DataFrame:
+    """The readings of one `day`, each with its disk's `metric_stats` over the `days` before; null without history.
+
+    For a single day this is cheaper than a window: the history collapses to a row per disk before it is shuffled.
+    """
+    history = rows.where(Period(day - timedelta(days), day - timedelta(1)).holds(panel.day))
+    stats = materialize(metric_stats(history, metrics, statistics, panel))
+    return lookup(rows.where(Period(day, day).holds(panel.day)), stats, panel.keys, spread_by=panel.position)
+
+
+def history_coverage(to_score: DataFrame, history: DataFrame, panel: Panel = DISKS) -> DataFrame:
+    """One row per disk of `to_score` with `history_days`, the days on which it occurs in `history`, and the last one."""
+    days = history.select(*panel.entity_day).distinct()
+    covered = aggregate(days, panel.keys, {"history_days": "count(*)", "last_history_dt": f"max({panel.day})"})
+    return distinct_disks(to_score, panel).join(covered, list(panel.keys), "left").fillna(0, ["history_days"])
+
+
 def summarize_disks(rows: DataFrame, metrics: Sequence[str], panel: Panel = DISKS) -> DataFrame:
     """One row per disk: how many rows and days it reported, from when to when, and all `metric_stats`.
 

@@ -3,8 +3,9 @@
 The window of N days for a reading dated d is d-N to d-1: the day itself never counts, and repeated readings all do.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,23 +16,7 @@ from spindlecast.panel import DISKS, Panel
 from spindlecast.period import Period
 from spindlecast.smart import MONTH_DAYS, WINDOWS
 
-# Each statistic of metric {x} over window {w}: from single rows, and from the digests of whole days.
-_FROM_ROWS = {
-    "mean": "avg({x}) {w}",
-    "max": "max({x}) {w}",
-    "min": "min({x}) {w}",
-    "sum": "sum({x}) {w}",
-    "count": "count({x}) {w}",
-    "std": "stddev_samp(_{x}_centred) {w}",
-}
-_FROM_DAYS = {
-    "mean": "sum({x}.total) {w} / nullif(sum({x}.n) {w}, 0)",
-    "max": "max({x}.high) {w}",
-    "min": "min({x}.low) {w}",
-    "sum": "sum({x}.total) {w}",
-    "count": "coalesce(sum({x}.n) {w}, 0)",
-    "std": "collect_list(if({x}.n > 0, {x}, NULL)) {w}",
-}
+STATISTICS = ("mean", "max", "min", "sum", "count", "std")
 
 
 @dataclass(frozen=True)
@@ -43,8 +28,8 @@ class Trailing:
     days: int
 
     def __post_init__(self) -> None:
-        if self.statistic not in _FROM_ROWS:
-            raise ValueError(f"unknown statistic {self.statistic!r}; choose from {listed(_FROM_ROWS)}")
+        if self.statistic not in STATISTICS:
+            raise ValueError(f"unknown statistic {self.statistic!r}; choose from {listed(STATISTICS)}")
         if self.days < 1:
             raise ValueError("a trailing window covers at least one day")
 
@@ -77,14 +62,54 @@ def with_trailing(rows: DataFrame, stats: Sequence[Trailing], panel: Panel = DIS
     return _over_rows(rows.where(f"NOT {heavy}"), stats, panel).unionByName(_over_days(rows.where(heavy), stats, panel))
 
 
-def _windowed(templates: dict[str, str], stats: Sequence[Trailing], panel: Panel) -> dict[str, str]:
-    series = f"PARTITION BY {listed(panel.keys)} ORDER BY {panel.day}"
-    return {
-        stat.name: templates[stat.statistic].format(
-            x=stat.metric, w=f"OVER ({series} RANGE BETWEEN {stat.days} PRECEDING AND 1 PRECEDING)"
-        )
-        for stat in stats
-    }
+@dataclass(frozen=True)
+class _Source:
+    """How to aggregate metric `{x}` from one kind of input row, and how to finish a spread from its aggregate."""
+
+    count: str
+    sum: str
+    min: str
+    max: str
+    spread: str
+    finish_std: Callable[[str], str]
+
+
+def _slide(rows: DataFrame, keep: Sequence[str], stats: Sequence[Trailing], source: _Source, panel: Panel) -> DataFrame:
+    """The columns in `keep` and `stats`, from one pass over each series.
+
+    Spark aggregates a sliding frame afresh for every day, so overlapping windows would read the same days again and
+    again. A metric's windows are instead cut into stretches that don't overlap, and put together from those. Counts
+    are differences of running counts, which is cheaper still; sums are not, as one huge value would then spoil all
+    later ones.
+    """
+    parts: dict[str, str] = {}
+
+    def part(template: str, metric: str, farthest: int | str, nearest: int) -> str:
+        frame = f"RANGE BETWEEN {farthest} PRECEDING AND {nearest} PRECEDING"
+        window = f"{template.format(x=metric)} OVER (PARTITION BY {listed(panel.keys)} ORDER BY {panel.day} {frame})"
+        return parts.setdefault(window, f"_part_{len(parts)}")
+
+    def stretches(template: str, stat: Trailing, shared_with: Collection[str]) -> list[str]:
+        ends = sorted({s.days for s in stats if s.metric == stat.metric and s.statistic in shared_with})
+        return [part(template, stat.metric, far, near + 1) for near, far in pairwise([0, *ends]) if far <= stat.days]
+
+    def formula(stat: Trailing) -> str:
+        if stat.statistic == "std":
+            return source.finish_std(part(source.spread, stat.metric, stat.days, 1))
+        if stat.statistic == "max":
+            return f"greatest({listed(stretches(source.max, stat, ['max']))}, NULL)"
+        if stat.statistic == "min":
+            return f"least({listed(stretches(source.min, stat, ['min']))}, NULL)"
+        so_far, too_old = (part(source.count, stat.metric, "UNBOUNDED", near) for near in (1, stat.days + 1))
+        count = f"({so_far} - {too_old})"
+        if stat.statistic == "count":
+            return count
+        total = " + ".join(f"coalesce({name}, 0D)" for name in stretches(source.sum, stat, ["sum", "mean"]))
+        return f"if({so_far} > {too_old}, ({total}){f' / {count}' if stat.statistic == 'mean' else ''}, NULL)"
+
+    formulas = {stat.name: formula(stat) for stat in stats}
+    windows = {name: f"coalesce({window}, 0L)" if "UNBOUNDED" in window else window for window, name in parts.items()}
+    return rows.selectExpr(*keep, *named(windows)).selectExpr(*keep, *named(formulas))
 
 
 def _metrics_of(stats: Iterable[Trailing], statistic: str | None = None) -> list[str]:
@@ -104,26 +129,23 @@ def _over_rows(rows: DataFrame, stats: Sequence[Trailing], panel: Panel) -> Data
     series = f"PARTITION BY {listed(panel.keys)} ORDER BY {panel.day}"
     whole_series = f"OVER ({series} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     centred = {f"_{name}_centred": f"{name} - {_origin(name, whole_series)}" for name in _metrics_of(stats, "std")}
-    return rows.selectExpr("*", *named(centred)).selectExpr(*rows.columns, *named(_windowed(_FROM_ROWS, stats, panel)))
+    source = _Source("count({x})", "sum({x})", "min({x})", "max({x})", "stddev_samp(_{x}_centred)", str)
+    return _slide(rows.selectExpr("*", *named(centred)), rows.columns, stats, source, panel)
 
 
 def _over_days(rows: DataFrame, stats: Sequence[Trailing], panel: Panel) -> DataFrame:
-    spread_metrics = _metrics_of(stats, "std")
-    digests = {}
-    for name in _metrics_of(stats):
-        fields = {"n": f"count({name})", "total": f"sum({name})", "low": f"min({name})", "high": f"max({name})"}
-        if name in spread_metrics:
-            fields |= {"mean": f"avg({name} - _{name}_origin)", "variance": f"var_pop({name} - _{name}_origin)"}
-        digests[name] = f"struct({listed(named(fields))})"
-
-    source = rows
-    if spread_metrics:
+    digests = {f"{x}_{figure}": f"{figure}({x})" for x in _metrics_of(stats) for figure in ("count", "sum", "min", "max")}
+    measured = rows
+    if spread_metrics := _metrics_of(stats, "std"):
         # One row per heavy key, and `heavy_keys` names a bounded number of them.
-        origins = aggregate(rows, panel.keys, {f"_{name}_origin": _origin(name) for name in spread_metrics})
-        source = rows.join(F.broadcast(origins), list(panel.keys))
-    days = aggregate(source, panel.entity_day, digests)
-    days = days.selectExpr(*panel.entity_day, *named(_windowed(_FROM_DAYS, stats, panel)))
-    days = add_columns(days, {stat.name: _pooled_std(stat.name) for stat in stats if stat.statistic == "std"})
+        origins = aggregate(rows, panel.keys, {f"_{x}_origin": _origin(x) for x in spread_metrics})
+        measured = rows.join(F.broadcast(origins), list(panel.keys))
+        for x in spread_metrics:
+            digests |= {f"{x}_centre": f"avg({x} - _{x}_origin)", f"{x}_variance": f"var_pop({x} - _{x}_origin)"}
+    digest = "struct({x}_count AS n, {x}_min AS low, {x}_max AS high, {x}_centre AS mean, {x}_variance AS variance)"
+    spread = f"collect_list(if({{x}}_count > 0, {digest}, NULL))"
+    source = _Source("sum({x}_count)", "sum({x}_sum)", "min({x}_min)", "max({x}_max)", spread, _pooled_std)
+    days = _slide(aggregate(measured, panel.entity_day, digests), panel.entity_day, stats, source, panel)
     return rows.join(days, list(panel.entity_day), "left")
 
 

@@ -162,9 +162,3 @@ def reconcile(run: FileRun) -> DataFrame:
             "n_values": "coalesce(sum(n_values), 0)",
         },
     )
-
-
-def import_deliveries(deliveries: Sequence[DataFrame], location: str) -> DataFrame:
-    """Store telemetry read from CSV as one input table, numbering its rows in delivery order in `row_id`."""
-    rows = typed(append_by_name(deliveries).drop("row_id"))
-    return write_table(rows.selectExpr("monotonically_increasing_id() AS row_id", "*"), location)

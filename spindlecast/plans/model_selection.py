@@ -5,6 +5,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from spindlecast.period import Period
 from spindlecast.plans.boosted_training import BoostedRun
 from spindlecast.plans.forest_training import LABELLED, fit_on, save_with_scores
 from spindlecast.plans.history_tables import archive_features
+from spindlecast.plans.parallel import map_in_parallel
 from spindlecast.plans.reports import report_roc_area, report_splits
 from spindlecast.plans.training_set import TrainingSet, inputs_with_full_history
 from spindlecast.smart import BOOSTED_VALIDATION, HORIZON_DAYS
@@ -64,8 +66,10 @@ def choose_forest_depth(
     tables: TrainingSet, location: str, depths: Sequence[int] = (4, 6, 8, 10), settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Fit a forest per depth limit and save the one that ranks the validation rows best. One row per depth."""
+    spark = tables.train.sparkSession
     with training_matrix(tables.train, tables.inputs.names, tables.inputs.metrics) as matrix:
-        forests = {depth: fit_forest(matrix, replace(settings, max_depth=depth)).model for depth in depths}
+        fits = map_in_parallel(spark, lambda depth: fit_forest(matrix, replace(settings, max_depth=depth)), depths)
+    forests = {depth: fit.model for depth, fit in zip(depths, fits)}
     splits = {"train": tables.train, "validation": tables.validation}
     areas = report_splits(
         {f"{name}_{depth}": forests[depth].score(rows, ["label"]) for depth in depths for name, rows in splits.items()},
@@ -74,7 +78,7 @@ def choose_forest_depth(
     chosen = best_of({depth: areas[f"validation_{depth}"] for depth in depths}) or min(depths)
     n_validation = save_with_scores(forests[chosen], tables.validation, location).count()
     return small_table(
-        tables.train.sparkSession,
+        spark,
         [
             (depth, matrix.n_rows, n_validation, areas[f"train_{depth}"], areas[f"validation_{depth}"], depth == chosen)
             for depth in depths
@@ -94,7 +98,8 @@ def compare_learners(
     The table `validation_scores` has a score column per learner.
     """
     with training_matrix(tables.train, tables.inputs.names, tables.inputs.metrics) as matrix:
-        forest, boosted = fit_forest(matrix, forest_settings).model, fit_boosted(matrix, boosting_settings).model
+        fits = [partial(fit_forest, matrix, forest_settings), partial(fit_boosted, matrix, boosting_settings)]
+        forest, boosted = map_in_parallel(tables.train.sparkSession, lambda fit: fit().model, fits)
     both = boosted.score(forest.score(tables.validation, ["*"], "forest"), [*LABELLED, "forest"], "boosted")
     blended = with_blend(materialize(both), {"forest": 1, "boosted": 1})
     scores = write_table(blended, files.join(location, "validation_scores"))
@@ -150,7 +155,7 @@ def walk_forward(
                 scored = candidates.selectExpr(*LABELLED, "double(NULL) AS pred")
         return scored.withColumns({"month_start": F.lit(month.start), "n_train": F.lit(matrix.n_rows).cast("bigint")})
 
-    scores = write_table(append_by_name(map(scores_of, months)), files.join(location, "scores"))
+    scores = write_table(append_by_name(map_in_parallel(fleet.spark, scores_of, months)), files.join(location, "scores"))
     report_roc_area(scores.where("pred IS NOT NULL"), "month_start", location)
     return scores
 

@@ -1,0 +1,20 @@
+"""Run a job's independent steps side by side."""
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_MOST_AT_ONCE = 4
+
+
+def map_in_parallel(spark: SparkSession, step: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """`step` of every item, in order. A fit is a chain of short Spark jobs, and alone it leaves executors idle between them."""
+    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+        return [future.result() for future in running]

@@ -12,6 +12,7 @@ from spindlecast.operators.changes import with_previous_values
 from spindlecast.operators.labels import drop_last_watched, label_by_record
 from spindlecast.panel import DISKS
 from spindlecast.period import Period
+from spindlecast.plans.parallel import map_in_parallel
 from spindlecast.smart import FOREST_TRAINING, FOREST_VALIDATION
 from spindlecast.sources import files
 from spindlecast.sources.fleet import Fleet
@@ -57,12 +58,12 @@ def build_training_set(
     if training.overlap(validation):
         raise ValueError(f"the training period {training} overlaps the validation period {validation}")
     inputs, faults = ChangeInputs(input_names), fleet.faults()
+    readings = {"train": fleet.logs(inputs.metrics, training), "validation": fleet.logs(inputs.metrics, validation)}
 
-    def pairs(period: Period) -> DataFrame:
-        return label_by_record(change_inputs(fleet.logs(inputs.metrics, period), inputs), faults)
+    def store(split: str) -> DataFrame:
+        pairs = label_by_record(change_inputs(readings[split], inputs), faults)
+        if split == "train":
+            pairs = drop_last_watched(pairs).where(is_trainable())
+        return write_table(pairs.drop("fault_time"), files.join(location, split))
 
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        return write_table(rows.drop("fault_time"), files.join(location, name))
-
-    train = drop_last_watched(pairs(training)).where(is_trainable())
-    return TrainingSet(inputs, store(train, "train"), store(pairs(validation), "validation"))
+    return TrainingSet(inputs, *map_in_parallel(fleet.spark, store, list(readings)))

@@ -1,12 +1,23 @@
 """The fleet disk by disk: who is in it, since when, and how each one reports."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spindlecast.operators import disks
 from spindlecast.panel import DISKS
+from spindlecast.period import Period
 from spindlecast.plans.first_seen import build_first_seen
 from spindlecast.queries import sql
-from spindlecast.smart import LEVEL_METRICS, MAX_METRICS, SCORED_TEST_SET, USED_METRICS
+from spindlecast.smart import (
+    BOOSTED_SCORING,
+    FOREST_VALIDATION,
+    LEVEL_METRICS,
+    MAX_METRICS,
+    MONTH_DAYS,
+    SCORED_TEST_SET,
+    USED_METRICS,
+)
 from spindlecast.sources.fleet import LOGS, TEST_LOGS, Fleet
 from spindlecast.sources.scratch import new_folder
 
@@ -50,6 +61,34 @@ RESTRICT_TO_ACTIVE_SQL = f"""
     FROM {sql.LOGS} SEMI JOIN (FROM {sql.TEST_LOGS} WHERE test_set = 'b') USING ({sql.DISK})"""
 
 
+def scoring_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The disks about to be scored, with how many of the 30 days before the scoring period the archive has for each."""
+    fleet, eve = Fleet(spark, folder), BOOSTED_SCORING.start - timedelta(1)
+    to_score = fleet.test_logs((), BOOSTED_SCORING, SCORED_TEST_SET)
+    return disks.history_coverage(to_score, fleet.logs((), Period(eve, eve).with_lead_in(MONTH_DAYS - 1)))
+
+
+SCORING_COVERAGE_SQL = f"""
+    SELECT {sql.DISK}, count(DISTINCT dt) AS history_days, max(dt) AS last_history_dt
+    FROM (SELECT DISTINCT {sql.DISK} FROM {sql.TEST_LOGS} WHERE test_set = 'b' AND {sql.AUGUST})
+    LEFT JOIN (FROM {sql.LOGS} WHERE dt BETWEEN DATE '2018-07-02' AND DATE '2018-07-31') USING ({sql.DISK})
+    GROUP BY ALL"""
+
+
+def one_day_history_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The last validation day's readings, each with its disk's means and maxima over the 30 days before."""
+    day, statistics = FOREST_VALIDATION.end, ("mean", "max")
+    readings = Fleet(spark, folder).logs(MAX_METRICS, Period(day, day).with_lead_in(MONTH_DAYS))
+    return disks.day_with_history(readings, day, MAX_METRICS, statistics).selectExpr(
+        *DISKS.identity, *(column for x in MAX_METRICS for column in (x, f"{x}_mean", f"{x}_max"))
+    )
+
+
+_MONTH_STATS = f"{{x}}, {sql.over_days('avg', 30)} AS {{x}}_mean, {sql.over_days('max', 30)} AS {{x}}_max"
+ONE_DAY_HISTORY_STATS_SQL = f"""
+    SELECT {sql.IDENTITY}, {sql.each(_MONTH_STATS, MAX_METRICS)} FROM {sql.LOGS} QUALIFY dt = DATE '2018-07-31'"""
+
+
 def earliest_row_per_disk(spark: SparkSession, folder: str) -> DataFrame:
     """Each disk's first whole reading: its condition when it joined the fleet."""
     return disks.earliest_rows(Fleet(spark, folder).logs(USED_METRICS)).selectExpr(*DISKS.identity, *USED_METRICS)

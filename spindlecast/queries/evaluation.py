@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spindlecast.functions.labels import split_name
 from spindlecast.models.ensemble import BOOSTED, FOREST
 from spindlecast.models.growth import area_by_size
+from spindlecast.models.inputs import ChangeInputs
 from spindlecast.operators import alert_quality, roc
 from spindlecast.operators.alerts import daily_top_k
 from spindlecast.operators.labels import label_by_first_fault
@@ -101,13 +102,29 @@ def alert_budget_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return alert_quality.sweep_budgets(_archive_scores(fleet, folder, FOREST_VALIDATION), fleet.faults(), LARGEST_BUDGET)
 
 
-_RANKED_SCORES = f"""(
-    SELECT *, row_number() OVER (PARTITION BY dt ORDER BY pred DESC, {sql.DISK}, row_id) AS alert_rank
-    FROM {sql.forest_scores(sql.LOGS, sql.VALIDATION)})"""
+def _ranked_sql(scores: str) -> str:
+    rank = f"row_number() OVER (PARTITION BY dt ORDER BY pred DESC, {sql.DISK}, row_id)"
+    return f"(SELECT *, {rank} AS alert_rank FROM {scores})"
+
+
+_RANKED_SCORES = _ranked_sql(sql.forest_scores(sql.LOGS, sql.VALIDATION))
 ALERT_BUDGET_SWEEP_SQL = f"""
     SELECT setting AS k, * EXCLUDE setting FROM {_sweep_sql(_RANKED_SCORES, "range(1, 101)", "alert_rank <= setting")}"""
 
 
+def daily_alert_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """One row with the disk-level precision, recall and F1 of the month of daily alerts, now that its faults are known."""
+    fleet, forest = Fleet(spark, folder), load_model(spark, folder, FOREST)
+    daily = fleet.daily(ChangeInputs(forest.inputs).metrics)
+    alerts = daily_top_k(scoring.forest_scores_on_delivery(daily, forest, FOREST_SCORING))
+    return alert_quality.alert_quality(alerts, daily.where(f"dt = file_day AND {FOREST_SCORING.holds()}"), fleet.faults())
+
+
+_ON_DELIVERY = sql.forest_scores(sql.DAILY, f"dt = file_day AND {sql.SEPTEMBER}", dated_by="file_day")
+DAILY_ALERT_QUALITY_SQL = f"""
+    SELECT * EXCLUDE setting FROM {_sweep_sql(_ranked_sql(_ON_DELIVERY), "range(19, 20)", "alert_rank <= setting")}"""
+
+
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Disk-level precision, recall and F1 of the saved boosted model's first crossings over a grid of thresholds."""
     fleet = Fleet(spark, folder)

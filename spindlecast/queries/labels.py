@@ -66,6 +66,17 @@ DROP_NEGATIVES_NEAR_FAULT_SQL = f"""
     WHERE days_to_fault IS NULL OR days_to_fault NOT BETWEEN 31 AND 60"""
 
 
+def drop_post_fault_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled readings without those dated after their disk's first fault, which have nothing left to predict."""
+    fleet = Fleet(spark, folder)
+    kept = labels.drop_after_fault(labels.label_by_first_fault(fleet.logs(()), fleet.faults()))
+    return kept.select(*DISKS.identity, "fault_time", "label")
+
+
+DROP_POST_FAULT_ROWS_SQL = f"""
+    SELECT {sql.IDENTITY}, fault_time, label FROM {sql.with_first_fault(sql.LOGS)} WHERE (dt > fault_time) IS NOT TRUE"""
+
+
 def time_to_failure_target(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading with a regression target: the days left until its disk's first fault, limited to the horizon."""
     fleet = Fleet(spark, folder)

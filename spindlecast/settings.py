@@ -7,6 +7,23 @@ from pyspark.sql import SparkSession
 HEAVY_KEY_ROWS = "spark.spindlecast.heavyKeyRows"
 CHUNK_ROWS = "spark.spindlecast.chunkRows"
 
+_WIDE_TABLE_DEFAULTS = {
+    # Whole-stage code generation puts all columns of an operator into one method. For telemetry that method grows past
+    # the 8000 bytes that the JVM compiles, and a plain scan then takes ten times as long. With these limits narrow
+    # operators are still fused, and wide ones get generated code that is split into small methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.maxFields": "20",
+    # Readings compress to a few bytes each, so Spark's smallest partition of 1 MB is already seconds of window work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
+
+def tune_for_wide_tables(spark: SparkSession) -> None:
+    """Adapt Spark's defaults to tables of many metrics. A value that the session sets itself is left alone."""
+    for name, value in _WIDE_TABLE_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def heavy_key_rows(spark: SparkSession) -> int:
     """From about this many rows on, a key is spread over several tasks."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlecast.period import Period
+from spindlecast.settings import tune_for_wide_tables
 from spindlecast.sources import files
 from spindlecast.sources.faults import fault_records
 from spindlecast.sources.telemetry import readings
@@ -28,14 +29,18 @@ class Fleet:
     def __init__(self, spark: SparkSession, folder: str, locations: Mapping[str, str] | None = None):
         if unknown := set(locations or {}) - set(TABLES):
             raise ValueError(f"unknown tables {sorted(unknown)}; choose from {', '.join(TABLES)}")
+        tune_for_wide_tables(spark)
         self.spark = spark
         self._locations = {name: files.join(folder, f"{name}.parquet") for name in TABLES} | dict(locations or {})
         self._opened: dict[str, DataFrame] = {}
 
+    def location(self, name: str) -> str:
+        return self._locations[name]
+
     def table(self, name: str) -> DataFrame:
         """The table as delivered. Its files are listed once, so every step of a job sees the same ones."""
         if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(self._locations[name])
+            self._opened[name] = self.spark.read.parquet(self.location(name))
         return self._opened[name]
 
     def logs(self, metrics: Sequence[str] | None = None, period: Period | None = None) -> DataFrame:

@@ -42,13 +42,20 @@ def typed(telemetry: DataFrame, metrics: Sequence[str] | None = None) -> DataFra
 
 def readings(telemetry: DataFrame, metrics: Sequence[str] | None = None, period: Period | None = None) -> DataFrame:
     """The `typed` rows that name a disk and a valid day, in `period` if one is given. Repeats stay."""
-    if period is None:
-        return typed(telemetry, metrics).where(HAS_DISK_AND_DAY)
-    if isinstance(telemetry.schema["dt"].dataType, IntegralType):
-        # A range on the stored number reaches the Parquet scan, which a range on the parsed date cannot.
-        in_range = telemetry.where(f"dt BETWEEN {day_number(period.start)} AND {day_number(period.end)}")
-        return readings(in_range, metrics)
-    return readings(telemetry, metrics).where(period.holds())
+    if period is not None:
+        telemetry = telemetry.where(_delivered_within(telemetry, period))
+    return typed(telemetry, metrics).where(HAS_DISK_AND_DAY)
+
+
+def _delivered_within(telemetry: DataFrame, period: Period) -> str:
+    """The period as a range on `dt` in its delivered form. That reaches the Parquet scan; the parsed date cannot."""
+    delivered_as, first, last = telemetry.schema["dt"].dataType, day_number(period.start), day_number(period.end)
+    if isinstance(delivered_as, DateType):
+        return period.holds()
+    if isinstance(delivered_as, IntegralType):
+        return f"dt BETWEEN {first} AND {last}"
+    compact, dashed = f"dt BETWEEN '{first:08}' AND '{last:08}'", f"dt BETWEEN '{period.start}' AND '{period.end}'"
+    return f"{compact} AND length(dt) = 8 OR {dashed} AND length(dt) = 10"
 
 
 def append_by_name(tables: Iterable[DataFrame]) -> DataFrame:
