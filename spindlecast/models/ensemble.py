@@ -105,8 +105,8 @@ class TreeEnsemble:
         position = {name: number for number, name in enumerate(self.inputs)}
         tables = []
         for tree in self.trees:
-            children = np.column_stack([tree.left_child, tree.right_child]).astype(np.intp)
-            leaves = np.flatnonzero(children[:, 0] == LEAF)
+            children = np.column_stack([tree.right_child, tree.left_child]).astype(np.intp)
+            leaves = np.flatnonzero(children[:, 1] == LEAF)
             children[leaves] = leaves[:, None]
             columns = np.array([position.get(name, 0) for name in tree.split_feature], np.intp)
             tables.append((tree.depth, columns, np.array(tree.threshold), children.ravel(), np.array(tree.node_value)))
@@ -119,8 +119,8 @@ class TreeEnsemble:
             for depth, columns, thresholds, children, node_values in tables:
                 node = np.zeros(len(vectors), np.intp)
                 for _ in range(depth):
-                    goes_right = values.take(row_starts + columns.take(node)) > thresholds.take(node)
-                    node = children.take(2 * node + goes_right)
+                    goes_left = values.take(row_starts + columns.take(node)) <= thresholds.take(node)
+                    node = children.take(2 * node + goes_left)
                 total = total + node_values.take(node)
                 yield total
 

@@ -1,4 +1,4 @@
-"""Judge alert policies by disks rather than rows: was each disk's first alert a timely warning of its fault?"""
+"""Rate alert policies by disks rather than rows: was each disk's first alert a timely warning of its fault?"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -19,6 +19,10 @@ _PROBES_PER_HEAVY_KEY = 100
 # Beyond the largest this many, a key holds too small a share of the table to hold up a stage.
 _MOST_HEAVY_KEYS = 10_000
 
+# Salts are hashed to partitions, and it takes several per partition to fill those evenly.
+_SALTS_PER_PARTITION = 8
+_MOST_SALTS = 16_384
+
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """SQL that is true for the rows of keys too large for one task, or None if there are no such keys.
@@ -47,7 +51,7 @@ def lookup(
     heavy = heavy_keys(rows, keys)
     if heavy is None:
         return rows.join(table.hint("merge"), list(keys), how)
-    n_salts = settings.shuffle_partitions(rows.sparkSession)
+    n_salts = min(_SALTS_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession), _MOST_SALTS)
     salted = rows.selectExpr("*", f"if({heavy}, pmod(hash({spread_by}), {n_salts}), 0) AS _salt")
     repeated = table.selectExpr("*", f"explode(sequence(0, if({heavy}, {n_salts - 1}, 0))) AS _salt")
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

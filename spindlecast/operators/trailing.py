@@ -201,22 +201,32 @@ def with_delivered_means(rows: DataFrame, totals: DataFrame, means: Sequence[Tra
     """Add trailing means to the `rows` of `period`, from those `delivered_totals` that had arrived by the row's day.
 
     A sliding window cannot leave out what came too late for one day and in time for the next. Each total is therefore
-    handed to the days that it counts for, at most one window length of them, and summed there.
+    handed to the days that it counts for, at most one window length of them. There it is summed into the stretch
+    between two window ends that its age falls in, and the windows are put together from those.
     """
     if not means:
         return rows
+    ends = sorted({mean.days for mean in means})
     first_day = f"unix_date(greatest(date_add(dt, 1), file_day, DATE '{period.start}'))"
-    last_day = f"unix_date(least(date_add(dt, {max(mean.days for mean in means)}), DATE '{period.end}'))"
+    last_day = f"unix_date(least(date_add(dt, {ends[-1]}), DATE '{period.end}'))"
+    stretch = "CASE " + " ".join(f"WHEN _for_day - unix_date(dt) <= {end} THEN {end}" for end in ends) + " END"
+    parts = [f"{metric}_{part}" for metric in _metrics_of(means) for part in ("sum", "count")]
+
     # Shuffling first lets the totals be repeated and summed again within one task.
     handed_on = (
         totals.where(f"{first_day} <= {last_day}")
         .repartition(*DISKS.keys)
         .selectExpr("*", f"explode(sequence({first_day}, {last_day})) AS _for_day")
+        .selectExpr(*DISKS.keys, "date_from_unix_date(_for_day) AS dt", f"{stretch} AS _stretch", *parts)
+    )
+    sums = f"struct({listed(f'sum({part}) AS {part}' for part in parts)})"
+    stretches = aggregate(handed_on, [*DISKS.entity_day, "_stretch"], {"_sums": sums})
+    days = aggregate(
+        stretches, DISKS.entity_day, {f"_to_{end}": f"any_value(if(_stretch = {end}, _sums, NULL), true)" for end in ends}
     )
-    handed_on = add_columns(handed_on, {"dt": "date_from_unix_date(_for_day)", "_age": "_for_day - unix_date(dt)"})
 
-    def summed(mean: Trailing, part: str) -> str:
-        return f"sum(if(_age <= {mean.days}, {mean.metric}_{part}, NULL))"
+    def total(mean: Trailing, part: str) -> str:
+        return " + ".join(f"coalesce(_to_{end}.{mean.metric}_{part}, 0)" for end in ends if end <= mean.days)
 
-    quotients = {mean.name: f"try_divide({summed(mean, 'sum')}, {summed(mean, 'count')})" for mean in means}
-    return rows.join(aggregate(handed_on, DISKS.entity_day, quotients), list(DISKS.entity_day), "left")
+    quotients = {mean.name: f"try_divide({total(mean, 'sum')}, {total(mean, 'count')})" for mean in means}
+    return rows.join(days.selectExpr(*DISKS.entity_day, *named(quotients)), list(DISKS.entity_day), "left")

@@ -4,6 +4,7 @@ Each merge gives the table that a full rebuild would, and applying it twice is t
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -79,6 +80,14 @@ def build_trailing_table(readings: DataFrame, location: str, stats: Sequence[Tra
     table.write(_with_features(readings.select(*_feature_sources(stats)), stats))
 
 
+def _spans_around(rows: DataFrame, days: int) -> DataFrame:
+    """Per disk and month, the stretch `_from` to `_to` that covers everything within `days` of the disk's `rows`."""
+    spans = rows.selectExpr(
+        *DISKS.keys, f"date_sub(dt, {days}) AS _from", f"least(date_add(dt, {days}), DATE '{date.max}') AS _to"
+    ).selectExpr("*", "explode(sequence(trunc(_from, 'month'), _to, INTERVAL 1 MONTH)) AS month")
+    return aggregate(spans, [*DISKS.keys, "month"], {"_from": "min(_from)", "_to": "max(_to)"})
+
+
 def refresh_trailing_table(late: DataFrame, location: str, stats: Sequence[Trailing]) -> DataFrame:
     """Merge late readings into that table, and return the rows concerned with their `merge_action`.
 
@@ -88,10 +97,9 @@ def refresh_trailing_table(late: DataFrame, location: str, stats: Sequence[Trail
     table, reach = DatedTable(late.sparkSession, location, "month"), max(stat.days for stat in stats)
     table.finish_merge()
     late = materialize(late.select(*_feature_sources(stats)))
-    spans = aggregate(late, DISKS.keys, {"_from": f"date_sub(min(dt), {reach})", "_to": f"date_add(max(dt), {reach})"})
-    months = table.dates_of(spans.selectExpr("explode(sequence(trunc(_from, 'month'), _to, INTERVAL 1 MONTH)) AS month"))
-    stored = table.read(late.selectExpr("*", _MONTH).schema).where(table.is_one_of(months))
-    nearby = lookup(stored, spans, DISKS.keys, "inner").where("dt BETWEEN _from AND _to")
+    spans = _spans_around(late, reach)
+    stored = table.read(late.selectExpr("*", _MONTH).schema).where(table.is_one_of(table.dates_of(spans)))
+    nearby = lookup(stored, spans, [*DISKS.keys, "month"], "inner").where("dt BETWEEN _from AND _to")
     others = nearby.join(late, DISKS.position, "left_anti").select(*late.columns)
 
     late_before = Trailing("_late", "count", reach)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spindlecast import settings
-from spindlecast.functions.columns import add_columns, aggregate, array_of, listed, quoted
+from spindlecast.functions.columns import add_columns, array_of, listed, quoted
 from spindlecast.functions.metrics import finite
 from spindlecast.operators.profile import narrowest_type, per_column
 from spindlecast.operators.skew import lookup

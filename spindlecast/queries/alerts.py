@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from spindlecast.models.ensemble import BOOSTED, FOREST
 from spindlecast.operators.alerts import daily_top_k, daily_top_new_disks, fold_into_tickets
 from spindlecast.operators.ranking import with_blend
-from spindlecast.panel import DISKS
 from spindlecast.plans import alerting, scoring
 from spindlecast.plans.first_seen import build_first_seen
 from spindlecast.queries import sql

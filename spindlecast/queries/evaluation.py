@@ -15,7 +15,7 @@ from spindlecast.plans import scoring
 from spindlecast.plans.first_seen import build_first_seen
 from spindlecast.plans.model_selection import best_of
 from spindlecast.queries import sql
-from spindlecast.smart import BOOSTED_SCORING, FOREST_TRAINING, FOREST_VALIDATION, LEVEL_METRICS
+from spindlecast.smart import BOOSTED_SCORING, FOREST_SCORING, FOREST_TRAINING, FOREST_VALIDATION, LEVEL_METRICS
 from spindlecast.sources.fleet import FAULTS, Fleet
 from spindlecast.sources.model_store import load_model
 from spindlecast.sources.scratch import new_folder

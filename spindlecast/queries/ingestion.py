@@ -23,7 +23,7 @@ _FIELD = "nullif(fields[list_position(names, '{x}')], '')"
 _NUMBER = "CASE WHEN lower({field}) != 'nan' THEN try_cast({field} AS DOUBLE) END"
 _IS_BAD = r"""NOT ({field} = '' OR lower({field}) = 'nan' OR
     regexp_full_match({field}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(coalesce(try_cast({field} AS DOUBLE), 'inf')))"""
-_JUDGED_LINES = f"""(
+_CHECKED_LINES = f"""(
     SELECT *, {sql.each(_FIELD + " AS {x}", ["serial_number", "manufacturer"])},
            CASE WHEN regexp_full_match({_FIELD.format(x="model")}, '[0-9]{{1,9}}') THEN {_FIELD.format(x="model")}::INT END AS model,
            {sql.day(_FIELD.format(x="dt"))} AS dt,
@@ -51,7 +51,7 @@ def ingest_telemetry_csv(spark: SparkSession, folder: str) -> DataFrame:
 INGEST_TELEMETRY_CSV_SQL = f"""
     SELECT line_id, file_name, serial_number, manufacturer, model, dt,
            {sql.each(_NUMBER.format(field=_FIELD) + " AS {x}", USUAL_METRICS)}
-    FROM {_JUDGED_LINES} WHERE verdict = 'ok'"""
+    FROM {_CHECKED_LINES} WHERE verdict = 'ok'"""
 
 
 def csv_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +60,7 @@ def csv_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CSV_DELIVERY_AUDIT_SQL = f"""
-    SELECT file_name, verdict, count(*) AS n_lines, min(line_no) AS first_line_no FROM {_JUDGED_LINES} GROUP BY ALL"""
+    SELECT file_name, verdict, count(*) AS n_lines, min(line_no) AS first_line_no FROM {_CHECKED_LINES} GROUP BY ALL"""
 
 
 def scan_projected(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +75,7 @@ SCAN_PROJECTED_SQL = f"""
         SELECT list(feature ORDER BY seq_no) FROM feature_manifest WHERE ensemble = 'forest' AND list_name = 'raw'),
     lines AS (
         SELECT *, list_transform(wanted, lambda name: fields[list_position(names, name)]) AS texts
-        FROM (SELECT *, (FROM needed) AS wanted FROM {_JUDGED_LINES})
+        FROM (SELECT *, (FROM needed) AS wanted FROM {_CHECKED_LINES})
         WHERE verdict IN ('ok', 'bad_number') AND list_has_all(names, wanted))
     SELECT line_id, {sql.DISK}, dt, list_transform(texts, lambda field: {_NUMBER.format(field="field")}) AS metrics
     FROM lines WHERE NOT list_bool_or(list_transform(texts, lambda field: {_IS_BAD.format(field="field")}))"""

@@ -57,7 +57,7 @@ def files_lacking(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, metrics: Sequence[str], check_all_metrics: bool = True) -> DataFrame:
-    """Bind each line but the headers to its file's header by name, type it, and judge it.
+    """Bind each line but the headers to its file's header by name, type it, and check it.
 
     The result has the line's columns, `manufacturer`, the key columns, `metrics`, and two more: `has_all_columns` says
     whether the header has the key columns and metrics, and `verdict` is the first of no_header, field_count, bad_key,
@@ -99,5 +99,5 @@ def parse_lines(lines: DataFrame, metrics: Sequence[str], check_all_metrics: boo
              WHEN dt IS NULL THEN 'bad_day'
              WHEN NOT forall(_checked, i -> {field} = '' OR {is_number} OR lower({field}) = 'nan') THEN 'bad_number'
              ELSE '{READABLE}' END"""
-    judged = {"has_all_columns": "coalesce(has_all_columns, false)", "verdict": verdict}
-    return add_columns(bound, values).selectExpr(*lines.columns, *wanted, *named(judged))
+    findings = {"has_all_columns": "coalesce(has_all_columns, false)", "verdict": verdict}
+    return add_columns(bound, values).selectExpr(*lines.columns, *wanted, *named(findings))

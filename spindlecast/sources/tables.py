@@ -38,11 +38,6 @@ def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def is_complete(spark: SparkSession, location: str) -> bool:
-    """Whether a write of the whole table at `location` ran to its end."""
-    return files.exists(spark, files.join(location, "_SUCCESS"))
-
-
 @dataclass(frozen=True)
 class DatedTable:
     """A table with one folder per value of the date column `by`, so that a change rewrites only the dates it touches."""

@@ -55,7 +55,7 @@ def _delivered_within(telemetry: DataFrame, period: Period) -> str:
     if isinstance(delivered_as, IntegralType):
         return f"dt BETWEEN {first} AND {last}"
     compact, dashed = f"dt BETWEEN '{first:08}' AND '{last:08}'", f"dt BETWEEN '{period.start}' AND '{period.end}'"
-    return f"{compact} AND length(dt) = 8 OR {dashed} AND length(dt) = 10"
+    return f"({compact} OR {dashed}) AND if(length(dt) = 8, {compact}, {dashed})"
 
 
 def append_by_name(tables: Iterable[DataFrame]) -> DataFrame:

@@ -11,7 +11,6 @@ from spindlecast.models.inputs import ChangeInputs
 from spindlecast.operators.alerts import as_alerts, daily_top_k
 from spindlecast.operators.changes import fill_from_previous, with_previous_delivered
 from spindlecast.panel import DISKS
-from spindlecast.period import Period
 from spindlecast.plans.scoring import forest_scores_on_delivery
 from spindlecast.smart import ALERTS_PER_DAY, LOOKBACK_DAYS
 from spindlecast.sources.feed import DailyFeed
