@@ -105,14 +105,20 @@ def first_seen(spark: SparkSession, data: str, out: str) -> DataFrame:
 
 
 @command
-def history_training_table(spark: SparkSession, data: str, out: str, period: Period = smart.BOOSTED_TRAINING) -> DataFrame:
+def history_training_table(
+    spark: SparkSession, data: str, out: str, period: Period = smart.BOOSTED_TRAINING
+) -> DataFrame:
     """Store the boosted model's labelled training table."""
     return history_tables.build_training_table(Fleet(spark, data), out, period)
 
 
 @command
 def history_scoring_table(
-    spark: SparkSession, data: str, out: str, period: Period = smart.BOOSTED_SCORING, test_set: str = smart.SCORED_TEST_SET
+    spark: SparkSession,
+    data: str,
+    out: str,
+    period: Period = smart.BOOSTED_SCORING,
+    test_set: str = smart.SCORED_TEST_SET,
 ) -> DataFrame:
     """Store the boosted model's features for a set of disks to be scored."""
     return history_tables.build_scoring_table(Fleet(spark, data), out, period, test_set)
@@ -148,7 +154,12 @@ def train_forest(
 
 @command
 def daily_alerts(
-    spark: SparkSession, data: str, model: str, out: str, period: Period = smart.FOREST_SCORING, k: int = smart.ALERTS_PER_DAY
+    spark: SparkSession,
+    data: str,
+    model: str,
+    out: str,
+    period: Period = smart.FOREST_SCORING,
+    k: int = smart.ALERTS_PER_DAY,
 ) -> DataFrame:
     """Export each day's riskiest readings under a saved forest."""
     return alerting.raise_daily_alerts(Fleet(spark, data), load_model(spark, model, FOREST), out, period, k)
@@ -176,7 +187,9 @@ def retrain_and_alert(
 ) -> DataFrame:
     """Retrain the forest and export the daily alerts that it raises."""
     inputs, settings = _inputs(spark, features, FOREST), ForestSettings(n_trees=trees)
-    return forest_training.retrain_and_raise_alerts(Fleet(spark, data), out, inputs, training, validation, period, k, settings)
+    return forest_training.retrain_and_raise_alerts(
+        Fleet(spark, data), out, inputs, training, validation, period, k, settings
+    )
 
 
 @command
@@ -207,14 +220,17 @@ def boost_and_alert(
     trees: int = BoostingSettings.n_trees,
 ) -> DataFrame:
     """Train the boosted model in restartable stages, and export its threshold alerts."""
-    run = BoostedRun(Fleet(spark, data), out, _inputs(spark, features, BOOSTED), training, BoostingSettings(n_trees=trees))
+    run = BoostedRun(
+        Fleet(spark, data), out, _inputs(spark, features, BOOSTED), training, BoostingSettings(n_trees=trees)
+    )
     return run.raise_alerts(period, test_set)
 
 
 @command
 def stream_ingest(spark: SparkSession, feed: str, out: str, quarantine: str, work: str, every: str = "") -> DataFrame:
     """Load the files arriving in a daily feed into a typed table."""
-    return ingest_feed(DailyFeed(spark, feed, StructType.fromDDL(FEED_SCHEMA)), out, quarantine, work, every=every).finish()
+    source = DailyFeed(spark, feed, StructType.fromDDL(FEED_SCHEMA))
+    return ingest_feed(source, out, quarantine, work, every=every).finish()
 
 
 @command

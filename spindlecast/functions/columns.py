@@ -36,7 +36,9 @@ def aggregate(rows: DataFrame, keys: Sequence[str], expressions: Mapping[str, st
     return rows.groupBy(*keys).agg(totals).select(*keys, "_totals.*")
 
 
-def stack_by_name(rows: DataFrame, keep: Sequence[str], name: str, fields: Mapping[str, Mapping[str, str]]) -> DataFrame:
+def stack_by_name(
+    rows: DataFrame, keep: Sequence[str], name: str, fields: Mapping[str, Mapping[str, str]]
+) -> DataFrame:
     """Turn each wide row into one row per entry of `fields`; column `name` says which entry it is."""
     structs = (f"struct('{entry}' AS {name}, {listed(named(values))})" for entry, values in fields.items())
     return rows.selectExpr(*keep, f"inline({array_of(structs)})")

@@ -14,7 +14,8 @@ def day_from_number(number: str) -> str:
     first_of_month = f"make_date(int({number} DIV 10000 % 10000), least(greatest({month}, 1), 12), 1)"
     candidate = f"date_add({first_of_month}, {day} - 1)"
     day_exists = f"({day} BETWEEN 1 AND 28 OR day({candidate}) = {day})"
-    return f"if({number} BETWEEN 10000101 AND 99991231 AND {month} BETWEEN 1 AND 12 AND {day_exists}, {candidate}, NULL)"
+    month_exists = f"{number} BETWEEN 10000101 AND 99991231 AND {month} BETWEEN 1 AND 12"
+    return f"if({month_exists} AND {day_exists}, {candidate}, NULL)"
 
 
 def day_from_iso(text: str) -> str:

@@ -35,8 +35,9 @@ def _sweep(alerts: DataFrame, faults: DataFrame, n_steps: int, n_due: int) -> Da
         .join(first_faults(faults), list(DISKS.keys), "left")
     )
     ranges = aggregate(firsts, ["from_step", "to_step"], {"n_alerted": "count(*)", "n_hit": f"count_if({is_timely()})"})
+    every_step = alerts.sparkSession.range(n_steps, numPartitions=1)
     steps = ranges.selectExpr("explode(sequence(from_step, to_step)) AS step", "n_alerted", "n_hit").unionByName(
-        alerts.sparkSession.range(n_steps, numPartitions=1).selectExpr("int(id) AS step", "0L AS n_alerted", "0L AS n_hit")
+        every_step.selectExpr("int(id) AS step", "0L AS n_alerted", "0L AS n_hit")
     )
     return aggregate(steps, ["step"], {"n_alerted": "sum(n_alerted)", "n_hit": "sum(n_hit)"}).selectExpr(
         "step",
@@ -65,7 +66,8 @@ def sweep_thresholds(scored: DataFrame, faults: DataFrame, lowest: int, highest:
     # The nearest grid point is found by arithmetic; the comparison that decides is the one that the policy makes.
     nearest = f"rint(pred * {out_of})"
     highest_passed = f"if(pred > {nearest} / {out_of}, {nearest}, {nearest} - 1)"
-    alerts = add_columns(scored, {"from_step": f"int({highest} - least(greatest({highest_passed}, {lowest - 1}), {highest}))"})
+    within_grid = f"least(greatest({highest_passed}, {lowest - 1}), {highest})"
+    alerts = add_columns(scored, {"from_step": f"int({highest} - {within_grid})"})
     quality = _sweep(alerts, faults, highest - lowest + 1, count_due(scored, faults))
     return quality.selectExpr(
         f"{highest} - step AS grid_no", f"({highest} - step) / {out_of} AS threshold", *QUALITY_COLUMNS

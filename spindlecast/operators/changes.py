@@ -122,4 +122,4 @@ def with_changes(rows: DataFrame, metrics: Sequence[str], rate_cap: float | None
 def with_acceleration(rows: DataFrame, metrics: Sequence[str], panel: Panel = DISKS) -> DataFrame:
     """Given `x_diff`, add the change before it, `x_diff_shift`, and the signed ratio of the two, `x_diff_ratio`."""
     lagged = with_previous_row(rows, [f"{name}_diff" for name in metrics], panel)
-    return add_columns(lagged, {f"{name}_diff_ratio": f"try_divide({name}_diff, {name}_diff_shift)" for name in metrics})
+    return add_columns(lagged, {f"{x}_diff_ratio": f"try_divide({x}_diff, {x}_diff_shift)" for x in metrics})

@@ -60,7 +60,7 @@ def merge_first_seen(known: DataFrame, rows: DataFrame, panel: Panel = DISKS) ->
 
 
 def with_age(rows: DataFrame, first_days: DataFrame, panel: Panel = DISKS) -> DataFrame:
-    """Add `first_time` from a stored `first_seen` table, and `time_to_first`, the days since. Unknown disks get nulls."""
+    """Add `first_time` from a stored `first_seen` table and `time_to_first`, the days since; null if unknown."""
     dated = lookup(rows, first_days.select(*panel.keys, "first_time"), panel.keys, spread_by=panel.position)
     return dated.selectExpr("*", f"datediff({panel.day}, first_time) AS time_to_first")
 
@@ -83,7 +83,12 @@ def metric_stats(rows: DataFrame, metrics: Sequence[str], statistics: Sequence[s
 
 
 def day_with_history(
-    rows: DataFrame, day: date, metrics: Sequence[str], statistics: Sequence[str], days: int = MONTH_DAYS, panel: Panel = DISKS
+    rows: DataFrame,
+    day: date,
+    metrics: Sequence[str],
+    statistics: Sequence[str],
+    days: int = MONTH_DAYS,
+    panel: Panel = DISKS,
 ) -> DataFrame:
     """The readings of one `day`, each with its disk's `metric_stats` over the `days` before; null without history.
 
@@ -95,7 +100,7 @@ def day_with_history(
 
 
 def history_coverage(to_score: DataFrame, history: DataFrame, panel: Panel = DISKS) -> DataFrame:
-    """One row per disk of `to_score` with `history_days`, the days on which it occurs in `history`, and the last one."""
+    """One row per disk of `to_score`, with the number of days on which it occurs in `history` and the last one."""
     days = history.select(*panel.entity_day).distinct()
     covered = aggregate(days, panel.keys, {"history_days": "count(*)", "last_history_dt": f"max({panel.day})"})
     return distinct_disks(to_score, panel).join(covered, list(panel.keys), "left").fillna(0, ["history_days"])
@@ -121,7 +126,12 @@ def summarize_disks(rows: DataFrame, metrics: Sequence[str], panel: Panel = DISK
     reporting = aggregate(
         words,
         panel.keys,
-        {"n_rows": "sum(n_rows)", "n_days": "sum(bit_count(days))", "first_dt": "min(first_dt)", "last_dt": "max(last_dt)"},
+        {
+            "n_rows": "sum(n_rows)",
+            "n_days": "sum(bit_count(days))",
+            "first_dt": "min(first_dt)",
+            "last_dt": "max(last_dt)",
+        },
     )
     return reporting.join(metric_stats(rows, metrics, list(_AGGREGATES), panel), list(panel.keys))
 

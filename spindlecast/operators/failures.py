@@ -13,7 +13,9 @@ from spindlecast.panel import DISKS
 from spindlecast.smart import HORIZON_DAYS, MONTH_DAYS
 
 
-def _days_before(rows: DataFrame, events: DataFrame, nearest: int, farthest: int, totals: Mapping[str, str]) -> DataFrame:
+def _days_before(
+    rows: DataFrame, events: DataFrame, nearest: int, farthest: int, totals: Mapping[str, str]
+) -> DataFrame:
     """Pair each fault in `events` with its disk's daily `totals`, from `nearest` to `farthest` days before it.
 
     Only readings near a fault are shuffled, and they are reduced to days before they meet a disk's several faults.
@@ -76,7 +78,7 @@ def screen_by_correlation(labelled: DataFrame, features: Sequence[str], at_least
     """Each feature's Pearson correlation with the 0/1 `label`, over the rows that have the feature.
 
     It is null if either side is constant. `selected` marks the features whose correlation is `at_least` that strong.
-    With a 0/1 label the correlation follows from each class's count, mean and variance, so one scan serves all features.
+    With a 0/1 label it follows from each class's count, mean and variance, so one scan serves all features.
     """
     moments = {"n": "count({x})", "mean": "avg({x})", "variance": "var_pop({x})", "low": "min({x})", "high": "max({x})"}
     classes = per_column(labelled, features, moments, by=["label"])

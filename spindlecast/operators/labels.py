@@ -53,7 +53,9 @@ def attach_faults(rows: DataFrame, faults: DataFrame) -> DataFrame:
     records = (
         _distinct_records(faults)
         .selectExpr("*", f"{earlier} AS n_earlier")
-        .selectExpr(*DISKS.keys, "fault_time", "tag", "explode(sequence(n_earlier + 1, n_earlier + n_copies)) AS fault_no")
+        .selectExpr(
+            *DISKS.keys, "fault_time", "tag", "explode(sequence(n_earlier + 1, n_earlier + n_copies)) AS fault_no"
+        )
     )
     return add_columns(lookup(rows, records, DISKS.keys), {**_TAG_OR_NONE, "fault_no": "coalesce(fault_no, 0)"})
 

@@ -71,7 +71,9 @@ def with_standings(rows: DataFrame, group: Sequence[str], scores: Mapping[str, s
     )
     result = rows
     for name, score in scores.items():
-        of_score = standings.where(f"_standing = '{name}'").selectExpr(*group, f"_score AS {score}", f"_share AS {name}")
+        of_score = standings.where(f"_standing = '{name}'").selectExpr(
+            *group, f"_score AS {score}", f"_share AS {name}"
+        )
         result = result.join(of_score, [*group, score], "left")
     return result.select(*rows.columns, *scores)
 

@@ -134,7 +134,7 @@ def _over_rows(rows: DataFrame, stats: Sequence[Trailing], panel: Panel) -> Data
 
 
 def _over_days(rows: DataFrame, stats: Sequence[Trailing], panel: Panel) -> DataFrame:
-    digests = {f"{x}_{figure}": f"{figure}({x})" for x in _metrics_of(stats) for figure in ("count", "sum", "min", "max")}
+    digests = {f"{x}_{part}": f"{part}({x})" for x in _metrics_of(stats) for part in ("count", "sum", "min", "max")}
     measured = rows
     if spread_metrics := _metrics_of(stats, "std"):
         # One row per heavy key, and `heavy_keys` names a bounded number of them.
@@ -172,12 +172,14 @@ def with_deviations(
     """Given the trailing means, add each value's difference from them; without its sign for `unsigned` windows."""
     deviations = {}
     for mean in trailing("mean", metrics, windows):
-        difference = f"{mean.metric} - {mean.name}"
-        deviations[deviation_name(mean.metric, mean.days)] = f"abs({difference})" if mean.days in unsigned else difference
+        signed = f"{mean.metric} - {mean.name}"
+        deviations[deviation_name(mean.metric, mean.days)] = f"abs({signed})" if mean.days in unsigned else signed
     return add_columns(rows, deviations)
 
 
-def with_anomaly_score(rows: DataFrame, metrics: Sequence[str], days: int = MONTH_DAYS, panel: Panel = DISKS) -> DataFrame:
+def with_anomaly_score(
+    rows: DataFrame, metrics: Sequence[str], days: int = MONTH_DAYS, panel: Panel = DISKS
+) -> DataFrame:
     """Add `anomaly_score`, the most standard deviations that any metric lies from its own trailing mean.
 
     `n_usable` counts the metrics behind the score: those with a value today and a history that is not constant.
@@ -221,9 +223,8 @@ def with_delivered_means(rows: DataFrame, totals: DataFrame, means: Sequence[Tra
     )
     sums = f"struct({listed(f'sum({part}) AS {part}' for part in parts)})"
     stretches = aggregate(handed_on, [*DISKS.entity_day, "_stretch"], {"_sums": sums})
-    days = aggregate(
-        stretches, DISKS.entity_day, {f"_to_{end}": f"any_value(if(_stretch = {end}, _sums, NULL), true)" for end in ends}
-    )
+    side_by_side = {f"_to_{end}": f"any_value(if(_stretch = {end}, _sums, NULL), true)" for end in ends}
+    days = aggregate(stretches, DISKS.entity_day, side_by_side)
 
     def total(mean: Trailing, part: str) -> str:
         return " + ".join(f"coalesce(_to_{end}.{mean.metric}_{part}, 0)" for end in ends if end <= mean.days)

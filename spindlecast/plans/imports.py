@@ -1,7 +1,6 @@
 """Turn a fleet's CSV files into the Parquet input tables that all other jobs read."""
 
 from collections.abc import Mapping
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +21,9 @@ def import_monthly_logs(spark: SparkSession, template: str, period: Period, loca
 def import_daily_files(spark: SparkSession, template: str, period: Period, location: str) -> DataFrame:
     """Store the files that a path such as `feed/smart_%Y%m%d.csv` names over `period`, with their `file_day`."""
     run = _read_run(spark, template, period)
-    day_of_file = F.create_map(*map(F.lit, chain.from_iterable((name, days.end) for name, days in run.requested.items())))
-    return _store_numbered(run.rows.withColumn("file_day", day_of_file[F.col("source_file")]).drop("source_file"), location)
+    day_of_file = F.map_from_arrays(F.lit(list(run.requested)), F.lit([days.end for days in run.requested.values()]))
+    dated = run.rows.withColumn("file_day", day_of_file[F.col("source_file")]).drop("source_file")
+    return _store_numbered(dated, location)
 
 
 def import_test_sets(spark: SparkSession, file_of_set: Mapping[str, str], location: str) -> DataFrame:

@@ -28,7 +28,9 @@ _FILES_IN_LOG = 20
 
 def audit_lines(lines: DataFrame) -> DataFrame:
     """Count each file's lines by verdict, with the number of the first such line. Nothing is written."""
-    return aggregate(parse_lines(lines, ()), ["file_name", "verdict"], {"n_lines": "count(*)", "first_line_no": "min(line_no)"})
+    return aggregate(
+        parse_lines(lines, ()), ["file_name", "verdict"], {"n_lines": "count(*)", "first_line_no": "min(line_no)"}
+    )
 
 
 def load_lines(lines: DataFrame, table: str, quarantine: str, metrics: Sequence[str] = USUAL_METRICS) -> DataFrame:
@@ -96,7 +98,9 @@ def store_faults(deliveries: Mapping[str, DataFrame], location: str) -> DataFram
 
 def combine_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of several telemetry tables, `typed` and aligned by name, with the table's name in `source_table`."""
-    return append_by_name(typed(table).select(F.lit(name).alias("source_table"), "*") for name, table in sources.items())
+    return append_by_name(
+        typed(table).select(F.lit(name).alias("source_table"), "*") for name, table in sources.items()
+    )
 
 
 def files_of_period(template: str, period: Period) -> dict[str, Period]:

@@ -50,8 +50,10 @@ def _latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return first_per_group(deliveries, DISKS.entity_day, [f"{source_rank} DESC", "file_day DESC", "row_id DESC"])
 
 
-def build_latest_readings(sources: Mapping[str, DataFrame], location: str, metrics: Sequence[str] = USUAL_METRICS) -> None:
-    """Store by day the last delivered reading of each disk and day. `sources` maps names in `SOURCE_ORDER` to readings."""
+def build_latest_readings(
+    sources: Mapping[str, DataFrame], location: str, metrics: Sequence[str] = USUAL_METRICS
+) -> None:
+    """Store the last delivered reading of each disk and day. `sources` maps names in `SOURCE_ORDER` to readings."""
     latest = _latest_deliveries(_as_deliveries(sources, metrics))
     DatedTable(latest.sparkSession, location).write(latest)
 

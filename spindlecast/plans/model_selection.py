@@ -63,7 +63,10 @@ def choose_forest_size(tables: TrainingSet, location: str, settings: ForestSetti
 
 
 def choose_forest_depth(
-    tables: TrainingSet, location: str, depths: Sequence[int] = (4, 6, 8, 10), settings: ForestSettings = ForestSettings()
+    tables: TrainingSet,
+    location: str,
+    depths: Sequence[int] = (4, 6, 8, 10),
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Fit a forest per depth limit and save the one that ranks the validation rows best. One row per depth."""
     spark = tables.train.sparkSession
@@ -155,7 +158,9 @@ def walk_forward(
                 scored = candidates.selectExpr(*LABELLED, "double(NULL) AS pred")
         return scored.withColumns({"month_start": F.lit(month.start), "n_train": F.lit(matrix.n_rows).cast("bigint")})
 
-    scores = write_table(append_by_name(map_in_parallel(fleet.spark, scores_of, months)), files.join(location, "scores"))
+    scores = write_table(
+        append_by_name(map_in_parallel(fleet.spark, scores_of, months)), files.join(location, "scores")
+    )
     report_roc_area(scores.where("pred IS NOT NULL"), "month_start", location)
     return scores
 
@@ -193,7 +198,9 @@ def eliminate_features(
 
     good_enough = max(area or 0.0 for _, area in steps) - tolerance
     selected = [fit for fit, area in steps if (area or 0.0) >= good_enough][-1]
-    save_feature_lists(fleet.spark, files.join(run.location, "selected"), BOOSTED, selected.model.raw, selected.model.inputs)
+    save_feature_lists(
+        fleet.spark, files.join(run.location, "selected"), BOOSTED, selected.model.raw, selected.model.inputs
+    )
     return small_table(
         fleet.spark,
         [

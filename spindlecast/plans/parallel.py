@@ -14,7 +14,10 @@ _MOST_AT_ONCE = 4
 
 
 def map_in_parallel(spark: SparkSession, step: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """`step` of every item, in order. A fit is a chain of short Spark jobs, and alone it leaves executors idle between them."""
+    """`step` of every item, in order.
+
+    A fit is a chain of short Spark jobs, and on its own it leaves the executors idle between them.
+    """
     with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
         return [future.result() for future in running]

@@ -22,7 +22,8 @@ def _feed_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the saved forest's risk score for every reading in the archive."""
-    return scoring.store_archive_scores(Fleet(spark, folder), load_model(spark, folder, FOREST), new_folder(spark, "scores"))
+    forest = load_model(spark, folder, FOREST)
+    return scoring.store_archive_scores(Fleet(spark, folder), forest, new_folder(spark, "scores"))
 
 
 SCORE_ROWS_SQL = f"FROM {sql.forest_scores(sql.LOGS)}"
@@ -30,7 +31,8 @@ SCORE_ROWS_SQL = f"FROM {sql.forest_scores(sql.LOGS)}"
 
 def daily_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Export and return the 19 riskiest readings of each daily file, as the saved forest saw them on that day."""
-    return alerting.raise_daily_alerts(Fleet(spark, folder), load_model(spark, folder, FOREST), new_folder(spark, "alerts"))
+    forest = load_model(spark, folder, FOREST)
+    return alerting.raise_daily_alerts(Fleet(spark, folder), forest, new_folder(spark, "alerts"))
 
 
 DAILY_ALERTS_SQL = f"""
@@ -45,7 +47,8 @@ def daily_alerts_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DAILY_ALERTS_BACKFILL_SQL = f"""
-    SELECT 'A' AS manufacturer, model, serial_number, dt, alert_rank, row_id, pred FROM {sql.top_scores(_SEPTEMBER_SCORES)}"""
+    SELECT 'A' AS manufacturer, model, serial_number, dt, alert_rank, row_id, pred
+    FROM {sql.top_scores(_SEPTEMBER_SCORES)}"""
 
 
 def segment_top_k(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +58,8 @@ def segment_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SEGMENT_TOP_K_SQL = f"""
-    SELECT dt, model, alert_rank, serial_number, row_id, pred FROM {sql.top_scores(_SEPTEMBER_SCORES, per="dt, model")}"""
+    SELECT dt, model, alert_rank, serial_number, row_id, pred
+    FROM {sql.top_scores(_SEPTEMBER_SCORES, per="dt, model")}"""
 
 
 def first_alert_per_disk(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,15 +80,17 @@ def daily_top_k_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 DAILY_TOP_K_WITHOUT_REPEATS_SQL = f"""
     WITH RECURSIVE candidates AS MATERIALIZED (
-        SELECT dt, list({{'serial_number': serial_number, 'model': model, 'pred': pred, 'id': model || '_' || serial_number}}
+        SELECT dt, list(struct_pack(serial_number, model, pred, id := model || '_' || serial_number)
                         ORDER BY pred DESC, {sql.DISK}) AS ranked
         FROM (SELECT {sql.DISK}, dt, max(pred) AS pred FROM {_SEPTEMBER_SCORES} GROUP BY ALL) GROUP BY dt),
     days AS (
-        SELECT DATE '2018-08-31' AS day, (SELECT any_value(ranked) FROM candidates)[:0] AS picked, []::VARCHAR[] AS alerted
+        SELECT DATE '2018-08-31' AS day, (SELECT any_value(ranked) FROM candidates)[:0] AS picked,
+               []::VARCHAR[] AS alerted
         UNION ALL
         SELECT day, picked, alerted || coalesce(list_transform(picked, lambda disk: disk.id), [])
         FROM (
-            SELECT day + 1 AS day, list_filter(ranked, lambda disk: NOT list_contains(alerted, disk.id))[:19] AS picked, alerted
+            SELECT day + 1 AS day, alerted,
+                   list_filter(ranked, lambda disk: NOT list_contains(alerted, disk.id))[:19] AS picked
             FROM days LEFT JOIN candidates ON dt = day + 1 WHERE day < DATE '2018-09-30'))
     SELECT day AS dt, alert_rank, disk.serial_number, disk.model, disk.pred
     FROM (SELECT day, generate_subscripts(picked, 1)::INT AS alert_rank, unnest(picked) AS disk FROM days)"""
@@ -94,7 +100,9 @@ def saved_model_threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Export and return each disk's first day on which the saved boosted model scores it above its threshold."""
     fleet, boosted = Fleet(spark, folder), load_model(spark, folder, BOOSTED)
     first_seen = build_first_seen(fleet, new_folder(spark, "first-seen"))
-    return alerting.raise_threshold_alerts(fleet, boosted, first_seen, new_folder(spark, "alerts"), SAVED_MODEL_THRESHOLD)
+    return alerting.raise_threshold_alerts(
+        fleet, boosted, first_seen, new_folder(spark, "alerts"), SAVED_MODEL_THRESHOLD
+    )
 
 
 SAVED_MODEL_THRESHOLD_ALERTS_SQL = sql.first_crossings(sql.SET_B_SCORES)
@@ -106,7 +114,9 @@ def blend_scores(spark: SparkSession, folder: str) -> DataFrame:
     first_seen = build_first_seen(fleet, new_folder(spark, "first-seen"))
     by_forest = scoring.forest_scores(fleet.logs, load_model(spark, folder, FOREST), period)
     by_boosting = scoring.boosted_archive_scores(fleet, load_model(spark, folder, BOOSTED), first_seen, period)
-    both = by_forest.withColumnRenamed("pred", "forest_pred").join(by_boosting.selectExpr("row_id", "pred AS boosted_pred"), "row_id")
+    both = by_forest.withColumnRenamed("pred", "forest_pred").join(
+        by_boosting.selectExpr("row_id", "pred AS boosted_pred"), "row_id"
+    )
     return with_blend(materialize(both), {"forest_pred": 1, "boosted_pred": 1})
 
 
@@ -115,5 +125,6 @@ BLEND_SCORES_SQL = f"""
                + percent_rank() OVER (PARTITION BY dt ORDER BY boosted_pred)) / 2 AS blend
     FROM (SELECT {sql.IDENTITY}, pred AS forest_pred FROM {sql.forest_scores(sql.LOGS, sql.VALIDATION)})
     JOIN (
-        SELECT row_id, pred AS boosted_pred FROM {sql.boosted_scores(sql.with_means(sql.LOGS, MEAN_METRICS), sql.VALIDATION)}
+        SELECT row_id, pred AS boosted_pred
+        FROM {sql.boosted_scores(sql.with_means(sql.LOGS, MEAN_METRICS), sql.VALIDATION)}
     ) USING (row_id)"""

@@ -27,7 +27,9 @@ def _of_all_used(suffix: str) -> str:
 def lag_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading with the day and the values of its disk's previous reading, unfilled."""
     lagged = changes.with_previous_row(Fleet(spark, folder).logs(USED_METRICS), ["dt", *USED_METRICS])
-    return lagged.selectExpr(*DISKS.identity, "dt_shift AS previous_dt", *USED_METRICS, f"{_of_all_used('_shift')} AS shifts")
+    return lagged.selectExpr(
+        *DISKS.identity, "dt_shift AS previous_dt", *USED_METRICS, f"{_of_all_used('_shift')} AS shifts"
+    )
 
 
 LAG_METRICS_SQL = f"""
@@ -50,7 +52,9 @@ FORWARD_FILL_SQL = f"""
 def change_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's filled metrics, with arrays of their previous values, changes and capped change rates."""
     shifted = changes.with_previous_values(Fleet(spark, folder).logs(USED_METRICS), USED_METRICS)
-    arrays = {"shifts": _of_all_used("_shift"), "diffs": _of_all_used("_diff"), "diff_rates": _of_all_used("_diff_rate")}
+    arrays = {
+        "shifts": _of_all_used("_shift"), "diffs": _of_all_used("_diff"), "diff_rates": _of_all_used("_diff_rate")
+    }
     return changes.with_changes(shifted, USED_METRICS).selectExpr(*DISKS.identity, *USED_METRICS, *named(arrays))
 
 
@@ -75,10 +79,13 @@ BOUNDED_LOOKBACK_SQL = f"""
 
 def usage_features(spark: SparkSession, folder: str) -> DataFrame:
     """Sector health, I/O volume, and use per day and per power cycle, from each reading's own values."""
-    return Fleet(spark, folder).logs().selectExpr(*DISKS.identity, f"{POWER_ON_DAYS} AS power_on_days", *named(USAGE_FEATURES))
+    return Fleet(spark, folder).logs().selectExpr(
+        *DISKS.identity, f"{POWER_ON_DAYS} AS power_on_days", *named(USAGE_FEATURES)
+    )
 
 
-USAGE_FEATURES_SQL = f"SELECT {sql.IDENTITY}, smart_9raw / 24 AS power_on_days, {sql.usage('power_on_days')} FROM {sql.LOGS}"
+USAGE_FEATURES_SQL = f"""
+    SELECT {sql.IDENTITY}, smart_9raw / 24 AS power_on_days, {sql.usage("power_on_days")} FROM {sql.LOGS}"""
 
 
 def change_acceleration(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +96,8 @@ def change_acceleration(spark: SparkSession, folder: str) -> DataFrame:
     return accelerated.selectExpr(*DISKS.identity, *columns)
 
 
-_ACCELERATION = "{x}_diff, lag({x}_diff) OVER disk AS {x}_diff_shift, {x}_diff / nullif({x}_diff_shift, 0) AS {x}_diff_ratio"
+_ACCELERATION = """
+    {x}_diff, lag({x}_diff) OVER disk AS {x}_diff_shift, {x}_diff / nullif({x}_diff_shift, 0) AS {x}_diff_ratio"""
 CHANGE_ACCELERATION_SQL = f"""
     SELECT {sql.IDENTITY}, {sql.each(_ACCELERATION, ERROR_COUNTERS)}
     FROM (
@@ -109,15 +117,17 @@ def daily_top_changes(spark: SparkSession, folder: str) -> DataFrame:
     return top.select("dt", "change_rank", "row_id", *DISKS.keys, "change_rate")
 
 
+_REMAPPING_RATES = f"""(
+    SELECT *, smart_5raw_shift AS previous,
+           coalesce(abs((coalesce(smart_5raw, previous) - previous) / nullif(previous, 0)), -1) AS pred
+    FROM {sql.with_previous(sql.LOGS, ["smart_5raw"])})"""
 DAILY_TOP_CHANGES_SQL = f"""
     SELECT dt, alert_rank AS change_rank, row_id, {sql.DISK}, pred AS change_rate
-    FROM {sql.top_scores(f'''(
-        SELECT *, coalesce(abs((coalesce(smart_5raw, smart_5raw_shift) - smart_5raw_shift) / nullif(smart_5raw_shift, 0)), -1) AS pred
-        FROM {sql.with_previous(sql.LOGS, ["smart_5raw"])})''')}"""
+    FROM {sql.top_scores(_REMAPPING_RATES)}"""
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The model matrix of the whole archive: the saved forest's inputs as one array in their saved order, and the label."""
+    """The archive's model matrix: the saved forest's inputs as one array in their saved order, and the label."""
     fleet = Fleet(spark, folder)
     inputs = ChangeInputs(load_feature_lists(spark, folder, FOREST).inputs)
     labelled = label_by_first_fault(change_inputs(fleet.logs(inputs.metrics), inputs), fleet.faults())

@@ -39,11 +39,13 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     return every_split.join(areas, "split_name", "left").fillna(0, ["n_positive", "n_negative"])
 
 
-_SPLIT_SCORES = sql.with_first_fault(sql.forest_scores(sql.LOGS, f"{sql.SPLIT} IS NOT NULL"))
+_SPLIT_SCORES = f"""(
+    SELECT *, {sql.SPLIT} AS split_name
+    FROM {sql.with_first_fault(sql.forest_scores(sql.LOGS, f"{sql.SPLIT} IS NOT NULL"))})"""
 ROC_AUC_SQL = f"""
     SELECT split_name, coalesce(n_positive, 0) AS n_positive, coalesce(n_negative, 0) AS n_negative, auc
     FROM (SELECT unnest(['train', 'validation']) AS split_name)
-    LEFT JOIN {sql.roc_area(f"(SELECT *, {sql.SPLIT} AS split_name FROM {_SPLIT_SCORES})", "split_name")} USING (split_name)"""
+    LEFT JOIN {sql.roc_area(_SPLIT_SCORES, "split_name")} USING (split_name)"""
 
 
 def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +88,8 @@ def _sweep_sql(scores: str, grid: str, fires: str) -> str:
         WITH scored AS MATERIALIZED (
             SELECT *, coalesce(fault_time - dt BETWEEN 0 AND 30, false) AS timely FROM {sql.with_first_fault(scores)}),
         grid AS (SELECT range::INT AS setting FROM {grid}),
-        first_alerts AS (SELECT setting, {sql.DISK}, arg_min(timely, dt) AS hit FROM grid JOIN scored ON {fires} GROUP BY ALL),
+        first_alerts AS (
+            SELECT setting, {sql.DISK}, arg_min(timely, dt) AS hit FROM grid JOIN scored ON {fires} GROUP BY ALL),
         counts AS (
             SELECT setting, (SELECT count(DISTINCT ({sql.DISK})) FROM scored WHERE timely) AS n_due,
                    count(hit) AS n_alerted, count(*) FILTER (hit) AS n_hit
@@ -99,7 +102,9 @@ def _sweep_sql(scores: str, grid: str, fires: str) -> str:
 def alert_budget_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Disk-level precision, recall and F1 on the validation period for every daily budget up to 100 alerts."""
     fleet = Fleet(spark, folder)
-    return alert_quality.sweep_budgets(_archive_scores(fleet, folder, FOREST_VALIDATION), fleet.faults(), LARGEST_BUDGET)
+    return alert_quality.sweep_budgets(
+        _archive_scores(fleet, folder, FOREST_VALIDATION), fleet.faults(), LARGEST_BUDGET
+    )
 
 
 def _ranked_sql(scores: str) -> str:
@@ -109,15 +114,18 @@ def _ranked_sql(scores: str) -> str:
 
 _RANKED_SCORES = _ranked_sql(sql.forest_scores(sql.LOGS, sql.VALIDATION))
 ALERT_BUDGET_SWEEP_SQL = f"""
-    SELECT setting AS k, * EXCLUDE setting FROM {_sweep_sql(_RANKED_SCORES, "range(1, 101)", "alert_rank <= setting")}"""
+    SELECT setting AS k, * EXCLUDE setting
+    FROM {_sweep_sql(_RANKED_SCORES, "range(1, 101)", "alert_rank <= setting")}"""
 
 
 def daily_alert_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """One row with the disk-level precision, recall and F1 of the month of daily alerts, now that its faults are known."""
+    """The disk-level precision, recall and F1 of the month of daily alerts, now that its faults are known."""
     fleet, forest = Fleet(spark, folder), load_model(spark, folder, FOREST)
     daily = fleet.daily(ChangeInputs(forest.inputs).metrics)
     alerts = daily_top_k(scoring.forest_scores_on_delivery(daily, forest, FOREST_SCORING))
-    return alert_quality.alert_quality(alerts, daily.where(f"dt = file_day AND {FOREST_SCORING.holds()}"), fleet.faults())
+    return alert_quality.alert_quality(
+        alerts, daily.where(f"dt = file_day AND {FOREST_SCORING.holds()}"), fleet.faults()
+    )
 
 
 _ON_DELIVERY = sql.forest_scores(sql.DAILY, f"dt = file_day AND {sql.SEPTEMBER}", dated_by="file_day")

@@ -32,7 +32,8 @@ def pre_failure_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PRE_FAILURE_PROFILE_SQL = f"""
-    SELECT model, tag, (fault_time - dt)::INT AS days_before, count(*) AS n_rows, count(DISTINCT serial_number) AS n_disks,
+    SELECT model, tag, (fault_time - dt)::INT AS days_before,
+           count(*) AS n_rows, count(DISTINCT serial_number) AS n_disks,
            {sql.each("avg({x}) AS {x}_mean, avg(({x} > 0)::INT) AS {x}_positive_share", ERROR_COUNTERS)}
     FROM (SELECT DISTINCT * FROM {sql.FAULTS}) JOIN {sql.LOGS} USING ({sql.DISK})
     WHERE days_before BETWEEN 0 AND 60 GROUP BY ALL"""
@@ -72,5 +73,6 @@ FAILURE_RATE_BY_AGE_SQL = f"""
         FROM {sql.with_first_fault(f"(SELECT DISTINCT {sql.DISK}, dt FROM {sql.LOGS})")}
         WHERE fault_time IS NULL OR dt <= fault_time WINDOW disk AS (PARTITION BY {sql.DISK}))
     SELECT model, ((dt - first_dt) // 30)::INT AS age_band, count(*) AS n_disk_days,
-           count(*) FILTER (dt = last_dt AND label = 1) AS n_failures, 365 * n_failures / n_disk_days AS annual_failure_rate
+           count(*) FILTER (dt = last_dt AND label = 1) AS n_failures,
+           365 * n_failures / n_disk_days AS annual_failure_rate
     FROM in_service GROUP BY model, age_band"""

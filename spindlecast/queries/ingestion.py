@@ -22,17 +22,19 @@ _DELIVERED_KEY = ("serial_number", "manufacturer", "model", "dt")
 _FIELD = "nullif(fields[list_position(names, '{x}')], '')"
 _NUMBER = "CASE WHEN lower({field}) != 'nan' THEN try_cast({field} AS DOUBLE) END"
 _IS_BAD = r"""NOT ({field} = '' OR lower({field}) = 'nan' OR
-    regexp_full_match({field}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(coalesce(try_cast({field} AS DOUBLE), 'inf')))"""
+    regexp_full_match({field}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND isfinite(coalesce(try_cast({field} AS DOUBLE), 'inf')))"""
 _CHECKED_LINES = f"""(
     SELECT *, {sql.each(_FIELD + " AS {x}", ["serial_number", "manufacturer"])},
-           CASE WHEN regexp_full_match({_FIELD.format(x="model")}, '[0-9]{{1,9}}') THEN {_FIELD.format(x="model")}::INT END AS model,
+           CASE WHEN regexp_full_match({_FIELD.format(x="model")}, '[0-9]{{1,9}}')
+                THEN {_FIELD.format(x="model")}::INT END AS model,
            {sql.day(_FIELD.format(x="dt"))} AS dt,
            CASE WHEN names IS NULL THEN 'no_header'
                 WHEN len(fields) != len(names) THEN 'field_count'
                 WHEN serial_number IS NULL OR model IS NULL THEN 'bad_key'
                 WHEN dt IS NULL THEN 'bad_day'
-                WHEN list_bool_or(list_transform(
-                    names, lambda name, i: starts_with(name, 'smart_') AND {_IS_BAD.format(field="fields[i]")})) THEN 'bad_number'
+                WHEN list_bool_or(list_transform(names, lambda name, i:
+                     starts_with(name, 'smart_') AND {_IS_BAD.format(field="fields[i]")})) THEN 'bad_number'
                 ELSE 'ok' END AS verdict
     FROM (SELECT *, string_split(line_text, ',') AS fields FROM smart_csv_lines WHERE line_no != 1)
     LEFT JOIN (
@@ -44,7 +46,9 @@ _CHECKED_LINES = f"""(
 def ingest_telemetry_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw CSV lines into a typed table, quarantine those that cannot be read, and return the table."""
     out = new_folder(spark, "ingest")
-    table = ingest.load_lines(Fleet(spark, folder).table(CSV_LINES), files.join(out, "telemetry"), files.join(out, "quarantine"))
+    table = ingest.load_lines(
+        Fleet(spark, folder).table(CSV_LINES), files.join(out, "telemetry"), files.join(out, "quarantine")
+    )
     return table.selectExpr("line_id", "file_name", *_DELIVERED_KEY, *USUAL_METRICS)
 
 
@@ -86,7 +90,8 @@ def scan_period_range(spark: SparkSession, folder: str) -> DataFrame:
     out = new_folder(spark, "monthly-csv")
     write_csv(Fleet(spark, folder).table(LOGS), out, partition_by=["source_file"])
     period = Period.spanning(FOREST_TRAINING, FOREST_VALIDATION)
-    return ingest.reconcile(ingest.read_file_run(spark, files.join(out, "source_file="), MONTHLY_FILE, period, multiline=True))
+    run = ingest.read_file_run(spark, files.join(out, "source_file="), MONTHLY_FILE, period, multiline=True)
+    return ingest.reconcile(run)
 
 
 SCAN_PERIOD_RANGE_SQL = f"""
@@ -101,7 +106,9 @@ SCAN_PERIOD_RANGE_SQL = f"""
 def load_faults(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return both fault deliveries as one typed table, with every record kept."""
     fleet = Fleet(spark, folder)
-    stored = ingest.store_faults({name: fleet.table(name) for name in (FAULTS, EXTRA_FAULTS)}, new_folder(spark, "faults"))
+    stored = ingest.store_faults(
+        {name: fleet.table(name) for name in (FAULTS, EXTRA_FAULTS)}, new_folder(spark, "faults")
+    )
     return stored.select("source_table", "manufacturer", "model", "serial_number", "fault_time", "tag", "disk_key")
 
 

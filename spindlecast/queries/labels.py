@@ -18,7 +18,8 @@ _FEATURES = tuple(name for name in FOREST_INPUTS if name != "model")
 _COHORT_SQL = "CASE WHEN label = 1 THEN 'failing' WHEN tag = -1 THEN 'healthy' ELSE 'watched' END"
 _TRAINABLE_SQL = "(model = 1 AND tag BETWEEN -1 AND 5 OR model = 2 AND tag IN (-1, 0, 3, 4))"
 _AMBIGUOUS_SQL = f"""(label = 0 AND tag != -1 AND row_number() OVER (
-    PARTITION BY {sql.DISK}, label, tag = -1 ORDER BY dt DESC, row_id DESC, tag DESC, fault_time DESC NULLS LAST) <= 30)"""
+    PARTITION BY {sql.DISK}, label, tag = -1
+    ORDER BY dt DESC, row_id DESC, tag DESC, fault_time DESC NULLS LAST) <= 30)"""
 
 
 def label_horizon(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,13 +28,16 @@ def label_horizon(spark: SparkSession, folder: str) -> DataFrame:
     return labels.label_by_record(fleet.logs(()), fleet.faults()).selectExpr(*_PAIR, f"{COHORT} AS cohort")
 
 
-LABEL_HORIZON_SQL = f"SELECT {sql.IDENTITY}, fault_time, tag, label, {_COHORT_SQL} AS cohort FROM {sql.with_every_fault(sql.LOGS)}"
+LABEL_HORIZON_SQL = f"""
+    SELECT {sql.IDENTITY}, fault_time, tag, label, {_COHORT_SQL} AS cohort FROM {sql.with_every_fault(sql.LOGS)}"""
 
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """The class imbalance by time split, disk model, fault type and cohort, and which cells training keeps."""
     fleet = Fleet(spark, folder)
-    return labels.cohort_sizes(fleet.logs(()), fleet.faults(), {"train": FOREST_TRAINING, "validation": FOREST_VALIDATION})
+    return labels.cohort_sizes(
+        fleet.logs(()), fleet.faults(), {"train": FOREST_TRAINING, "validation": FOREST_VALIDATION}
+    )
 
 
 CLASS_BALANCE_SQL = f"""
@@ -74,7 +78,8 @@ def drop_post_fault_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DROP_POST_FAULT_ROWS_SQL = f"""
-    SELECT {sql.IDENTITY}, fault_time, label FROM {sql.with_first_fault(sql.LOGS)} WHERE (dt > fault_time) IS NOT TRUE"""
+    SELECT {sql.IDENTITY}, fault_time, label FROM {sql.with_first_fault(sql.LOGS)}
+    WHERE (dt > fault_time) IS NOT TRUE"""
 
 
 def time_to_failure_target(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ FIRST_SEEN_UPSERT_SQL = f"""
 
 
 def telemetry_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """One reading per disk and day, the last delivered: stored from the archive and test sets, then merged with the feed."""
+    """Store the last delivered reading of each disk and day from the archive and test sets, then merge in the feed."""
     fleet, table = Fleet(spark, folder), new_folder(spark, "latest-readings")
     maintenance.build_latest_readings({LOGS: fleet.logs(), TEST_LOGS: fleet.test_logs()}, table)
     merged = maintenance.merge_latest_readings({DAILY: fleet.daily()}, table)
@@ -48,25 +48,28 @@ TELEMETRY_UPSERT_SQL = f"""
 
 
 def history_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Store trailing means of the rows that came in their own month's file, merge in the rest, and return what changed."""
+    """Store trailing means of the rows that came in their month's file, merge in the rest, and return the changes."""
     logs, table = Fleet(spark, folder).logs(MEAN_METRICS), new_folder(spark, "trailing-means")
     means = trailing("mean", MEAN_METRICS, MULTI_DAY_WINDOWS)
     maintenance.build_trailing_table(logs.where(_CAME_IN_OWN_MONTH), table, means)
     changed = maintenance.refresh_trailing_table(logs.where(f"NOT {_CAME_IN_OWN_MONTH}"), table, means)
-    return changed.selectExpr(*DISKS.identity, "merge_action", *(means_array(x, MULTI_DAY_WINDOWS) for x in MEAN_METRICS))
+    return changed.selectExpr(
+        *DISKS.identity, "merge_action", *(means_array(x, MULTI_DAY_WINDOWS) for x in MEAN_METRICS)
+    )
 
 
 _MEANS = f"[{', '.join(sql.over_days('avg', days) for days in MULTI_DAY_WINDOWS)}] AS {{x}}_means"
 HISTORY_FEATURE_REFRESH_SQL = f"""
     SELECT {sql.IDENTITY},
-           CASE WHEN late THEN 'inserted' WHEN {sql.over_days("bool_or", 30).format(x="late")} THEN 'refreshed' END AS merge_action,
+           CASE WHEN late THEN 'inserted'
+                WHEN {sql.over_days("bool_or", 30).format(x="late")} THEN 'refreshed' END AS merge_action,
            {sql.each(_MEANS, MEAN_METRICS)}
     FROM (SELECT *, source_file != strftime(dt, 'smart_%Y%m.csv') AS late FROM {sql.LOGS})
     QUALIFY merge_action IS NOT NULL"""
 
 
 def relabel_after_new_faults(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the archive's labels from the first fault delivery, apply the second, and return the readings it changes."""
+    """Store the labels from the first fault delivery, apply the second, and return the readings that it changes."""
     fleet, table = Fleet(spark, folder), new_folder(spark, "labels")
     maintenance.build_label_table(fleet.logs(()), fleet.faults([FAULTS]), table)
     return maintenance.apply_new_faults(fleet.faults([EXTRA_FAULTS]), table)

@@ -32,7 +32,8 @@ def each(template: str, metrics: Iterable[str]) -> str:
 
 def day(column: str, form: str = "[1-9][0-9]{7}|[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}") -> str:
     text = f"CAST({column} AS VARCHAR)"
-    return f"CASE WHEN regexp_full_match({text}, '{form}') THEN try_strptime(replace({text}, '-', ''), '%Y%m%d')::DATE END"
+    parsed = f"try_strptime(replace({text}, '-', ''), '%Y%m%d')::DATE"
+    return f"CASE WHEN regexp_full_match({text}, '{form}') THEN {parsed} END"
 
 
 def typed(table: str) -> str:
@@ -48,7 +49,8 @@ def readings(table: str) -> str:
 
 LOGS, TEST_LOGS, DAILY = readings("smart_logs"), readings("smart_test_logs"), readings("smart_daily")
 LOGS_AND_SET_B = f"(FROM {LOGS} UNION ALL BY NAME FROM {TEST_LOGS} WHERE test_set = 'b')"
-FIRST_SEEN = f"(SELECT {DISK}, min(dt) AS first_time FROM (FROM {LOGS} UNION ALL BY NAME FROM {TEST_LOGS}) GROUP BY ALL)"
+FIRST_SEEN = f"""(
+    SELECT {DISK}, min(dt) AS first_time FROM (FROM {LOGS} UNION ALL BY NAME FROM {TEST_LOGS}) GROUP BY ALL)"""
 METRIC_VALUES = "(FROM smart_logs UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS('^smart_.*'))))"
 
 FAULT_TIME = day("fault_time", "[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}")
@@ -68,14 +70,16 @@ def with_first_fault(rows: str, records: str = FAULTS) -> str:
 
 
 def with_every_fault(rows: str, records: str = FAULTS) -> str:
-    return f"(SELECT * REPLACE (coalesce(tag, -1) AS tag), {LABEL} AS label FROM {rows} LEFT JOIN {records} USING ({DISK}))"
+    return f"""(
+        SELECT * REPLACE (coalesce(tag, -1) AS tag), {LABEL} AS label FROM {rows} LEFT JOIN {records} USING ({DISK}))"""
 
 
 def with_previous(rows: str, metrics: Sequence[str], series: str = DISK) -> str:
     """Add `x_shift`, the last earlier value however old."""
     return f"""(
         SELECT *, {each("last_value({x} IGNORE NULLS) OVER earlier AS {x}_shift", metrics)} FROM {rows}
-        WINDOW earlier AS (PARTITION BY {series} ORDER BY dt, row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
+        WINDOW earlier AS (
+            PARTITION BY {series} ORDER BY dt, row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
 
 
 def with_recent(rows: str, metrics: Sequence[str], chosen: str = "true", dated_by: str = "dt") -> str:
@@ -96,7 +100,8 @@ RATE = "CASE WHEN {x}_shift != 0 THEN least(abs((" + FILLED + " - {x}_shift) / {
 
 def usage(days: str) -> str:
     def per_cycle(amount: str) -> str:
-        return f"CASE WHEN smart_12raw != 0 THEN {amount} / smart_12raw WHEN smart_12raw = 0 AND {amount} != 0 THEN -1 END"
+        return f"""
+            CASE WHEN smart_12raw != 0 THEN {amount} / smart_12raw WHEN smart_12raw = 0 AND {amount} != 0 THEN -1 END"""
 
     return f"""
         smart_5raw - smart_197raw AS remap_cnt, smart_197raw + smart_198raw AS bad_sector_cnt,
@@ -105,8 +110,9 @@ def usage(days: str) -> str:
 
 
 def forest_inputs(shifted: str) -> str:
-    filled = f"SELECT {IDENTITY}, {each(FILLED + ' AS {x}', LEVEL_METRICS)}, {each(RATE + ' AS {x}_diff_rate', RATE_METRICS)}"
-    return f"(SELECT *, {usage('smart_9raw')} FROM (SELECT * REPLACE (smart_9raw / 24 AS smart_9raw) FROM ({filled} FROM {shifted})))"
+    levels, rates = each(FILLED + " AS {x}", LEVEL_METRICS), each(RATE + " AS {x}_diff_rate", RATE_METRICS)
+    filled = f"(SELECT {IDENTITY}, {levels}, {rates} FROM {shifted})"
+    return f"(SELECT *, {usage('smart_9raw')} FROM (SELECT * REPLACE (smart_9raw / 24 AS smart_9raw) FROM {filled}))"
 
 
 def over_days(statistic: str, days: int) -> str:
@@ -138,7 +144,9 @@ def on_time_with_means(metrics: Sequence[str]) -> str:
 
 def boosted_inputs(rows_with_means: str) -> str:
     means = ", ".join(each(f"{{x}}_mean_{n}_days", MEAN_METRICS) for n in (3, 5, 7, 15))
-    diffs = ", ".join(each(f"{{x}} - {{x}}_mean_{n}_days AS {{x}}_{n}_days_diff", DEVIATION_METRICS) for n in (1, 3, 5, 7, 15))
+    diffs = ", ".join(
+        each(f"{{x}} - {{x}}_mean_{n}_days AS {{x}}_{n}_days_diff", DEVIATION_METRICS) for n in (1, 3, 5, 7, 15)
+    )
     return f"""(
         SELECT {IDENTITY}, {each("{x}", USED_METRICS)}, dt - first_time AS time_to_first, {means}, {diffs},
                {each("{x}_mean_30_days AS {x}_mean", MEAN_METRICS)},
@@ -162,9 +170,10 @@ def tree_values(inputs: str, ensemble: str) -> str:
             ON COLUMNS(* EXCLUDE row_id) INTO NAME split_feature VALUE value),
         nodes AS MATERIALIZED (
             SELECT tree_no, generate_subscripts(left_child, 1) - 1 AS node,
-                   {each("unnest({x}) AS {x}", ["split_feature", "threshold", "left_child", "right_child", "node_value"])}
+                   unnest(COLUMNS('split_feature|threshold|left_child|right_child|node_value'))
             FROM saved_trees WHERE ensemble = '{ensemble}')
-        SELECT {IDENTITY}, tree_no, node_value FROM {walk} JOIN nodes USING (tree_no, node) JOIN inputs USING (row_id))"""
+        SELECT {IDENTITY}, tree_no, node_value
+        FROM {walk} JOIN nodes USING (tree_no, node) JOIN inputs USING (row_id))"""
 
 
 def forest_scores(rows: str, chosen: str = "true", dated_by: str = "dt") -> str:
@@ -197,7 +206,8 @@ def roc_area(scores: str, by: str) -> str:
         SELECT {by}, count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative,
                (sum(mean_rank * label) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS auc
         FROM (
-            SELECT *, rank() OVER (PARTITION BY {by} ORDER BY pred) + (count(*) OVER (PARTITION BY {by}, pred) - 1) / 2 AS mean_rank
+            SELECT *, rank() OVER (PARTITION BY {by} ORDER BY pred)
+                      + (count(*) OVER (PARTITION BY {by}, pred) - 1) / 2 AS mean_rank
             FROM {scores})
         GROUP BY {by})"""
 

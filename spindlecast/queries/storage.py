@@ -30,7 +30,9 @@ COLUMN_PROFILE_SQL = f"""
 def approx_metric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Five percentiles of every metric per disk model, each within 0.2% of the values by rank."""
     rows = typed(Fleet(spark, folder).table(LOGS)).where("model IS NOT NULL")
-    quantiles = estimate_quantiles(rows, metrics_among(rows.columns), ["model"], PERCENTILES, out_of=100, rank_error=0.002)
+    quantiles = estimate_quantiles(
+        rows, metrics_among(rows.columns), ["model"], PERCENTILES, out_of=100, rank_error=0.002
+    )
     return quantiles.withColumnRenamed("level", "pct")
 
 

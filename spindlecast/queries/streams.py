@@ -76,7 +76,9 @@ def stream_daily_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's 19 riskiest readings under the saved forest, published as that day's file is processed."""
     forest = load_model(spark, folder, FOREST)
     feed, table, work = _replay(spark, folder)
-    job = lookback.stream_top_alerts(feed, forest, table, work, FOREST_SCORING.start, days_per_batch=REPLAY_DAYS_PER_BATCH)
+    job = lookback.stream_top_alerts(
+        feed, forest, table, work, FOREST_SCORING.start, days_per_batch=REPLAY_DAYS_PER_BATCH
+    )
     return job.finish()
 
 
@@ -107,7 +109,14 @@ def stream_first_crossing(spark: SparkSession, folder: str) -> DataFrame:
     first_seen = build_first_seen(Fleet(spark, folder), new_folder(spark, "first-seen"))
     feed, table, work = _replay(spark, folder)
     job = trailing.stream_threshold_alerts(
-        feed, boosted, first_seen, table, work, FOREST_SCORING.start, SAVED_MODEL_THRESHOLD, days_per_batch=REPLAY_DAYS_PER_BATCH
+        feed,
+        boosted,
+        first_seen,
+        table,
+        work,
+        FOREST_SCORING.start,
+        SAVED_MODEL_THRESHOLD,
+        days_per_batch=REPLAY_DAYS_PER_BATCH,
     )
     return job.finish()
 

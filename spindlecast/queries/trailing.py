@@ -35,7 +35,8 @@ def _means_and_maxima(metrics: Sequence[str]) -> list[str]:
     for metric in metrics:
         arrays.append(means_array(metric))
         if metric in MAX_METRICS:
-            arrays.append(f"{array_of(stat.name for stat in trailing('max', [metric], MULTI_DAY_WINDOWS))} AS {metric}_maxima")
+            maxima = trailing("max", [metric], MULTI_DAY_WINDOWS)
+            arrays.append(f"{array_of(maximum.name for maximum in maxima)} AS {metric}_maxima")
     return arrays
 
 
@@ -48,7 +49,8 @@ def _means_and_maxima_sql(metrics: Sequence[str]) -> str:
 def trailing_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's trailing means and maxima, as one array per metric with the shortest window first."""
     stats = trailing("mean", MAX_METRICS) + trailing("max", MAX_METRICS, MULTI_DAY_WINDOWS)
-    return with_trailing(Fleet(spark, folder).logs(MAX_METRICS), stats).selectExpr(*DISKS.identity, *_means_and_maxima(MAX_METRICS))
+    featured = with_trailing(Fleet(spark, folder).logs(MAX_METRICS), stats)
+    return featured.selectExpr(*DISKS.identity, *_means_and_maxima(MAX_METRICS))
 
 
 TRAILING_STATS_SQL = f"SELECT {sql.IDENTITY}, {_means_and_maxima_sql(MAX_METRICS)} FROM {sql.LOGS}"
@@ -62,11 +64,12 @@ def trailing_std(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _std_sql(days: int) -> str:
-    varies = f"{sql.over_days('min', days)} < {sql.over_days('max', days)}"
-    return f"CASE WHEN {varies} THEN {sql.over_days('stddev_samp', days)} WHEN {sql.over_days('count', days)} > 1 THEN 0 END"
+    low, high, count, std = (sql.over_days(statistic, days) for statistic in ("min", "max", "count", "stddev_samp"))
+    return f"CASE WHEN {low} < {high} THEN {std} WHEN {count} > 1 THEN 0 END"
 
 
-_SPREADS = ", ".join(f"{_std_sql(days)} AS {{x}}_std_{days}_days" for days in (3, 5, 7, 15)) + f", {_std_sql(30)} AS {{x}}_std"
+_SPREADS = ", ".join(f"{_std_sql(days)} AS {{x}}_std_{days}_days" for days in (3, 5, 7, 15))
+_SPREADS += f", {_std_sql(30)} AS {{x}}_std"
 TRAILING_STD_SQL = f"SELECT {sql.IDENTITY}, {sql.each(_SPREADS, DEVIATION_METRICS)} FROM {sql.LOGS}"
 
 
@@ -105,7 +108,8 @@ _FEATURE_ARRAYS = (
 )
 _DIFFS = "[" + ", ".join(f"{{x}} - {sql.over_days('avg', days)}" for days in WINDOWS) + "] AS {x}_diffs"
 _FEATURE_ARRAYS_SQL = f"""
-    [{sql.each("{x}", USED_METRICS)}] AS metrics, {_means_and_maxima_sql(MEAN_METRICS)}, {sql.each(_DIFFS, DEVIATION_METRICS)}"""
+    [{sql.each("{x}", USED_METRICS)}] AS metrics, {_means_and_maxima_sql(MEAN_METRICS)},
+    {sql.each(_DIFFS, DEVIATION_METRICS)}"""
 
 
 def history_training_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,9 +118,10 @@ def history_training_table(spark: SparkSession, folder: str) -> DataFrame:
     return stored.selectExpr(*DISKS.identity, *_FEATURE_ARRAYS, TARGET)
 
 
+_ARCHIVE_FEATURES = f"(SELECT {sql.IDENTITY}, {_FEATURE_ARRAYS_SQL} FROM {sql.LOGS})"
 HISTORY_TRAINING_TABLE_SQL = f"""
     SELECT * EXCLUDE (fault_time, tag, label), label AS get_fault_in_30_days
-    FROM {sql.with_every_fault(f"(SELECT {sql.IDENTITY}, {_FEATURE_ARRAYS_SQL} FROM {sql.LOGS})", sql.faults("fault_tags"))}
+    FROM {sql.with_every_fault(_ARCHIVE_FEATURES, sql.faults("fault_tags"))}
     WHERE dt BETWEEN DATE '2018-06-01' AND DATE '2018-06-30'"""
 
 

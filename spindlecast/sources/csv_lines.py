@@ -67,7 +67,7 @@ def parse_lines(lines: DataFrame, metrics: Sequence[str], check_all_metrics: boo
     if others := [name for name in metrics if not is_metric(name)]:
         raise ValueError(f"not metrics: {others}")
     wanted = ["manufacturer", *KEY_COLUMNS, *dict.fromkeys(metrics)]
-    is_checked = "startswith(names[i], 'smart_')" if check_all_metrics else "array_contains(slice(_places, 5, size(_places)), i)"
+    is_checked = "startswith(names[i], 'smart_')" + ("" if check_all_metrics else " AND array_contains(_places, i)")
     layouts = (
         _headers(lines)
         .selectExpr("*", f"transform({_texts(wanted)}, name -> int(array_position(names, name)) - 1) AS _places")

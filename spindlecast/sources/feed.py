@@ -19,9 +19,8 @@ from spindlecast.smart import FEED_METRICS
 from spindlecast.sources import files
 from spindlecast.sources.tables import DatedTable
 
-FEED_SCHEMA = "row_id bigint, file_day date, serial_number string, manufacturer string, model int, dt string, " + listed(
-    f"{name} double" for name in FEED_METRICS
-)
+_KEY_FIELDS = "row_id bigint, file_day date, serial_number string, manufacturer string, model int, dt string"
+FEED_SCHEMA = listed([_KEY_FIELDS, *(f"{name} double" for name in FEED_METRICS)])
 
 
 @dataclass(frozen=True)
@@ -61,7 +60,8 @@ class DailyFeed:
 
     def stream_rows(self, files_per_batch: int) -> DataFrame:
         """The rows as a stream, file by file."""
-        return self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch).parquet(self._rows)
+        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self._rows)
 
     def stream_days(self, days_per_batch: int) -> DataFrame:
         """The announced days as a stream of `file_day`."""

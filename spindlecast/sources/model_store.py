@@ -53,5 +53,7 @@ def load_model(spark: SparkSession, folder: str, kind: str) -> TreeEnsemble:
 def save_model(spark: SparkSession, folder: str, model: TreeEnsemble) -> None:
     """Make `model` the only one in `folder`."""
     trees = [(number, model.kind, number, *astuple(tree)) for number, tree in enumerate(model.trees, 1)]
-    small_table(spark, trees, _TREES_SCHEMA).hint("rebalance").write.parquet(files.join(folder, _TREES), mode="overwrite")
+    small_table(spark, trees, _TREES_SCHEMA).hint("rebalance").write.parquet(
+        files.join(folder, _TREES), mode="overwrite"
+    )
     save_feature_lists(spark, folder, model.kind, model.raw, model.inputs)

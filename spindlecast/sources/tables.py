@@ -40,7 +40,7 @@ def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A table with one folder per value of the date column `by`, so that a change rewrites only the dates it touches."""
+    """A table with one folder per value of the date column `by`. A change rewrites only the dates that it touches."""
 
     spark: SparkSession
     location: str

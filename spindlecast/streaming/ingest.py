@@ -29,14 +29,20 @@ def rejected_rows(telemetry: DataFrame) -> DataFrame:
 
 
 def ingest_feed(
-    feed: DailyFeed, table: str, quarantine: str, work: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
+    feed: DailyFeed,
+    table: str,
+    quarantine: str,
+    work: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> StreamingJob:
     """Append readings to `table`, stored by day, and all other rows to `quarantine`.
 
     Each output is a file sink, whose commit log makes every row appear exactly once. There is no watermark, because no
     row is too late to be stored.
     """
-    accepted, rejected = accepted_rows(feed.stream_rows(files_per_batch)), rejected_rows(feed.stream_rows(files_per_batch))
+    arriving = feed.stream_rows(files_per_batch)
+    accepted, rejected = accepted_rows(arriving), rejected_rows(arriving)
     to_table = accepted.hint("rebalance", "dt").writeStream.partitionBy("dt").format("parquet").option("path", table)
     to_quarantine = rejected.writeStream.format("parquet").option("path", quarantine)
     queries = [

@@ -32,7 +32,9 @@ def worth_remembering(readings: DataFrame, metrics: Sequence[str], through: date
         aggregate(in_reach.where("dt = file_day"), DISKS.keys, last_values)
         .selectExpr("*", f"inline({places})")
         .selectExpr(
-            *DISKS.identity, "dt AS file_day", *(f"if({x}.place.row_id = row_id, {x}.value, NULL) AS {x}" for x in metrics)
+            *DISKS.identity,
+            "dt AS file_day",
+            *(f"if({x}.place.row_id = row_id, {x}.value, NULL) AS {x}" for x in metrics),
         )
     )
     return on_time.unionByName(in_reach.where("dt != file_day"))
@@ -53,13 +55,14 @@ def stream_previous_values(
     days_per_batch: int = 1,
     every: str | None = None,
 ) -> StreamingJob:
-    """Write each on-time reading to `table`, stored by day, with its filled values `x` and previous values `x_shift`."""
+    """Write each on-time reading to `table`, with its filled values `x` and its previous values `x_shift`."""
 
     def publish(batch: DayBatch) -> DataFrame | None:
         known = _advance(batch, metrics, lookback_days)
         if (period := batch.period()) is None:
             return None
-        return fill_from_previous(with_previous_delivered(known, metrics, period, lookback_days), metrics).drop("file_day")
+        shifted = with_previous_delivered(known, metrics, period, lookback_days)
+        return fill_from_previous(shifted, metrics).drop("file_day")
 
     schema = reading_schema([*metrics, *(f"{name}_shift" for name in metrics)])
     return follow_days(feed, publish, table, schema, work, days_per_batch, every)

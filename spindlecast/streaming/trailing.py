@@ -60,9 +60,11 @@ def stream_trailing_means(
         totals = _advance(batch, readings, means)
         if (period := batch.period()) is None:
             return None
-        return with_deviations(with_delivered_means(_on_time(readings, period), totals, means, period), metrics, windows)
+        featured = with_delivered_means(_on_time(readings, period), totals, means, period)
+        return with_deviations(featured, metrics, windows)
 
-    schema = reading_schema([*metrics, *(mean.name for mean in means), *(deviation_name(x.metric, x.days) for x in means)])
+    deviations = (deviation_name(mean.metric, mean.days) for mean in means)
+    schema = reading_schema([*metrics, *(mean.name for mean in means), *deviations])
     return follow_days(feed, publish, table, schema, work, days_per_batch, every)
 
 

@@ -30,7 +30,9 @@ _KEYS_WITH_NULLS = [*DISKS, (None, 1), ("disk_2", None)]
 _LOG_METRICS = (*USUAL_METRICS, *(name for name in RARE_METRICS if "196" not in name))
 _BAD_DAY_NUMBERS = (None, 0, -20180601, 20180230, 20180431, 20181301, 20180600, 201806, 9991231, 100000101, 2**31 - 1)
 _ODD_DAY_NUMBERS = (19700101, 10000101, 20160229, 99991231)
-_BAD_DAY_TEXTS = (None, "", " 20180905", "2018-09-05 ", "2018-9-5", "2018-0905", "2018-09-31", "20180905\n", "0999-01-01")
+_BAD_DAY_TEXTS = (
+    None, "", " 20180905", "2018-09-05 ", "2018-9-5", "2018-0905", "2018-09-31", "20180905\n", "0999-01-01"
+)
 _BAD_NUMBERS = ("x", "1e999", "inf", "0x10", "1d", " 1", "1 ", "1.2.3", "+", ".", "1e", "-nan", "9" * 400)
 _ODD_NUMBERS = ("", "nan", "NaN", "NAN", "12.", ".5", "+3", "-4", "1.2e1", "1E-3", "007", "1e-999")
 

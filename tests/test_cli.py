@@ -10,7 +10,9 @@ from spindlecast import cli
 
 
 def as_csv(source: str, table: str, folder: Path, by: str | None = None) -> None:
-    rows = pd.read_parquet(Path(source, f"{table}.parquet"), dtype_backend="pyarrow").drop(columns="row_id", errors="ignore")
+    rows = pd.read_parquet(Path(source, f"{table}.parquet"), dtype_backend="pyarrow").drop(
+        columns="row_id", errors="ignore"
+    )
     for name, part in rows.groupby(by) if by else [(table, rows)]:
         part.drop(columns=by or []).to_csv(folder / f"{str(name).removesuffix('.csv')}.csv", index=False)
 

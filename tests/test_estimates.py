@@ -77,7 +77,8 @@ def test_a_large_fleet_is_estimated_closely_whatever_the_repeats(spark):
 
 
 def test_monthly_roc_areas(spark, awkward_folder):
-    labelled = f"(SELECT *, date_trunc('month', dt)::DATE AS month FROM {sql.with_first_fault(sql.forest_scores(sql.LOGS))})"
+    scores = sql.with_first_fault(sql.forest_scores(sql.LOGS))
+    labelled = f"(SELECT *, date_trunc('month', dt)::DATE AS month FROM {scores})"
     exact = exact_rows(f"FROM {sql.roc_area(labelled, 'month, model')}", awkward_folder, 2)
     estimates = evaluation.approx_roc_auc(spark, awkward_folder).collect()
     assert len(estimates) == len(exact)
@@ -87,7 +88,9 @@ def test_monthly_roc_areas(spark, awkward_folder):
 
 def test_scores_too_close_for_the_histogram_are_measured_exactly(spark):
     rows = [("close", 0, 0.5), ("close", 1, 0.5 + 1e-12), ("apart", 0, 0.9), ("apart", 1, 0.1), ("one", 1, 0.3)]
-    areas = estimate_roc_area(small_table(spark, rows, "name string, label int, pred double"), ["name"], tolerance=0.005)
+    areas = estimate_roc_area(
+        small_table(spark, rows, "name string, label int, pred double"), ["name"], tolerance=0.005
+    )
     assert rows_of(areas, "name", "auc") == [("apart", 0.0), ("close", 1.0), ("one", None)]
 
 

@@ -40,7 +40,9 @@ def test_daily_alerts_are_exported_as_compressed_csv_without_a_header(spark, tin
 
 def test_backfilling_in_pieces_gives_the_same_table(spark, fleet, awkward_folder, tmp_path):
     forest = load_model(spark, awkward_folder, FOREST)
-    whole = alerting.backfill_daily_alerts(fleet, forest, str(tmp_path / "whole"), Period.parse("2018-09-01..2018-09-08"))
+    whole = alerting.backfill_daily_alerts(
+        fleet, forest, str(tmp_path / "whole"), Period.parse("2018-09-01..2018-09-08")
+    )
     for piece in ("2018-09-04..2018-09-08", "2018-09-01..2018-09-05"):
         alerting.backfill_daily_alerts(fleet, forest, str(tmp_path / "pieces"), Period.parse(piece))
     assert rows_of(spark.read.parquet(str(tmp_path / "pieces")), *whole.columns) == rows_of(whole)
@@ -106,7 +108,9 @@ def test_exported_files_in_name_order_give_the_rows_in_time_order(fleet, tmp_pat
     exported = storage.export_in_time_order(fleet.logs(), str(tmp_path))
     parts = [pq.read_table(file) for file in sorted(tmp_path.glob("*.parquet"))]
     assert len(parts) > 1 and set(USED_METRICS) < set(parts[0].column_names)
-    assert pa.concat_tables(parts)["row_id"].to_pylist() == [row.row_id for row in exported.orderBy("sort_no").collect()]
+    assert pa.concat_tables(parts)["row_id"].to_pylist() == [
+        row.row_id for row in exported.orderBy("sort_no").collect()
+    ]
 
 
 def test_narrowed_columns_have_their_chosen_types_and_their_values(spark, fleet, tmp_path):

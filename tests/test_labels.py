@@ -29,7 +29,9 @@ def test_the_horizon_includes_day_30_and_everything_after_the_fault(spark):
 
 
 def test_days_left_are_held_within_the_horizon(spark):
-    targets = with_time_to_failure(readings(spark, AROUND_A_FAULT), faults(spark, [("a", "07-31", 2), ("a", "09-01", 0)]))
+    targets = with_time_to_failure(
+        readings(spark, AROUND_A_FAULT), faults(spark, [("a", "07-31", 2), ("a", "09-01", 0)])
+    )
     assert values_of(targets, "days_to_fault", "target_days", "beyond_horizon") == [
         (31, 30, True),
         (30, 30, False),

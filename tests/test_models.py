@@ -18,7 +18,9 @@ from tests.conftest import configured
 from tests.rows import readings, series, values_of
 
 # At most -1 gives 0.25, at most 2 gives 0.5, and anything more gives 1.
-TREE = Tree(["x", "x", "", "", ""], [2, -1, 0, 0, 0], [1, 3, LEAF, LEAF, LEAF], [2, 4, LEAF, LEAF, LEAF], [0, 0, 1, 0.25, 0.5])
+TREE = Tree(
+    ["x", "x", "", "", ""], [2, -1, 0, 0, 0], [1, 3, LEAF, LEAF, LEAF], [2, 4, LEAF, LEAF, LEAF], [0, 0, 1, 0.25, 0.5]
+)
 INPUTS = ("signal", "noise", "constant")
 
 

@@ -11,9 +11,13 @@ from tests.conftest import as_if_large, configured
 
 
 def _stated_queries() -> list:
-    modules = [importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)]
+    modules = [
+        importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)
+    ]
     return [
-        pytest.param(getattr(module, name.removesuffix("_SQL").lower()), statement, id=name.removesuffix("_SQL").lower())
+        pytest.param(
+            getattr(module, name.removesuffix("_SQL").lower()), statement, id=name.removesuffix("_SQL").lower()
+        )
         for module in modules
         for name, statement in vars(module).items()
         if name.endswith("_SQL") and not name.startswith("_")
