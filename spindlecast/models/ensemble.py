@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,7 @@ LEAF = -1
 MAX_NODES = 2_000_000
 
 
-@dataclass(frozen=True)
-class Tree:
+class Tree(NamedTuple):
     """Lists with one element per node, the root first. A row goes left if its input is at most the threshold."""
 
     split_feature: Sequence[str]

@@ -26,6 +26,9 @@ _AGGREGATES = {
 # A sketch of 2^14 hashes counts exactly up to that size, and with a standard error of 0.8% beyond it.
 _SKETCH_BITS = 14
 
+# The sketches of a crowded day come from very many tasks, and are merged in this many parts first.
+_SKETCH_SHARDS = 32
+
 
 def with_unique_id(rows: DataFrame, panel: Panel = DISKS) -> DataFrame:
     """Add `unique_id`, the key as one string, for consumers that cannot handle a composite key."""
@@ -158,18 +161,20 @@ def fleet_size(rows: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame
     Each day is reduced to a theta sketch of fixed size, and the lookback is the union of those sketches, so no reading
     is shuffled. A sketch keeps the smallest hashes of its set, whatever the order and number of repeats.
     """
-    days = aggregate(
-        rows,
-        ["dt", "model"],
+    shards = aggregate(
+        rows.selectExpr("*", f"spark_partition_id() % {_SKETCH_SHARDS} AS _shard"),
+        ["dt", "model", "_shard"],
         {"n_rows": "count(*)", "disks": f"theta_sketch_agg(xxhash64(serial_number), {_SKETCH_BITS})"},
     )
+    all_disks = f"theta_union_agg(disks, {_SKETCH_BITS})"
+    days = aggregate(shards, ["dt", "model"], {"n_rows": "sum(n_rows)", "disks": all_disks})
     carried = days.selectExpr("*", f"explode(sequence(0, {lookback_days})) AS age")
     return aggregate(
         add_columns(carried, {"dt": "date_add(dt, age)"}),
         ["dt", "model"],
         {
-            "n_rows": "max(if(age = 0, n_rows, NULL))",
+            "n_rows": "sum(if(age = 0, n_rows, NULL))",
             "disks_today": "max(if(age = 0, theta_sketch_estimate(disks), NULL))",
-            "disks_in_lookback": f"theta_sketch_estimate(theta_union_agg(disks, {_SKETCH_BITS}))",
+            "disks_in_lookback": f"theta_sketch_estimate({all_disks})",
         },
     ).where("n_rows IS NOT NULL")

@@ -6,7 +6,7 @@ Each merge gives the table that a full rebuild would, and applying it twice is t
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spindlecast.functions.columns import add_columns, aggregate, array_of
 from spindlecast.functions.labels import fails_within
@@ -30,6 +30,10 @@ _MONTH = "trunc(dt, 'month') AS month"
 _LABEL_SCHEMA = "row_id bigint, serial_number string, model int, dt date, fault_time date, label int, month date"
 
 
+def _by_month(spark: SparkSession, location: str) -> DatedTable:
+    return DatedTable(spark, location, "month", gather_dates=False)
+
+
 def _as_deliveries(sources: Mapping[str, DataFrame], metrics: Sequence[str]) -> DataFrame:
     if unknown := set(sources) - set(SOURCE_ORDER):
         raise ValueError(f"no precedence is defined for {sorted(unknown)}")
@@ -78,7 +82,7 @@ def _feature_sources(stats: Sequence[Trailing]) -> list[str]:
 
 def build_trailing_table(readings: DataFrame, location: str, stats: Sequence[Trailing]) -> None:
     """Store each reading's `stats` beside the metrics behind them, from which a refresh can recompute them."""
-    table = DatedTable(readings.sparkSession, location, "month")
+    table = _by_month(readings.sparkSession, location)
     table.write(_with_features(readings.select(*_feature_sources(stats)), stats))
 
 
@@ -96,7 +100,7 @@ def refresh_trailing_table(late: DataFrame, location: str, stats: Sequence[Trail
     A late row is 'inserted', and a stored row whose longest window it enters is 'refreshed'. Only the disks with late
     rows are recomputed, and only within a window's length of those rows.
     """
-    table, reach = DatedTable(late.sparkSession, location, "month"), max(stat.days for stat in stats)
+    table, reach = _by_month(late.sparkSession, location), max(stat.days for stat in stats)
     table.finish_merge()
     late = materialize(late.select(*_feature_sources(stats)))
     spans = _spans_around(late, reach)
@@ -116,7 +120,7 @@ def refresh_trailing_table(late: DataFrame, location: str, stats: Sequence[Trail
 def build_label_table(readings: DataFrame, faults: DataFrame, location: str) -> None:
     """Store each reading's identity with its disk's earliest `fault_time` and its `label`."""
     labelled = label_by_first_fault(readings, faults).selectExpr(*DISKS.identity, "fault_time", "label", _MONTH)
-    DatedTable(readings.sparkSession, location, "month").write(labelled)
+    _by_month(readings.sparkSession, location).write(labelled)
 
 
 def apply_new_faults(faults: DataFrame, location: str) -> DataFrame:
@@ -124,7 +128,7 @@ def apply_new_faults(faults: DataFrame, location: str) -> DataFrame:
 
     They have their new `fault_time` and `label` beside `old_fault_time` and `old_label`.
     """
-    table = DatedTable(faults.sparkSession, location, "month")
+    table = _by_month(faults.sparkSession, location)
     table.finish_merge()
     stored = table.read(_LABEL_SCHEMA)
     before = stored.withColumnsRenamed({"fault_time": "old_fault_time", "label": "old_label"})

@@ -22,6 +22,16 @@ READABLE = "ok"
 _DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _MODEL = r"\A[0-9]{1,9}\z"
 
+_IS_NUMBER = f"_fields[i] RLIKE r'{_DECIMAL}' AND {is_finite('try_cast(_fields[i] AS DOUBLE)')}"
+_EACH_VALID = f"forall(_checked, i -> _fields[i] = '' OR {_IS_NUMBER} OR lower(_fields[i]) = 'nan')"
+
+# A shortcut past hundreds of such checks: one pattern counts a line's fields that are neither empty nor plain digits.
+# If the columns that are no metrics account for all of those, every metric is valid.
+_UNUSUAL_FIELD = r",(?=[^,])(?![0-9]{1,30}+(?:\.[0-9]*+)?+(?:,|\z))"
+_ALL_PLAIN = f"""
+    regexp_count(concat(',', line_text), r'{_UNUSUAL_FIELD}')
+    = size(filter(_non_metrics, i -> concat(',', _fields[i]) RLIKE r'{_UNUSUAL_FIELD}'))"""
+
 
 def read_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """The numbered lines of text files. Large files are read in parallel blocks, whose line counts give the numbers."""
@@ -67,18 +77,7 @@ def parse_lines(lines: DataFrame, metrics: Sequence[str], check_all_metrics: boo
     if others := [name for name in metrics if not is_metric(name)]:
         raise ValueError(f"not metrics: {others}")
     wanted = ["manufacturer", *KEY_COLUMNS, *dict.fromkeys(metrics)]
-    is_checked = "startswith(names[i], 'smart_')" + ("" if check_all_metrics else " AND array_contains(_places, i)")
-    layouts = (
-        _headers(lines)
-        .selectExpr("*", f"transform({_texts(wanted)}, name -> int(array_position(names, name)) - 1) AS _places")
-        .selectExpr(
-            "file_name",
-            "_places",
-            "size(names) AS _n_fields",
-            f"filter(sequence(0, size(names) - 1), i -> {is_checked}) AS _checked",
-            f"size(array_except({_texts(wanted[1:])}, names)) = 0 AS has_all_columns",
-        )
-    )
+    layouts = _layouts(lines, wanted, check_all_metrics)
     split = lookup(lines.where("line_no != 1"), layouts, ["file_name"], spread_by="line_id").selectExpr(
         "*", "split(line_text, ',') AS _fields"
     )
@@ -90,14 +89,35 @@ def parse_lines(lines: DataFrame, metrics: Sequence[str], check_all_metrics: boo
         "dt": day_from_text("dt"),
         **{name: f"if({name} = '', NULL, nanvl(try_cast({name} AS DOUBLE), NULL))" for name in metrics},
     }
-    field = "_fields[i]"
-    is_number = f"{field} RLIKE r'{_DECIMAL}' AND {is_finite(f'try_cast({field} AS DOUBLE)')}"
+    numbers_are_valid = f"{_ALL_PLAIN} OR {_EACH_VALID}" if check_all_metrics else _EACH_VALID
     verdict = f"""
         CASE WHEN _n_fields IS NULL THEN 'no_header'
              WHEN size(_fields) != _n_fields THEN 'field_count'
              WHEN serial_number IS NULL OR model IS NULL THEN 'bad_key'
              WHEN dt IS NULL THEN 'bad_day'
-             WHEN NOT forall(_checked, i -> {field} = '' OR {is_number} OR lower({field}) = 'nan') THEN 'bad_number'
-             ELSE '{READABLE}' END"""
+             WHEN {numbers_are_valid} THEN '{READABLE}'
+             ELSE 'bad_number' END"""
     findings = {"has_all_columns": "coalesce(has_all_columns, false)", "verdict": verdict}
     return add_columns(bound, values).selectExpr(*lines.columns, *wanted, *named(findings))
+
+
+def _layouts(lines: DataFrame, wanted: Sequence[str], check_all_metrics: bool) -> DataFrame:
+    """Per file, the positions of the `wanted` columns, of the fields to check as numbers, and of the non-metrics."""
+
+    def positions(condition: str) -> str:
+        return f"filter(sequence(0, size(names) - 1), i -> {condition})"
+
+    a_metric = "startswith(names[i], 'smart_')"
+    required = [name for name in wanted if name != "manufacturer"]
+    return (
+        _headers(lines)
+        .selectExpr("*", f"transform({_texts(wanted)}, name -> int(array_position(names, name)) - 1) AS _places")
+        .selectExpr(
+            "file_name",
+            "_places",
+            "size(names) AS _n_fields",
+            f"{positions(a_metric if check_all_metrics else f'{a_metric} AND array_contains(_places, i)')} AS _checked",
+            f"{positions(f'NOT {a_metric}')} AS _non_metrics",
+            f"size(array_except({_texts(required)}, names)) = 0 AS has_all_columns",
+        )
+    )

@@ -17,7 +17,7 @@ from spindlecast.functions.columns import listed
 from spindlecast.settings import tune_for_wide_tables
 from spindlecast.smart import FEED_METRICS
 from spindlecast.sources import files
-from spindlecast.sources.tables import DatedTable
+from spindlecast.sources.tables import DatedTable, small_table
 
 _KEY_FIELDS = "row_id bigint, file_day date, serial_number string, manufacturer string, model int, dt string"
 FEED_SCHEMA = listed([_KEY_FIELDS, *(f"{name} double" for name in FEED_METRICS)])
@@ -69,6 +69,9 @@ class DailyFeed:
         return announcements.selectExpr("date(value) AS file_day")
 
     def read_days(self, days: Sequence[date]) -> DataFrame:
-        """All rows that were delivered on `days`. No other folder is listed."""
-        folders = [files.join(self._rows, f"file_day={day}") for day in days]
+        """All rows that were delivered on `days`. A day may be announced without any. No other folder is listed."""
+        expected = (files.join(self._rows, f"file_day={day}") for day in days)
+        folders = [folder for folder in expected if files.exists(self.spark, folder)]
+        if not folders:
+            return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self._rows).parquet(*folders)

@@ -3,6 +3,8 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_ENTRIES_TO_CHECK = 100
+
 
 def join(location: str, *names: str) -> str:
     return "/".join([str(location).rstrip("/"), *names])
@@ -26,6 +28,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def check_replaceable(spark: SparkSession, location: str) -> None:
+    """Refuse a location that holds anything but a table written by Spark, so that a mistyped path costs no data."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return
+    entries = file_system.listStatus(path)
+    for number in range(min(len(entries), _ENTRIES_TO_CHECK)):
+        name = entries[number].getPath().getName()
+        if not name.startswith(("part-", "_", ".")) and "=" not in name:
+            raise FileExistsError(f"{location} holds {name}, which is no part of a table, and is not overwritten")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small marker file."""
     file_system, path = _resolve(spark, location)

@@ -1,7 +1,6 @@
 """Saved models: a folder with a Parquet table of trees and one of the column lists that go with them."""
 
 from collections.abc import Sequence
-from dataclasses import astuple
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -12,7 +11,6 @@ from spindlecast.sources import files
 from spindlecast.sources.tables import small_table
 
 _TREES, _MANIFEST = "saved_trees.parquet", "feature_manifest.parquet"
-_TREE_LISTS = ("split_feature", "threshold", "left_child", "right_child", "node_value")
 _TREES_SCHEMA = (
     "tree_id bigint, ensemble string, tree_no int, split_feature array<string>, threshold array<double>,"
     " left_child array<int>, right_child array<int>, node_value array<double>"
@@ -47,12 +45,12 @@ def load_model(spark: SparkSession, folder: str, kind: str) -> TreeEnsemble:
     raw, inputs = load_feature_lists(spark, folder, kind)
     saved = spark.read.schema(_TREES_SCHEMA).parquet(files.join(folder, _TREES))
     rows = sorted(saved.where(F.col("ensemble") == kind).collect(), key=lambda row: (row.tree_no, row.tree_id))
-    return TreeEnsemble(kind, tuple(Tree(*(row[name] for name in _TREE_LISTS)) for row in rows), inputs, raw)
+    return TreeEnsemble(kind, tuple(Tree(*(row[name] for name in Tree._fields)) for row in rows), inputs, raw)
 
 
 def save_model(spark: SparkSession, folder: str, model: TreeEnsemble) -> None:
     """Make `model` the only one in `folder`."""
-    trees = [(number, model.kind, number, *astuple(tree)) for number, tree in enumerate(model.trees, 1)]
+    trees = [(number, model.kind, number, *tree) for number, tree in enumerate(model.trees, 1)]
     small_table(spark, trees, _TREES_SCHEMA).hint("rebalance").write.parquet(
         files.join(folder, _TREES), mode="overwrite"
     )

@@ -32,19 +32,25 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, location: str) -> DataFrame:
     """Replace the table at `location` and return it as stored."""
-    rows.write.parquet(location, mode="overwrite", partitionBy=list(partition_by))
+    files.check_replaceable(rows.sparkSession, location)
+    rows.write.parquet(location, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A table with one folder per value of the date column `by`. A change rewrites only the dates that it touches."""
+    """A table with one folder per value of the date column `by`. A change rewrites only the dates that it touches.
+
+    Rows are shuffled by date before they are written, which gives a small date one file and splits a large one over as
+    many tasks as it needs. A table of few dates can do without: `gather_dates=False` lets every task write to each.
+    """
 
     spark: SparkSession
     location: str
     by: str = "dt"
+    gather_dates: bool = True
 
     def read(self, schema: str | StructType | None = None) -> DataFrame:
         """The stored rows. Given the `schema`, a table that is empty or not yet there can be read too."""
@@ -56,6 +62,7 @@ class DatedTable:
 
     def write(self, rows: DataFrame) -> None:
         """Replace the whole table."""
+        files.check_replaceable(self.spark, self.location)
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.location, mode="overwrite")
 
     def overwrite_dates(self, rows: DataFrame) -> None:
@@ -65,7 +72,7 @@ class DatedTable:
     def replace(self, rows: DataFrame, period: Period) -> DataFrame:
         """Make `rows` the whole content of `period`, keep all other dates, and return the period as stored."""
         self.finish_merge()
-        rows = rows.where(period.holds())
+        rows = rows.where(period.holds(self.by))
         folders = set(files.list_names(self.spark, self.location))
         days = (period.start + timedelta(offset) for offset in range(period.n_days))
         if stored := {day for day in days if f"{self.by}={day}" in folders}:
@@ -74,7 +81,7 @@ class DatedTable:
             for day in stored - set(self.dates_of(rows)):
                 rows.drop(self.by).where("false").write.parquet(self._folder(f"{self.by}={day}"), mode="overwrite")
         self.overwrite_dates(rows)
-        return self.read(rows.schema).where(period.holds())
+        return self.read(rows.schema).where(period.holds(self.by))
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose `key` is not yet stored under their date. `rows` is read twice."""
@@ -126,8 +133,7 @@ class DatedTable:
         return self.read(rows.schema).where(self.is_one_of(self.dates_of(rows)))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small date one file, and splits a large one over as many tasks as it needs.
-        return rows.hint("rebalance", self.by).write.partitionBy(self.by)
+        return (rows.hint("rebalance", self.by) if self.gather_dates else rows).write.partitionBy(self.by)
 
 
 @dataclass(frozen=True)

@@ -34,6 +34,7 @@ _BAD_DAY_TEXTS = (
     None, "", " 20180905", "2018-09-05 ", "2018-9-5", "2018-0905", "2018-09-31", "20180905\n", "0999-01-01"
 )
 _BAD_NUMBERS = ("x", "1e999", "inf", "0x10", "1d", " 1", "1 ", "1.2.3", "+", ".", "1e", "-nan", "9" * 400)
+_PLAIN_NUMBERS = ("", "0", "12", "100.0")
 _ODD_NUMBERS = ("", "nan", "NaN", "NAN", "12.", ".5", "+3", "-4", "1.2e1", "1E-3", "007", "1e-999")
 
 
@@ -120,19 +121,23 @@ def _csv_lines(rng: random.Random) -> list[dict]:
         "headless.csv": keys,
     }
 
-    def field(name: str) -> str:
+    def line(names: list[str]) -> str:
+        numbers = rng.choice([_PLAIN_NUMBERS, _ODD_NUMBERS])
+        return ",".join(field(name, numbers) for name in names)
+
+    def field(name: str, numbers: tuple[str, ...]) -> str:
         usual, odd = {
             "serial_number": (["disk_1", " disk_2", "nan"], [""]),
             "model": (["1", "002", "999999999"], ["", "-1", "1.0", "1234567890", "٣"]),
             "dt": (["20181001", "2018-10-02"], [text for text in _BAD_DAY_TEXTS if text is not None]),
             "manufacturer": (["A", ""], ["nan"]),
             "rack": (["r01"], [""]),
-        }.get(name, (_ODD_NUMBERS, _BAD_NUMBERS))
+        }.get(name, (numbers, _BAD_NUMBERS))
         return rng.choice(odd if rng.random() < (0.008 if name.startswith("smart_") else 0.06) else usual)
 
     lines = []
     for file_name, names in headers.items():
-        texts = [",".join(names), *(",".join(map(field, names)) for _ in range(90))]
+        texts = [",".join(names), *(line(names) for _ in range(90))]
         texts += ["", texts[0], texts[1], texts[2] + ",", texts[3][:20], texts[4] + texts[5]]
         lines += [(file_name, number, text) for number, text in enumerate(texts, 1)][file_name == "headless.csv" :]
     return [dict(line_id=i, file_name=name, line_no=no, line_text=text) for i, (name, no, text) in enumerate(lines)]

@@ -7,7 +7,7 @@ import pytest
 
 from spindlecast import Period
 from spindlecast.sources.scratch import new_folder, shared_root
-from spindlecast.sources.tables import DatedTable, SnapshotTable
+from spindlecast.sources.tables import DatedTable, SnapshotTable, write_table
 from tests.rows import rows_of, series, values_of
 
 THREE_DAYS = [("01-01", 1), ("01-02", 2), ("01-03", 3)]
@@ -77,6 +77,16 @@ def test_a_numbered_snapshot_is_written_once_and_in_turn(spark, tmp_path):
         table.write(spark.range(9), version=5)
 
 
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for location in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_table(spark.range(1), str(location))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+    for size in (1, 2):
+        assert write_table(spark.range(size), str(tmp_path / "table")).count() == size
+
+
 def test_working_space_is_the_folder_that_the_session_names(spark):
     assert new_folder(spark, "test").startswith(shared_root(spark))
 
