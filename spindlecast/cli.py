@@ -44,6 +44,8 @@ _HELP = {
     "test_set": "name of the set of disks to score",
     "csv": "CSV file, folder or glob",
     "quarantine": "location for what cannot be read",
+    "day": "the day of the delivery, such as 2018-09-01",
+    "first_day": "the first day to raise alerts for; earlier deliveries only build history",
     "feed": "folder of the daily feed",
     "work": "folder for the stream's checkpoint and state",
     "every": "trigger interval such as '10 minutes'; without it the stream ends once it has caught up",
@@ -62,6 +64,10 @@ def _inputs(spark: SparkSession, features: str, kind: str) -> Sequence[str]:
     return FOREST_INPUTS if kind == FOREST else BOOSTED_INPUTS
 
 
+def _feed(spark: SparkSession, location: str) -> DailyFeed:
+    return DailyFeed(spark, location, StructType.fromDDL(FEED_SCHEMA))
+
+
 @command
 def import_logs(spark: SparkSession, template: str, period: Period, data: str) -> DataFrame:
     """Import monthly CSV logs as the fleet's archive."""
@@ -226,11 +232,16 @@ def boost_and_alert(
     return run.raise_alerts(period, test_set)
 
 
+@command
+def deliver(spark: SparkSession, csv: str, day: date, feed: str) -> DataFrame:
+    """Put one day's CSV file into a daily feed, and announce it to the streams."""
+    return imports.deliver_daily_file(_feed(spark, feed), csv, day)
+
+
 @command
 def stream_ingest(spark: SparkSession, feed: str, out: str, quarantine: str, work: str, every: str = "") -> DataFrame:
     """Load the files arriving in a daily feed into a typed table."""
-    source = DailyFeed(spark, feed, StructType.fromDDL(FEED_SCHEMA))
-    return ingest_feed(source, out, quarantine, work, every=every).finish()
+    return ingest_feed(_feed(spark, feed), out, quarantine, work, every=every).finish()
 
 
 @command
@@ -245,8 +256,8 @@ def stream_alerts(
     every: str = "",
 ) -> DataFrame:
     """Publish each day's riskiest readings as its delivery is announced."""
-    source, forest = DailyFeed(spark, feed, StructType.fromDDL(FEED_SCHEMA)), load_model(spark, model, FOREST)
-    return stream_top_alerts(source, forest, out, work, first_day, k, every=every).finish()
+    forest = load_model(spark, model, FOREST)
+    return stream_top_alerts(_feed(spark, feed), forest, out, work, first_day, k, every=every).finish()
 
 
 def _parser() -> argparse.ArgumentParser:

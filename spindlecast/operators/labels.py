@@ -50,14 +50,12 @@ def attach_faults(rows: DataFrame, faults: DataFrame) -> DataFrame:
     pairs with `fault_no <= 1` are the readings again, one each.
     """
     earlier = sum_before("n_copies", DISKS.keys, "fault_time NULLS LAST, tag")
-    records = (
-        _distinct_records(faults)
-        .selectExpr("*", f"{earlier} AS n_earlier")
-        .selectExpr(
-            *DISKS.keys, "fault_time", "tag", "explode(sequence(n_earlier + 1, n_earlier + n_copies)) AS fault_no"
-        )
-    )
-    return add_columns(lookup(rows, records, DISKS.keys), {**_TAG_OR_NONE, "fault_no": "coalesce(fault_no, 0)"})
+    records = _distinct_records(faults).selectExpr("*", f"{earlier} + 1 AS first_no")
+    # Identical records go through the join as one. A disk with very many is spread too, for the rows that it yields.
+    matched = lookup(rows, records, DISKS.keys, also_heavy_in=faults)
+    numbers = "if(first_no IS NULL, array(0L), sequence(first_no, first_no + n_copies - 1))"
+    pairs = matched.selectExpr("*", f"explode({numbers}) AS fault_no").drop("n_copies", "first_no")
+    return add_columns(pairs, _TAG_OR_NONE)
 
 
 def label_by_record(rows: DataFrame, faults: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:

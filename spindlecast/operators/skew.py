@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from spindlecast import settings
 from spindlecast.functions.columns import listed, quoted
@@ -38,17 +38,24 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> str | None:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", spread_by: str = "row_id"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread_by: str = "row_id",
+    also_heavy_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join many `rows` per key to the few that `table` has for it; `how` is left, inner, left_semi or left_anti.
 
     The table is measured first and broadcast if it is within the session's broadcast threshold. A larger one is
     shuffled: heavy keys are then salted by the column `spread_by`, and only their table rows are repeated per salt.
-    Measuring reads the table once more, so store one that is costly to compute.
+    The rows of `also_heavy_in` count towards a key's size. Measuring reads the table once more, so store one that is
+    costly to compute.
     """
     if _size_in_bytes(table) <= settings.broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
-    heavy = heavy_keys(rows, keys)
+    counted = rows if also_heavy_in is None else rows.select(*keys).union(also_heavy_in.select(*keys))
+    heavy = heavy_keys(counted, keys)
     if heavy is None:
         return rows.join(table.hint("merge"), list(keys), how)
     n_salts = min(_SALTS_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession), _MOST_SALTS)
@@ -58,13 +65,17 @@ def lookup(
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    row_size = " + ".join(_field_size(field) for field in table.schema)
+    row_size = " + ".join(_value_size(quoted(field.name), field.dataType) for field in table.schema)
     return table.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
 
 
-def _field_size(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
-        return f"16 + coalesce(octet_length({quoted(field.name)}), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"16 + coalesce(8 * size({quoted(field.name)}) + octet_length(string({quoted(field.name)})), 0)"
+def _value_size(value: str, data_type: DataType) -> str:
+    """SQL for the bytes that a value takes in memory, where compression no longer hides any."""
+    if isinstance(data_type, StringType | BinaryType):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, StructType):
+        return " + ".join(["16", *(_value_size(f"{value}.{quoted(part.name)}", part.dataType) for part in data_type)])
+    if isinstance(data_type, ArrayType):
+        element_size = _value_size("element", data_type.elementType)
+        return f"coalesce(aggregate({value}, 24L, (so_far, element) -> so_far + {element_size}), 8)"
     return "8"

@@ -4,17 +4,18 @@ The window of N days for a reading dated d is d-N to d-1: the day itself never c
 """
 
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.functions.columns import add_columns, aggregate, array_of, listed, named
-from spindlecast.operators.skew import heavy_keys
+from spindlecast.operators.skew import heavy_keys, lookup
 from spindlecast.panel import DISKS, Panel
 from spindlecast.period import Period
 from spindlecast.smart import MONTH_DAYS, WINDOWS
+from spindlecast.sources.scratch import materialize
 
 STATISTICS = ("mean", "max", "min", "sum", "count", "std")
 
@@ -64,7 +65,7 @@ def with_trailing(rows: DataFrame, stats: Sequence[Trailing], panel: Panel = DIS
 
 @dataclass(frozen=True)
 class _Source:
-    """How to aggregate metric `{x}` from one kind of input row, and how to finish a spread from its aggregate."""
+    """How to aggregate metric `{x}` `{over}` a frame of one kind of row, and how to finish a spread from that."""
 
     count: str
     sum: str
@@ -74,6 +75,41 @@ class _Source:
     finish_std: Callable[[str], str]
 
 
+def _pooled_std(days: str) -> str:
+    """The sample standard deviation of all values behind an array of day digests."""
+
+    def total(term: str) -> str:
+        return f"aggregate({days}, 0D, (so_far, one) -> so_far + {term})"
+
+    count = total("one.n")
+    mean = f"({total('one.n * one.mean')} / {count})"
+    squares = f"aggregate({days}, 0D, (found, day) -> found + day.n * (day.variance + pow(day.mean - {mean}, 2)))"
+    all_equal = f"array_min({days}.low) = array_max({days}.high)"
+    return f"CASE WHEN {count} < 2 THEN NULL WHEN {all_equal} THEN 0D ELSE sqrt({squares} / ({count} - 1)) END"
+
+
+_ROWS = _Source(
+    count="count({x}) {over}",
+    sum="sum({x}) {over}",
+    min="min({x}) {over}",
+    max="max({x}) {over}",
+    spread="stddev_samp(_{x}_centred) {over}",
+    finish_std=str,
+)
+_DIGESTS = _Source(
+    count="coalesce(sum({x}.n) {over}, 0)",
+    sum="sum({x}.total) {over}",
+    min="min({x}.low) {over}",
+    max="max({x}.high) {over}",
+    spread="collect_list(if({x}.n > 0, {x}, NULL)) {over}",
+    finish_std=_pooled_std,
+)
+
+
+def _over(panel: Panel, frame: str) -> str:
+    return f"OVER (PARTITION BY {listed(panel.keys)} ORDER BY {panel.day} {frame})"
+
+
 def _slide(rows: DataFrame, keep: Sequence[str], stats: Sequence[Trailing], source: _Source, panel: Panel) -> DataFrame:
     """The columns in `keep` and `stats`, from one pass over each series.
 
@@ -86,8 +122,7 @@ def _slide(rows: DataFrame, keep: Sequence[str], stats: Sequence[Trailing], sour
 
     def part(template: str, metric: str, farthest: int | str, nearest: int) -> str:
         frame = f"RANGE BETWEEN {farthest} PRECEDING AND {nearest} PRECEDING"
-        window = f"{template.format(x=metric)} OVER (PARTITION BY {listed(panel.keys)} ORDER BY {panel.day} {frame})"
-        return parts.setdefault(window, f"_part_{len(parts)}")
+        return parts.setdefault(template.format(x=metric, over=_over(panel, frame)), f"_part_{len(parts)}")
 
     def stretches(template: str, stat: Trailing, shared_with: Collection[str]) -> list[str]:
         ends = sorted({s.days for s in stats if s.metric == stat.metric and s.statistic in shared_with})
@@ -108,7 +143,7 @@ def _slide(rows: DataFrame, keep: Sequence[str], stats: Sequence[Trailing], sour
         return f"if({so_far} > {too_old}, ({total}){f' / {count}' if stat.statistic == 'mean' else ''}, NULL)"
 
     formulas = {stat.name: formula(stat) for stat in stats}
-    windows = {name: f"coalesce({window}, 0L)" if "UNBOUNDED" in window else window for window, name in parts.items()}
+    windows = {name: window for window, name in parts.items()}
     return rows.selectExpr(*keep, *named(windows)).selectExpr(*keep, *named(formulas))
 
 
@@ -126,40 +161,32 @@ def _origin(metric: str, over: str = "") -> str:
 
 
 def _over_rows(rows: DataFrame, stats: Sequence[Trailing], panel: Panel) -> DataFrame:
-    series = f"PARTITION BY {listed(panel.keys)} ORDER BY {panel.day}"
-    whole_series = f"OVER ({series} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    whole_series = _over(panel, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
     centred = {f"_{name}_centred": f"{name} - {_origin(name, whole_series)}" for name in _metrics_of(stats, "std")}
-    source = _Source("count({x})", "sum({x})", "min({x})", "max({x})", "stddev_samp(_{x}_centred)", str)
-    return _slide(rows.selectExpr("*", *named(centred)), rows.columns, stats, source, panel)
+    return _slide(rows.selectExpr("*", *named(centred)), rows.columns, stats, _ROWS, panel)
 
 
 def _over_days(rows: DataFrame, stats: Sequence[Trailing], panel: Panel) -> DataFrame:
-    digests = {f"{x}_{part}": f"{part}({x})" for x in _metrics_of(stats) for part in ("count", "sum", "min", "max")}
-    measured = rows
-    if spread_metrics := _metrics_of(stats, "std"):
-        # One row per heavy key, and `heavy_keys` names a bounded number of them.
-        origins = aggregate(rows, panel.keys, {f"_{x}_origin": _origin(x) for x in spread_metrics})
-        measured = rows.join(F.broadcast(origins), list(panel.keys))
-        for x in spread_metrics:
-            digests |= {f"{x}_centre": f"avg({x} - _{x}_origin)", f"{x}_variance": f"var_pop({x} - _{x}_origin)"}
-    digest = "struct({x}_count AS n, {x}_min AS low, {x}_max AS high, {x}_centre AS mean, {x}_variance AS variance)"
-    spread = f"collect_list(if({{x}}_count > 0, {digest}, NULL))"
-    source = _Source("sum({x}_count)", "sum({x}_sum)", "min({x}_min)", "max({x}_max)", spread, _pooled_std)
-    days = _slide(aggregate(measured, panel.entity_day, digests), panel.entity_day, stats, source, panel)
-    return rows.join(days, list(panel.entity_day), "left")
-
-
-def _pooled_std(days: str) -> str:
-    """The sample standard deviation of all values behind an array of day digests."""
-
-    def total(term: str) -> str:
-        return f"aggregate({days}, 0D, (so_far, one) -> so_far + {term})"
-
-    count = total("one.n")
-    mean = f"({total('one.n * one.mean')} / {count})"
-    squares = f"aggregate({days}, 0D, (found, day) -> found + day.n * (day.variance + pow(day.mean - {mean}, 2)))"
-    all_equal = f"array_min({days}.low) = array_max({days}.high)"
-    return f"CASE WHEN {count} < 2 THEN NULL WHEN {all_equal} THEN 0D ELSE sqrt({squares} / ({count} - 1)) END"
+    """Each metric becomes a series of its own here, so that the plan is as small for twenty metrics as for one."""
+    metrics, series = _metrics_of(stats), panel.within("_metric")
+    values = rows.selectExpr(*panel.entity_day, f"posexplode({array_of(metrics)}) AS (_metric, _value)")
+    digest = {"n": "count(_value)", "total": "sum(_value)", "low": "min(_value)", "high": "max(_value)"}
+    if _metrics_of(stats, "std"):
+        # One row per metric and heavy key, and `heavy_keys` names a bounded number of those.
+        origins = aggregate(values, series.keys, {"_origin": _origin("_value")})
+        values = values.join(F.broadcast(origins), list(series.keys))
+        digest |= {"mean": "avg(_value - _origin)", "variance": "var_pop(_value - _origin)"}
+    digests = aggregate(values, series.entity_day, {"_digest": f"struct({listed(named(digest))})"})
+
+    of_digest = {stat: replace(stat, metric="_digest") for stat in stats}
+    figures = list(dict.fromkeys(of_digest.values()))
+    by_metric = f"array_sort(collect_list(struct(_metric, {listed(figure.name for figure in figures)})))"
+    days = aggregate(
+        _slide(digests, series.entity_day, figures, _DIGESTS, series), panel.entity_day, {"_figures": by_metric}
+    )
+    columns = {stat.name: f"_figures[{metrics.index(stat.metric)}].{of_digest[stat].name}" for stat in stats}
+    joined = lookup(rows, materialize(days), panel.entity_day, spread_by=panel.position)
+    return joined.selectExpr(*rows.columns, *named(columns))
 
 
 def deviation_name(metric: str, days: int) -> str:

@@ -1,17 +1,23 @@
 """Turn a fleet's CSV files into the Parquet input tables that all other jobs read."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlecast.functions.columns import add_columns
 from spindlecast.period import Period
 from spindlecast.plans.ingest import FileRun, read_file_run
 from spindlecast.settings import tune_for_wide_tables
 from spindlecast.sources.csv_files import read_csv
+from spindlecast.sources.feed import DailyFeed
 from spindlecast.sources.tables import write_table
 from spindlecast.sources.telemetry import append_by_name, typed
 
+# Generated ids take 33 bits within a task and 14 for the tasks of a day's file, which leaves 16 for the day.
+_ID_BITS_PER_DAY = 47
+
 
 def import_monthly_logs(spark: SparkSession, template: str, period: Period, location: str) -> DataFrame:
     """Store the files that a path such as `logs/smart_%Y%m.csv` names over `period`, with their `source_file`."""
@@ -26,6 +32,14 @@ def import_daily_files(spark: SparkSession, template: str, period: Period, locat
     return _store_numbered(dated, location)
 
 
+def deliver_daily_file(feed: DailyFeed, file: str, day: date) -> DataFrame:
+    """Put one day's CSV file into a streaming feed, and return its rows there. Row ids rise from day to day."""
+    row_id = f"shiftleft(bigint(unix_date(DATE '{day}')), {_ID_BITS_PER_DAY}) + monotonically_increasing_id()"
+    rows = add_columns(read_csv(feed.spark, file), {"row_id": row_id, "file_day": f"DATE '{day}'"})
+    feed.deliver(rows.select(*(name for name in feed.schema.names if name in rows.columns)))
+    return feed.read_days([day])
+
+
 def import_test_sets(spark: SparkSession, file_of_set: Mapping[str, str], location: str) -> DataFrame:
     """Store one file per set of disks to be scored, with the set's name in `test_set`."""
     sets = (read_csv(spark, file).withColumn("test_set", F.lit(name)) for name, file in file_of_set.items())

@@ -27,7 +27,7 @@ def tune_for_wide_tables(spark: SparkSession) -> None:
 
 def heavy_key_rows(spark: SparkSession) -> int:
     """From about this many rows on, a key is spread over several tasks."""
-    return int(spark.conf.get(HEAVY_KEY_ROWS, "50000"))
+    return int(spark.conf.get(HEAVY_KEY_ROWS, "20000"))
 
 
 def chunk_rows(spark: SparkSession) -> int:

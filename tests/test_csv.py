@@ -1,11 +1,13 @@
 """Reading real CSV files. Their content is made up for the tests, and partly corrupted on purpose."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from spindlecast import Period
 from spindlecast.plans import imports, ingest
 from spindlecast.sources.csv_files import read_csv, write_csv
 from spindlecast.sources.csv_lines import read_lines
+from spindlecast.sources.feed import FEED_SCHEMA, DailyFeed
 from spindlecast.sources.tables import small_table
 from tests.conftest import configured
 from tests.rows import day, rows_of, values_of
@@ -38,6 +40,16 @@ def test_daily_files_give_their_day_to_their_rows(spark, tmp_path):
         imports.import_daily_files(spark, template, Period.parse("2018-07"), str(tmp_path / "daily"))
 
 
+def test_a_day_is_delivered_to_a_feed_once(spark, tmp_path):
+    feed = DailyFeed(spark, str(tmp_path / "feed"), StructType.fromDDL(FEED_SCHEMA))
+    for when, text in [("06-02", ONE_LAYOUT), ("07-01", ANOTHER_LAYOUT), ("07-01", ONE_LAYOUT)]:
+        (tmp_path / "today.csv").write_text(text)
+        imports.deliver_daily_file(feed, str(tmp_path / "today.csv"), day(when))
+    delivered = feed.read_days([day("06-02"), day("06-03"), day("07-01")])
+    assert values_of(delivered, "dt", "smart_9raw") == [("20180601", None), ("20180602", None), ("20180701", 24)]
+    assert feed.read_days([day("06-03")]).isEmpty()
+
+
 def test_the_strict_reader_fails_loudly(spark, tmp_path):
     (tmp_path / "damaged.csv").write_text(DAMAGED)
     with pytest.raises(ValueError, match="smart_9raw"):

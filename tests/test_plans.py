@@ -64,7 +64,8 @@ def test_a_table_is_broadcast_only_if_it_is_measured_to_be_small(spark, tiny_fol
 
 
 def test_only_keys_too_large_for_a_task_are_heavy(spark, lopsided):
-    assert heavy_keys(lopsided, DISKS.keys) is None
+    with configured(spark, as_if_large(heavy_rows=50_000, chunk_rows=500)):
+        assert heavy_keys(lopsided, DISKS.keys) is None
     with configured(spark, as_if_large(heavy_rows=5000, chunk_rows=500)):
         heavy = lopsided.where(heavy_keys(lopsided, DISKS.keys))
     assert heavy.select("serial_number").distinct().collect() == [("looping",)]
