@@ -13,8 +13,6 @@ from spindlecast.functions.columns import add_columns, aggregate, listed, named,
 from spindlecast.functions.metrics import change_rate
 from spindlecast.operators.skew import heavy_keys
 from spindlecast.panel import DISKS, Panel
-from spindlecast.period import Period
-from spindlecast.smart import LOOKBACK_DAYS
 
 
 def last_before(rows: DataFrame, values: Mapping[str, str], keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -71,37 +69,6 @@ def with_previous_values(
     return add_columns(last_before(rows, values | read_on, panel.keys, panel.order), fresh).drop(*read_on)
 
 
-def with_previous_delivered(
-    rows: DataFrame, metrics: Sequence[str], period: Period, lookback_days: int = LOOKBACK_DAYS
-) -> DataFrame:
-    """The on-time readings of `period`, with `x_shift` as it could be known on their day.
-
-    A reading is on time if its `dt` is its `file_day`. Its history is the disk's earlier rows in the files of that
-    day and of the `lookback_days` before, so late rows count from the day they arrive.
-
-    On-time rows expire in the order in which they were read, which makes the last one the only one that matters.
-    Late and early rows don't, so each is repeated on the days on which it is in reach. A reading then takes the later
-    of two candidates: the last on-time value, and the last value repeated on its own day.
-    """
-    first_day = f"greatest(dt, file_day, DATE '{period.start}')"
-    last_day = f"least(date_add(file_day, {lookback_days}), DATE '{period.end}')"
-    days_in_reach = f"if({first_day} <= {last_day}, sequence(unix_date({first_day}), unix_date({last_day})), NULL)"
-    entries = rows.where(period.with_lead_in(lookback_days).holds("file_day")).selectExpr(
-        "*", f"explode(if(dt = file_day, array(unix_date(dt)), {days_in_reach})) AS _seen_on"
-    )
-
-    candidates, shifts = {}, {}
-    for name in metrics:
-        sighting = f"struct(dt, row_id, _seen_on, {name} AS value)"
-        candidates[f"_on_time_{name}"] = f"if({name} IS NOT NULL AND dt = file_day, {sighting}, NULL)"
-        candidates[f"_off_time_{name}"] = f"if({name} IS NOT NULL AND dt != file_day, {sighting}, NULL)"
-        on_time = f"if(_seen_on - _on_time_{name}._seen_on <= {lookback_days}, _on_time_{name}, NULL)"
-        off_time = f"if(_seen_on = _off_time_{name}._seen_on, _off_time_{name}, NULL)"
-        shifts[f"{name}_shift"] = f"greatest({on_time}, {off_time}).value"
-    seen = last_before(entries, candidates, DISKS.keys, ("_seen_on", *DISKS.order))
-    return seen.where(f"dt = file_day AND {period.holds()}").selectExpr(*rows.columns, *named(shifts))
-
-
 def fill_from_previous(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Replace each missing `x` by `x_shift`."""
     return add_columns(rows, {name: f"coalesce({name}, {name}_shift)" for name in metrics})

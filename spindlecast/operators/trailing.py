@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from spindlecast.functions.columns import add_columns, aggregate, array_of, listed, named
 from spindlecast.operators.skew import heavy_keys, lookup
 from spindlecast.panel import DISKS, Panel
-from spindlecast.period import Period
 from spindlecast.smart import MONTH_DAYS, WINDOWS
 from spindlecast.sources.scratch import materialize
 
@@ -140,14 +139,16 @@ def _slide(rows: DataFrame, keep: Sequence[str], stats: Sequence[Trailing], sour
         if stat.statistic == "count":
             return count
         total = " + ".join(f"coalesce({name}, 0D)" for name in stretches(source.sum, stat, ["sum", "mean"]))
-        return f"if({so_far} > {too_old}, ({total}){f' / {count}' if stat.statistic == 'mean' else ''}, NULL)"
+        value = f"({total}) / {count}" if stat.statistic == "mean" else total
+        return f"if({so_far} > {too_old}, {value}, NULL)"
 
     formulas = {stat.name: formula(stat) for stat in stats}
     windows = {name: window for window, name in parts.items()}
     return rows.selectExpr(*keep, *named(windows)).selectExpr(*keep, *named(formulas))
 
 
-def _metrics_of(stats: Iterable[Trailing], statistic: str | None = None) -> list[str]:
+def metrics_of(stats: Iterable[Trailing], statistic: str | None = None) -> list[str]:
+    """The distinct metrics behind `stats`, or behind those of one `statistic`."""
     return list(dict.fromkeys(stat.metric for stat in stats if statistic in (None, stat.statistic)))
 
 
@@ -162,16 +163,16 @@ def _origin(metric: str, over: str = "") -> str:
 
 def _over_rows(rows: DataFrame, stats: Sequence[Trailing], panel: Panel) -> DataFrame:
     whole_series = _over(panel, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    centred = {f"_{name}_centred": f"{name} - {_origin(name, whole_series)}" for name in _metrics_of(stats, "std")}
+    centred = {f"_{name}_centred": f"{name} - {_origin(name, whole_series)}" for name in metrics_of(stats, "std")}
     return _slide(rows.selectExpr("*", *named(centred)), rows.columns, stats, _ROWS, panel)
 
 
 def _over_days(rows: DataFrame, stats: Sequence[Trailing], panel: Panel) -> DataFrame:
     """Each metric becomes a series of its own here, so that the plan is as small for twenty metrics as for one."""
-    metrics, series = _metrics_of(stats), panel.within("_metric")
+    metrics, series = metrics_of(stats), panel.within("_metric")
     values = rows.selectExpr(*panel.entity_day, f"posexplode({array_of(metrics)}) AS (_metric, _value)")
     digest = {"n": "count(_value)", "total": "sum(_value)", "low": "min(_value)", "high": "max(_value)"}
-    if _metrics_of(stats, "std"):
+    if metrics_of(stats, "std"):
         # One row per metric and heavy key, and `heavy_keys` names a bounded number of those.
         origins = aggregate(values, series.keys, {"_origin": _origin("_value")})
         values = values.join(F.broadcast(origins), list(series.keys))
@@ -218,43 +219,3 @@ def with_anomaly_score(
         f"{' + '.join(f'int({distance} IS NOT NULL)' for distance in distances)} AS n_usable",
         f"array_max({array_of(distances)}) AS anomaly_score",
     )
-
-
-def delivered_totals(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Each metric's sum and count per disk, day and delivering file: all that later means need of these rows."""
-    totals = {f"{name}_{part}": f"{part}({name})" for name in metrics for part in ("sum", "count")}
-    return aggregate(rows, [*DISKS.entity_day, "file_day"], totals)
-
-
-def with_delivered_means(rows: DataFrame, totals: DataFrame, means: Sequence[Trailing], period: Period) -> DataFrame:
-    """Add trailing means to the `rows` of `period`, from those `delivered_totals` that had arrived by the row's day.
-
-    A sliding window cannot leave out what came too late for one day and in time for the next. Each total is therefore
-    handed to the days that it counts for, at most one window length of them. There it is summed into the stretch
-    between two window ends that its age falls in, and the windows are put together from those.
-    """
-    if not means:
-        return rows
-    ends = sorted({mean.days for mean in means})
-    first_day = f"unix_date(greatest(date_add(dt, 1), file_day, DATE '{period.start}'))"
-    last_day = f"unix_date(least(date_add(dt, {ends[-1]}), DATE '{period.end}'))"
-    stretch = "CASE " + " ".join(f"WHEN _for_day - unix_date(dt) <= {end} THEN {end}" for end in ends) + " END"
-    parts = [f"{metric}_{part}" for metric in _metrics_of(means) for part in ("sum", "count")]
-
-    # Shuffling first lets the totals be repeated and summed again within one task.
-    handed_on = (
-        totals.where(f"{first_day} <= {last_day}")
-        .repartition(*DISKS.keys)
-        .selectExpr("*", f"explode(sequence({first_day}, {last_day})) AS _for_day")
-        .selectExpr(*DISKS.keys, "date_from_unix_date(_for_day) AS dt", f"{stretch} AS _stretch", *parts)
-    )
-    sums = f"struct({listed(f'sum({part}) AS {part}' for part in parts)})"
-    stretches = aggregate(handed_on, [*DISKS.entity_day, "_stretch"], {"_sums": sums})
-    side_by_side = {f"_to_{end}": f"any_value(if(_stretch = {end}, _sums, NULL), true)" for end in ends}
-    days = aggregate(stretches, DISKS.entity_day, side_by_side)
-
-    def total(mean: Trailing, part: str) -> str:
-        return " + ".join(f"coalesce(_to_{end}.{mean.metric}_{part}, 0)" for end in ends if end <= mean.days)
-
-    quotients = {mean.name: f"try_divide({total(mean, 'sum')}, {total(mean, 'count')})" for mean in means}
-    return rows.join(days.selectExpr(*DISKS.entity_day, *named(quotients)), list(DISKS.entity_day), "left")

@@ -13,7 +13,7 @@ from spindlecast.functions.labels import fails_within
 from spindlecast.operators.labels import first_faults, label_by_first_fault
 from spindlecast.operators.ranking import first_per_group
 from spindlecast.operators.skew import lookup
-from spindlecast.operators.trailing import Trailing, with_trailing
+from spindlecast.operators.trailing import Trailing, metrics_of, with_trailing
 from spindlecast.panel import DISKS
 from spindlecast.smart import USUAL_METRICS
 from spindlecast.sources.fleet import DAILY, LOGS, TEST_LOGS
@@ -77,7 +77,7 @@ def _with_features(readings: DataFrame, stats: Sequence[Trailing]) -> DataFrame:
 
 
 def _feature_sources(stats: Sequence[Trailing]) -> list[str]:
-    return [*DISKS.identity, *dict.fromkeys(stat.metric for stat in stats)]
+    return [*DISKS.identity, *metrics_of(stats)]
 
 
 def build_trailing_table(readings: DataFrame, location: str, stats: Sequence[Trailing]) -> None:

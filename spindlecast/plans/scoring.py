@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from spindlecast.functions.columns import listed
 from spindlecast.models.ensemble import TreeEnsemble
 from spindlecast.models.inputs import ChangeInputs, HistoryInputs
-from spindlecast.operators.changes import with_previous_delivered
+from spindlecast.operators.delivered import with_previous_delivered
 from spindlecast.operators.disks import with_age
 from spindlecast.operators.trailing import with_trailing
 from spindlecast.panel import DISKS

@@ -1,5 +1,7 @@
 """Small file operations on whatever file system a location names, through the session's Hadoop configuration."""
 
+from collections.abc import Callable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -71,10 +73,16 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def make_session_folder(spark: SparkSession, location: str) -> None:
-    """Make a new folder that is removed again when the application ends."""
+def make_session_folder(spark: SparkSession, location: str) -> Callable[[], None]:
+    """Make a new folder that is removed again when the application ends, or sooner by the function returned."""
     file_system, path = _resolve(spark, location)
     if file_system.exists(path):
         raise FileExistsError(location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+
+    def remove() -> None:
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+    return remove

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spindlecast.models.ensemble import Tree, TreeEnsemble
 from spindlecast.sources import files
-from spindlecast.sources.tables import small_table
+from spindlecast.sources.tables import small_table, write_table
 
 _TREES, _MANIFEST = "saved_trees.parquet", "feature_manifest.parquet"
 _TREES_SCHEMA = (
@@ -38,7 +38,7 @@ def save_feature_lists(spark: SparkSession, folder: str, kind: str, raw: Sequenc
     lists = {"raw": raw, "input": inputs}
     entries = [(kind, name, seq_no, feature) for name in lists for seq_no, feature in enumerate(lists[name], 1)]
     manifest = small_table(spark, [(number, *entry) for number, entry in enumerate(entries, 1)], _MANIFEST_SCHEMA)
-    manifest.hint("rebalance").write.parquet(files.join(folder, _MANIFEST), mode="overwrite")
+    write_table(manifest.hint("rebalance"), files.join(folder, _MANIFEST))
 
 
 def load_model(spark: SparkSession, folder: str, kind: str) -> TreeEnsemble:
@@ -51,7 +51,5 @@ def load_model(spark: SparkSession, folder: str, kind: str) -> TreeEnsemble:
 def save_model(spark: SparkSession, folder: str, model: TreeEnsemble) -> None:
     """Make `model` the only one in `folder`."""
     trees = [(number, model.kind, number, *tree) for number, tree in enumerate(model.trees, 1)]
-    small_table(spark, trees, _TREES_SCHEMA).hint("rebalance").write.parquet(
-        files.join(folder, _TREES), mode="overwrite"
-    )
+    write_table(small_table(spark, trees, _TREES_SCHEMA).hint("rebalance"), files.join(folder, _TREES))
     save_feature_lists(spark, folder, model.kind, model.raw, model.inputs)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,19 +21,37 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
+def _unused_location(spark: SparkSession, purpose: str) -> str:
+    return files.join(shared_root(spark), f"spindlecast-{purpose}-{uuid.uuid4().hex}")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared working space. It lasts as long as the application."""
-    folder = files.join(shared_root(spark), f"spindlecast-{purpose}-{uuid.uuid4().hex}")
+    folder = _unused_location(spark, purpose)
     files.make_session_folder(spark, folder)
     return folder
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    location = files.join(folder, "rows")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a written table, for results that are read more than once."""
-    spark = rows.sparkSession
-    location = files.join(new_folder(spark, "stage"), "rows")
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _written(rows, new_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, but only for the `with` block, so that a stream does not pile up a table per batch."""
+    folder = _unused_location(rows.sparkSession, "stage")
+    remove_folder = files.make_session_folder(rows.sparkSession, folder)
+    try:
+        yield _written(rows, folder)
+    finally:
+        remove_folder()
 
 
 def enable_checkpoints(spark: SparkSession) -> None:

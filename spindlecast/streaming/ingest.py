@@ -6,7 +6,7 @@ from spindlecast.functions.columns import aggregate
 from spindlecast.panel import DISKS
 from spindlecast.sources import files
 from spindlecast.sources.feed import DailyFeed
-from spindlecast.sources.scratch import materialize
+from spindlecast.sources.scratch import materialized
 from spindlecast.sources.tables import DatedTable, SnapshotTable, small_table
 from spindlecast.sources.telemetry import parsed_day, readings
 from spindlecast.streaming.batches import StreamingJob, start
@@ -65,10 +65,11 @@ def keep_register(
     disks = aggregate(readings(feed.stream_rows(files_per_batch), ()), DISKS.keys, figures)
 
     def upsert(updates: DataFrame, number: int) -> None:
-        rows = changed = materialize(updates)
-        if previous := table.latest(before=number):
-            rows = previous.read().join(changed, list(DISKS.keys), "left_anti").unionByName(changed)
-        table.write(rows.hint("rebalance"), number)
+        with materialized(updates) as changed:
+            rows = changed
+            if previous := table.latest(before=number):
+                rows = previous.read().join(changed, list(DISKS.keys), "left_anti").unionByName(changed)
+            table.write(rows.hint("rebalance"), number)
 
     query = start(disks.writeStream.outputMode("update").foreachBatch(upsert), files.join(work, "checkpoint"), every)
     return StreamingJob([query], lambda: table.read() if table.latest() else small_table(feed.spark, [], disks.schema))

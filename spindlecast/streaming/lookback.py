@@ -5,12 +5,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from spindlecast.functions.columns import aggregate, array_of
 from spindlecast.models.ensemble import TreeEnsemble
 from spindlecast.models.inputs import ChangeInputs
 from spindlecast.operators.alerts import as_alerts, daily_top_k
-from spindlecast.operators.changes import fill_from_previous, with_previous_delivered
-from spindlecast.panel import DISKS
+from spindlecast.operators.changes import fill_from_previous
+from spindlecast.operators.delivered import last_value_rows, with_previous_delivered
 from spindlecast.plans.scoring import forest_scores_on_delivery
 from spindlecast.smart import ALERTS_PER_DAY, LOOKBACK_DAYS
 from spindlecast.sources.feed import DailyFeed
@@ -22,22 +21,12 @@ _ALERT_SCHEMA = "manufacturer string, model int, serial_number string, dt date,
 def worth_remembering(readings: DataFrame, metrics: Sequence[str], through: date, lookback_days: int) -> DataFrame:
     """The part of `readings` that can still supply a previous value to a day after `through`.
 
-    Files beyond the lookback go, and with them the disks that have fallen silent. Of a disk's on-time rows only the
-    last value of each metric stays, usually a single row however many it sent.
+    Files beyond the lookback go, and with them the disks that have fallen silent. Of the days gone by, only the last
+    values stay. Rows dated ahead stay whole, since they will take their place among that day's readings.
     """
     in_reach = readings.where(f"file_day > DATE '{through - timedelta(lookback_days)}'")
-    last_values = {x: f"max(if({x} IS NULL, NULL, struct(struct(dt, row_id) AS place, {x} AS value)))" for x in metrics}
-    places = f"array_distinct(array_compact({array_of(f'{x}.place' for x in metrics)}))"
-    on_time = (
-        aggregate(in_reach.where("dt = file_day"), DISKS.keys, last_values)
-        .selectExpr("*", f"inline({places})")
-        .selectExpr(
-            *DISKS.identity,
-            "dt AS file_day",
-            *(f"if({x}.place.row_id = row_id, {x}.value, NULL) AS {x}" for x in metrics),
-        )
-    )
-    return on_time.unionByName(in_reach.where("dt != file_day"))
+    gone_by = f"dt <= DATE '{through}'"
+    return last_value_rows(in_reach.where(gone_by), metrics).unionByName(in_reach.where(f"NOT {gone_by}"))
 
 
 def _advance(batch: DayBatch, metrics: Sequence[str], lookback_days: int) -> DataFrame:

@@ -9,20 +9,13 @@ from spindlecast.functions.columns import listed
 from spindlecast.models.ensemble import TreeEnsemble
 from spindlecast.models.inputs import HistoryInputs, UnknownInputError
 from spindlecast.operators.alerts import as_alerts, first_crossings
-from spindlecast.operators.trailing import (
-    Trailing,
-    delivered_totals,
-    deviation_name,
-    trailing,
-    with_delivered_means,
-    with_deviations,
-)
+from spindlecast.operators.delivered import delivered_totals, with_delivered_means
+from spindlecast.operators.trailing import Trailing, deviation_name, metrics_of, trailing, with_deviations
 from spindlecast.panel import DISKS
 from spindlecast.period import Period
 from spindlecast.plans.scoring import boosted_scores
 from spindlecast.smart import THRESHOLD_MODELS, WINDOWS
 from spindlecast.sources.feed import DailyFeed
-from spindlecast.sources.scratch import materialize
 from spindlecast.sources.tables import DatedTable
 from spindlecast.streaming.batches import DayBatch, StreamingJob, follow_days, reading_schema
 
@@ -32,7 +25,7 @@ _ALERT_SCHEMA = "manufacturer string, model int, serial_number string, dt date,
 def _advance(batch: DayBatch, readings: DataFrame, means: Sequence[Trailing]) -> DataFrame:
     """Add the batch's daily totals to the carried ones, less those too old for any day still to be published."""
     oldest = min(batch.new_days, default=batch.through) - timedelta(max(mean.days for mean in means))
-    totals = batch.with_carried(delivered_totals(readings, list(dict.fromkeys(mean.metric for mean in means))))
+    totals = batch.with_carried(delivered_totals(readings, metrics_of(means)))
     return batch.carry(totals.where(f"dt >= DATE '{oldest}'"))
 
 
@@ -96,6 +89,6 @@ def stream_threshold_alerts(
         featured = with_delivered_means(_on_time(readings, period), totals, inputs.trailing, period)
         crossings = first_crossings(boosted_scores(featured, boosted, first_seen), threshold)
         alerted = alerts.read(_ALERT_SCHEMA).where(f"dt < DATE '{period.start}'")
-        return materialize(as_alerts(crossings.join(alerted, list(DISKS.keys), "left_anti"), "pred"))
+        return as_alerts(crossings.join(alerted, list(DISKS.keys), "left_anti"), "pred")
 
     return follow_days(feed, publish, table, _ALERT_SCHEMA, work, days_per_batch, every)

@@ -10,10 +10,10 @@ from spindlecast.operators.changes import (
     forward_fill,
     with_acceleration,
     with_changes,
-    with_previous_delivered,
     with_previous_row,
     with_previous_values,
 )
+from spindlecast.operators.delivered import with_previous_delivered
 from tests.rows import day, readings, series, values_of
 
 pytestmark = pytest.mark.usefixtures("both_plans")

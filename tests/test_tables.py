@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from spindlecast import Period
-from spindlecast.sources.scratch import new_folder, shared_root
+from spindlecast.sources import files
+from spindlecast.sources.scratch import materialized, new_folder, shared_root
 from spindlecast.sources.tables import DatedTable, SnapshotTable, write_table
 from tests.rows import rows_of, series, values_of
 
@@ -87,6 +88,12 @@ def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
         assert write_table(spark.range(size), str(tmp_path / "table")).count() == size
 
 
+def test_a_table_materialized_for_a_block_goes_with_it(spark):
+    with materialized(spark.range(3)) as rows:
+        assert rows.count() == 3
+    assert not any(files.exists(spark, file) for file in rows.inputFiles())
+
+
 def test_working_space_is_the_folder_that_the_session_names(spark):
     assert new_folder(spark, "test").startswith(shared_root(spark))
 
