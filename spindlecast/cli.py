@@ -18,12 +18,14 @@ from spindlecast.plans import alerting, forest_training, history_tables, imports
 from spindlecast.plans.boosted_training import BoostedRun
 from spindlecast.plans.first_seen import build_first_seen
 from spindlecast.plans.training_set import build_training_set
+from spindlecast.queries import all_queries
 from spindlecast.settings import tune_for_wide_tables
 from spindlecast.sources.csv_lines import read_lines
 from spindlecast.sources.feed import FEED_SCHEMA, DailyFeed
 from spindlecast.sources.fleet import DAILY, EXTRA_FAULTS, FAULTS, LOGS, TEST_LOGS, Fleet
 from spindlecast.sources.model_store import load_feature_lists, load_model
 from spindlecast.sources.scratch import new_folder
+from spindlecast.sources.tables import write_table
 from spindlecast.streaming.ingest import ingest_feed
 from spindlecast.streaming.lookback import stream_top_alerts
 
@@ -260,6 +262,15 @@ def stream_alerts(
     return stream_top_alerts(_feed(spark, feed), forest, out, work, first_day, k, every=every).finish()
 
 
+@command
+def query(spark: SparkSession, name: str, data: str, out: str) -> DataFrame:
+    """Store the result of a ready-made query, such as class_balance, as Parquet."""
+    queries = all_queries()
+    if name not in queries:
+        raise SystemExit(f"there is no query {name}; choose from {', '.join(sorted(queries))}")
+    return write_table(queries[name](spark, data), out)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spindlecast", description="Predict disk failures from SMART telemetry.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")

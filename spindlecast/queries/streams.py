@@ -36,10 +36,15 @@ def _replay(spark: SparkSession, folder: str) -> tuple[DailyFeed, str, str]:
     return feed, files.join(out, "table"), files.join(out, "work")
 
 
+def _files_per_batch(spark: SparkSession) -> int:
+    """As many files as small days, or as it takes to keep every core busy."""
+    return max(REPLAY_DAYS_PER_BATCH, 2 * spark.sparkContext.defaultParallelism)
+
+
 def stream_daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The typed table of all delivered readings, each exactly once and marked with how late it came."""
     feed, table, work = _replay(spark, folder)
-    stored = ingest.ingest_feed(feed, table, f"{table}_quarantine", work).finish()
+    stored = ingest.ingest_feed(feed, table, f"{table}_quarantine", work, _files_per_batch(spark)).finish()
     key = ("row_id", "file_day", "serial_number", "manufacturer", "model", "dt")
     return stored.selectExpr(*key, "days_late", *FEED_METRICS)
 
@@ -52,7 +57,7 @@ STREAM_DAILY_INGEST_SQL = f"""
 
 def stream_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """The live register of disks: when each was first and last seen, and how many rows it has sent."""
-    return ingest.keep_register(*_replay(spark, folder)).finish()
+    return ingest.keep_register(*_replay(spark, folder), _files_per_batch(spark)).finish()
 
 
 STREAM_FIRST_SEEN_SQL = f"""

@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from spindlecast.queries import all_queries
+
 TABLES = (
     "smart_logs",
     "smart_test_logs",
@@ -19,6 +21,12 @@ TABLES = (
 )
 
 
+def statements() -> dict[str, str]:
+    """The SQL constant beside each query that has one, by the query's name."""
+    beside = {name: query.__globals__.get(f"{name.upper()}_SQL") for name, query in all_queries().items()}
+    return {name: statement for name, statement in beside.items() if statement}
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:

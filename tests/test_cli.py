@@ -36,6 +36,13 @@ def test_import_train_and_alert(spark, tiny_folder, tmp_path):
     assert days == ["2018-09-01"] * 3 + ["2018-09-02"] * 3
 
 
+def test_a_query_is_run_by_name(spark, tiny_folder, tmp_path):
+    cli.main(["query", "--name", "class_balance", "--data", tiny_folder, "--out", str(tmp_path)])
+    assert "cohort" in spark.read.parquet(str(tmp_path)).columns
+    with pytest.raises(SystemExit, match="choose from"):
+        cli.main(["query", "--name", "balance", "--data", tiny_folder, "--out", str(tmp_path)])
+
+
 def test_help_shows_the_defaults(capsys):
     with pytest.raises(SystemExit):
         cli.main(["daily-alerts", "--help"])

@@ -1,32 +1,24 @@
 """Every query that has a SQL statement beside it must return what the statement does."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-from spindlecast import queries
-from tests.compare import assert_same_table, run_sql
+from spindlecast.queries import all_queries
+from tests.compare import assert_same_table, run_sql, statements
 from tests.conftest import as_if_large, configured
 
-
-def _stated_queries() -> list:
-    modules = [
-        importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)
-    ]
-    return [
-        pytest.param(
-            getattr(module, name.removesuffix("_SQL").lower()), statement, id=name.removesuffix("_SQL").lower()
-        )
-        for module in modules
-        for name, statement in vars(module).items()
-        if name.endswith("_SQL") and not name.startswith("_")
-    ]
+QUERIES, STATEMENTS = all_queries(), statements()
 
 
-@pytest.mark.parametrize(("query", "statement"), _stated_queries())
-def test_on_an_awkward_fleet_with_the_plans_for_large_tables(spark, awkward_folder, query, statement):
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_an_awkward_fleet_with_the_plans_for_large_tables(spark, awkward_folder, name):
     with configured(spark, as_if_large(heavy_rows=80, chunk_rows=700)):
-        result = query(spark, awkward_folder).toArrow()
+        result = QUERIES[name](spark, awkward_folder).toArrow()
     assert result.num_rows > 0
-    assert_same_table(result, run_sql(statement, awkward_folder))
+    assert_same_table(result, run_sql(STATEMENTS[name], awkward_folder))
+
+
+@pytest.mark.parametrize(
+    "name", ["ingest_telemetry_csv", "training_set", "daily_alerts", "saved_model_threshold_alerts"]
+)
+def test_whole_jobs_on_the_sample_fleet(spark, sample_folder, name):
+    assert_same_table(QUERIES[name](spark, sample_folder).toArrow(), run_sql(STATEMENTS[name], sample_folder))
