@@ -109,7 +109,8 @@ def refresh_trailing_table(late: DataFrame, location: str, stats: Sequence[Trail
     others = nearby.join(late, DISKS.position, "left_anti").select(*late.columns)
 
     late_before = Trailing("_late", "count", reach)
-    recomputed = _with_features(append_by_name([late.selectExpr("*", "1D AS _late"), others]), [*stats, late_before])
+    concerned = materialize(append_by_name([late.selectExpr("*", "1D AS _late"), others]))
+    recomputed = _with_features(concerned, [*stats, late_before])
     action = f"CASE WHEN _late IS NOT NULL THEN 'inserted' WHEN {late_before.name} > 0 THEN 'refreshed' END"
     changes = add_columns(recomputed, {"merge_action": action}).where("merge_action IS NOT NULL")
     changes = materialize(changes.drop("_late", late_before.name))
