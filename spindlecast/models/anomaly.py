@@ -43,8 +43,9 @@ class RarityModel:
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns in `keep` and `anomaly_score`, the summed surprise. A missing input adds none."""
+        # In ANSI mode Spark takes `array[index]` to be non-null even for a null index, and would drop the coalesce.
         terms = (
-            f"coalesce({array_of(f'{value!r}D' for value in by_bin)}[{_bin(name)}], 0D)"
+            f"coalesce(get({array_of(f'{value!r}D' for value in by_bin)}, {_bin(name)}), 0D)"
             for name, by_bin in self.surprise.items()
         )
         return rows.selectExpr(*keep, f"{' + '.join(terms)} AS anomaly_score")

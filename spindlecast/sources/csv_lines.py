@@ -81,7 +81,7 @@ def parse_lines(lines: DataFrame, metrics: Sequence[str], check_all_metrics: boo
     split = lookup(lines.where("line_no != 1"), layouts, ["file_name"], spread_by="line_id").selectExpr(
         "*", "split(line_text, ',') AS _fields"
     )
-    bound = split.selectExpr("*", *(f"get(_fields, _places[{i}]) AS {name}" for i, name in enumerate(wanted)))
+    bound = split.selectExpr("*", *(f"get(_fields, get(_places, {i})) AS {name}" for i, name in enumerate(wanted)))
     values = {
         "manufacturer": "nullif(manufacturer, '')",
         "serial_number": "nullif(serial_number, '')",

@@ -122,3 +122,10 @@ def test_rare_values_score_high_and_missing_ones_do_not(spark):
     later = series(spark, [("02-01", value) for value in (0, -1, 1, 1e300)])
     usual, missing, rare, unseen = values_of(model.score(later, ["row_id"]), "anomaly_score")
     assert usual == missing == 0 < rare < unseen < math.inf
+
+
+def test_a_rarity_score_does_not_depend_on_the_row_before(spark):
+    # One partition that is not a local table, so that the rows pass through generated code one after the other.
+    rows = spark.range(9, numPartitions=1).selectExpr("id AS row_id", "array(64D, -1D, 0D)[int(id % 3)] AS x")
+    model = RarityModel.fit(rows.where("x != 64"), ["x"])
+    assert values_of(model.score(rows, ["row_id"]), "anomaly_score") == [math.log(4), 0, 0] * 3
