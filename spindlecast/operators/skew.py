@@ -44,15 +44,16 @@ def lookup(
     how: str = "left",
     spread_by: str = "row_id",
     also_heavy_in: DataFrame | None = None,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join many `rows` per key to the few that `table` has for it; `how` is left, inner, left_semi or left_anti.
 
-    The table is measured first and broadcast if it is within the session's broadcast threshold. A larger one is
-    shuffled: heavy keys are then salted by the column `spread_by`, and only their table rows are repeated per salt.
-    The rows of `also_heavy_in` count towards a key's size. Measuring reads the table once more, so store one that is
-    costly to compute.
+    The table is measured first and broadcast if it is within `broadcast_bytes`, by default the session's broadcast
+    threshold. A larger one is shuffled: heavy keys are then salted by the column `spread_by`, and only their table rows
+    are repeated per salt. The rows of `also_heavy_in` count towards a key's size. Measuring reads the table once more,
+    so store one that is costly to compute.
     """
-    if _size_in_bytes(table) <= settings.broadcast_bytes(rows.sparkSession):
+    if _size_in_bytes(table) <= (broadcast_bytes or settings.broadcast_bytes(rows.sparkSession)):
         return rows.join(F.broadcast(table), list(keys), how)
     counted = rows if also_heavy_in is None else rows.select(*keys).union(also_heavy_in.select(*keys))
     heavy = heavy_keys(counted, keys)

@@ -52,14 +52,24 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its file system spelled out, so that it means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def write_text(spark: SparkSession, location: str, text: str, modified_ms: int | None = None) -> None:
-    """Create a small marker file that does not exist yet. It gets its name last, so no reader sees half of it."""
+    write_bytes(spark, location, text.encode(), modified_ms)
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes, modified_ms: int | None = None) -> None:
+    """Create a small file that does not exist yet. It gets its name last, so no reader sees half of it."""
     file_system, path = _resolve(spark, location)
     folder, _, name = location.rpartition("/")
     _, draft = _resolve(spark, join(folder, f".{name}.draft"))
     stream = file_system.create(draft, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if modified_ms is not None:
