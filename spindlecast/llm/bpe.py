@@ -1,70 +1,52 @@
 """Byte-pair encoding and decoding with a trained vocabulary.
 
-Merges are applied through a segment tree over the ranks of adjacent pairs, so a word of n symbols takes n log n steps
-however long it is. The steps before merging, normalizing and splitting into words, are those that the vocabulary's
-file declares, run by the tokenizers library so that its Unicode tables apply.
+Merging is done by the segment trees in `merges`. The steps before it, normalizing a text and splitting it into
+pieces, are those that the vocabulary's file declares, run by the tokenizers library so that its Unicode tables apply.
 """
 
 import json
 import os
 import re
-import sys
-from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from spindlecast.llm.merges import NOTHING, Merges, without_gaps
 from spindlecast.llm.tasks import Columns, ids_and_texts, map_batches, map_texts
-from spindlecast.llm.words import IdLists, WordCache
+from spindlecast.llm.words import IdLists, WordEncoder, offsets_of
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-_NO_MERGE = sys.maxsize
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x130))))
+_MARKS = ".,;:!?#$%&*"
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_MARKS}]*)")
 
-def merge_symbols(symbols: Sequence[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply `merges`, which give a pair's rank and merged id, always to the leftmost pair of the lowest rank."""
-    n = len(symbols)
-    if n < 2:
-        return list(symbols)
-    # The last place stands for what lies beyond either end of the word; places that were merged away hold None too.
-    ids: list[int | None] = [*symbols, None]
-    after, before = list(range(1, n + 2)), list(range(-1, n))
-    # Leaf n + i holds rank * n + i for the pair that starts at place i, and every node the least of its two children.
-    tree = [_NO_MERGE] * (2 * n)
-
-    def key(place: int) -> int:
-        merge = merges.get((ids[place], ids[after[place]]))
-        return _NO_MERGE if merge is None else merge[0] * n + place
-
-    def update(place: int) -> None:
-        node, least = n + place, key(place)
-        while node and tree[node] != least:
-            tree[node] = least
-            least = min(least, tree[node ^ 1])
-            node >>= 1
-
-    tree[n:] = map(key, range(n))
-    for node in range(n - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-    while tree[1] != _NO_MERGE:
-        left = tree[1] % n
-        right = after[left]
-        ids[left], ids[right] = merges[ids[left], ids[right]][1], None
-        after[left] = after[right]
-        before[after[right]] = left
-        update(right)
-        update(left)
-        if left:
-            update(before[left])
-    return [symbol for symbol in ids if symbol is not None]
+
+class _Splitter:
+    """Cuts a text into the pieces that are merged apart from each other, spelled in the vocabulary's alphabet."""
+
+    def __init__(self, steps: Tokenizer):
+        self._normalizer, self._pre_tokenizer = steps.normalizer, steps.pre_tokenizer
+        self.spelling = {ord(letter): "".join(self.split(letter)) for letter in _LATIN_LETTERS}
+        # A vocabulary of words drops white space, and cuts a plain word only between its letters and its marks.
+        letters = _LATIN_LETTERS.translate(self.spelling)
+        probe = f"{_LATIN_LETTERS}{_MARKS} \t\n\v\f\r{_LATIN_LETTERS} "
+        self.is_word_based = self.split(probe) == [letters, _MARKS, letters]
+
+    def split(self, text: str) -> list[str]:
+        normal = text if self._normalizer is None else self._normalizer.normalize_str(text)
+        if self._pre_tokenizer is None:
+            return [normal]
+        return [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
 
 
 class BytePairCodec:
@@ -73,31 +55,38 @@ class BytePairCodec:
     def __init__(self, path: str | None = None):
         content = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
         spec = json.loads(content)
-        model, added = spec["model"], spec["added_tokens"]
-        options = [name for name in _UNSUPPORTED_OPTIONS if model.get(name)]
-        options += [name for name in _UNSUPPORTED_TOKEN_OPTIONS if any(token[name] for token in added)]
-        if model["type"] != "BPE" or options:
-            raise ValueError(f"only plain BPE vocabularies are supported, not {model['type']} with {options}")
+        _check_supported(spec)
+        ids, word_end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"] or ""
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+        ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
+        self._merges = Merges(ranks, [ids[left + right] for left, right in pairs])
+
+        # By code point, the id of a symbol inside a piece and at its end. The last entry stands for all higher ones.
+        highest = max(ord(token[0]) for token in ids if len(token.removesuffix(word_end)) == 1)
+        self._inner_ids, self._final_ids = (
+            np.array([ids.get(chr(point) + suffix, NOTHING) for point in range(highest + 2)], np.int32)
+            for suffix in ("", word_end)
+        )
+
+        self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        longest_first = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
+        self._special_pattern = re.compile(f"({longest_first or '(?!)'})")
+        tokens = {number: token for token, number in (ids | self._special).items()}
+        self._tokens = pa.array([tokens.get(number, "") for number in range(max(tokens) + 1)], pa.string())
+
         steps = Tokenizer.from_str(content)
-        self._normalizer, self._splitter, self._decoder = steps.normalizer, steps.pre_tokenizer, steps.decoder
-        self._word_end = model["end_of_word_suffix"] or ""
-        self._ids = ids = model["vocab"]
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self._added = {token["content"]: token["id"] for token in added}
-        longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
-        self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
-        by_id = {number: token for token, number in (ids | self._added).items()}
-        self._tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 1)], pa.string())
-        self._pieces, self._words = WordCache(self._encode_piece), WordCache(self._encode_text)
-        self._drops_white_space = self._split("a \t\n\v\f\rb ") == self._split("a") + self._split("b")
+        self._splitter, self._decoder = _Splitter(steps), steps.decoder
+        special_are_odd = not any(_PLAIN_WORD.match(token) or " " in token for token in self._special)
+        self._by_word = self._splitter.is_word_based and special_are_odd
+        self._words = WordEncoder(self._encode_each)
+
+    @property
+    def size(self) -> int:
+        return len(self._tokens)
 
     def encode(self, texts: pa.Array) -> IdLists:
         """Each text's ids. Special tokens are recognized where a text spells them, and none are added."""
-        if self._drops_white_space:
-            return self._words.encode_texts(texts)
-        packed = [array("i", self._encode_text(text)).tobytes() for text in texts.to_pylist()]
-        return IdLists.from_packed(pa.array(packed, pa.large_binary()))
+        return self._words.encode(texts) if self._by_word else self._encode_each(texts.to_pylist())
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """Each list's text. A vocabulary without a decoder gives its tokens joined by spaces."""
@@ -107,25 +96,38 @@ class BytePairCodec:
             return pc.binary_join(tokens, " ")
         return pa.array([self._decoder.decode(one.as_py()) for one in tokens], pa.string())
 
-    @property
-    def size(self) -> int:
-        return len(self._tokens)
-
-    def _split(self, text: str) -> list[str]:
-        normal = text if self._normalizer is None else self._normalizer.normalize_str(text)
-        return [normal] if self._splitter is None else [piece for piece, _ in self._splitter.pre_tokenize_str(normal)]
-
-    def _encode_text(self, text: str) -> Iterator[int]:
-        for part in self._added_pattern.split(text):
-            if part in self._added:
-                yield self._added[part]
+    def _encode_each(self, texts: Sequence[str]) -> IdLists:
+        pieces, text_ends, special_ids = [], [0], {}
+        for text in texts:
+            if self._by_word and (plain := _PLAIN_WORD.fullmatch(text)):
+                pieces += plain[1].translate(self._splitter.spelling), plain[2]
             else:
-                for piece in filter(None, self._split(part)):
-                    yield from memoryview(self._pieces[piece]).cast("i")
-
-    def _encode_piece(self, piece: str) -> list[int]:
-        symbols = [*piece[:-1], piece[-1] + self._word_end]
-        return merge_symbols([self._ids[symbol] for symbol in symbols if symbol in self._ids], self._merges)
+                for part in self._special_pattern.split(text):
+                    if part in self._special:
+                        special_ids[len(pieces)] = self._special[part]
+                        pieces.append(part[0])
+                    else:
+                        pieces += self._splitter.split(part)
+            text_ends.append(len(pieces))
+        symbols = self._symbols(pieces)
+        symbols.ids[symbols.offsets[list(special_ids)]] = list(special_ids.values())
+        merged = self._merges.apply(without_gaps(symbols))
+        return IdLists(merged.ids, merged.offsets[text_ends])
+
+    def _symbols(self, pieces: Sequence[str]) -> IdLists:
+        points = np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4").clip(max=len(self._inner_ids) - 1)
+        offsets = offsets_of(list(map(len, pieces)))
+        ids, last = self._inner_ids[points], offsets[offsets > 0] - 1
+        ids[last] = self._final_ids[points[last]]
+        return IdLists(ids, offsets)
+
+
+def _check_supported(spec: dict) -> None:
+    model, special = spec["model"], spec["added_tokens"]
+    options = [name for name in _UNSUPPORTED_OPTIONS if model.get(name)]
+    options += [name for name in _UNSUPPORTED_TOKEN_OPTIONS if any(token[name] for token in special)]
+    if model["type"] != "BPE" or options:
+        raise ValueError(f"only plain BPE vocabularies are supported, not {model['type']} with {options}")
 
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec, with_decoded: bool = False) -> DataFrame:

@@ -67,7 +67,7 @@ class StrippedPage(HTMLParser):
         self._parts: list[str] = []
         self._link_chars, self._after_break = 0, False
         # Outside XML a marked section is a comment, but some versions of the parser refuse those they do not know.
-        self.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
         self.close()
         self._end_line()
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from spindlecast.llm.bpe import BytePairCodec
 from spindlecast.llm.packing_plan import Recipe, plan_windows
 from spindlecast.llm.tasks import Columns, ids_and_texts, map_texts
+from spindlecast.llm.words import IdLists, offsets_of, ranges
 from spindlecast.operators.ranking import sum_before
 from spindlecast.sources.scratch import materialize
 
@@ -48,14 +49,14 @@ def cut_documents(docs: DataFrame, codec: BytePairCodec, window: int = WINDOW, e
         doc_tokens = np.diff(encoded.offsets) + 1
         n_pieces = -(-doc_tokens // window)
         doc = np.repeat(np.arange(len(batch)), n_pieces)
-        start = (np.arange(len(doc)) - (np.cumsum(n_pieces) - n_pieces)[doc]) * window
+        start = ranges(np.zeros_like(n_pieces), n_pieces) * window
         length = np.minimum(doc_tokens[doc] - start, window)
         return {
             "doc_id": batch["doc_id"].take(doc),
             "start": start,
             "length": length,
             "doc_tokens": doc_tokens[doc],
-            "ids": [piece.tobytes() for piece in np.split(ids, np.cumsum(length)[:-1])],
+            "ids": IdLists(ids, offsets_of(length)).to_packed(),
         }
 
     return map_texts(ids_and_texts(docs), cut, "doc_id long, start long, length long, doc_tokens long, ids binary")

@@ -1,7 +1,7 @@
 """Turn batches of texts into integer ids, calling Python once per distinct word instead of once per word."""
 
-from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain, islice
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -12,19 +12,38 @@ _MOST_CACHED_WORDS = 600_000
 _LONGEST_CACHED_WORD = 48
 
 
+def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges of these starts and lengths, end to end."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
 class IdLists(NamedTuple):
-    """Lists laid end to end: list `i` is `ids[offsets[i]:offsets[i + 1]]`."""
+    """Lists of 32-bit ids laid end to end: list `i` is `ids[offsets[i]:offsets[i + 1]]`."""
 
     ids: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def of(cls, lists: Iterable[Sequence[int]]) -> Self:
+        lists = list(lists)
+        return cls(np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(list(map(len, lists))))
+
     @classmethod
     def from_packed(cls, packed: pa.LargeBinaryArray) -> Self:
-        """From one string of 32-bit ids per list, without copying them."""
         _, ends, content = packed.buffers()
         offsets = np.frombuffer(ends, np.int64, len(packed) + 1) // 4
         return cls(np.frombuffer(content, np.int32, offsets[-1]), offsets)
 
+    def to_packed(self) -> pa.LargeBinaryArray:
+        """Each list as one string of bytes."""
+        buffers = [None, pa.py_buffer(self.offsets * 4), pa.py_buffer(self.ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
+
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.ids)
 
@@ -32,26 +51,28 @@ class IdLists(NamedTuple):
         return [self.ids[start:stop] for start, stop in zip(self.offsets[:-1], self.offsets[1:])]
 
 
-class WordCache(dict):
-    """Maps a word to the 32-bit ids that `encode` gives it, and remembers a bounded number of short words."""
-
-    def __init__(self, encode: Callable[[str], Iterable[int]]):
-        super().__init__()
-        self._encode = encode
+class WordEncoder:
+    """Encodes texts through `encode_words`, and remembers the ids of a bounded number of short words."""
 
-    def __missing__(self, word: str) -> bytes:
-        packed = array("i", self._encode(word)).tobytes()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            if len(self) >= _MOST_CACHED_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
+    def __init__(self, encode_words: Callable[[Sequence[str]], IdLists]):
+        self._encode_words = encode_words
+        self._known: dict[str, bytes] = {}
 
-    def encode_texts(self, texts: pa.Array) -> IdLists:
+    def encode(self, texts: pa.Array) -> IdLists:
         """For each text, the ids of all its words in order. Words are what lies between ASCII white space."""
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array([self[word] for word in distinct], pa.large_binary())
-        by_word = IdLists.from_packed(packed.take(coded.indices))
+        packed = self._packed_ids(coded.dictionary.to_numpy(zero_copy_only=False))
+        by_word = IdLists.from_packed(pa.array(packed, pa.large_binary()).take(coded.indices))
         return IdLists(by_word.ids, by_word.offsets[words.offsets.to_numpy()])
+
+    def _packed_ids(self, words: np.ndarray) -> np.ndarray:
+        packed = np.fromiter(map(self._known.get, words), object, len(words))
+        is_new = np.equal(packed, None)
+        packed[is_new] = self._encode_words(words[is_new]).to_packed().to_numpy(zero_copy_only=False)
+        learned = zip(words[is_new], packed[is_new])
+        self._known.update((word, ids) for word, ids in learned if len(word) <= _LONGEST_CACHED_WORD)
+        if len(self._known) > _MOST_CACHED_WORDS:
+            # Frequent words tend to be met early, so the older entries are the ones to keep.
+            self._known = dict(islice(self._known.items(), _MOST_CACHED_WORDS // 2))
+        return packed
