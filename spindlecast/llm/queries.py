@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindlecast.llm import bpe, html_text, packing, quality, simhash, url_filter
+from spindlecast.llm import (
+    bpe,
+    embedding_dedup,
+    html_text,
+    language_id,
+    lm_scoring,
+    packing,
+    quality,
+    simhash,
+    toxicity,
+    url_filter,
+)
+from spindlecast.llm.tasks import with_labels
 from spindlecast.llm.url_filter import ALLOW, BLOCK, UrlRule
 from spindlecast.sources import files
 
@@ -19,11 +31,26 @@ URL_RULES = (
 # Words in a host's name that make it a seed of distrust: adult content, advertising, gambling and spam.
 BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
+# A fifth of the documents, whose labels no classifier learns from, so that it can be measured on them.
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(folder, f"{name}.parquet"))
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the embeddings whose cosine is at least 0.9."""
+    return embedding_dedup.embedding_groups(read_table(spark, folder, "embeddings"), min_cosine=0.9)
+
+
+def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by how much more it resembles those labelled as good than the corpus at large."""
+    good = read_table(spark, folder, "labels").where("quality = 1").selectExpr("doc_id", "true AS in_target").distinct()
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return lm_scoring.cross_entropy_difference(with_labels(docs, good, "left"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page, by the address policy or else by the trust and distrust that reach its host."""
     return url_filter.filter_urls(read_table(spark, folder, "pages"), URL_RULES, BLOCKED_HOST_WORDS)
@@ -39,11 +66,24 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return html_text.extract_main_text(read_table(spark, folder, "pages"))
 
 
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page, with a text model counted on all documents."""
+    model = language_id.fit_text_model(read_table(spark, folder, "documents"))
+    return language_id.identify_languages(read_table(spark, folder, "pages"), model)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality signals, and whether the weighted votes of the rules keep it."""
     return quality.judge_quality(read_table(spark, folder, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity. `predicted` holds the score against 0.5, `flagged` against its language's threshold."""
+    scored = toxicity.score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    predicted = f"int(score >= {toxicity.DEFAULT_THRESHOLD}D) AS predicted"
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", predicted, "threshold", "flagged")
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and give digests by which both results can be compared."""
     encoded = bpe.encode_documents(read_table(spark, folder, "documents"), bpe.BytePairCodec(), with_decoded=True)
@@ -60,6 +100,12 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing_manifest(read_table(spark, folder, "documents"))
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The classifier that the folder's labels give, without those that are held out."""
+    labels = read_table(spark, folder, "labels").where(f"NOT ({HELD_OUT})")
+    return toxicity.fit_toxicity(read_table(spark, folder, "documents"), labels)
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Each piece's place, with a checksum standing in for its ids so that those need not be shuffled."""
     pieces = packing.cut_documents(docs, bpe.BytePairCodec())

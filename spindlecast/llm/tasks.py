@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spindlecast.operators.skew import lookup
 from spindlecast.sources import files
-from spindlecast.sources.scratch import new_folder
+from spindlecast.sources.scratch import materialize, new_folder
 
 Columns = Mapping[str, object]
 
 # Working arrays are some tens of times as large as the text that they describe.
 _SLICE_BYTES = 4 << 20
 
+_LABEL_BROADCAST_BYTES = 16 << 20
+
 _shipped_to: set[str] = set()
 
 
@@ -86,3 +89,8 @@ def map_texts(
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text())
+
+
+def with_labels(docs: DataFrame, labels: DataFrame, how: str) -> DataFrame:
+    """Join one row of `labels` per doc_id to `docs`. Shuffling texts costs so much that a larger broadcast pays."""
+    return lookup(docs, materialize(labels), ["doc_id"], how, spread_by="text", broadcast_bytes=_LABEL_BROADCAST_BYTES)
