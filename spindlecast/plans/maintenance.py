@@ -31,7 +31,7 @@ _LABEL_SCHEMA = "row_id bigint, serial_number string, model int, dt date, fault_
 
 
 def _by_month(spark: SparkSession, location: str) -> DatedTable:
-    return DatedTable(spark, location, "month", gather_dates=False)
+    return DatedTable(spark, location, "month")
 
 
 def _as_deliveries(sources: Mapping[str, DataFrame], metrics: Sequence[str]) -> DataFrame:

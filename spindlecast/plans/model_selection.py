@@ -19,11 +19,11 @@ from spindlecast.operators.disks import with_age
 from spindlecast.operators.labels import label_by_first_fault
 from spindlecast.operators.ranking import with_blend
 from spindlecast.operators.roc import overall_roc_area
+from spindlecast.parallel import map_in_parallel
 from spindlecast.period import Period
 from spindlecast.plans.boosted_training import BoostedRun
 from spindlecast.plans.forest_training import LABELLED, fit_on, save_with_scores
 from spindlecast.plans.history_tables import archive_features
-from spindlecast.plans.parallel import map_in_parallel
 from spindlecast.plans.reports import report_roc_area, report_splits
 from spindlecast.plans.training_set import TrainingSet, inputs_with_full_history
 from spindlecast.smart import BOOSTED_VALIDATION, HORIZON_DAYS

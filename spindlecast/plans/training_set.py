@@ -11,8 +11,8 @@ from spindlecast.models.inputs import FOREST_INPUTS, ChangeInputs
 from spindlecast.operators.changes import with_previous_values
 from spindlecast.operators.labels import drop_last_watched, label_by_record
 from spindlecast.panel import DISKS
+from spindlecast.parallel import map_in_parallel
 from spindlecast.period import Period
-from spindlecast.plans.parallel import map_in_parallel
 from spindlecast.smart import FOREST_TRAINING, FOREST_VALIDATION
 from spindlecast.sources import files
 from spindlecast.sources.fleet import Fleet

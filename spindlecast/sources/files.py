@@ -1,12 +1,10 @@
 """Small file operations on whatever file system a location names, through the session's Hadoop configuration."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_ENTRIES_TO_CHECK = 100
-
 
 def join(location: str, *names: str) -> str:
     return "/".join([str(location).rstrip("/"), *names])
@@ -32,16 +30,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def check_replaceable(spark: SparkSession, location: str) -> None:
     """Refuse a location that holds anything but a table written by Spark, so that a mistyped path costs no data."""
-    file_system, path = _resolve(spark, location)
-    if not file_system.exists(path):
-        return
-    entries = file_system.listStatus(path)
-    for number in range(min(len(entries), _ENTRIES_TO_CHECK)):
-        name = entries[number].getPath().getName()
+    for name in list_names(spark, location):
         if not name.startswith(("part-", "_", ".")) and "=" not in name:
             raise FileExistsError(f"{location} holds {name}, which is no part of a table, and is not overwritten")
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the data files that Spark wrote directly into `folder`."""
+    return [name for name in list_names(spark, folder) if name.startswith("part-")]
+
+
+def move(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
+    """Rename entries of the folder `source` into the folder `target`."""
+    for name in names:
+        file_system, old = _resolve(spark, join(source, name))
+        if not file_system.rename(old, _resolve(spark, join(target, name))[1]):
+            raise OSError(f"could not move {name} from {source} to {target}")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small marker file."""
     file_system, path = _resolve(spark, location)

@@ -3,12 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spindlecast.sources import files
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -32,26 +35,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and return them as a written table, for results that are read more than once.
+
+    The table lasts as long as the application, or as the enclosing `temporary_tables` block.
+    """
+    spark = rows.sparkSession
+    folder = _unused_location(spark, "stage")
+    remove_folder = files.make_session_folder(spark, folder)
+    if removals := _removals.get():
+        removals.callback(remove_folder)
     location = files.join(folder, "rows")
     rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a written table, for results that are read more than once."""
-    return _written(rows, new_folder(rows.sparkSession, "stage"))
+    return spark.read.schema(rows.schema).parquet(location)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """As `materialize`, but only for the `with` block, so that a stream does not pile up a table per batch."""
-    folder = _unused_location(rows.sparkSession, "stage")
-    remove_folder = files.make_session_folder(rows.sparkSession, folder)
-    try:
-        yield _written(rows, folder)
-    finally:
-        remove_folder()
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that `materialize` makes in this block when it ends, so that a stream does not pile them up."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
 
 
 def enable_checkpoints(spark: SparkSession) -> None:

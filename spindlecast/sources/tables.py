@@ -16,10 +16,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spindlecast.functions.columns import listed
+from spindlecast.parallel import map_in_parallel
 from spindlecast.period import Period
 from spindlecast.sources import files
 from spindlecast.sources.scratch import materialize
 
+# Markers of a merge's progress: all its rows are written aside, and a date's old rows have made way.
+_STAGED, _EMPTIED = "_STAGED", "_EMPTIED"
+
 
 def _as_struct(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -44,13 +48,12 @@ class DatedTable:
     """A table with one folder per value of the date column `by`. A change rewrites only the dates that it touches.
 
     Rows are shuffled by date before they are written, which gives a small date one file and splits a large one over as
-    many tasks as it needs. A table of few dates can do without: `gather_dates=False` lets every task write to each.
+    many tasks as it needs.
     """
 
     spark: SparkSession
     location: str
     by: str = "dt"
-    gather_dates: bool = True
 
     def read(self, schema: str | StructType | None = None) -> DataFrame:
         """The stored rows. Given the `schema`, a table that is empty or not yet there can be read too."""
@@ -98,20 +101,23 @@ class DatedTable:
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the dates that occur in `rows` as `combine(stored rows of those dates)`. `rows` is read repeatedly.
 
-        The new content is written aside in full before any date is replaced. If the job stops while dates are being
-        replaced, the next writer finds that copy and finishes the merge, so no stored row can get lost.
+        The new content is written once, aside and in full, and then renamed into place date by date. If the job stops
+        in between, the next writer finishes the renaming, so no stored row can get lost.
         """
         self.finish_merge()
         merged = combine(self._stored_on_dates_of(rows))
-        self._merges.write(merged)
+        DatedTable(self.spark, self._staging, self.by).write(merged)
+        files.write_text(self.spark, files.join(self._staging, _STAGED), merged.drop(self.by).schema.json())
         self.finish_merge()
 
     def finish_merge(self) -> None:
         """Complete the last merge if it was stopped halfway. Call this before deriving changes from stored rows."""
-        merge = self._merges.latest()
-        if merge and not files.exists(self.spark, files.join(merge.folder, "_PUBLISHED")):
-            self.overwrite_dates(merge.read())
-            files.write_text(self.spark, files.join(merge.folder, "_PUBLISHED"), "")
+        staged = files.list_names(self.spark, self._staging)
+        if _STAGED in staged:
+            schema = StructType.fromJson(json.loads(files.read_text(self.spark, files.join(self._staging, _STAGED))))
+            no_rows = small_table(self.spark, [], schema)
+            dates = [name for name in staged if name.startswith(f"{self.by}=")]
+            map_in_parallel(self.spark, lambda name: self._publish_date(name, no_rows), dates)
 
     def dates_of(self, rows: DataFrame) -> list[date]:
         """The distinct dates of `rows`; the calendar bounds their number."""
@@ -122,9 +128,19 @@ class DatedTable:
         literals = listed(f"DATE '{day}'" for day in dates)
         return f"{self.by} IN ({literals})" if dates else "false"
 
+    def _publish_date(self, name: str, no_rows: DataFrame) -> None:
+        """Put a date's staged files in place of its stored ones. This can be stopped anywhere and done again."""
+        staged, stored = files.join(self._staging, name), self._folder(name)
+        if not files.exists(self.spark, files.join(staged, _EMPTIED)):
+            if not files.exists(self.spark, stored):
+                return files.move(self.spark, [name], self._staging, self.location)
+            no_rows.write.parquet(stored, mode="overwrite")
+            files.write_text(self.spark, files.join(staged, _EMPTIED), "")
+        files.move(self.spark, files.data_files(self.spark, staged), staged, stored)
+
     @property
-    def _merges(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, self._folder("_merges"))
+    def _staging(self) -> str:
+        return self._folder("_merge")
 
     def _folder(self, name: str) -> str:
         return files.join(self.location, name)
@@ -133,7 +149,7 @@ class DatedTable:
         return self.read(rows.schema).where(self.is_one_of(self.dates_of(rows)))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return (rows.hint("rebalance", self.by) if self.gather_dates else rows).write.partitionBy(self.by)
+        return rows.hint("rebalance", self.by).write.partitionBy(self.by)
 
 
 @dataclass(frozen=True)
@@ -145,6 +161,7 @@ class Snapshot:
     version: int
     schema: StructType
     note: str | None
+    file_names: Sequence[str]
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.folder)
@@ -181,18 +198,61 @@ class SnapshotTable:
         expected = last.version + 1 if last else 0
         if version not in (None, expected):
             raise ValueError(f"{self.location} expects version {expected}, not {version}")
-        folder = self._slot_folder(expected % 2)
+        folder = self.folder_of(expected)
         stored = write_table(rows, folder)
-        marker = {"version": expected, "schema": stored.schema.jsonValue(), "note": note}
+        names = files.data_files(self.spark, folder)
+        marker = {"version": expected, "schema": stored.schema.jsonValue(), "note": note, "files": names}
         files.write_text(self.spark, files.join(folder, "_VERSION"), json.dumps(marker))
         return stored
 
-    def _slot_folder(self, slot: int) -> str:
-        return files.join(self.location, ("even", "odd")[slot])
+    def folder_of(self, version: int) -> str:
+        return files.join(self.location, ("even", "odd")[version % 2])
 
     def _in_slot(self, slot: int) -> Snapshot | None:
-        folder = self._slot_folder(slot)
+        folder = self.folder_of(slot)
         if not files.exists(self.spark, files.join(folder, "_VERSION")):
             return None
         marker = json.loads(files.read_text(self.spark, files.join(folder, "_VERSION")))
-        return Snapshot(self.spark, folder, marker["version"], StructType.fromJson(marker["schema"]), marker["note"])
+        schema = StructType.fromJson(marker["schema"])
+        return Snapshot(self.spark, folder, marker["version"], schema, marker["note"], marker.get("files", ()))
+
+
+@dataclass(frozen=True)
+class PublishedTable:
+    """A table that is replaced as a whole, and whose current version any reader finds as plain Parquet at `location`.
+
+    A version is written in full under `_versions`, and only then takes the place of the one before, which is kept
+    there as a recovery copy. A job that stops while it computes leaves the old table as it was, and one that stops
+    between the renames is completed by the next call.
+    """
+
+    spark: SparkSession
+    location: str
+
+    def exists(self) -> bool:
+        return self._versions.latest() is not None
+
+    def read(self) -> DataFrame:
+        if (latest := self._publish()) is None:
+            raise FileNotFoundError(f"there is no complete table at {self.location}")
+        return self.spark.read.schema(latest.schema).parquet(self.location)
+
+    def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Store the next version, as `SnapshotTable.write` does, and return it."""
+        files.check_replaceable(self.spark, self.location)
+        self._publish()
+        self._versions.write(rows, version)
+        return self.read()
+
+    @property
+    def _versions(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, files.join(self.location, "_versions"))
+
+    def _publish(self) -> Snapshot | None:
+        if latest := self._versions.latest():
+            superseded = set(files.data_files(self.spark, self.location)) - set(latest.file_names)
+            recovery_copy = self._versions.folder_of(latest.version - 1)
+            files.make_folder(self.spark, recovery_copy)
+            files.move(self.spark, superseded, self.location, recovery_copy)
+            files.move(self.spark, files.data_files(self.spark, latest.folder), latest.folder, self.location)
+        return latest

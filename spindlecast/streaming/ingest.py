@@ -6,8 +6,8 @@ from spindlecast.functions.columns import aggregate
 from spindlecast.panel import DISKS
 from spindlecast.sources import files
 from spindlecast.sources.feed import DailyFeed
-from spindlecast.sources.scratch import materialized
-from spindlecast.sources.tables import DatedTable, SnapshotTable, small_table
+from spindlecast.sources.scratch import materialize, temporary_tables
+from spindlecast.sources.tables import DatedTable, PublishedTable, small_table
 from spindlecast.sources.telemetry import parsed_day, readings
 from spindlecast.streaming.batches import StreamingJob, start
 
@@ -55,21 +55,21 @@ def ingest_feed(
 def keep_register(
     feed: DailyFeed, register: str, work: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
 ) -> StreamingJob:
-    """Keep a `SnapshotTable` with each disk's first and last day, its first delivery and its number of rows.
+    """Keep a `PublishedTable` with each disk's first and last day, its first delivery and its number of rows.
 
     The running figures are a streaming aggregate, one small state row per disk. The disks that a batch changed are
     upserted as the register's next version.
     """
-    table = SnapshotTable(feed.spark, register)
+    table = PublishedTable(feed.spark, register)
     figures = {"first_time": "min(dt)", "last_time": "max(dt)", "first_file_day": "min(file_day)", "n_rows": "count(*)"}
     disks = aggregate(readings(feed.stream_rows(files_per_batch), ()), DISKS.keys, figures)
 
     def upsert(updates: DataFrame, number: int) -> None:
-        with materialized(updates) as changed:
-            rows = changed
-            if previous := table.latest(before=number):
-                rows = previous.read().join(changed, list(DISKS.keys), "left_anti").unionByName(changed)
+        with temporary_tables():
+            rows = changed = materialize(updates)
+            if table.exists():
+                rows = table.read().join(changed, list(DISKS.keys), "left_anti").unionByName(changed)
             table.write(rows.hint("rebalance"), number)
 
     query = start(disks.writeStream.outputMode("update").foreachBatch(upsert), files.join(work, "checkpoint"), every)
-    return StreamingJob([query], lambda: table.read() if table.latest() else small_table(feed.spark, [], disks.schema))
+    return StreamingJob([query], lambda: table.read() if table.exists() else small_table(feed.spark, [], disks.schema))

@@ -1,5 +1,7 @@
 """Stored tables must survive reruns and jobs that stop halfway."""
 
+from contextlib import contextmanager
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,9 +9,10 @@ import pytest
 
 from spindlecast import Period
 from spindlecast.sources import files
-from spindlecast.sources.scratch import materialized, new_folder, shared_root
-from spindlecast.sources.tables import DatedTable, SnapshotTable, write_table
-from tests.rows import rows_of, series, values_of
+from spindlecast.sources.scratch import materialize, new_folder, shared_root, temporary_tables
+from spindlecast.sources.tables import DatedTable, PublishedTable, SnapshotTable, write_table
+from tests.conftest import configured
+from tests.rows import day, rows_of, series, values_of
 
 THREE_DAYS = [("01-01", 1), ("01-02", 2), ("01-03", 3)]
 
@@ -18,6 +21,23 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+@contextmanager
+def stopping_after(renames: int, monkeypatch):
+    """Expect the block to be interrupted, as it is once it has renamed so many files."""
+    move, done = files.move, []
+
+    def move_until_stopped(spark, names, source, target):
+        for name in names:
+            if len(done) == renames:
+                raise InterruptedError
+            move(spark, [name], source, target)
+            done.append(name)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(files, "move", move_until_stopped)
+        yield
+
+
 def test_replacing_a_period_empties_its_days_without_rows_and_keeps_other_days(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path))
     table.write(series(spark, THREE_DAYS))
@@ -39,23 +59,30 @@ def test_an_upsert_rewrites_only_its_own_days(spark, tmp_path):
     assert data_files(tmp_path / "dt=2018-01-01") == first_day
 
 
-def test_a_merge_that_stops_while_replacing_a_day_loses_nothing(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("renames", [0, 1])
+def test_a_merge_that_stops_while_replacing_a_day_loses_nothing(spark, tmp_path, monkeypatch, renames):
     table = DatedTable(spark, str(tmp_path))
     table.write(series(spark, [("01-01", 1), ("01-01", 2)]))
     change = series(spark, [("01-01", 10)])
-
-    def stop_after_clearing_the_day(self, rows):
-        for file in data_files(tmp_path / "dt=2018-01-01"):
-            file.unlink()
-        raise InterruptedError
-
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(DatedTable, "overwrite_dates", stop_after_clearing_the_day)
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": 1}), stopping_after(renames, monkeypatch):
         table.upsert(change, ["row_id"])
+    assert table.read().count() == renames
     table.upsert(change, ["row_id"])
     assert values_of(table.read(), "x") == [10, 2]
 
 
+def test_a_merge_publishes_the_very_files_that_it_staged_and_leaves_no_copy(spark, tmp_path, monkeypatch):
+    table = DatedTable(spark, str(tmp_path))
+    table.write(series(spark, THREE_DAYS))
+    with stopping_after(0, monkeypatch):
+        table.upsert(series(spark, [("01-01", 10), ("01-02", 20), ("01-03", 30), ("01-04", 40)]), ["row_id"])
+    staged = {tmp_path / file.relative_to(tmp_path / "_merge") for file in data_files(tmp_path / "_merge")}
+    table.finish_merge()
+    assert len(staged) == 4 and staged <= data_files(tmp_path)
+    assert not data_files(tmp_path / "_merge")
+    assert values_of(table.read(), "x") == [10, 20, 30, 40]
+
+
 def test_a_failed_write_leaves_the_last_snapshot_readable(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -88,10 +115,42 @@ def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
         assert write_table(spark.range(size), str(tmp_path / "table")).count() == size
 
 
+@pytest.mark.parametrize("name", ["a_note.txt", "dt.txt", "z_note.txt"])
+def test_one_other_file_among_many_dates_stops_an_overwrite(spark, tmp_path, name):
+    for offset in range(400):
+        (tmp_path / f"dt={day('01-01') + timedelta(offset)}").mkdir()
+    (tmp_path / name).write_text("keep")
+    with pytest.raises(FileExistsError, match=name):
+        DatedTable(spark, str(tmp_path)).write(series(spark, THREE_DAYS))
+
+
+def test_a_published_table_is_plain_parquet_after_every_write_and_failure(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path))
+    table.write(spark.range(1))
+    for expected in (1, 2, 3):
+        returned = table.write(table.read().selectExpr("id + 1 AS id"))
+        assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(returned) == [(expected,)]
+    with pytest.raises(Exception, match="made to fail"):
+        table.write(table.read().selectExpr("if(id = 3, raise_error('made to fail'), id) AS id"))
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(3,)]
+
+
+@pytest.mark.parametrize("renames", [0, 1, 3])
+def test_a_publication_that_stops_between_renames_is_completed(spark, tmp_path, monkeypatch, renames):
+    table = PublishedTable(spark, str(tmp_path))
+    table.write(spark.range(0, 2, 1, 2))
+    with stopping_after(renames, monkeypatch):
+        table.write(spark.range(5, 7, 1, 2))
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(str(tmp_path))) == [(5,), (6,)]
+
+
 def test_a_table_materialized_for_a_block_goes_with_it(spark):
-    with materialized(spark.range(3)) as rows:
+    earlier = materialize(spark.range(2))
+    with temporary_tables():
+        rows = materialize(spark.range(3))
         assert rows.count() == 3
     assert not any(files.exists(spark, file) for file in rows.inputFiles())
+    assert earlier.count() == 2
 
 
 def test_working_space_is_the_folder_that_the_session_names(spark):
