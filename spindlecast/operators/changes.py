@@ -4,53 +4,21 @@ A metric `x` gets its previous value in `x_shift`. The `with_previous_*` operato
 can see; `fill_from_previous` and `with_changes` work on the result of any of them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from spindlecast import settings
-from spindlecast.functions.columns import add_columns, aggregate, listed, named, quoted
+from spindlecast.functions.columns import add_columns, listed
 from spindlecast.functions.metrics import change_rate
-from spindlecast.operators.skew import heavy_keys
+from spindlecast.operators.carry import last_before, last_row_and_value_before
+from spindlecast.operators.skew import skew_of
 from spindlecast.panel import DISKS, Panel
 
 
-def last_before(rows: DataFrame, values: Mapping[str, str], keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add, for each expression in `values`, its last non-null result on the earlier rows of the same key.
-
-    `order` ends in the unique row position. An ordinary key is one window partition. The series of a heavy key is cut
-    into chunks of bounded size, each a partition of its own that starts with a seed row: what the chunks before it
-    left behind. Either way the rows are shuffled and sorted once.
-    """
-    heavy, columns = heavy_keys(rows, keys), rows.columns
-    if heavy is None:
-        return add_columns(rows, {name: _last_earlier(value, keys, order) for name, value in values.items()})
-
-    *coarse, position = order
-    cuts = [*coarse, f"{position} DIV {settings.chunk_rows(rows.sparkSession)}"]
-    chunk = {f"_chunk_{number}": f"if({heavy}, {cut}, NULL)" for number, cut in enumerate(cuts)}
-    chunk_keys = [*keys, *chunk]
-    sources = {name: value if value in columns else f"_for_{name}" for name, value in values.items()}
-    chunked = add_columns(rows, chunk | {sources[name]: value for name, value in values.items()})
-
-    closing = {x: f"max_by({x}, if({x} IS NULL, NULL, {position}))" for x in sources.values()}
-    opening = {x: _last_earlier(x, keys, list(chunk)) for x in sources.values()}
-    seeds = aggregate(chunked.where(heavy), chunk_keys, closing).selectExpr(*chunk_keys, *named(opening))
-
-    # A seed has no day or position, and nulls sort first.
-    in_chunk = {name: _last_earlier(source, chunk_keys, order) for name, source in sources.items()}
-    seeded = chunked.unionByName(seeds, allowMissingColumns=True)
-    return seeded.selectExpr(*map(quoted, columns), *named(in_chunk)).where(f"{position} IS NOT NULL")
-
-
-def _last_earlier(value: str, keys: Sequence[str], order: Sequence[str]) -> str:
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"last({value}, true) OVER (PARTITION BY {listed(keys)} ORDER BY {listed(order)} {frame})"
-
-
 def with_previous_row(rows: DataFrame, columns: Sequence[str], panel: Panel = DISKS) -> DataFrame:
     """Add `x_shift`: the value on the entity's previous row, however old that is, and even if it is null."""
-    lagged = last_before(rows, {"_previous": f"struct({listed(columns)})"}, panel.keys, panel.order)
+    whole_row = {"_previous": f"struct({listed(columns)})"}
+    lagged = last_before(rows, whole_row, panel.keys, panel.order, skew_of(rows, panel))
     return add_columns(lagged, {f"{name}_shift": f"_previous.{name}" for name in columns}).drop("_previous")
 
 
@@ -58,15 +26,15 @@ def with_previous_values(
     rows: DataFrame, metrics: Sequence[str], lookback_days: int | None = None, panel: Panel = DISKS
 ) -> DataFrame:
     """Add `x_shift`: the last value actually read before this row, at most `lookback_days` ago if that is given."""
-    values = {f"{name}_shift": name for name in metrics}
+    values, skew = {f"{name}_shift": name for name in metrics}, skew_of(rows, panel)
     if lookback_days is None:
-        return last_before(rows, values, panel.keys, panel.order)
+        return last_before(rows, values, panel.keys, panel.order, skew)
     read_on = {f"_{name}_day": f"if({name} IS NULL, NULL, {panel.day})" for name in metrics}
     fresh = {
         f"{name}_shift": f"if(datediff({panel.day}, _{name}_day) <= {lookback_days}, {name}_shift, NULL)"
         for name in metrics
     }
-    return add_columns(last_before(rows, values | read_on, panel.keys, panel.order), fresh).drop(*read_on)
+    return add_columns(last_before(rows, values | read_on, panel.keys, panel.order, skew), fresh).drop(*read_on)
 
 
 def fill_from_previous(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -87,6 +55,15 @@ def with_changes(rows: DataFrame, metrics: Sequence[str], rate_cap: float | None
 
 
 def with_acceleration(rows: DataFrame, metrics: Sequence[str], panel: Panel = DISKS) -> DataFrame:
-    """Given `x_diff`, add the change before it, `x_diff_shift`, and the signed ratio of the two, `x_diff_ratio`."""
-    lagged = with_previous_row(rows, [f"{name}_diff" for name in metrics], panel)
-    return add_columns(lagged, {f"{x}_diff_ratio": f"try_divide({x}_diff, {x}_diff_shift)" for x in metrics})
+    """Add the change `x_diff`, the change before it, `x_diff_shift`, and the signed ratio of the two, `x_diff_ratio`.
+
+    A missing reading counts as no change.
+    """
+    earlier = {x: (f"_{x}_before", f"_{x}_previous") for x in metrics}
+    changes = {}
+    for x, (before, previous) in earlier.items():
+        last = f"coalesce({previous}, {before})"
+        now, then = f"coalesce({x}, {last}) - {last}", f"{last} - {before}"
+        changes |= {f"{x}_diff": now, f"{x}_diff_shift": then, f"{x}_diff_ratio": f"try_divide({now}, {then})"}
+    remembered = last_row_and_value_before(rows, earlier, panel.keys, panel.order, skew_of(rows, panel))
+    return add_columns(remembered, changes).drop(*(name for names in earlier.values() for name in names))

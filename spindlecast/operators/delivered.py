@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spindlecast.functions.columns import aggregate, array_of, listed, named
-from spindlecast.operators.changes import last_before
-from spindlecast.operators.skew import heavy_keys
+from spindlecast.operators.carry import last_before
+from spindlecast.operators.skew import lookup, measure_skew
 from spindlecast.operators.trailing import Trailing, metrics_of
 from spindlecast.panel import DISKS
 from spindlecast.period import Period
 from spindlecast.smart import LOOKBACK_DAYS
+from spindlecast.sources.scratch import materialize
 
 
 def last_value_rows(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -34,11 +35,11 @@ def last_value_rows(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
     )
 
 
-def _on_days_in_reach(rows: DataFrame, metrics: Sequence[str], period: Period, lookback_days: int) -> DataFrame:
+def _on_days_in_reach(
+    rows: DataFrame, metrics: Sequence[str], period: Period, lookback_days: int, heavy: str | None
+) -> DataFrame:
     """Each on-time row once, and each other row once per day of `period` that can see it; `_seen_on` is that day."""
-    rows = rows.where(period.with_lead_in(lookback_days).holds("file_day"))
     until = f"least(date_add(file_day, {lookback_days}), DATE '{period.end}')"
-    heavy = heavy_keys(rows.where("dt != file_day"), DISKS.keys)
     if heavy is None:
         reaching = rows.selectExpr("*", f"{until} AS _until")
     else:
@@ -64,7 +65,9 @@ def with_previous_delivered(
     Late and early rows don't, so each is repeated on the days on which it is in reach. A reading then takes the later
     of two candidates: the last on-time value, and the last value repeated on its own day.
     """
-    entries = _on_days_in_reach(rows, metrics, period, lookback_days)
+    rows = rows.where(period.with_lead_in(lookback_days).holds("file_day"))
+    skew = measure_skew(rows, DISKS.keys, DISKS.position, part="dt != file_day")
+    entries = _on_days_in_reach(rows, metrics, period, lookback_days, skew.heavy_in_part)
     candidates, shifts = {}, {}
     for name in metrics:
         sighting = f"struct(dt, row_id, _seen_on, {name} AS value)"
@@ -73,7 +76,7 @@ def with_previous_delivered(
         on_time = f"if(_seen_on - _on_time_{name}._seen_on <= {lookback_days}, _on_time_{name}, NULL)"
         off_time = f"if(_seen_on = _off_time_{name}._seen_on, _off_time_{name}, NULL)"
         shifts[f"{name}_shift"] = f"greatest({on_time}, {off_time}).value"
-    seen = last_before(entries, candidates, DISKS.keys, ("_seen_on", *DISKS.order))
+    seen = last_before(entries, candidates, DISKS.keys, ("_seen_on", *DISKS.order), skew)
     return seen.where(f"dt = file_day AND {period.holds()}").selectExpr(*rows.columns, *named(shifts))
 
 
@@ -114,4 +117,4 @@ def with_delivered_means(rows: DataFrame, totals: DataFrame, means: Sequence[Tra
         return " + ".join(f"coalesce(_to_{end}.{mean.metric}_{part}, 0)" for end in ends if end <= mean.days)
 
     quotients = {mean.name: f"try_divide({total(mean, 'sum')}, {total(mean, 'count')})" for mean in means}
-    return rows.join(days.selectExpr(*DISKS.entity_day, *named(quotients)), list(DISKS.entity_day), "left")
+    return lookup(rows, materialize(days.selectExpr(*DISKS.entity_day, *named(quotients))), DISKS.entity_day)

@@ -41,7 +41,7 @@ def distinct_disks(rows: DataFrame, panel: Panel = DISKS) -> DataFrame:
 
 def restrict_to(history: DataFrame, active: DataFrame, panel: Panel = DISKS) -> DataFrame:
     """The rows of `history` whose disk occurs in `active`."""
-    return lookup(history, distinct_disks(active, panel), panel.keys, "left_semi", panel.position)
+    return lookup(history, materialize(distinct_disks(active, panel)), panel.keys, "left_semi", panel.position)
 
 
 def first_seen(rows: DataFrame, panel: Panel = DISKS) -> DataFrame:

@@ -52,7 +52,7 @@ def attach_faults(rows: DataFrame, faults: DataFrame) -> DataFrame:
     earlier = sum_before("n_copies", DISKS.keys, "fault_time NULLS LAST, tag")
     records = _distinct_records(faults).selectExpr("*", f"{earlier} + 1 AS first_no")
     # Identical records go through the join as one. A disk with very many is spread too, for the rows that it yields.
-    matched = lookup(rows, records, DISKS.keys, also_heavy_in=faults)
+    matched = lookup(rows, records, DISKS.keys, sized_like=rows.select(*DISKS.keys).union(faults.select(*DISKS.keys)))
     numbers = "if(first_no IS NULL, array(0L), sequence(first_no, first_no + n_copies - 1))"
     pairs = matched.selectExpr("*", f"explode({numbers}) AS fault_no").drop("n_copies", "first_no")
     return add_columns(pairs, _TAG_OR_NONE)

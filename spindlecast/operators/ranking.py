@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from spindlecast import settings
 from spindlecast.functions.columns import aggregate, listed, stack_by_name
+from spindlecast.operators.skew import lookup
 from spindlecast.sources.scratch import materialize
 
 
@@ -49,11 +50,14 @@ def sum_before(value: str, group: Sequence[str], order: str) -> str:
     return f"coalesce(sum({value}) OVER (PARTITION BY {listed(group)} ORDER BY {order} {frame}), 0)"
 
 
-def with_standings(rows: DataFrame, group: Sequence[str], scores: Mapping[str, str]) -> DataFrame:
+def with_standings(
+    rows: DataFrame, group: Sequence[str], scores: Mapping[str, str], spread_by: str = "row_id"
+) -> DataFrame:
     """For each name and score column in `scores`, add the row's percentile rank within its group under that name.
 
     The standing is the share of the group's other rows with a strictly lower score, and 0 for a row on its own. It is
-    worked out on the distinct scores, band by band, and joined back. `rows` is read twice.
+    worked out on the distinct scores, band by band, and joined back, with the rows of a very common score spread by
+    the column `spread_by`. `rows` is read several times.
     """
     ranked = [*group, "_standing"]
     stacked = stack_by_name(rows, group, "_standing", {name: {"_score": score} for name, score in scores.items()})
@@ -64,7 +68,7 @@ def with_standings(rows: DataFrame, group: Sequence[str], scores: Mapping[str, s
         f"{sum_before('n', ranked, 'band')} AS in_lower_bands",
         f"sum(n) OVER (PARTITION BY {listed(ranked)}) AS in_group",
     )
-    standings = (
+    standings = materialize(
         counts.selectExpr("*", f"{sum_before('n', [*ranked, 'band'], '_score')} AS lower_in_band")
         .join(bands, [*ranked, "band"])
         .selectExpr(*ranked, "_score", "(in_lower_bands + lower_in_band) / greatest(in_group - 1, 1) AS _share")
@@ -74,7 +78,7 @@ def with_standings(rows: DataFrame, group: Sequence[str], scores: Mapping[str, s
         of_score = standings.where(f"_standing = '{name}'").selectExpr(
             *group, f"_score AS {score}", f"_share AS {name}"
         )
-        result = result.join(of_score, [*group, score], "left")
+        result = lookup(result, of_score, [*group, score], spread_by=spread_by, sized_like=rows)
     return result.select(*rows.columns, *scores)
 
 

@@ -1,17 +1,20 @@
 """Keep one very busy key, such as a disk that reports in a loop, from becoming one very long task.
 
-Operators ask `heavy_keys` which keys are too large for a task and spread those over many. The answer only chooses the
+Operators measure which keys are too large for a task and spread those over many. The answer only chooses the
 plan: either way every row is processed and the result is the same.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from spindlecast import settings
-from spindlecast.functions.columns import listed, quoted
+from spindlecast.functions.columns import aggregate, listed, quoted
+from spindlecast.panel import DISKS, Panel, Skew
+from spindlecast.sources.scratch import materialize
 
 # A key of exactly the heavy size shows up this often in the size estimate, which is then good to about a tenth.
 _PROBES_PER_HEAVY_KEY = 100
@@ -25,16 +28,47 @@ _MOST_SALTS = 16_384
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """SQL that is true for the rows of keys too large for one task, or None if there are no such keys.
+    """SQL that is true for the rows of keys too large for one task, or None if there are no such keys."""
+    return measure_skew(rows, keys).heavy
 
-    Sizes are estimated from a thin sample of the key columns, so the estimate shuffles next to nothing.
-    """
+
+def measure_skew(rows: DataFrame, keys: Sequence[str], position: str = "0", part: str = "false") -> Skew:
+    """Estimate key sizes from a thin sample of the key columns, which shuffles next to nothing."""
     heavy_rows = settings.heavy_key_rows(rows.sparkSession)
     fraction = min(1.0, _PROBES_PER_HEAVY_KEY / heavy_rows)
-    key_hash = f"xxhash64({listed(keys)})"
-    sizes = rows.selectExpr(f"{key_hash} AS key_hash").sample(fraction, seed=0).groupBy("key_hash").count()
-    largest = sizes.where(f"count >= {heavy_rows * fraction}").orderBy(F.desc("count")).take(_MOST_HEAVY_KEYS)
-    return f"({key_hash} IN ({listed(f'{row.key_hash}L' for row in largest)}))" if largest else None
+    key_hash, enough = f"xxhash64({listed(keys)})", heavy_rows * fraction
+    probes = rows.selectExpr(f"{key_hash} AS key_hash", f"double({position}) AS position", f"{part} AS in_part")
+    figures = {"n": "count(*)", "n_in_part": "count_if(in_part)", "span": "max(position) - min(position)"}
+    sizes = aggregate(probes.sample(fraction, seed=0), ["key_hash"], figures)
+    largest = sizes.where(f"n >= {enough}").orderBy(F.desc("n")).take(_MOST_HEAVY_KEYS)
+
+    def is_one_of(found: Sequence[Row]) -> str | None:
+        return f"({key_hash} IN ({listed(f'{key.key_hash}L' for key in found)}))" if found else None
+
+    heavy_in_part = is_one_of([key for key in largest if key.n_in_part >= enough])
+    return Skew(is_one_of(largest), max((key.span for key in largest), default=0), heavy_in_part)
+
+
+def skew_of(rows: DataFrame, panel: Panel) -> Skew:
+    return panel.skew or measure_skew(rows, panel.keys, panel.position)
+
+
+def measured(rows: DataFrame, panel: Panel = DISKS) -> Panel:
+    """The panel with the skew of `rows`, for all steps of a job that work on those rows or on a part of them."""
+    return replace(panel, skew=skew_of(rows, panel))
+
+
+def by_weight(rows: DataFrame, step: Callable[[DataFrame, Panel], DataFrame], panel: Panel = DISKS) -> DataFrame:
+    """Apply `step` to the ordinary entities, and apart from them to a stored copy of the heavy ones.
+
+    However many windows the step has, ordinary entities then take one shuffle, and the several passes that heavy ones
+    need read only their own rows.
+    """
+    panel = measured(rows, panel)
+    if panel.skew.heavy is None:
+        return step(rows, panel)
+    ordinary = step(rows.where(f"NOT {panel.skew.heavy}"), replace(panel, skew=Skew()))
+    return ordinary.unionByName(step(materialize(rows.where(panel.skew.heavy)), panel))
 
 
 def lookup(
@@ -43,20 +77,19 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     spread_by: str = "row_id",
-    also_heavy_in: DataFrame | None = None,
+    sized_like: DataFrame | None = None,
     broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join many `rows` per key to the few that `table` has for it; `how` is left, inner, left_semi or left_anti.
 
     The table is measured first and broadcast if it is within `broadcast_bytes`, by default the session's broadcast
     threshold. A larger one is shuffled: heavy keys are then salted by the column `spread_by`, and only their table rows
-    are repeated per salt. The rows of `also_heavy_in` count towards a key's size. Measuring reads the table once more,
-    so store one that is costly to compute.
+    are repeated per salt. Key sizes are taken from `sized_like`, if given, in place of `rows`. Measuring reads the
+    table once more, so store one that is costly to compute.
     """
     if _size_in_bytes(table) <= (broadcast_bytes or settings.broadcast_bytes(rows.sparkSession)):
         return rows.join(F.broadcast(table), list(keys), how)
-    counted = rows if also_heavy_in is None else rows.select(*keys).union(also_heavy_in.select(*keys))
-    heavy = heavy_keys(counted, keys)
+    heavy = heavy_keys(rows if sized_like is None else sized_like, keys)
     if heavy is None:
         return rows.join(table.hint("merge"), list(keys), how)
     n_salts = min(_SALTS_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession), _MOST_SALTS)

@@ -3,20 +3,21 @@
 The window of N days for a reading dated d is d-N to d-1: the day itself never counts, and repeated readings all do.
 """
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spindlecast.functions.columns import add_columns, aggregate, array_of, listed, named
-from spindlecast.operators.skew import heavy_keys, lookup
+from spindlecast.operators.skew import by_weight, lookup
 from spindlecast.panel import DISKS, Panel
 from spindlecast.smart import MONTH_DAYS, WINDOWS
 from spindlecast.sources.scratch import materialize
 
-STATISTICS = ("mean", "max", "min", "sum", "count", "std")
+# The excess is the mean less the minimum. Unlike the mean, it keeps its digits however high a counter stands.
+STATISTICS = ("mean", "max", "min", "sum", "count", "std", "excess")
+_SPREADS = ("std", "excess")
 
 
 @dataclass(frozen=True)
@@ -54,37 +55,31 @@ def with_trailing(rows: DataFrame, stats: Sequence[Trailing], panel: Panel = DIS
     All statistics of ordinary entities share one shuffle and one sort. A heavy entity is first reduced to a digest per
     day, so its window runs over days rather than rows, and the result is joined back to its rows.
     """
-    if not stats:
-        return rows
-    heavy = heavy_keys(rows, panel.keys)
-    if heavy is None:
-        return _over_rows(rows, stats, panel)
-    return _over_rows(rows.where(f"NOT {heavy}"), stats, panel).unionByName(_over_days(rows.where(heavy), stats, panel))
+    return by_weight(rows, lambda part, panel: with_trailing_of_part(part, stats, panel), panel) if stats else rows
+
+
+def with_trailing_of_part(rows: DataFrame, stats: Sequence[Trailing], panel: Panel) -> DataFrame:
+    """`with_trailing` within a step of `by_weight`, whose rows are either all ordinary or all heavy."""
+    if panel.skew.heavy is None or not stats:
+        return _slide(rows, rows.columns, stats, _ROWS, panel)
+    return _over_days(rows, stats, panel)
 
 
 @dataclass(frozen=True)
 class _Source:
-    """How to aggregate metric `{x}` `{over}` a frame of one kind of row, and how to finish a spread from that."""
+    """How to aggregate metric `{x}` `{over}` a frame of one kind of row.
+
+    `items` lists the frame's rows, and the last two fields give, for `one` of those, the sum of its values' distances
+    from `{low}` and the sum of their squares.
+    """
 
     count: str
     sum: str
     min: str
     max: str
-    spread: str
-    finish_std: Callable[[str], str]
-
-
-def _pooled_std(days: str) -> str:
-    """The sample standard deviation of all values behind an array of day digests."""
-
-    def total(term: str) -> str:
-        return f"aggregate({days}, 0D, (so_far, one) -> so_far + {term})"
-
-    count = total("one.n")
-    mean = f"({total('one.n * one.mean')} / {count})"
-    squares = f"aggregate({days}, 0D, (found, day) -> found + day.n * (day.variance + pow(day.mean - {mean}, 2)))"
-    all_equal = f"array_min({days}.low) = array_max({days}.high)"
-    return f"CASE WHEN {count} < 2 THEN NULL WHEN {all_equal} THEN 0D ELSE sqrt({squares} / ({count} - 1)) END"
+    items: str
+    distances: str
+    squares: str
 
 
 _ROWS = _Source(
@@ -92,16 +87,18 @@ _ROWS = _Source(
     sum="sum({x}) {over}",
     min="min({x}) {over}",
     max="max({x}) {over}",
-    spread="stddev_samp(_{x}_centred) {over}",
-    finish_std=str,
+    items="collect_list({x}) {over}",
+    distances="(one - {low})",
+    squares="(one - {low}) * (one - {low})",
 )
 _DIGESTS = _Source(
     count="coalesce(sum({x}.n) {over}, 0)",
     sum="sum({x}.total) {over}",
     min="min({x}.low) {over}",
     max="max({x}.high) {over}",
-    spread="collect_list(if({x}.n > 0, {x}, NULL)) {over}",
-    finish_std=_pooled_std,
+    items="collect_list(if({x}.n > 0, {x}, NULL)) {over}",
+    distances="one.n * (one.low - {low} + one.excess)",
+    squares="one.n * (pow(one.low - {low} + one.excess, 2) + one.variance)",
 )
 
 
@@ -115,9 +112,10 @@ def _slide(rows: DataFrame, keep: Sequence[str], stats: Sequence[Trailing], sour
     Spark aggregates a sliding frame afresh for every day, so overlapping windows would read the same days again and
     again. A metric's windows are instead cut into stretches that don't overlap, and put together from those. Counts
     are differences of running counts, which is cheaper still; sums are not, as one huge value would then spoil all
-    later ones.
+    later ones. Spreads are measured from the window's own minimum, so the level of a counter costs them no digits.
     """
     parts: dict[str, str] = {}
+    lows: dict[str, str] = {}
 
     def part(template: str, metric: str, farthest: int | str, nearest: int) -> str:
         frame = f"RANGE BETWEEN {farthest} PRECEDING AND {nearest} PRECEDING"
@@ -127,9 +125,18 @@ def _slide(rows: DataFrame, keep: Sequence[str], stats: Sequence[Trailing], sour
         ends = sorted({s.days for s in stats if s.metric == stat.metric and s.statistic in shared_with})
         return [part(template, stat.metric, far, near + 1) for near, far in pairwise([0, *ends]) if far <= stat.days]
 
+    def spread(stat: Trailing, count: str) -> str:
+        items = f"concat({listed(stretches(source.items, stat, _SPREADS))})"
+        low = lows.setdefault(f"least({listed(stretches(source.min, stat, _SPREADS))}, NULL)", f"_low_{len(lows)}")
+        distances, squares = (
+            f"aggregate({items}, 0D, (so_far, one) -> so_far + {term.format(low=low)})"
+            for term in (source.distances, source.squares)
+        )
+        if stat.statistic == "excess":
+            return f"try_divide({distances}, {count})"
+        return f"if({count} > 1, sqrt(({squares} - pow({distances}, 2) / {count}) / ({count} - 1)), NULL)"
+
     def formula(stat: Trailing) -> str:
-        if stat.statistic == "std":
-            return source.finish_std(part(source.spread, stat.metric, stat.days, 1))
         if stat.statistic == "max":
             return f"greatest({listed(stretches(source.max, stat, ['max']))}, NULL)"
         if stat.statistic == "min":
@@ -138,47 +145,39 @@ def _slide(rows: DataFrame, keep: Sequence[str], stats: Sequence[Trailing], sour
         count = f"({so_far} - {too_old})"
         if stat.statistic == "count":
             return count
+        if stat.statistic in _SPREADS:
+            return spread(stat, count)
         total = " + ".join(f"coalesce({name}, 0D)" for name in stretches(source.sum, stat, ["sum", "mean"]))
         value = f"({total}) / {count}" if stat.statistic == "mean" else total
         return f"if({so_far} > {too_old}, {value}, NULL)"
 
     formulas = {stat.name: formula(stat) for stat in stats}
-    windows = {name: window for window, name in parts.items()}
-    return rows.selectExpr(*keep, *named(windows)).selectExpr(*keep, *named(formulas))
-
-
-def metrics_of(stats: Iterable[Trailing], statistic: str | None = None) -> list[str]:
-    """The distinct metrics behind `stats`, or behind those of one `statistic`."""
-    return list(dict.fromkeys(stat.metric for stat in stats if statistic in (None, stat.statistic)))
-
+    slid = rows.selectExpr(*keep, *named({name: window for window, name in parts.items()}))
+    if lows:
+        slid = slid.selectExpr("*", *named({name: low for low, name in lows.items()}))
+    return slid.selectExpr(*keep, *named(formulas))
 
-def _origin(metric: str, over: str = "") -> str:
-    """The point of an entity's value range nearest to zero.
 
-    Spreads are measured from there. That keeps their digits for a counter in the trillions, and since it moves no
-    value away from zero, it never costs any.
-    """
-    return f"least(greatest(min({metric}) {over}, 0D), max({metric}) {over})"
+def metrics_of(stats: Iterable[Trailing]) -> list[str]:
+    """The distinct metrics behind `stats`."""
+    return list(dict.fromkeys(stat.metric for stat in stats))
 
 
-def _over_rows(rows: DataFrame, stats: Sequence[Trailing], panel: Panel) -> DataFrame:
-    whole_series = _over(panel, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    centred = {f"_{name}_centred": f"{name} - {_origin(name, whole_series)}" for name in metrics_of(stats, "std")}
-    return _slide(rows.selectExpr("*", *named(centred)), rows.columns, stats, _ROWS, panel)
+def _day_digests(rows: DataFrame, stats: Sequence[Trailing], panel: Panel) -> DataFrame:
+    """A `_digest` per entity, day and `_metric`, which numbers the metrics. Spreads start from the day's minimum."""
+    metrics, keep = metrics_of(stats), list(panel.entity_day)
+    digest = {"n": "count(_value)", "total": "sum(_value)", "low": "min(_value)", "high": "max(_value)"}
+    if any(stat.statistic in _SPREADS for stat in stats):
+        lows = aggregate(rows, panel.entity_day, {"_lows": array_of(f"min({name})" for name in metrics)})
+        rows, keep = lookup(rows, materialize(lows), panel.entity_day, spread_by=panel.position), [*keep, "_lows"]
+        digest |= {"excess": "avg(_value - _lows[_metric])", "variance": "var_pop(_value - _lows[_metric])"}
+    values = rows.selectExpr(*keep, f"posexplode({array_of(metrics)}) AS (_metric, _value)")
+    return aggregate(values, [*panel.entity_day, "_metric"], {"_digest": f"struct({listed(named(digest))})"})
 
 
 def _over_days(rows: DataFrame, stats: Sequence[Trailing], panel: Panel) -> DataFrame:
     """Each metric becomes a series of its own here, so that the plan is as small for twenty metrics as for one."""
-    metrics, series = metrics_of(stats), panel.within("_metric")
-    values = rows.selectExpr(*panel.entity_day, f"posexplode({array_of(metrics)}) AS (_metric, _value)")
-    digest = {"n": "count(_value)", "total": "sum(_value)", "low": "min(_value)", "high": "max(_value)"}
-    if metrics_of(stats, "std"):
-        # One row per metric and heavy key, and `heavy_keys` names a bounded number of those.
-        origins = aggregate(values, series.keys, {"_origin": _origin("_value")})
-        values = values.join(F.broadcast(origins), list(series.keys))
-        digest |= {"mean": "avg(_value - _origin)", "variance": "var_pop(_value - _origin)"}
-    digests = aggregate(values, series.entity_day, {"_digest": f"struct({listed(named(digest))})"})
-
+    metrics, series, digests = metrics_of(stats), panel.within("_metric"), _day_digests(rows, stats, panel)
     of_digest = {stat: replace(stat, metric="_digest") for stat in stats}
     figures = list(dict.fromkeys(of_digest.values()))
     by_metric = f"array_sort(collect_list(struct(_metric, {listed(figure.name for figure in figures)})))"
@@ -212,9 +211,12 @@ def with_anomaly_score(
 
     `n_usable` counts the metrics behind the score: those with a value today and a history that is not constant.
     """
-    means, spreads = trailing("mean", metrics, [days]), trailing("std", metrics, [days])
-    distances = [f"try_divide(abs({mean.metric} - {mean.name}), {std.name})" for mean, std in zip(means, spreads)]
-    return with_trailing(rows, means + spreads, panel).selectExpr(
+    lows, excesses, spreads = (trailing(statistic, metrics, [days]) for statistic in ("min", "excess", "std"))
+    distances = [
+        f"try_divide(abs({low.metric} - {low.name} - {excess.name}), {std.name})"
+        for low, excess, std in zip(lows, excesses, spreads)
+    ]
+    return with_trailing(rows, lows + excesses + spreads, panel).selectExpr(
         *rows.columns,
         f"{' + '.join(f'int({distance} IS NOT NULL)' for distance in distances)} AS n_usable",
         f"array_max({array_of(distances)}) AS anomaly_score",

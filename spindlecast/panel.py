@@ -5,17 +5,33 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 
+@dataclass(frozen=True)
+class Skew:
+    """Which entities of a table are too large for one task; by default, none.
+
+    `heavy` is SQL that is true for their rows, and `position_span` says about how far apart the positions of one of
+    them lie. `heavy_in_part` is like `heavy`, but counts only the rows of a part that the measurement was asked about.
+    """
+
+    heavy: str | None = None
+    position_span: float = 0
+    heavy_in_part: str | None = None
+
+
 @dataclass(frozen=True)
 class Panel:
     """One time series per entity.
 
     `keys` name the entity and `day` is the date of a reading. An entity may report several times a day, so `position`,
     a unique integer that counts rows in delivery order, decides which reading came first. None of them may be null.
+
+    Operators measure a table's `skew` themselves unless it is given, which a job with several steps can do once.
     """
 
     keys: tuple[str, ...]
     day: str = "dt"
     position: str = "row_id"
+    skew: Skew | None = None
 
     @property
     def order(self) -> tuple[str, str]:

@@ -1,4 +1,4 @@
-"""Risk scores for readings. Every function returns the reading's identity and its score, `pred`."""
+"""Risk scores for readings. Functions return the reading's identity and its score, usually as `pred`."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from spindlecast.functions.columns import listed
 from spindlecast.models.ensemble import TreeEnsemble
 from spindlecast.models.inputs import ChangeInputs, HistoryInputs
+from spindlecast.operators.changes import with_previous_values
 from spindlecast.operators.delivered import with_previous_delivered
 from spindlecast.operators.disks import with_age
-from spindlecast.operators.trailing import with_trailing
-from spindlecast.panel import DISKS
+from spindlecast.operators.skew import by_weight
+from spindlecast.operators.trailing import with_trailing, with_trailing_of_part
+from spindlecast.panel import DISKS, Panel
 from spindlecast.period import Period
 from spindlecast.plans.history_tables import scored_set_with_history
 from spindlecast.plans.training_set import change_inputs
@@ -69,6 +71,28 @@ def boosted_archive_scores(fleet: Fleet, boosted: TreeEnsemble, first_seen: Data
     return boosted_scores(with_trailing(readings, inputs.trailing).where(period.holds()), boosted, first_seen)
 
 
+def archive_scores_of_both(
+    fleet: Fleet, forest: TreeEnsemble, boosted: TreeEnsemble, first_seen: DataFrame, period: Period
+) -> DataFrame:
+    """The archive's readings of `period` with `forest_pred` and `boosted_pred`. Both models' windows share a shuffle."""
+    changes, history = ChangeInputs(forest.inputs), HistoryInputs(boosted.inputs)
+    metrics = list(dict.fromkeys([*changes.metrics, *history.metrics]))
+
+    def with_history(rows: DataFrame, panel: Panel) -> DataFrame:
+        shifted = with_previous_values(rows, changes.metrics, LOOKBACK_DAYS, panel)
+        return with_trailing_of_part(shifted, history.trailing, panel)
+
+    readings = fleet.logs(metrics, period.with_lead_in(max(history.lead_in_days, LOOKBACK_DAYS)))
+    featured = with_age(by_weight(readings, with_history).where(period.holds()), first_seen)
+    # The two models give some names different meanings, so the forest's sources wait in a struct.
+    sources = [column for name in changes.metrics for column in (name, f"{name}_shift")]
+    inputs = history.derive(featured, [f"struct({listed([*DISKS.identity, *sources])}) AS reading"])
+    by_boosting = boosted.score(inputs, ["reading"], "boosted_pred").select("reading.*", "boosted_pred")
+    keep = [*DISKS.identity, "boosted_pred"]
+    both = forest.score(changes.derive(by_boosting, keep), keep, "forest_pred")
+    return both.select(*DISKS.identity, "forest_pred", "boosted_pred")
+
+
 def boosted_set_scores(
     fleet: Fleet,
     boosted: TreeEnsemble,

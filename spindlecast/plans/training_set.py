@@ -10,7 +10,8 @@ from spindlecast.functions.labels import is_trainable
 from spindlecast.models.inputs import FOREST_INPUTS, ChangeInputs
 from spindlecast.operators.changes import with_previous_values
 from spindlecast.operators.labels import drop_last_watched, label_by_record
-from spindlecast.panel import DISKS
+from spindlecast.operators.skew import measured
+from spindlecast.panel import DISKS, Panel
 from spindlecast.parallel import map_in_parallel
 from spindlecast.period import Period
 from spindlecast.smart import FOREST_TRAINING, FOREST_VALIDATION
@@ -33,9 +34,11 @@ class TrainingSet:
         return self.validation_pairs.where("fault_no <= 1")
 
 
-def change_inputs(readings: DataFrame, inputs: ChangeInputs, lookback_days: int | None = None) -> DataFrame:
+def change_inputs(
+    readings: DataFrame, inputs: ChangeInputs, lookback_days: int | None = None, panel: Panel = DISKS
+) -> DataFrame:
     """Each reading's identity and forest inputs, looking back over the given readings of its disk."""
-    return inputs.derive(with_previous_values(readings, inputs.metrics, lookback_days), DISKS.identity)
+    return inputs.derive(with_previous_values(readings, inputs.metrics, lookback_days, panel), DISKS.identity)
 
 
 def inputs_with_full_history(fleet: Fleet, inputs: ChangeInputs, period: Period) -> DataFrame:
@@ -59,9 +62,10 @@ def build_training_set(
         raise ValueError(f"the training period {training} overlaps the validation period {validation}")
     inputs, faults = ChangeInputs(input_names), fleet.faults()
     readings = {"train": fleet.logs(inputs.metrics, training), "validation": fleet.logs(inputs.metrics, validation)}
+    panel = measured(fleet.logs((), Period.spanning(training, validation)))
 
     def store(split: str) -> DataFrame:
-        pairs = label_by_record(change_inputs(readings[split], inputs), faults)
+        pairs = label_by_record(change_inputs(readings[split], inputs, panel=panel), faults)
         if split == "train":
             pairs = drop_last_watched(pairs).where(is_trainable())
         return write_table(pairs.drop("fault_time"), files.join(location, split))

@@ -112,11 +112,8 @@ def blend_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Both saved models' scores for the validation period, and the mean of their percentile ranks within each day."""
     fleet, period = Fleet(spark, folder), FOREST_VALIDATION
     first_seen = build_first_seen(fleet, new_folder(spark, "first-seen"))
-    by_forest = scoring.forest_scores(fleet.logs, load_model(spark, folder, FOREST), period)
-    by_boosting = scoring.boosted_archive_scores(fleet, load_model(spark, folder, BOOSTED), first_seen, period)
-    both = by_forest.withColumnRenamed("pred", "forest_pred").join(
-        by_boosting.selectExpr("row_id", "pred AS boosted_pred"), "row_id"
-    )
+    forest, boosted = load_model(spark, folder, FOREST), load_model(spark, folder, BOOSTED)
+    both = scoring.archive_scores_of_both(fleet, forest, boosted, first_seen, period)
     return with_blend(materialize(both), {"forest_pred": 1, "boosted_pred": 1})
 
 

@@ -42,6 +42,10 @@ class DailyFeed:
     def _announced(self) -> str:
         return files.join(self.location, "announced")
 
+    def announced_days(self) -> list[date]:
+        names = files.list_names(self.spark, self._announced)
+        return [date.fromisoformat(name) for name in names if not name.startswith((".", "_"))]
+
     def deliver(self, telemetry: DataFrame) -> None:
         """Put rows into the feed under their `file_day`, then announce those days in order.
 
@@ -50,8 +54,7 @@ class DailyFeed:
         for folder in (self._rows, self._announced):
             files.make_folder(self.spark, folder)
         table = DatedTable(self.spark, self._rows, "file_day")
-        announced = set(files.list_names(self.spark, self._announced))
-        days = sorted(day for day in table.dates_of(telemetry) if str(day) not in announced)
+        days = sorted(set(table.dates_of(telemetry)) - set(self.announced_days()))
         table.overwrite_dates(telemetry.where(table.is_one_of(days)))
         for day in days:
             # Streams take files in the order of their modification times, which must therefore differ.

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over a `DailyFeed`.
 
 Each job takes a `work` folder for its checkpoint and state, and resumes from there after a stop. By default it handles
-what has arrived and ends; with `every="10 minutes"` it keeps running. Results never depend on how days fall into
-batches.
+what has arrived and ends; with `every="10 minutes"` it keeps running. Results depend neither on how days fall into
+batches nor on the order in which they are announced.
 """

@@ -18,6 +18,7 @@ from spindlecast.panel import DISKS
 from spindlecast.period import Period
 from spindlecast.sources import files
 from spindlecast.sources.feed import DailyFeed
+from spindlecast.sources.scratch import materialize, temporary_tables
 from spindlecast.sources.tables import DatedTable, SnapshotTable
 from spindlecast.sources.telemetry import append_by_name, readings
 
@@ -58,28 +59,29 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
 
 
 class DayBatch:
-    """The daily files of one micro-batch.
+    """The daily files of one micro-batch. It publishes the days from `since` up to `through`, the newest one seen.
 
-    `new_days` are the days to publish: a file that is announced after a later one serves as history only. `through` is
-    the newest day that the stream has seen.
+    A file that is announced after a later one changes the history of days that are published already. The batch then
+    sets the carried history aside, reads it from the feed again, and publishes anew from that file's day on.
     """
 
     def __init__(self, feed: DailyFeed, state: SnapshotTable, number: int, days: Sequence[date]):
         self._feed, self._state, self._number, self._days = feed, state, number, days
         self._previous = state.latest(before=number)
         seen_through = date.fromisoformat(self._previous.note) if self._previous else date.min
-        self.new_days = [day for day in days if day > seen_through]
-        if len(self.new_days) < len(days):
-            log.warning("files up to %s came out of order and serve as history only", seen_through)
-        self.through = max([seen_through, *days])
+        self.since, self.through = min(days), max(seen_through, *days)
+        if self.since <= seen_through:
+            log.warning("the file of %s came out of order; the days from then on are published again", self.since)
+            self._previous, self._days = None, [day for day in feed.announced_days() if day <= self.through]
 
     def period(self, first_day: date = date.min) -> Period | None:
-        """The span of the new days from `first_day` on, or None if there are none."""
-        days = [day for day in self.new_days if day >= first_day]
-        return Period(min(days), max(days)) if days else None
+        """The days to publish from `first_day` on, or None if there are none."""
+        return Period(self.since, self.through).overlap(Period(first_day, date.max))
 
-    def readings(self, metrics: Sequence[str]) -> DataFrame:
-        return readings(self._feed.read_days(self._days), metrics).selectExpr(*DISKS.identity, "file_day", *metrics)
+    def readings(self, metrics: Sequence[str], needed: str) -> DataFrame:
+        """The readings for which the SQL `needed` holds, typed and stored once for all uses within the batch."""
+        rows = readings(self._feed.read_days(self._days), metrics).where(needed)
+        return materialize(rows.selectExpr(*DISKS.identity, "file_day", *metrics))
 
     def with_carried(self, rows: DataFrame) -> DataFrame:
         """`rows` and what the batch before this one carried over."""
@@ -111,9 +113,10 @@ def follow_days(
     state, output = SnapshotTable(feed.spark, files.join(work, "history")), DatedTable(feed.spark, table)
 
     def on_batch(announced: DataFrame, number: int) -> None:
-        rows = publish(DayBatch(feed, state, number, [row.file_day for row in announced.collect()]))
-        if rows is not None:
-            output.overwrite_dates(rows)
+        batch = DayBatch(feed, state, number, [row.file_day for row in announced.collect()])
+        with temporary_tables():
+            if (rows := publish(batch)) is not None:
+                output.replace(rows, batch.period())
 
     writer = feed.stream_days(days_per_batch).writeStream.foreachBatch(on_batch)
     return StreamingJob([start(writer, files.join(work, "checkpoint"), every)], lambda: output.read(schema))

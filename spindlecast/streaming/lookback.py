@@ -30,7 +30,8 @@ def worth_remembering(readings: DataFrame, metrics: Sequence[str], through: date
 
 
 def _advance(batch: DayBatch, metrics: Sequence[str], lookback_days: int) -> DataFrame:
-    known = batch.with_carried(batch.readings(metrics))
+    in_reach = batch.period().with_lead_in(lookback_days).holds("file_day")
+    known = batch.with_carried(batch.readings(metrics, in_reach))
     batch.carry(worth_remembering(known, metrics, batch.through, lookback_days))
     return known
 

@@ -22,11 +22,13 @@ from spindlecast.streaming.batches import DayBatch, StreamingJob, follow_days, r
 _ALERT_SCHEMA = "manufacturer string, model int, serial_number string, dt date, pred double"
 
 
-def _advance(batch: DayBatch, readings: DataFrame, means: Sequence[Trailing]) -> DataFrame:
-    """Add the batch's daily totals to the carried ones, less those too old for any day still to be published."""
-    oldest = min(batch.new_days, default=batch.through) - timedelta(max(mean.days for mean in means))
-    totals = batch.with_carried(delivered_totals(readings, metrics_of(means)))
-    return batch.carry(totals.where(f"dt >= DATE '{oldest}'"))
+def _advance(
+    batch: DayBatch, metrics: Sequence[str], means: Sequence[Trailing], wanted: str = "true"
+) -> tuple[DataFrame, DataFrame]:
+    """The batch's `wanted` readings, and their daily totals with the carried ones, less those too old for its days."""
+    recent = f"dt >= DATE '{batch.since - timedelta(max(mean.days for mean in means))}'"
+    readings = batch.readings(metrics, f"{recent} AND {wanted}")
+    return readings, batch.carry(batch.with_carried(delivered_totals(readings, metrics_of(means))).where(recent))
 
 
 def _on_time(readings: DataFrame, period: Period) -> DataFrame:
@@ -49,8 +51,7 @@ def stream_trailing_means(
     means = trailing("mean", metrics, windows)
 
     def publish(batch: DayBatch) -> DataFrame | None:
-        readings = batch.readings(metrics)
-        totals = _advance(batch, readings, means)
+        readings, totals = _advance(batch, metrics, means)
         if (period := batch.period()) is None:
             return None
         featured = with_delivered_means(_on_time(readings, period), totals, means, period)
@@ -82,8 +83,7 @@ def stream_threshold_alerts(
         raise UnknownInputError("the stream serves models whose history consists of trailing means")
 
     def publish(batch: DayBatch) -> DataFrame | None:
-        readings = batch.readings(inputs.metrics).where(f"model IN ({listed(disk_models)})")
-        totals = _advance(batch, readings, inputs.trailing)
+        readings, totals = _advance(batch, inputs.metrics, inputs.trailing, f"model IN ({listed(disk_models)})")
         if (period := batch.period(first_day)) is None:
             return None
         featured = with_delivered_means(_on_time(readings, period), totals, inputs.trailing, period)

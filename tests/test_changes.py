@@ -65,6 +65,21 @@ def test_acceleration_keeps_its_sign(spark):
     assert values_of(with_acceleration(changed, ["x"]), "x_diff_ratio") == [None, None, 3, -0.5, 0, None]
 
 
+def test_a_missing_reading_is_no_change_for_the_acceleration(spark):
+    values = [None, 2, None, 6, None, None, 7, 10]
+    found = with_acceleration(series(spark, [("01-01", x) for x in values]), ["x"])
+    assert values_of(found, "x_diff") == [None, None, 0, 4, 0, 0, 1, 3]
+    assert values_of(found, "x_diff_shift") == [None, None, None, 0, 4, 0, 0, 1]
+    assert values_of(found, "x_diff_ratio") == [None, None, None, None, 0, None, None, 3]
+
+
+def test_widely_spaced_and_negative_positions_change_nothing(spark):
+    table = series(spark, [(DAYS[number // 20], None if number % 7 < 4 else number**2) for number in range(50)])
+    spaced = table.withColumn("row_id", (table["row_id"] - 25) * 1000)
+    for operator, column in ((with_previous_values, "x_shift"), (with_acceleration, "x_diff_shift")):
+        assert values_of(operator(spaced, ["x"]), column) == values_of(operator(table, ["x"]), column)
+
+
 DELIVERIES = st.lists(
     st.tuples(st.sampled_from("ab"), st.integers(0, 9), st.just(0) | st.integers(-5, 5), st.booleans()),
     min_size=25,

@@ -4,11 +4,20 @@ import re
 
 import pytest
 
-from spindlecast import DISKS, Period
+from spindlecast import DISKS, Period, settings
+from spindlecast.models.ensemble import BOOSTED, FOREST
+from spindlecast.operators import carry
 from spindlecast.operators.changes import forward_fill
+from spindlecast.operators.delivered import delivered_totals, with_delivered_means
+from spindlecast.operators.disks import first_seen
+from spindlecast.operators.ranking import with_blend
 from spindlecast.operators.skew import heavy_keys, lookup
+from spindlecast.operators.trailing import Trailing
+from spindlecast.plans.scoring import archive_scores_of_both
 from spindlecast.queries import alerts, changes, labels, trailing
 from spindlecast.sources.fleet import Fleet
+from spindlecast.sources.model_store import load_model
+from spindlecast.sources.scratch import materialize
 from tests.conftest import as_if_large, configured
 
 
@@ -71,11 +80,66 @@ def test_only_keys_too_large_for_a_task_are_heavy(spark, lopsided):
     assert heavy.select("serial_number").distinct().collect() == [("looping",)]
 
 
-def test_one_disk_and_day_with_half_the_rows_is_spread_over_all_tasks(spark, lopsided):
-    one_task_per_partition = {"spark.sql.adaptive.enabled": "false"}
-    with configured(spark, as_if_large(heavy_rows=5000, chunk_rows=500) | one_task_per_partition):
-        per_disk = lopsided.groupBy(*DISKS.keys).count()
-        for rows in (forward_fill(lopsided, ["x"]), lookup(lopsided, per_disk, DISKS.keys)):
-            tasks = rows.selectExpr("*", "spark_partition_id() AS task").toPandas()["task"]
-            assert len(tasks) == 60_000
-            assert tasks.value_counts(normalize=True).max() < 0.25
+def largest_task_share(rows) -> float:
+    tasks = rows.selectExpr("*", "spark_partition_id() AS task").toPandas()["task"]
+    assert len(tasks) == 60_000
+    return tasks.value_counts(normalize=True).max()
+
+
+@pytest.fixture
+def one_task_per_partition(spark):
+    with configured(spark, as_if_large(heavy_rows=5000, chunk_rows=500) | {"spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
+@pytest.mark.usefixtures("one_task_per_partition")
+def test_one_disk_and_day_with_half_the_rows_is_spread_over_all_tasks(lopsided):
+    per_disk = lopsided.groupBy(*DISKS.keys).count()
+    yesterday = delivered_totals(lopsided.selectExpr(*DISKS.keys, "dt - 1 AS dt", "dt - 1 AS file_day", "x"), ["x"])
+    with_means = with_delivered_means(lopsided, yesterday, [Trailing("x", "mean", 7)], Period.parse("2018-06"))
+    for rows in (forward_fill(lopsided, ["x"]), lookup(lopsided, per_disk, DISKS.keys), with_means):
+        assert largest_task_share(rows) < 0.25
+
+
+@pytest.mark.usefixtures("one_task_per_partition")
+def test_one_score_with_half_the_rows_is_spread_over_all_tasks(lopsided):
+    scored = lopsided.selectExpr("*", "if(row_id % 2 = 0, 0.5D, row_id / 60000) AS pred")
+    assert largest_task_share(with_blend(scored, {"pred": 1})) < 0.25
+
+
+@pytest.mark.usefixtures("one_task_per_partition")
+def test_ids_a_million_apart_leave_no_task_with_a_long_series(lopsided, monkeypatch):
+    levels, carry_values = [], carry._carry
+
+    def recorded(*arguments):
+        levels.append(carry_values(*arguments))
+        return levels[-1]
+
+    monkeypatch.setattr(carry, "_carry", recorded)
+    filled = forward_fill(lopsided.withColumn("row_id", lopsided["row_id"] * 1_000_000), ["x"])
+    assert filled.where("serial_number = 'looping' AND x <=> row_id DIV 5000000000 * 5000").count() == 30_000
+    for level in levels:
+        tasks = level.selectExpr("*", "spark_partition_id() AS task").toPandas()["task"]
+        assert tasks.value_counts().max() < 0.25 * 60_000
+
+
+def test_a_heavy_disk_costs_one_more_scan_and_two_small_shuffles(spark, tiny_folder, plan_of):
+    with configured(spark, as_if_large(heavy_rows=200, chunk_rows=500)):
+        for query in (changes.change_features, changes.change_acceleration):
+            plan = plan_of(query(spark, tiny_folder))
+            assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 3)
+
+
+def test_trailing_windows_read_a_heavy_disk_from_its_own_copy(spark, tiny_folder, plan_of):
+    with configured(spark, {settings.HEAVY_KEY_ROWS: 200}):
+        for query in (trailing.trailing_stats, trailing.trailing_std):
+            plan = plan_of(query(spark, tiny_folder))
+            assert "Union" in plan
+            assert plan.count("smart_logs.parquet") == plan.count("Exchange hashpartitioning") == 1
+
+
+def test_two_models_share_one_shuffle_of_the_readings(spark, tiny_folder, plan_of):
+    fleet, models = Fleet(spark, tiny_folder), (load_model(spark, tiny_folder, kind) for kind in (FOREST, BOOSTED))
+    ages = materialize(first_seen(fleet.logs(())))
+    plan = plan_of(archive_scores_of_both(fleet, *models, ages, Period.parse("2018-06")))
+    assert plan.count("smart_logs.parquet") == plan.count("Exchange hashpartitioning") == 1

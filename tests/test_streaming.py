@@ -101,11 +101,28 @@ def test_carried_history_stays_small(spark, whole_feed, tmp_path):
     assert carried["means"].selectExpr("min(dt)").first()[0] == last_day - timedelta(30)
 
 
-def test_a_file_that_comes_out_of_order_is_history_but_changes_no_output(spark, tmp_path):
-    days = ["09-01", "09-03", "09-02", "09-04"]
-    rows = readings(spark, [("a", when, day(when), day(when).day) for when in days], "file_day date, smart_5raw double")
-    feed = DailyFeed(spark, str(tmp_path / "feed"), rows.schema)
-    for row_id in range(len(days)):
+def out_of_order_feed(spark, folder: Path, values: dict[str, float]) -> DailyFeed:
+    """One disk's on-time readings, announced in the order given."""
+    rows = readings(spark, [("a", when, day(when), x) for when, x in values.items()], "file_day date, smart_5raw double")
+    feed = DailyFeed(spark, str(folder / "feed"), rows.schema)
+    for row_id in range(len(values)):
         feed.deliver(rows.where(f"row_id = {row_id}"))
-    job = lookback.stream_previous_values(feed, ["smart_5raw"], str(tmp_path / "table"), str(tmp_path / "work"))
-    assert values_of(job.finish(), "smart_5raw", "smart_5raw_shift") == [(1, None), (3, 1), (4, 3)]
+    return feed
+
+
+@pytest.mark.parametrize("size", [1, 4])
+def test_a_file_that_comes_out_of_order_is_published_and_corrects_later_days(spark, tmp_path, size):
+    feed = out_of_order_feed(spark, tmp_path, {"09-01": 1, "09-03": 3, "09-02": 2, "09-04": 4})
+    table, work = str(tmp_path / "table"), str(tmp_path / "work")
+    published = lookback.stream_previous_values(feed, ["smart_5raw"], table, work, days_per_batch=size).finish()
+    assert rows_of(published, "smart_5raw", "smart_5raw_shift") == [(1, None), (2, 1), (3, 2), (4, 3)]
+
+
+@pytest.mark.parametrize("size", [1, 4])
+def test_a_file_that_comes_out_of_order_can_move_a_first_alert_back(spark, tmp_path, size):
+    feed = out_of_order_feed(spark, tmp_path, {"09-01": 0, "09-03": 100, "09-02": 50})
+    ages = first_seen(feed.read_days([FIRST_DAY]))
+    job = trailing.stream_threshold_alerts(
+        feed, BY_DEVIATION, ages, str(tmp_path / "table"), str(tmp_path / "work"), FIRST_DAY, 0.6, [1], size
+    )
+    assert rows_of(job.finish(), "dt") == [(day("09-02"),)]

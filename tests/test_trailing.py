@@ -38,6 +38,7 @@ def test_all_statistics_match_a_search_of_all_rows(spark):
         for _ in range(120)
     ] + [("c", day("01-05"), 1.0), ("c", day("01-06"), None)]
     by_hand = {"mean": statistics.fmean, "max": max, "min": min, "sum": sum, "count": len, "std": statistics.stdev}
+    by_hand["excess"] = lambda values: statistics.fmean(x - min(values) for x in values)
     stats = [Trailing("x", statistic, days) for statistic in STATISTICS for days in (1, 4, 30)]
     found = values_of(with_trailing(readings(spark, rows), stats), *(stat.name for stat in stats))
     for (disk, today, _), results in zip(rows, found, strict=True):
@@ -47,13 +48,25 @@ def test_all_statistics_match_a_search_of_all_rows(spark):
             assert result == (pytest.approx(by_hand[stat.statistic](values), rel=1e-9, abs=0) if enough else None)
 
 
-def test_the_spread_of_a_large_counter_keeps_its_digits(spark):
-    steps = [("01-01", 0), ("01-01", 1), ("01-02", 1), ("01-03", 3), ("01-04", 4), ("01-05", 0)]
-    spread = [Trailing("x", "std", 7)]
-    small = values_of(with_trailing(series(spark, steps), spread), "x_std_7_days")
-    large = values_of(with_trailing(series(spark, [(when, 4e15 + x) for when, x in steps]), spread), "x_std_7_days")
-    assert large == small
-    assert small[-1] == pytest.approx(statistics.stdev([0, 1, 1, 3, 4]))
+@pytest.mark.parametrize("resets", [[], [("01-01", 0), ("09-01", 0)]])
+def test_the_spread_and_anomaly_score_of_a_large_counter_keep_their_digits(spark, resets):
+    steps = [("03-01", 0), ("03-01", 1), ("03-02", 1), ("03-03", 3), ("03-04", 4), ("03-05", 0)]
+
+    def figures(level: float) -> tuple[list, list]:
+        table = series(spark, [(when, level + x) for when, x in steps] + resets)
+        spreads = values_of(with_trailing(table, [Trailing("x", "std", 7)]), "x_std_7_days")
+        return spreads[: len(steps)], values_of(with_anomaly_score(table, ["x"]), "anomaly_score")[: len(steps)]
+
+    spreads, scores = figures(0)
+    assert figures(4e15) == (spreads, scores)
+    assert spreads[-1] == pytest.approx(statistics.stdev([0, 1, 1, 3, 4]))
+    assert scores[-1] == pytest.approx(1.8 / spreads[-1])
+
+
+def test_a_reset_within_a_long_window_does_not_blur_a_short_one(spark):
+    table = series(spark, [("03-01", 0), ("03-11", 4e15), ("03-12", 4e15 + 1), ("03-13", 4e15 + 3), ("03-14", 0)])
+    found = values_of(with_trailing(table, trailing("std", ["x"], [3, 30])), "x_std_3_days", "x_std")
+    assert found[-1] == (pytest.approx(statistics.stdev([0, 1, 3]), rel=1e-12), pytest.approx(2e15))
 
 
 def test_a_huge_value_does_not_spoil_later_means(spark):
