@@ -90,15 +90,16 @@ def _carry(
 
     def as_rows(states: DataFrame) -> DataFrame:
         stand_ins = ({slot: str(i)} | {x: names[i] for x, names in outputs.items()} for i in range(depth))
-        return states.selectExpr(*chunk_keys, f"inline({array_of(f'struct({listed(named(row))})' for row in stand_ins)})")
+        structs = (f"struct({listed(named(row))})" for row in stand_ins)
+        return states.selectExpr(*chunk_keys, f"inline({array_of(structs)})")
 
     # The chunks' summaries are a series themselves. Widely spaced positions make it long, and then it is cut in turn.
     *coarse_chunk, chunk_no = chunk
     closed = aggregate(chunked.where(skew.heavy), chunk_keys, for_outputs(memory.of_chunk, position=position))
     summaries = as_rows(closed).selectExpr("*", f"{chunk_no} * {depth} + {slot} AS {place}")
     span, next_size, next_skew = skew.position_span / size * depth, max(size, _FEWEST_SUMMARIES), Skew()
-    if span > next_size:
-        summaries, next_skew = materialize(summaries), Skew("true", span)
+    if (n_summaries := min(span, skew.n_rows * depth)) > next_size:
+        summaries, next_skew = materialize(summaries), Skew("true", n_summaries, span)
     opened = _carry(summaries, outputs, memory, keys, [*coarse_chunk, place], next_skew, next_size)
 
     # A seed has no day or position, and nulls sort first.

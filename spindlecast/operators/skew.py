@@ -45,8 +45,10 @@ def measure_skew(rows: DataFrame, keys: Sequence[str], position: str = "0", part
     def is_one_of(found: Sequence[Row]) -> str | None:
         return f"({key_hash} IN ({listed(f'{key.key_hash}L' for key in found)}))" if found else None
 
+    if not largest:
+        return Skew()
     heavy_in_part = is_one_of([key for key in largest if key.n_in_part >= enough])
-    return Skew(is_one_of(largest), max((key.span for key in largest), default=0), heavy_in_part)
+    return Skew(is_one_of(largest), largest[0].n / fraction, max(key.span for key in largest), heavy_in_part)
 
 
 def skew_of(rows: DataFrame, panel: Panel) -> Skew:

@@ -9,11 +9,12 @@ from dataclasses import dataclass, replace
 class Skew:
     """Which entities of a table are too large for one task; by default, none.
 
-    `heavy` is SQL that is true for their rows, and `position_span` says about how far apart the positions of one of
-    them lie. `heavy_in_part` is like `heavy`, but counts only the rows of a part that the measurement was asked about.
+    `heavy` is SQL that is true for their rows. One of them has up to about `n_rows`, whose positions lie up to about
+    `position_span` apart. `heavy_in_part` is like `heavy`, but counts only a part of the rows that was asked about.
     """
 
     heavy: str | None = None
+    n_rows: float = 0
     position_span: float = 0
     heavy_in_part: str | None = None
 

@@ -26,7 +26,7 @@ def _of_all_used(suffix: str) -> str:
 
 def lag_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading with the day and the values of its disk's previous reading, unfilled."""
-    lagged = changes.with_previous_row(Fleet(spark, folder).logs(USED_METRICS), ["dt", *USED_METRICS])
+    lagged = changes.with_previous_row(Fleet.tuned(spark, folder).logs(USED_METRICS), ["dt", *USED_METRICS])
     return lagged.selectExpr(
         *DISKS.identity, "dt_shift AS previous_dt", *USED_METRICS, f"{_of_all_used('_shift')} AS shifts"
     )
@@ -40,7 +40,7 @@ LAG_METRICS_SQL = f"""
 
 def forward_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading with its missing metrics filled from the disk's last known values."""
-    filled = changes.forward_fill(Fleet(spark, folder).logs(USED_METRICS), USED_METRICS)
+    filled = changes.forward_fill(Fleet.tuned(spark, folder).logs(USED_METRICS), USED_METRICS)
     return filled.selectExpr(*DISKS.identity, *USED_METRICS)
 
 
@@ -51,7 +51,7 @@ FORWARD_FILL_SQL = f"""
 
 def change_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's filled metrics, with arrays of their previous values, changes and capped change rates."""
-    shifted = changes.with_previous_values(Fleet(spark, folder).logs(USED_METRICS), USED_METRICS)
+    shifted = changes.with_previous_values(Fleet.tuned(spark, folder).logs(USED_METRICS), USED_METRICS)
     arrays = {
         "shifts": _of_all_used("_shift"), "diffs": _of_all_used("_diff"), "diff_rates": _of_all_used("_diff_rate")
     }
@@ -68,7 +68,7 @@ CHANGE_FEATURES_SQL = f"""
 
 def bounded_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's filled and previous values as scoring sees them: nothing older than the lookback counts."""
-    shifted = changes.with_previous_values(Fleet(spark, folder).logs(LEVEL_METRICS), LEVEL_METRICS, LOOKBACK_DAYS)
+    shifted = changes.with_previous_values(Fleet.tuned(spark, folder).logs(LEVEL_METRICS), LEVEL_METRICS, LOOKBACK_DAYS)
     return changes.fill_from_previous(shifted, LEVEL_METRICS).selectExpr(*DISKS.identity, *VALUES_AND_SHIFTS)
 
 
@@ -79,7 +79,7 @@ BOUNDED_LOOKBACK_SQL = f"""
 
 def usage_features(spark: SparkSession, folder: str) -> DataFrame:
     """Sector health, I/O volume, and use per day and per power cycle, from each reading's own values."""
-    return Fleet(spark, folder).logs().selectExpr(
+    return Fleet.tuned(spark, folder).logs().selectExpr(
         *DISKS.identity, f"{POWER_ON_DAYS} AS power_on_days", *named(USAGE_FEATURES)
     )
 
@@ -90,8 +90,7 @@ USAGE_FEATURES_SQL = f"""
 
 def change_acceleration(spark: SparkSession, folder: str) -> DataFrame:
     """Whether error counters are speeding up: each change, the change before it, and their signed ratio."""
-    shifted = changes.with_previous_values(Fleet(spark, folder).logs(ERROR_COUNTERS), ERROR_COUNTERS)
-    accelerated = changes.with_acceleration(changes.with_changes(shifted, ERROR_COUNTERS), ERROR_COUNTERS)
+    accelerated = changes.with_acceleration(Fleet.tuned(spark, folder).logs(ERROR_COUNTERS), ERROR_COUNTERS)
     columns = (name + suffix for name in ERROR_COUNTERS for suffix in ("_diff", "_diff_shift", "_diff_ratio"))
     return accelerated.selectExpr(*DISKS.identity, *columns)
 
@@ -109,7 +108,7 @@ CHANGE_ACCELERATION_SQL = f"""
 def daily_top_changes(spark: SparkSession, folder: str) -> DataFrame:
     """A watch list that needs no model: each day's readings whose remapped-sector count changed most sharply."""
     remapped = ["smart_5raw"]
-    shifted = changes.with_previous_values(Fleet(spark, folder).logs(remapped), remapped)
+    shifted = changes.with_previous_values(Fleet.tuned(spark, folder).logs(remapped), remapped)
     rated = changes.with_changes(shifted, remapped, rate_cap=None).selectExpr(
         *DISKS.identity, f"{or_missing('smart_5raw_diff_rate')} AS change_rate"
     )
@@ -128,7 +127,7 @@ DAILY_TOP_CHANGES_SQL = f"""
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's model matrix: the saved forest's inputs as one array in their saved order, and the label."""
-    fleet = Fleet(spark, folder)
+    fleet = Fleet.tuned(spark, folder)
     inputs = ChangeInputs(load_feature_lists(spark, folder, FOREST).inputs)
     labelled = label_by_first_fault(change_inputs(fleet.logs(inputs.metrics), inputs), fleet.faults())
     return labelled.selectExpr(*DISKS.identity, f"{array_of(map(or_missing, inputs.names))} AS features", "label")

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spindlecast.functions.columns import listed
-from spindlecast.settings import tune_for_wide_tables
 from spindlecast.smart import FEED_METRICS
 from spindlecast.sources import files
 from spindlecast.sources.tables import DatedTable, small_table
@@ -31,9 +30,6 @@ class DailyFeed:
     location: str
     schema: StructType
 
-    def __post_init__(self) -> None:
-        tune_for_wide_tables(self.spark)
-
     @property
     def _rows(self) -> str:
         return files.join(self.location, "rows")

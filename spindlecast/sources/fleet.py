@@ -1,6 +1,7 @@
 """Where a fleet's input tables are, and how to read each of them."""
 
 from collections.abc import Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ LOGS = "smart_logs"
 TEST_LOGS = "smart_test_logs"
 DAILY = "smart_daily"
 CSV_LINES = "smart_csv_lines"
+MONTHLY_LINES = "smart_monthly_lines"
 FAULTS = "fault_tags"
 EXTRA_FAULTS = "fault_tags_extra"
-TABLES = (LOGS, TEST_LOGS, DAILY, CSV_LINES, FAULTS, EXTRA_FAULTS)
+TABLES = (LOGS, TEST_LOGS, DAILY, CSV_LINES, MONTHLY_LINES, FAULTS, EXTRA_FAULTS)
 
 
 class Fleet:
@@ -29,11 +31,16 @@ class Fleet:
     def __init__(self, spark: SparkSession, folder: str, locations: Mapping[str, str] | None = None):
         if unknown := set(locations or {}) - set(TABLES):
             raise ValueError(f"unknown tables {sorted(unknown)}; choose from {', '.join(TABLES)}")
-        tune_for_wide_tables(spark)
         self.spark = spark
         self._locations = {name: files.join(folder, f"{name}.parquet") for name in TABLES} | dict(locations or {})
         self._opened: dict[str, DataFrame] = {}
 
+    @classmethod
+    def tuned(cls, spark: SparkSession, folder: str) -> Self:
+        """Open a fleet, and adapt the session to its wide tables for all later work; see `tune_for_wide_tables`."""
+        tune_for_wide_tables(spark)
+        return cls(spark, folder)
+
     def location(self, name: str) -> str:
         return self._locations[name]
 

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from spindlecast import DISKS, Period
 from spindlecast.functions.metrics import or_missing
+from spindlecast.operators import carry
 from spindlecast.operators.changes import (
     forward_fill,
     with_acceleration,
@@ -73,9 +74,10 @@ def test_a_missing_reading_is_no_change_for_the_acceleration(spark):
     assert values_of(found, "x_diff_ratio") == [None, None, None, None, 0, None, None, 3]
 
 
-def test_widely_spaced_and_negative_positions_change_nothing(spark):
+def test_widely_spaced_and_negative_positions_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(carry, "_FEWEST_SUMMARIES", 40)
     table = series(spark, [(DAYS[number // 20], None if number % 7 < 4 else number**2) for number in range(50)])
-    spaced = table.withColumn("row_id", (table["row_id"] - 25) * 1000)
+    spaced = table.withColumn("row_id", (table["row_id"] - 25) * 20)
     for operator, column in ((with_previous_values, "x_shift"), (with_acceleration, "x_diff_shift")):
         assert values_of(operator(spaced, ["x"]), column) == values_of(operator(table, ["x"]), column)
 

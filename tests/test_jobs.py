@@ -29,6 +29,14 @@ def fleet(spark, awkward_folder):
     return Fleet(spark, awkward_folder)
 
 
+def test_a_session_is_tuned_only_on_request(spark, awkward_folder):
+    session = spark.newSession()
+    Fleet(session, awkward_folder).logs(FEW_METRICS)
+    assert session.conf.get("spark.sql.codegen.maxFields", None) is None
+    Fleet.tuned(session, awkward_folder)
+    assert session.conf.get("spark.sql.codegen.maxFields") == "20"
+
+
 def test_daily_alerts_are_exported_as_compressed_csv_without_a_header(spark, tiny_folder, tmp_path):
     forest, period = load_model(spark, tiny_folder, FOREST), Period.parse("2018-09-05..2018-09-07")
     alerts = alerting.raise_daily_alerts(Fleet(spark, tiny_folder), forest, str(tmp_path), period, k=2).collect()
