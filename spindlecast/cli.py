@@ -13,13 +13,14 @@ from spindlecast import smart
 from spindlecast.models.ensemble import BOOSTED, FOREST
 from spindlecast.models.inputs import BOOSTED_INPUTS, FOREST_INPUTS
 from spindlecast.models.training import BoostingSettings, ForestSettings
-from spindlecast.period import Period
-from spindlecast.plans import alerting, forest_training, history_tables, imports, ingest
+from spindlecast.period import ALL_DAYS, Period
+from spindlecast.plans import alerting, forest_training, history_tables, imports, ingest, screening
 from spindlecast.plans.boosted_training import BoostedRun
 from spindlecast.plans.first_seen import build_first_seen
 from spindlecast.plans.training_set import build_training_set
 from spindlecast.queries import all_queries
 from spindlecast.settings import tune_for_wide_tables
+from spindlecast.sources import files
 from spindlecast.sources.csv_lines import read_lines
 from spindlecast.sources.feed import FEED_SCHEMA, DailyFeed
 from spindlecast.sources.fleet import DAILY, EXTRA_FAULTS, FAULTS, LOGS, TEST_LOGS, Fleet
@@ -46,6 +47,8 @@ _HELP = {
     "test_set": "name of the set of disks to score",
     "csv": "CSV file, folder or glob",
     "quarantine": "location for what cannot be read",
+    "report": "location for the list of refused files",
+    "correlation": "the weakest correlation with the label that keeps a change rate",
     "day": "the day of the delivery, such as 2018-09-01",
     "first_day": "the first day to raise alerts for; earlier deliveries only build history",
     "feed": "folder of the daily feed",
@@ -71,9 +74,16 @@ def _feed(spark: SparkSession, location: str) -> DailyFeed:
 
 
 @command
-def import_logs(spark: SparkSession, template: str, period: Period, data: str) -> DataFrame:
-    """Import monthly CSV logs as the fleet's archive."""
-    return imports.import_monthly_logs(spark, template, period, Fleet(spark, data).location(LOGS))
+def import_logs(spark: SparkSession, template: str, period: Period, data: str, quarantine: str = "") -> DataFrame:
+    """Import monthly CSV logs as the fleet's archive. With --quarantine, damaged lines go there and stop nothing."""
+    archive = Fleet(spark, data).location(LOGS)
+    if not quarantine:
+        return imports.import_monthly_logs(spark, template, period, archive)
+    delivered = [pattern for pattern in ingest.files_of_period(template, period) if files.any_match(spark, pattern)]
+    if not delivered:
+        raise FileNotFoundError(f"{template} names no file in {period}")
+    lines = read_lines(spark, delivered, short_names=True)
+    return imports.import_monthly_lines(lines, template.rpartition("/")[2], period, archive, quarantine).archive
 
 
 @command
@@ -103,7 +113,7 @@ def audit_csv(spark: SparkSession, csv: str) -> DataFrame:
 @command
 def load_csv(spark: SparkSession, csv: str, out: str, quarantine: str) -> DataFrame:
     """Add telemetry CSV files to a typed table, and quarantine their unreadable lines."""
-    return ingest.load_lines(read_lines(spark, [csv]), out, quarantine)
+    return ingest.load_files(spark, [csv], out, quarantine)
 
 
 @command
@@ -160,6 +170,25 @@ def train_forest(
     return forest_training.train_and_validate(tables, out, ForestSettings(n_trees=trees)).validation_scores
 
 
+@command
+def train_screened_forest(
+    spark: SparkSession,
+    data: str,
+    out: str,
+    training: Period = smart.FOREST_TRAINING,
+    validation: Period = smart.FOREST_VALIDATION,
+    correlation: float = smart.MIN_CORRELATION,
+    features: str = "",
+    trees: int = ForestSettings.n_trees,
+) -> DataFrame:
+    """Screen the change rates, then train, validate and save the forest on those that pass."""
+    inputs, settings = _inputs(spark, features, FOREST), ForestSettings(n_trees=trees)
+    forest = screening.train_screened_forest(
+        Fleet(spark, data), out, inputs, training, validation, correlation, settings
+    )
+    return forest.trained.validation_scores
+
+
 @command
 def daily_alerts(
     spark: SparkSession,
@@ -173,6 +202,21 @@ def daily_alerts(
     return alerting.raise_daily_alerts(Fleet(spark, data), load_model(spark, model, FOREST), out, period, k)
 
 
+@command
+def alerts_from_csv(
+    spark: SparkSession,
+    csv: str,
+    model: str,
+    out: str,
+    report: str,
+    period: Period = ALL_DAYS,
+    k: int = smart.ALERTS_PER_DAY,
+) -> DataFrame:
+    """Export each day's riskiest readings straight from daily CSV files, reading only the forest's columns."""
+    lines, forest = read_lines(spark, [csv], short_names=True), load_model(spark, model, FOREST)
+    return alerting.raise_daily_alerts_from_lines(lines, forest, out, report, period, k)
+
+
 @command
 def backfill_alerts(
     spark: SparkSession, data: str, model: str, out: str, period: Period, k: int = smart.ALERTS_PER_DAY

@@ -10,7 +10,7 @@ from spindlecast.operators.labels import dated_faults, first_faults
 from spindlecast.operators.profile import per_column
 from spindlecast.operators.skew import lookup
 from spindlecast.panel import DISKS
-from spindlecast.smart import HORIZON_DAYS, MONTH_DAYS
+from spindlecast.smart import HORIZON_DAYS, MIN_CORRELATION, MONTH_DAYS
 
 
 def _days_before(
@@ -74,7 +74,7 @@ def failure_rates(rows: DataFrame, faults: DataFrame, band_days: int = 30, horiz
     return bands.selectExpr("*", "365 * n_failures / n_disk_days AS annual_failure_rate")
 
 
-def screen_by_correlation(labelled: DataFrame, features: Sequence[str], at_least: float = 0.05) -> DataFrame:
+def screen_by_correlation(labelled: DataFrame, features: Sequence[str], at_least: float = MIN_CORRELATION) -> DataFrame:
     """Each feature's Pearson correlation with the 0/1 `label`, over the rows that have the feature.
 
     It is null if either side is constant. `selected` marks the features whose correlation is `at_least` that strong.

@@ -50,6 +50,17 @@ def sum_before(value: str, group: Sequence[str], order: str) -> str:
     return f"coalesce(sum({value}) OVER (PARTITION BY {listed(group)} ORDER BY {order} {frame}), 0)"
 
 
+def with_sums_before(rows: DataFrame, sums: Mapping[str, str], group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `sum_before` of each value in `sums`, for groups of any size or for the whole table, band by band."""
+    group = ["_whole_table", *group]
+    banded = materialize(in_bands(rows.selectExpr("*", "true AS _whole_table"), [*group, *order[:-1]], order[-1]))
+    totals = aggregate(banded, [*group, "band"], {name: f"sum({value})" for name, value in sums.items()})
+    bands = totals.selectExpr(*group, "band", *(f"{sum_before(name, group, 'band')} AS _{name}_below" for name in sums))
+    within = (f"{sum_before(value, [*group, 'band'], listed(order))} AS _{name}_within" for name, value in sums.items())
+    joined = banded.selectExpr("*", *within).join(bands, [*group, "band"])
+    return joined.selectExpr(*rows.columns, *(f"_{name}_below + _{name}_within AS {name}" for name in sums))
+
+
 def with_standings(
     rows: DataFrame, group: Sequence[str], scores: Mapping[str, str], spread_by: str = "row_id"
 ) -> DataFrame:

@@ -67,3 +67,7 @@ class Period:
     def holds(self, day: str = "dt") -> str:
         """SQL that is true where the date column `day` lies in the period."""
         return f"({day} BETWEEN DATE '{self.start}' AND DATE '{self.end}')"
+
+
+# Every day that a reading or a file can be dated.
+ALL_DAYS = Period(date(1000, 1, 1), date.max)

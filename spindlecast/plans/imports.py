@@ -1,20 +1,29 @@
 """Turn a fleet's CSV files into the Parquet input tables that all other jobs read."""
 
-from collections.abc import Mapping
+import fnmatch
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindlecast.functions.columns import add_columns
+from spindlecast import settings
+from spindlecast.functions.columns import add_columns, aggregate
+from spindlecast.operators.ranking import with_sums_before
 from spindlecast.period import Period
-from spindlecast.plans.ingest import FileRun, read_file_run
-from spindlecast.settings import tune_for_wide_tables
+from spindlecast.plans.ingest import FileRun, files_of_period, read_file_run
+from spindlecast.smart import ARCHIVE_METRICS
 from spindlecast.sources.csv_files import read_csv
+from spindlecast.sources.csv_lines import READABLE, parse_lines
 from spindlecast.sources.feed import DailyFeed
+from spindlecast.sources.scratch import materialize
 from spindlecast.sources.tables import write_table
 from spindlecast.sources.telemetry import append_by_name, typed
 
+log = logging.getLogger(__name__)
+
 # Generated ids take 33 bits within a task and 14 for the tasks of a day's file, which leaves 16 for the day.
 _ID_BITS_PER_DAY = 47
 
@@ -24,6 +33,47 @@ def import_monthly_logs(spark: SparkSession, template: str, period: Period, loca
     return _store_numbered(_read_run(spark, template, period).rows, location)
 
 
+@dataclass(frozen=True)
+class ArchiveImport:
+    """The stored archive, the quarantined lines with their `reason`, and the names for which no file came."""
+
+    archive: DataFrame
+    rejected: DataFrame
+    missing: list[str]
+
+
+def import_monthly_lines(
+    lines: DataFrame,
+    template: str,
+    period: Period,
+    location: str,
+    quarantine: str,
+    metrics: Sequence[str] = ARCHIVE_METRICS,
+) -> ArchiveImport:
+    """Turn the lines of monthly files, whose headers may differ and whose lines may be damaged, into the archive.
+
+    `template` has `strftime` fields and wildcards, as in `smart_%Y%m_site*.csv`. The archive keeps what was delivered,
+    repeats, null keys and impossible days included, and `row_id` counts it from 1 by file name and line. Both tables
+    are replaced, so a rerun gives the same rows and ids.
+    """
+    patterns = list(files_of_period(template, period))
+    pattern_no = F.array_position(F.array(*map(_file_name_matches, patterns)), True)
+    delivered = {row[0] for row in lines.select("file_name").distinct().select(pattern_no).distinct().collect()}
+    if missing := [pattern for number, pattern in enumerate(patterns, 1) if number not in delivered]:
+        log.warning("missing files for %s: %s", period, ", ".join(missing))
+
+    line, values = ["file_name", "line_no", "line_id"], ["serial_number", "manufacturer", "model", "dt", *metrics]
+    parsed = materialize(
+        parse_lines(lines.where(_file_name_matches(*patterns)), metrics, as_readings=False).selectExpr(
+            *line, *values, "verdict AS reason", f"if(verdict = '{READABLE}', NULL, line_text) AS line_text"
+        )
+    )
+    rejected = write_table(parsed.where(f"reason != '{READABLE}'").select(*line, "line_text", "reason"), quarantine)
+    numbered = _in_delivery_order(parsed.where(f"reason = '{READABLE}'"))
+    archive = write_table(numbered.selectExpr("row_id", "file_name AS source_file", *values), location)
+    return ArchiveImport(archive, rejected, missing)
+
+
 def import_daily_files(spark: SparkSession, template: str, period: Period, location: str) -> DataFrame:
     """Store the files that a path such as `feed/smart_%Y%m%d.csv` names over `period`, with their `file_day`."""
     run = _read_run(spark, template, period)
@@ -51,6 +101,20 @@ def import_faults(spark: SparkSession, file: str, location: str) -> DataFrame:
     return write_table(read_csv(spark, file), location)
 
 
+def _file_name_matches(*patterns: str) -> Column:
+    alternatives = "|".join(fnmatch.translate(pattern) for pattern in patterns)
+    return F.col("file_name").rlike(rf"\A(?:{alternatives})\z")
+
+
+def _in_delivery_order(lines: DataFrame) -> DataFrame:
+    """Add `row_id` without gaps. Files are numbered in blocks of lines, so a large one is spread over many tasks."""
+    block = ["file_name", "_block"]
+    blocked = lines.selectExpr("*", f"line_no DIV {settings.chunk_rows(lines.sparkSession)} AS _block")
+    starts = with_sums_before(aggregate(blocked, block, {"_size": "count(*)"}), {"_start": "_size"}, (), block)
+    in_block = "row_number() OVER (PARTITION BY file_name, _block ORDER BY line_no, line_id) AS _in_block"
+    return blocked.selectExpr("*", in_block).join(starts, block).selectExpr("*", "_start + _in_block AS row_id")
+
+
 def _read_run(spark: SparkSession, template: str, period: Period) -> FileRun:
     folder, separator, name = template.rpartition("/")
     run = read_file_run(spark, folder + separator, name, period)
@@ -61,5 +125,4 @@ def _read_run(spark: SparkSession, template: str, period: Period) -> FileRun:
 
 def _store_numbered(rows: DataFrame, location: str) -> DataFrame:
     # Appended files keep their order as partitions, so the generated ids rise in delivery order.
-    tune_for_wide_tables(rows.sparkSession)
     return write_table(typed(rows.drop("row_id")).selectExpr("monotonically_increasing_id() AS row_id", "*"), location)

@@ -14,7 +14,7 @@ from spindlecast.period import Period
 from spindlecast.smart import USUAL_METRICS, metrics_among
 from spindlecast.sources import files
 from spindlecast.sources.csv_files import read_csv
-from spindlecast.sources.csv_lines import KEY_COLUMNS, READABLE, files_lacking, parse_lines
+from spindlecast.sources.csv_lines import KEY_COLUMNS, READABLE, files_lacking, parse_lines, read_lines
 from spindlecast.sources.faults import fault_records
 from spindlecast.sources.scratch import materialize
 from spindlecast.sources.tables import DatedTable, small_table, write_table
@@ -22,9 +22,6 @@ from spindlecast.sources.telemetry import append_by_name, typed
 
 log = logging.getLogger(__name__)
 
-# A log names this many refused files; the job's result has them all.
-_FILES_IN_LOG = 20
-
 
 def audit_lines(lines: DataFrame) -> DataFrame:
     """Count each file's lines by verdict, with the number of the first such line. Nothing is written."""
@@ -56,6 +53,15 @@ def load_lines(lines: DataFrame, table: str, quarantine: str, metrics: Sequence[
     return stored.read(accepted.schema)
 
 
+def load_files(
+    spark: SparkSession, locations: Sequence[str], table: str, quarantine: str, metrics: Sequence[str] = USUAL_METRICS
+) -> DataFrame:
+    """`load_lines` for CSV files, whose line ids continue from the highest that is stored or quarantined."""
+    stored = (spark.read.schema("line_id bigint").parquet(one) for one in (table, quarantine) if files.exists(spark, one))
+    first_id = max((ids.selectExpr("coalesce(max(line_id) + 1, 0)").first()[0] for ids in stored), default=0)
+    return load_lines(read_lines(spark, locations, first_id), table, quarantine, metrics)
+
+
 @dataclass(frozen=True)
 class MetricScan:
     """The readable rows, the files that were refused with the columns they are `lacking`, and the lines lost."""
@@ -65,16 +71,17 @@ class MetricScan:
     n_unreadable: int
 
 
-def scan_metrics(lines: DataFrame, metrics: Sequence[str]) -> MetricScan:
+def scan_metrics(lines: DataFrame, metrics: Sequence[str], report: str, keep: Sequence[str] = ()) -> MetricScan:
     """Read only the key columns and `metrics` from wide files; what the other columns hold does not matter.
 
     A file that lacks one of them is refused whole, since a model would take the absent metric for a missing reading.
+    All such files are stored as a table at `report`. The columns of `lines` in `keep` stay with their rows.
     """
-    refused = files_lacking(lines, [*KEY_COLUMNS, *metrics])
-    for row in refused.take(_FILES_IN_LOG):
-        log.warning("refused %s, which lacks %s", row.file_name, ", ".join(row.lacking))
+    refused = write_table(files_lacking(lines, [*KEY_COLUMNS, *metrics]), report)
+    if n_refused := refused.count():
+        log.warning("%d files were refused; %s lists them with the columns that they lack", n_refused, report)
     parsed = parse_lines(lines, metrics, check_all_metrics=False).where("has_all_columns")
-    parsed = materialize(parsed.selectExpr("line_id", *KEY_COLUMNS, *dict.fromkeys(metrics), "verdict"))
+    parsed = materialize(parsed.selectExpr("line_id", *keep, *KEY_COLUMNS, *dict.fromkeys(metrics), "verdict"))
     n_unreadable = parsed.where(f"verdict != '{READABLE}'").count()
     log.log(logging.WARNING if n_unreadable else logging.INFO, "%d lines were unreadable", n_unreadable)
     return MetricScan(parsed.where(f"verdict = '{READABLE}'").drop("verdict"), refused, n_unreadable)

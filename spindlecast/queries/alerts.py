@@ -8,8 +8,8 @@ from spindlecast.operators.ranking import with_blend
 from spindlecast.plans import alerting, scoring
 from spindlecast.plans.first_seen import build_first_seen
 from spindlecast.queries import sql
-from spindlecast.smart import FOREST_SCORING, FOREST_VALIDATION, MEAN_METRICS, SAVED_MODEL_THRESHOLD
-from spindlecast.sources.fleet import Fleet
+from spindlecast.smart import FOREST_SCORING, FOREST_VALIDATION, LEVEL_METRICS, MEAN_METRICS, SAVED_MODEL_THRESHOLD
+from spindlecast.sources.fleet import CSV_LINES, Fleet
 from spindlecast.sources.model_store import load_model
 from spindlecast.sources.scratch import materialize, new_folder
 
@@ -17,13 +17,13 @@ _SEPTEMBER_SCORES = sql.forest_scores(sql.DAILY, sql.SEPTEMBER)
 
 
 def _feed_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.forest_scores(Fleet(spark, folder).daily, load_model(spark, folder, FOREST), FOREST_SCORING)
+    return scoring.forest_scores(Fleet.tuned(spark, folder).daily, load_model(spark, folder, FOREST), FOREST_SCORING)
 
 
 def score_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the saved forest's risk score for every reading in the archive."""
     forest = load_model(spark, folder, FOREST)
-    return scoring.store_archive_scores(Fleet(spark, folder), forest, new_folder(spark, "scores"))
+    return scoring.store_archive_scores(Fleet.tuned(spark, folder), forest, new_folder(spark, "scores"))
 
 
 SCORE_ROWS_SQL = f"FROM {sql.forest_scores(sql.LOGS)}"
@@ -32,7 +32,7 @@ SCORE_ROWS_SQL = f"FROM {sql.forest_scores(sql.LOGS)}"
 def daily_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Export and return the 19 riskiest readings of each daily file, as the saved forest saw them on that day."""
     forest = load_model(spark, folder, FOREST)
-    return alerting.raise_daily_alerts(Fleet(spark, folder), forest, new_folder(spark, "alerts"))
+    return alerting.raise_daily_alerts(Fleet.tuned(spark, folder), forest, new_folder(spark, "alerts"))
 
 
 DAILY_ALERTS_SQL = f"""
@@ -40,10 +40,27 @@ DAILY_ALERTS_SQL = f"""
     FROM {sql.top_scores(sql.forest_scores(sql.DAILY, f"dt = file_day AND {sql.SEPTEMBER}", dated_by="file_day"))}"""
 
 
+def daily_alerts_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The same alerts straight from raw daily CSV files, of which only the saved forest's columns are read."""
+    lines, forest = Fleet.tuned(spark, folder).table(CSV_LINES), load_model(spark, folder, FOREST)
+    out, report = new_folder(spark, "alerts"), new_folder(spark, "refused")
+    return alerting.raise_daily_alerts_from_lines(lines, forest, out, report)
+
+
+_CSV_READINGS = f"""(
+    SELECT line_id AS row_id, {sql.DISK}, dt, {sql.each("metrics[list_position(wanted, '{x}')] AS {x}", LEVEL_METRICS)},
+           {sql.day("regexp_extract(file_name, '(?s)^smart_([0-9]{8}).*[.]csv$', 1)")} AS file_day
+    FROM {sql.PROJECTED_LINES})"""
+DAILY_ALERTS_FROM_CSV_SQL = f"""
+    WITH csv_readings AS MATERIALIZED {_CSV_READINGS}
+    SELECT 'A' AS manufacturer, model, serial_number, dt, alert_rank, row_id AS line_id, pred
+    FROM {sql.top_scores(sql.forest_scores("csv_readings", "dt = file_day", dated_by="file_day"))}"""
+
+
 def daily_alerts_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute and store a month's daily alerts with the late rows that have arrived since."""
     forest = load_model(spark, folder, FOREST)
-    return alerting.backfill_daily_alerts(Fleet(spark, folder), forest, new_folder(spark, "alerts"))
+    return alerting.backfill_daily_alerts(Fleet.tuned(spark, folder), forest, new_folder(spark, "alerts"))
 
 
 DAILY_ALERTS_BACKFILL_SQL = f"""
@@ -98,7 +115,7 @@ DAILY_TOP_K_WITHOUT_REPEATS_SQL = f"""
 
 def saved_model_threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Export and return each disk's first day on which the saved boosted model scores it above its threshold."""
-    fleet, boosted = Fleet(spark, folder), load_model(spark, folder, BOOSTED)
+    fleet, boosted = Fleet.tuned(spark, folder), load_model(spark, folder, BOOSTED)
     first_seen = build_first_seen(fleet, new_folder(spark, "first-seen"))
     return alerting.raise_threshold_alerts(
         fleet, boosted, first_seen, new_folder(spark, "alerts"), SAVED_MODEL_THRESHOLD
@@ -110,7 +127,7 @@ SAVED_MODEL_THRESHOLD_ALERTS_SQL = sql.first_crossings(sql.SET_B_SCORES)
 
 def blend_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Both saved models' scores for the validation period, and the mean of their percentile ranks within each day."""
-    fleet, period = Fleet(spark, folder), FOREST_VALIDATION
+    fleet, period = Fleet.tuned(spark, folder), FOREST_VALIDATION
     first_seen = build_first_seen(fleet, new_folder(spark, "first-seen"))
     forest, boosted = load_model(spark, folder, FOREST), load_model(spark, folder, BOOSTED)
     both = scoring.archive_scores_of_both(fleet, forest, boosted, first_seen, period)

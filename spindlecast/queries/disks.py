@@ -26,7 +26,7 @@ RECENT_ROWS = 30
 
 def first_seen_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the day on which each disk first appears in the archive or a test set."""
-    return build_first_seen(Fleet(spark, folder), new_folder(spark, "first-seen"))
+    return build_first_seen(Fleet.tuned(spark, folder), new_folder(spark, "first-seen"))
 
 
 FIRST_SEEN_TABLE_SQL = f"FROM {sql.FIRST_SEEN}"
@@ -34,7 +34,7 @@ FIRST_SEEN_TABLE_SQL = f"FROM {sql.FIRST_SEEN}"
 
 def disk_age(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading of the archive and the test sets with the days since its disk was first seen."""
-    fleet = Fleet(spark, folder)
+    fleet = Fleet.tuned(spark, folder)
     archived = fleet.logs(()).selectExpr(f"'{LOGS}' AS source_table", *DISKS.identity)
     to_score = fleet.test_logs(()).selectExpr(f"'{TEST_LOGS}' AS source_table", *DISKS.identity)
     aged = disks.with_age(archived.unionByName(to_score), build_first_seen(fleet, new_folder(spark, "first-seen")))
@@ -51,7 +51,7 @@ DISK_AGE_SQL = f"""
 
 def restrict_to_active(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's readings of just those disks that are about to be scored."""
-    fleet = Fleet(spark, folder)
+    fleet = Fleet.tuned(spark, folder)
     history = disks.restrict_to(fleet.logs(LEVEL_METRICS), fleet.test_logs((), test_set=SCORED_TEST_SET))
     return disks.with_unique_id(history).selectExpr(*DISKS.identity, "unique_id", *LEVEL_METRICS)
 
@@ -63,7 +63,7 @@ RESTRICT_TO_ACTIVE_SQL = f"""
 
 def scoring_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The disks about to be scored, with how many of the 30 days before the scoring period the archive has for each."""
-    fleet, eve = Fleet(spark, folder), BOOSTED_SCORING.start - timedelta(1)
+    fleet, eve = Fleet.tuned(spark, folder), BOOSTED_SCORING.start - timedelta(1)
     to_score = fleet.test_logs((), BOOSTED_SCORING, SCORED_TEST_SET)
     return disks.history_coverage(to_score, fleet.logs((), Period(eve, eve).with_lead_in(MONTH_DAYS - 1)))
 
@@ -78,7 +78,7 @@ SCORING_COVERAGE_SQL = f"""
 def one_day_history_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The last validation day's readings, each with its disk's means and maxima over the 30 days before."""
     day, statistics = FOREST_VALIDATION.end, ("mean", "max")
-    readings = Fleet(spark, folder).logs(MAX_METRICS, Period(day, day).with_lead_in(MONTH_DAYS))
+    readings = Fleet.tuned(spark, folder).logs(MAX_METRICS, Period(day, day).with_lead_in(MONTH_DAYS))
     return disks.day_with_history(readings, day, MAX_METRICS, statistics).selectExpr(
         *DISKS.identity, *(column for x in MAX_METRICS for column in (x, f"{x}_mean", f"{x}_max"))
     )
@@ -91,7 +91,7 @@ ONE_DAY_HISTORY_STATS_SQL = f"""
 
 def earliest_row_per_disk(spark: SparkSession, folder: str) -> DataFrame:
     """Each disk's first whole reading: its condition when it joined the fleet."""
-    return disks.earliest_rows(Fleet(spark, folder).logs(USED_METRICS)).selectExpr(*DISKS.identity, *USED_METRICS)
+    return disks.earliest_rows(Fleet.tuned(spark, folder).logs(USED_METRICS)).selectExpr(*DISKS.identity, *USED_METRICS)
 
 
 EARLIEST_ROW_PER_DISK_SQL = f"""
@@ -101,7 +101,7 @@ EARLIEST_ROW_PER_DISK_SQL = f"""
 
 def latest_rows_per_disk(spark: SparkSession, folder: str) -> DataFrame:
     """Each disk's 30 most recent readings, numbered from the newest."""
-    latest = disks.latest_rows(Fleet(spark, folder).logs(LEVEL_METRICS), RECENT_ROWS)
+    latest = disks.latest_rows(Fleet.tuned(spark, folder).logs(LEVEL_METRICS), RECENT_ROWS)
     return latest.selectExpr(*DISKS.identity, "recency", *LEVEL_METRICS)
 
 
@@ -113,7 +113,7 @@ LATEST_ROWS_PER_DISK_SQL = f"""
 
 def disk_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each disk's reporting span, and the count, mean, range, sum and spread of its temperature and wear metrics."""
-    return disks.summarize_disks(Fleet(spark, folder).logs(MAX_METRICS), MAX_METRICS)
+    return disks.summarize_disks(Fleet.tuned(spark, folder).logs(MAX_METRICS), MAX_METRICS)
 
 
 _STATISTICS = """
@@ -127,7 +127,7 @@ DISK_STATS_SQL = f"""
 
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The spells in which a disk sent nothing, and whether they outlast the scoring lookback."""
-    return disks.silent_spells(Fleet(spark, folder).logs(()))
+    return disks.silent_spells(Fleet.tuned(spark, folder).logs(()))
 
 
 REPORTING_GAPS_SQL = f"""
@@ -138,4 +138,4 @@ REPORTING_GAPS_SQL = f"""
 
 def approx_active_disks(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of the disks reporting on each day, and of those held in the scoring lookback, per disk model."""
-    return disks.fleet_size(Fleet(spark, folder).logs(()))
+    return disks.fleet_size(Fleet.tuned(spark, folder).logs(()))

@@ -8,6 +8,7 @@ from spindlecast.models.growth import area_by_size
 from spindlecast.models.inputs import ChangeInputs
 from spindlecast.operators import alert_quality, roc
 from spindlecast.operators.alerts import daily_top_k
+from spindlecast.operators.drift import distribution_drift
 from spindlecast.operators.labels import label_by_first_fault
 from spindlecast.operators.profile import estimate_quantiles
 from spindlecast.period import Period
@@ -15,7 +16,15 @@ from spindlecast.plans import scoring
 from spindlecast.plans.first_seen import build_first_seen
 from spindlecast.plans.model_selection import best_of
 from spindlecast.queries import sql
-from spindlecast.smart import BOOSTED_SCORING, FOREST_SCORING, FOREST_TRAINING, FOREST_VALIDATION, LEVEL_METRICS
+from spindlecast.smart import (
+    BOOSTED_SCORING,
+    BOOSTED_TRAINING,
+    FOREST_SCORING,
+    FOREST_TRAINING,
+    FOREST_VALIDATION,
+    LEVEL_METRICS,
+    USUAL_METRICS,
+)
 from spindlecast.sources.fleet import FAULTS, Fleet
 from spindlecast.sources.model_store import load_model
 from spindlecast.sources.scratch import new_folder
@@ -32,7 +41,7 @@ def _archive_scores(fleet: Fleet, folder: str, period: Period | None = None) ->
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """The saved forest's exact ROC area on the training and on the validation period."""
-    fleet, splits = Fleet(spark, folder), {"train": FOREST_TRAINING, "validation": FOREST_VALIDATION}
+    fleet, splits = Fleet.tuned(spark, folder), {"train": FOREST_TRAINING, "validation": FOREST_VALIDATION}
     labelled = label_by_first_fault(_archive_scores(fleet, folder, Period.spanning(*splits.values())), fleet.faults())
     areas = roc.roc_area(labelled.selectExpr(f"{split_name(splits)} AS split_name", "label", "pred"), ["split_name"])
     every_split = small_table(spark, [(name,) for name in splits], "split_name string")
@@ -50,7 +59,7 @@ ROC_AUC_SQL = f"""
 
 def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """The saved forest's ROC area by month and disk model over the whole archive, to within 0.005."""
-    fleet = Fleet(spark, folder)
+    fleet = Fleet.tuned(spark, folder)
     labelled = label_by_first_fault(_archive_scores(fleet, folder), fleet.faults())
     by_month = labelled.selectExpr("trunc(dt, 'month') AS month_start", "model", "label", "pred")
     return roc.estimate_roc_area(by_month, ["month_start", "model"], tolerance=0.005)
@@ -58,7 +67,7 @@ def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 def forest_size_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The validation ROC area after each of the saved forest's trees, and the smallest size at which it peaks."""
-    fleet, forest = Fleet(spark, folder), load_model(spark, folder, FOREST)
+    fleet, forest = Fleet.tuned(spark, folder), load_model(spark, folder, FOREST)
     labelled = label_by_first_fault(scoring.forest_inputs(fleet.logs, forest.inputs, FOREST_VALIDATION), fleet.faults())
     areas = dict(enumerate(area_by_size(forest, labelled), 1))
     best = best_of(areas)
@@ -77,7 +86,7 @@ FOREST_SIZE_CURVE_SQL = f"""
 
 def approx_alert_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Thresholds per disk model that a tenth, a hundredth and a thousandth of the validation scores exceed."""
-    scores = _archive_scores(Fleet(spark, folder), folder, FOREST_VALIDATION)
+    scores = _archive_scores(Fleet.tuned(spark, folder), folder, FOREST_VALIDATION)
     quantiles = estimate_quantiles(scores, ["pred"], ["model"], PER_MILLES, out_of=1000, rank_error=0.0005)
     return quantiles.selectExpr("model", "level AS per_mille", "n_values AS n_scores", "estimate AS threshold")
 
@@ -101,7 +110,7 @@ def _sweep_sql(scores: str, grid: str, fires: str) -> str:
 
 def alert_budget_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Disk-level precision, recall and F1 on the validation period for every daily budget up to 100 alerts."""
-    fleet = Fleet(spark, folder)
+    fleet = Fleet.tuned(spark, folder)
     return alert_quality.sweep_budgets(
         _archive_scores(fleet, folder, FOREST_VALIDATION), fleet.faults(), LARGEST_BUDGET
     )
@@ -120,7 +129,7 @@ ALERT_BUDGET_SWEEP_SQL = f"""
 
 def daily_alert_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The disk-level precision, recall and F1 of the month of daily alerts, now that its faults are known."""
-    fleet, forest = Fleet(spark, folder), load_model(spark, folder, FOREST)
+    fleet, forest = Fleet.tuned(spark, folder), load_model(spark, folder, FOREST)
     daily = fleet.daily(ChangeInputs(forest.inputs).metrics)
     alerts = daily_top_k(scoring.forest_scores_on_delivery(daily, forest, FOREST_SCORING))
     return alert_quality.alert_quality(
@@ -135,7 +144,7 @@ DAILY_ALERT_QUALITY_SQL = f"""
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Disk-level precision, recall and F1 of the saved boosted model's first crossings over a grid of thresholds."""
-    fleet = Fleet(spark, folder)
+    fleet = Fleet.tuned(spark, folder)
     first_seen = build_first_seen(fleet, new_folder(spark, "first-seen"))
     scores = scoring.boosted_set_scores(fleet, load_model(spark, folder, BOOSTED), first_seen, BOOSTED_SCORING)
     return alert_quality.sweep_thresholds(scores, fleet.faults(), **THRESHOLD_GRID)
@@ -148,7 +157,7 @@ THRESHOLD_SWEEP_SQL = f"""
 
 def alert_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the daily alerts over the whole archive: was each fault announced, and how early?"""
-    fleet = Fleet(spark, folder)
+    fleet = Fleet.tuned(spark, folder)
     return alert_quality.lead_times(daily_top_k(_archive_scores(fleet, folder)), fleet.faults([FAULTS]))
 
 
@@ -159,3 +168,29 @@ ALERT_LEAD_TIMES_SQL = f"""
     LEFT JOIN {sql.top_scores(sql.forest_scores(sql.LOGS))} alert
          ON alert.serial_number = fault.serial_number AND alert.model = fault.model AND fault_time - dt BETWEEN 0 AND 30
     GROUP BY fault.serial_number, fault.model, fault_time"""
+
+
+def metric_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each metric's distribution in each test set lies from that of the boosted model's training month."""
+    fleet = Fleet.tuned(spark, folder)
+    train, test = fleet.logs(USUAL_METRICS, BOOSTED_TRAINING), fleet.test_logs(USUAL_METRICS, BOOSTED_SCORING)
+    return distribution_drift(train, test, USUAL_METRICS, ["model"], ["test_set"])
+
+
+METRIC_DRIFT_SQL = f"""
+    WITH test AS (SELECT test_set, model, true AS is_test, {sql.USUAL} FROM {sql.TEST_LOGS} WHERE {sql.AUGUST}),
+    train AS (
+        SELECT test_set, model, false AS is_test, {sql.USUAL}
+        FROM {sql.LOGS} JOIN (SELECT DISTINCT test_set, model FROM test) USING (model)
+        WHERE dt BETWEEN DATE '2018-06-01' AND DATE '2018-06-30'),
+    shares AS (
+        SELECT *, count(value) FILTER (is_test) OVER up_to / nullif(count(value) FILTER (is_test) OVER cell, 0)
+                  - count(value) FILTER (NOT is_test) OVER up_to
+                    / nullif(count(value) FILTER (NOT is_test) OVER cell, 0) AS gap
+        FROM (FROM test UNION ALL FROM train) UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS('^smart_.*')))
+        WINDOW cell AS (PARTITION BY test_set, model, metric), up_to AS (cell ORDER BY value NULLS LAST))
+    SELECT test_set, model, metric,
+           count(value) FILTER (NOT is_test) AS n_train, count(value) FILTER (is_test) AS n_test,
+           avg((value IS NULL)::INT) FILTER (NOT is_test) AS train_missing,
+           avg((value IS NULL)::INT) FILTER (is_test) AS test_missing, max(abs(gap)) AS distance
+    FROM shares GROUP BY ALL"""

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spindlecast.operators import failures
-from spindlecast.operators.changes import with_changes, with_previous_values
-from spindlecast.operators.labels import label_by_first_fault
+from spindlecast.plans.screening import screen_change_rates
 from spindlecast.queries import sql
-from spindlecast.smart import ERROR_COUNTERS, HORIZON_DAYS, metrics_among
+from spindlecast.smart import ERROR_COUNTERS, HORIZON_DAYS
 from spindlecast.sources.fleet import Fleet
 
 
 def history_before_faults(spark: SparkSession, folder: str) -> DataFrame:
     """For each fault, the disk's error counters over the 30 days before it, whether or not it reported on the day."""
-    fleet = Fleet(spark, folder)
+    fleet = Fleet.tuned(spark, folder)
     return failures.history_before(fleet.logs(ERROR_COUNTERS), fleet.faults(), ERROR_COUNTERS)
 
 
@@ -27,7 +26,7 @@ HISTORY_BEFORE_FAULTS_SQL = f"""
 
 def pre_failure_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How the error counters develop over the last 60 days before a fault, per disk model and fault type."""
-    fleet = Fleet(spark, folder)
+    fleet = Fleet.tuned(spark, folder)
     return failures.countdown_profile(fleet.logs(ERROR_COUNTERS), fleet.faults(), ERROR_COUNTERS, 2 * HORIZON_DAYS)
 
 
@@ -41,11 +40,8 @@ PRE_FAILURE_PROFILE_SQL = f"""
 
 def correlation_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Every metric's change rate with its correlation to the failure label, and whether that is worth keeping."""
-    fleet = Fleet(spark, folder)
-    logs = fleet.logs()
-    metrics = metrics_among(logs.columns)
-    labelled = label_by_first_fault(with_changes(with_previous_values(logs, metrics), metrics), fleet.faults())
-    return failures.screen_by_correlation(labelled, [f"{name}_diff_rate" for name in metrics])
+    fleet = Fleet.tuned(spark, folder)
+    return screen_change_rates(fleet.logs(), fleet.faults())
 
 
 CORRELATION_SCREEN_SQL = f"""
@@ -63,7 +59,7 @@ CORRELATION_SCREEN_SQL = f"""
 
 def failure_rate_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """The annual failure rate per disk model and 30-day age band."""
-    fleet = Fleet(spark, folder)
+    fleet = Fleet.tuned(spark, folder)
     return failures.failure_rates(fleet.logs(()), fleet.faults())
 
 

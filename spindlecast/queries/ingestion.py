@@ -5,90 +5,82 @@ from pyspark.sql import DataFrame, SparkSession
 from spindlecast.functions.columns import array_of
 from spindlecast.models.ensemble import FOREST
 from spindlecast.period import Period
-from spindlecast.plans import ingest
+from spindlecast.plans import imports, ingest
 from spindlecast.queries import sql
-from spindlecast.smart import FOREST_TRAINING, FOREST_VALIDATION, RARE_METRICS, USUAL_METRICS
+from spindlecast.smart import FOREST_TRAINING, FOREST_VALIDATION, RARE_ARCHIVE_METRICS, RARE_METRICS, USUAL_METRICS
 from spindlecast.sources import files
 from spindlecast.sources.csv_files import write_csv
 from spindlecast.sources.csv_lines import KEY_COLUMNS
-from spindlecast.sources.fleet import CSV_LINES, DAILY, EXTRA_FAULTS, FAULTS, LOGS, TEST_LOGS, Fleet
+from spindlecast.sources.fleet import CSV_LINES, DAILY, EXTRA_FAULTS, FAULTS, LOGS, MONTHLY_LINES, TEST_LOGS, Fleet
 from spindlecast.sources.model_store import load_feature_lists
 from spindlecast.sources.scratch import new_folder
 
 MONTHLY_FILE = "smart_%Y%m.csv"
+MONTHLY_SITE_FILE = "smart_%Y%m_site[0-9][0-9][0-9].csv"
+ARCHIVED_MONTHS = Period.parse("2017-07..2018-07")
 
 _DELIVERED_KEY = ("serial_number", "manufacturer", "model", "dt")
 
-_FIELD = "nullif(fields[list_position(names, '{x}')], '')"
-_NUMBER = "CASE WHEN lower({field}) != 'nan' THEN try_cast({field} AS DOUBLE) END"
-_IS_BAD = r"""NOT ({field} = '' OR lower({field}) = 'nan' OR
-    regexp_full_match({field}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-    AND isfinite(coalesce(try_cast({field} AS DOUBLE), 'inf')))"""
-_CHECKED_LINES = f"""(
-    SELECT *, {sql.each(_FIELD + " AS {x}", ["serial_number", "manufacturer"])},
-           CASE WHEN regexp_full_match({_FIELD.format(x="model")}, '[0-9]{{1,9}}')
-                THEN {_FIELD.format(x="model")}::INT END AS model,
-           {sql.day(_FIELD.format(x="dt"))} AS dt,
-           CASE WHEN names IS NULL THEN 'no_header'
-                WHEN len(fields) != len(names) THEN 'field_count'
-                WHEN serial_number IS NULL OR model IS NULL THEN 'bad_key'
-                WHEN dt IS NULL THEN 'bad_day'
-                WHEN list_bool_or(list_transform(names, lambda name, i:
-                     starts_with(name, 'smart_') AND {_IS_BAD.format(field="fields[i]")})) THEN 'bad_number'
-                ELSE 'ok' END AS verdict
-    FROM (SELECT *, string_split(line_text, ',') AS fields FROM smart_csv_lines WHERE line_no != 1)
-    LEFT JOIN (
-        SELECT file_name, string_split(arg_min(line_text, line_id), ',') AS names
-        FROM smart_csv_lines WHERE line_no = 1 GROUP BY file_name
-    ) USING (file_name))"""
-
 
 def ingest_telemetry_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw CSV lines into a typed table, quarantine those that cannot be read, and return the table."""
     out = new_folder(spark, "ingest")
     table = ingest.load_lines(
-        Fleet(spark, folder).table(CSV_LINES), files.join(out, "telemetry"), files.join(out, "quarantine")
+        Fleet.tuned(spark, folder).table(CSV_LINES), files.join(out, "telemetry"), files.join(out, "quarantine")
     )
     return table.selectExpr("line_id", "file_name", *_DELIVERED_KEY, *USUAL_METRICS)
 
 
 INGEST_TELEMETRY_CSV_SQL = f"""
     SELECT line_id, file_name, serial_number, manufacturer, model, dt,
-           {sql.each(_NUMBER.format(field=_FIELD) + " AS {x}", USUAL_METRICS)}
-    FROM {_CHECKED_LINES} WHERE verdict = 'ok'"""
+           {sql.each(sql.METRIC_FIELD + " AS {x}", USUAL_METRICS)}
+    FROM {sql.CHECKED_LINES} WHERE verdict = 'ok'"""
 
 
 def csv_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Count the readable and unreadable lines of each delivered file by reason, without loading anything."""
-    return ingest.audit_lines(Fleet(spark, folder).table(CSV_LINES))
+    return ingest.audit_lines(Fleet.tuned(spark, folder).table(CSV_LINES))
 
 
 CSV_DELIVERY_AUDIT_SQL = f"""
-    SELECT file_name, verdict, count(*) AS n_lines, min(line_no) AS first_line_no FROM {_CHECKED_LINES} GROUP BY ALL"""
+    SELECT file_name, verdict, count(*) AS n_lines, min(line_no) AS first_line_no FROM {sql.CHECKED_LINES} GROUP BY ALL"""
 
 
 def scan_projected(spark: SparkSession, folder: str) -> DataFrame:
     """Read from the raw CSV lines only the metrics that the saved forest lists, as one array in the list's order."""
     metrics = load_feature_lists(spark, folder, FOREST).raw
-    scan = ingest.scan_metrics(Fleet(spark, folder).table(CSV_LINES), metrics)
+    scan = ingest.scan_metrics(Fleet.tuned(spark, folder).table(CSV_LINES), metrics, new_folder(spark, "refused"))
     return scan.rows.selectExpr("line_id", *KEY_COLUMNS, f"{array_of(metrics)} AS metrics")
 
 
-SCAN_PROJECTED_SQL = f"""
-    WITH needed AS (
-        SELECT list(feature ORDER BY seq_no) FROM feature_manifest WHERE ensemble = 'forest' AND list_name = 'raw'),
-    lines AS (
-        SELECT *, list_transform(wanted, lambda name: fields[list_position(names, name)]) AS texts
-        FROM (SELECT *, (FROM needed) AS wanted FROM {_CHECKED_LINES})
-        WHERE verdict IN ('ok', 'bad_number') AND list_has_all(names, wanted))
-    SELECT line_id, {sql.DISK}, dt, list_transform(texts, lambda field: {_NUMBER.format(field="field")}) AS metrics
-    FROM lines WHERE NOT list_bool_or(list_transform(texts, lambda field: {_IS_BAD.format(field="field")}))"""
+SCAN_PROJECTED_SQL = f"SELECT line_id, {sql.DISK}, dt, metrics FROM {sql.PROJECTED_LINES}"
+
+
+def import_monthly_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn the sites' raw monthly files into the archive, and return that with its rare metrics in one array."""
+    lines, out = Fleet.tuned(spark, folder).table(MONTHLY_LINES), new_folder(spark, "archive")
+    imported = imports.import_monthly_lines(
+        lines, MONTHLY_SITE_FILE, ARCHIVED_MONTHS, files.join(out, LOGS), files.join(out, "quarantine")
+    )
+    rare = f"{array_of(RARE_ARCHIVE_METRICS)} AS other_metrics"
+    return imported.archive.selectExpr("row_id", "source_file", *_DELIVERED_KEY, *USUAL_METRICS, rare)
+
+
+IMPORT_MONTHLY_LOGS_SQL = f"""
+    SELECT row_number() OVER (ORDER BY file_name, line_no, line_id) AS row_id, file_name AS source_file,
+           serial_number, manufacturer, model::INT AS model, dt::INT AS dt,
+           {sql.each(sql.METRIC_FIELD + " AS {x}", USUAL_METRICS)},
+           [{sql.each(sql.METRIC_FIELD, RARE_ARCHIVE_METRICS)}] AS other_metrics
+    FROM (SELECT *, {sql.each(sql.FIELD + " AS {x}", _DELIVERED_KEY)} FROM {sql.split_lines("smart_monthly_lines")})
+    WHERE regexp_full_match(file_name, 'smart_(2017(0[7-9]|1[0-2])|20180[1-7])_site[0-9]{{3}}[.]csv')
+      AND len(fields) = len(names) AND NOT {sql.HAS_BAD_NUMBER}
+      AND regexp_full_match(concat(model, ',', dt), '[0-9]{{0,9}},[0-9]{{0,9}}')"""
 
 
 def scan_period_range(spark: SparkSession, folder: str) -> DataFrame:
     """Export the archive as monthly CSV files, read back the training and validation months, and reconcile each."""
     out = new_folder(spark, "monthly-csv")
-    write_csv(Fleet(spark, folder).table(LOGS), out, partition_by=["source_file"])
+    write_csv(Fleet.tuned(spark, folder).table(LOGS), out, partition_by=["source_file"])
     period = Period.spanning(FOREST_TRAINING, FOREST_VALIDATION)
     run = ingest.read_file_run(spark, files.join(out, "source_file="), MONTHLY_FILE, period, multiline=True)
     return ingest.reconcile(run)
@@ -105,7 +97,7 @@ SCAN_PERIOD_RANGE_SQL = f"""
 
 def load_faults(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return both fault deliveries as one typed table, with every record kept."""
-    fleet = Fleet(spark, folder)
+    fleet = Fleet.tuned(spark, folder)
     stored = ingest.store_faults(
         {name: fleet.table(name) for name in (FAULTS, EXTRA_FAULTS)}, new_folder(spark, "faults")
     )
@@ -121,7 +113,7 @@ LOAD_FAULTS_SQL = f"""
 
 def union_telemetry_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of the archive, the test sets and the daily feed as one table, with the rare metrics in one array."""
-    fleet = Fleet(spark, folder)
+    fleet = Fleet.tuned(spark, folder)
     combined = ingest.combine_sources({name: fleet.table(name) for name in (LOGS, TEST_LOGS, DAILY)})
     rare = array_of(name if name in combined.columns else "double(NULL)" for name in RARE_METRICS)
     return combined.selectExpr("source_table", "row_id", *_DELIVERED_KEY, *USUAL_METRICS, f"{rare} AS other_metrics")

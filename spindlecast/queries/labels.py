@@ -24,7 +24,7 @@ _AMBIGUOUS_SQL = f"""(label = 0 AND tag != -1 AND row_number() OVER (
 
 def label_horizon(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading once per fault record of its disk, labelled by failure within the horizon, with its cohort."""
-    fleet = Fleet(spark, folder)
+    fleet = Fleet.tuned(spark, folder)
     return labels.label_by_record(fleet.logs(()), fleet.faults()).selectExpr(*_PAIR, f"{COHORT} AS cohort")
 
 
@@ -34,7 +34,7 @@ LABEL_HORIZON_SQL = f"""
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """The class imbalance by time split, disk model, fault type and cohort, and which cells training keeps."""
-    fleet = Fleet(spark, folder)
+    fleet = Fleet.tuned(spark, folder)
     return labels.cohort_sizes(
         fleet.logs(()), fleet.faults(), {"train": FOREST_TRAINING, "validation": FOREST_VALIDATION}
     )
@@ -50,7 +50,7 @@ CLASS_BALANCE_SQL = f"""
 
 def drop_ambiguous_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled pairs without the last 30 negatives of each disk that fails later."""
-    fleet = Fleet(spark, folder)
+    fleet = Fleet.tuned(spark, folder)
     return labels.drop_last_watched(labels.label_by_record(fleet.logs(()), fleet.faults())).select(*_PAIR)
 
 
@@ -60,7 +60,7 @@ DROP_AMBIGUOUS_NEGATIVES_SQL = f"""
 
 def drop_negatives_near_fault(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled readings without those from 31 to 60 days before their disk's first fault."""
-    fleet = Fleet(spark, folder)
+    fleet = Fleet.tuned(spark, folder)
     kept = labels.drop_near_fault(labels.label_by_first_fault(fleet.logs(()), fleet.faults()))
     return kept.selectExpr(*DISKS.identity, f"{DAYS_TO_FAULT} AS days_to_fault", "label")
 
@@ -72,7 +72,7 @@ DROP_NEGATIVES_NEAR_FAULT_SQL = f"""
 
 def drop_post_fault_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled readings without those dated after their disk's first fault, which have nothing left to predict."""
-    fleet = Fleet(spark, folder)
+    fleet = Fleet.tuned(spark, folder)
     kept = labels.drop_after_fault(labels.label_by_first_fault(fleet.logs(()), fleet.faults()))
     return kept.select(*DISKS.identity, "fault_time", "label")
 
@@ -84,7 +84,7 @@ DROP_POST_FAULT_ROWS_SQL = f"""
 
 def time_to_failure_target(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading with a regression target: the days left until its disk's first fault, limited to the horizon."""
-    fleet = Fleet(spark, folder)
+    fleet = Fleet.tuned(spark, folder)
     targeted = labels.with_time_to_failure(fleet.logs(()), fleet.faults())
     return targeted.select(*DISKS.identity, "days_to_fault", "target_days", "beyond_horizon")
 
@@ -98,7 +98,7 @@ TIME_TO_FAILURE_TARGET_SQL = f"""
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the forest's training and validation tables; return both, told apart by `split_name`."""
-    tables = build_training_set(Fleet(spark, folder), new_folder(spark, "training-set"))
+    tables = build_training_set(Fleet.tuned(spark, folder), new_folder(spark, "training-set"))
     columns = (*DISKS.identity, "tag", "label", *_FEATURES)
     return tables.train.selectExpr("'train' AS split_name", *columns).unionByName(
         tables.validation_pairs.selectExpr("'validation' AS split_name", *columns)

@@ -17,7 +17,7 @@ _CAME_IN_OWN_MONTH = "source_file = concat('smart_', year(dt) * 100 + month(dt),
 
 def first_seen_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store the first-seen table, merge the daily feed into it, and say what that did to each disk."""
-    fleet, table = Fleet(spark, folder), new_folder(spark, "first-seen")
+    fleet, table = Fleet.tuned(spark, folder), new_folder(spark, "first-seen")
     build_first_seen(fleet, table)
     return update_first_seen(fleet.daily(()), table)
 
@@ -32,7 +32,7 @@ FIRST_SEEN_UPSERT_SQL = f"""
 
 def telemetry_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store the last delivered reading of each disk and day from the archive and test sets, then merge in the feed."""
-    fleet, table = Fleet(spark, folder), new_folder(spark, "latest-readings")
+    fleet, table = Fleet.tuned(spark, folder), new_folder(spark, "latest-readings")
     maintenance.build_latest_readings({LOGS: fleet.logs(), TEST_LOGS: fleet.test_logs()}, table)
     merged = maintenance.merge_latest_readings({DAILY: fleet.daily()}, table)
     return merged.selectExpr(*DISKS.entity_day, "source_table", "row_id", *USUAL_METRICS)
@@ -49,7 +49,7 @@ TELEMETRY_UPSERT_SQL = f"""
 
 def history_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store trailing means of the rows that came in their month's file, merge in the rest, and return the changes."""
-    logs, table = Fleet(spark, folder).logs(MEAN_METRICS), new_folder(spark, "trailing-means")
+    logs, table = Fleet.tuned(spark, folder).logs(MEAN_METRICS), new_folder(spark, "trailing-means")
     means = trailing("mean", MEAN_METRICS, MULTI_DAY_WINDOWS)
     maintenance.build_trailing_table(logs.where(_CAME_IN_OWN_MONTH), table, means)
     changed = maintenance.refresh_trailing_table(logs.where(f"NOT {_CAME_IN_OWN_MONTH}"), table, means)
@@ -70,7 +70,7 @@ HISTORY_FEATURE_REFRESH_SQL = f"""
 
 def relabel_after_new_faults(spark: SparkSession, folder: str) -> DataFrame:
     """Store the labels from the first fault delivery, apply the second, and return the readings that it changes."""
-    fleet, table = Fleet(spark, folder), new_folder(spark, "labels")
+    fleet, table = Fleet.tuned(spark, folder), new_folder(spark, "labels")
     maintenance.build_label_table(fleet.logs(()), fleet.faults([FAULTS]), table)
     return maintenance.apply_new_faults(fleet.faults([EXTRA_FAULTS]), table)
 

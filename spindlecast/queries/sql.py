@@ -213,3 +213,47 @@ def roc_area(scores: str, by: str) -> str:
 
 
 USUAL = each("{x}", USUAL_METRICS)
+
+FIELD = "nullif(fields[list_position(names, '{x}')], '')"
+_NUMBER = "CASE WHEN lower({field}) != 'nan' THEN try_cast({field} AS DOUBLE) END"
+METRIC_FIELD = _NUMBER.format(field=FIELD)
+_IS_BAD = r"""NOT ({field} = '' OR lower({field}) = 'nan' OR
+    regexp_full_match({field}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND isfinite(coalesce(try_cast({field} AS DOUBLE), 'inf')))"""
+HAS_BAD_NUMBER = f"""list_bool_or(list_transform(names, lambda name, i:
+    starts_with(name, 'smart_') AND {_IS_BAD.format(field="fields[i]")}))"""
+
+
+def split_lines(table: str) -> str:
+    """The lines below the headers with their `fields`, and with their header's `names`."""
+    return f"""(
+        FROM (SELECT *, string_split(line_text, ',') AS fields FROM {table} WHERE line_no != 1)
+        LEFT JOIN (
+            SELECT file_name, string_split(arg_min(line_text, line_id), ',') AS names
+            FROM {table} WHERE line_no = 1 GROUP BY file_name
+        ) USING (file_name))"""
+
+
+CHECKED_LINES = f"""(
+    SELECT *, {each(FIELD + " AS {x}", ["serial_number", "manufacturer"])},
+           CASE WHEN regexp_full_match({FIELD.format(x="model")}, '[0-9]{{1,9}}')
+                THEN {FIELD.format(x="model")}::INT END AS model,
+           {day(FIELD.format(x="dt"))} AS dt,
+           CASE WHEN names IS NULL THEN 'no_header'
+                WHEN len(fields) != len(names) THEN 'field_count'
+                WHEN serial_number IS NULL OR model IS NULL THEN 'bad_key'
+                WHEN dt IS NULL THEN 'bad_day'
+                WHEN {HAS_BAD_NUMBER} THEN 'bad_number'
+                ELSE 'ok' END AS verdict
+    FROM {split_lines("smart_csv_lines")})"""
+
+# The readable lines of the files that have all metrics `wanted` by the saved forest, with those as a list `metrics`.
+PROJECTED_LINES = f"""(
+    WITH needed AS (
+        SELECT list(feature ORDER BY seq_no) FROM feature_manifest WHERE ensemble = 'forest' AND list_name = 'raw'),
+    lines AS (
+        SELECT *, list_transform(wanted, lambda name: fields[list_position(names, name)]) AS texts
+        FROM (SELECT *, (FROM needed) AS wanted FROM {CHECKED_LINES})
+        WHERE verdict IN ('ok', 'bad_number') AND list_has_all(names, wanted))
+    SELECT *, list_transform(texts, lambda field: {_NUMBER.format(field="field")}) AS metrics
+    FROM lines WHERE NOT list_bool_or(list_transform(texts, lambda field: {_IS_BAD.format(field="field")})))"""

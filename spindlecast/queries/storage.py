@@ -16,7 +16,7 @@ PERCENTILES = (1, 25, 50, 75, 99)
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How full every metric is in every monthly file, and what range it spans."""
-    archive = Fleet(spark, folder).table(LOGS)
+    archive = Fleet.tuned(spark, folder).table(LOGS)
     return profile_columns(archive, metrics_among(archive.columns), by=["source_file"])
 
 
@@ -29,7 +29,7 @@ COLUMN_PROFILE_SQL = f"""
 
 def approx_metric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Five percentiles of every metric per disk model, each within 0.2% of the values by rank."""
-    rows = typed(Fleet(spark, folder).table(LOGS)).where("model IS NOT NULL")
+    rows = typed(Fleet.tuned(spark, folder).table(LOGS)).where("model IS NOT NULL")
     quantiles = estimate_quantiles(
         rows, metrics_among(rows.columns), ["model"], PERCENTILES, out_of=100, rank_error=0.002
     )
@@ -38,7 +38,7 @@ def approx_metric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_empty_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Store the archive without its empty and unused metrics, and describe the stored columns."""
-    return storage.describe_columns(storage.store_pruned(Fleet(spark, folder).table(LOGS), new_folder(spark, "pruned")))
+    return storage.describe_columns(storage.store_pruned(Fleet.tuned(spark, folder).table(LOGS), new_folder(spark, "pruned")))
 
 
 DROP_EMPTY_COLUMNS_SQL = f"""
@@ -56,7 +56,7 @@ DROP_EMPTY_COLUMNS_SQL = f"""
 
 def narrow_types(spark: SparkSession, folder: str) -> DataFrame:
     """Store the archive with each metric in the narrowest type that holds it, and list the types chosen."""
-    return storage.store_narrowed(Fleet(spark, folder).table(LOGS), new_folder(spark, "narrowed"))
+    return storage.store_narrowed(Fleet.tuned(spark, folder).table(LOGS), new_folder(spark, "narrowed"))
 
 
 NARROW_TYPES_SQL = f"""
@@ -73,7 +73,7 @@ NARROW_TYPES_SQL = f"""
 
 def export_sorted_by_time(spark: SparkSession, folder: str) -> DataFrame:
     """Export the archive's readings with all their metrics in one total time order, and return each one's place."""
-    exported = storage.export_in_time_order(Fleet(spark, folder).logs(), new_folder(spark, "export"))
+    exported = storage.export_in_time_order(Fleet.tuned(spark, folder).logs(), new_folder(spark, "export"))
     return exported.select("sort_no", *DISKS.identity)
 
 

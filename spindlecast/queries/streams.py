@@ -30,7 +30,7 @@ REPLAY_DAYS_PER_BATCH = 21
 
 def _replay(spark: SparkSession, folder: str) -> tuple[DailyFeed, str, str]:
     """A feed with all stored deliveries waiting in it, a location for the job's table, and its work folder."""
-    out, deliveries = new_folder(spark, "replay"), Fleet(spark, folder).table(DAILY)
+    out, deliveries = new_folder(spark, "replay"), Fleet.tuned(spark, folder).table(DAILY)
     feed = DailyFeed(spark, files.join(out, "feed"), deliveries.schema)
     feed.deliver(deliveries)
     return feed, files.join(out, "table"), files.join(out, "work")
@@ -111,7 +111,7 @@ STREAM_TRAILING_STATS_SQL = f"""
 def stream_first_crossing(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per disk, raised as soon as an arriving reading passes the saved boosted model's threshold."""
     boosted = load_model(spark, folder, BOOSTED)
-    first_seen = build_first_seen(Fleet(spark, folder), new_folder(spark, "first-seen"))
+    first_seen = build_first_seen(Fleet.tuned(spark, folder), new_folder(spark, "first-seen"))
     feed, table, work = _replay(spark, folder)
     job = trailing.stream_threshold_alerts(
         feed,

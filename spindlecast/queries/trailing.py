@@ -49,7 +49,7 @@ def _means_and_maxima_sql(metrics: Sequence[str]) -> str:
 def trailing_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's trailing means and maxima, as one array per metric with the shortest window first."""
     stats = trailing("mean", MAX_METRICS) + trailing("max", MAX_METRICS, MULTI_DAY_WINDOWS)
-    featured = with_trailing(Fleet(spark, folder).logs(MAX_METRICS), stats)
+    featured = with_trailing(Fleet.tuned(spark, folder).logs(MAX_METRICS), stats)
     return featured.selectExpr(*DISKS.identity, *_means_and_maxima(MAX_METRICS))
 
 
@@ -59,7 +59,7 @@ TRAILING_STATS_SQL = f"SELECT {sql.IDENTITY}, {_means_and_maxima_sql(MAX_METRICS
 def trailing_std(spark: SparkSession, folder: str) -> DataFrame:
     """How unsteady each metric has been: its sample standard deviation over each trailing window."""
     spreads = trailing("std", DEVIATION_METRICS, MULTI_DAY_WINDOWS)
-    featured = with_trailing(Fleet(spark, folder).logs(DEVIATION_METRICS), spreads)
+    featured = with_trailing(Fleet.tuned(spark, folder).logs(DEVIATION_METRICS), spreads)
     return featured.selectExpr(*DISKS.identity, *(spread.name for spread in spreads))
 
 
@@ -75,7 +75,7 @@ TRAILING_STD_SQL = f"SELECT {sql.IDENTITY}, {sql.each(_SPREADS, DEVIATION_METRIC
 
 def absolute_baseline_deviation(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's distance from its disk's trailing means; only the 3-day and 7-day ones keep their sign."""
-    featured = with_trailing(Fleet(spark, folder).logs(DEVIATION_METRICS), trailing("mean", DEVIATION_METRICS))
+    featured = with_trailing(Fleet.tuned(spark, folder).logs(DEVIATION_METRICS), trailing("mean", DEVIATION_METRICS))
     return with_deviations(featured, DEVIATION_METRICS, unsigned=UNSIGNED_WINDOWS).selectExpr(
         *DISKS.identity, *(deviation_name(metric, days) for metric in DEVIATION_METRICS for days in WINDOWS)
     )
@@ -91,7 +91,7 @@ ABSOLUTE_BASELINE_DEVIATION_SQL = f"SELECT {sql.IDENTITY}, {sql.each(_DEVIATIONS
 
 def anomaly_score(spark: SparkSession, folder: str) -> DataFrame:
     """A score that needs no labels: a reading's largest standardized distance from its disk's last 30 days."""
-    scored = with_anomaly_score(Fleet(spark, folder).logs(DEVIATION_METRICS), DEVIATION_METRICS)
+    scored = with_anomaly_score(Fleet.tuned(spark, folder).logs(DEVIATION_METRICS), DEVIATION_METRICS)
     return scored.select(*DISKS.identity, "n_usable", "anomaly_score")
 
 
@@ -114,7 +114,7 @@ _FEATURE_ARRAYS_SQL = f"""
 
 def history_training_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the boosted model's labelled training table; return it with each feature family as an array."""
-    stored = build_training_table(Fleet(spark, folder), new_folder(spark, "history-training"))
+    stored = build_training_table(Fleet.tuned(spark, folder), new_folder(spark, "history-training"))
     return stored.selectExpr(*DISKS.identity, *_FEATURE_ARRAYS, TARGET)
 
 
@@ -127,7 +127,7 @@ HISTORY_TRAINING_TABLE_SQL = f"""
 
 def history_scoring_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the same features for the disks to be scored; return them with each family as an array."""
-    stored = build_scoring_table(Fleet(spark, folder), new_folder(spark, "history-scoring"))
+    stored = build_scoring_table(Fleet.tuned(spark, folder), new_folder(spark, "history-scoring"))
     return stored.selectExpr(*DISKS.identity, *_FEATURE_ARRAYS)
 
 

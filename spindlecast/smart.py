@@ -27,6 +27,11 @@ USUAL_METRICS = both_forms(*_USUAL)
 FEED_METRICS = both_forms(*sorted([*_USUAL, 196]))
 RARE_METRICS = both_forms(2, 8, 11, 183, 196, 200)
 
+# The archive has a column for each usual metric, and for these rare ones.
+_RARE_IN_ARCHIVE = (2, 8, 11, 183, 200)
+RARE_ARCHIVE_METRICS = both_forms(*_RARE_IN_ARCHIVE)
+ARCHIVE_METRICS = both_forms(*sorted([*_USUAL, *_RARE_IN_ARCHIVE]))
+
 # Metrics that no model reads.
 UNUSED_METRICS = ("smart_3raw", "smart_10raw", "smart_240_normalized", "smart_241_normalized", "smart_242_normalized")
 USED_METRICS = tuple(name for name in USUAL_METRICS if name not in UNUSED_METRICS)
@@ -124,6 +129,9 @@ AMBIGUOUS_ROWS = 30
 NO_FAULT = -1
 TRAINABLE_TAGS = {1: (-1, 0, 1, 2, 3, 4, 5), 2: (-1, 0, 3, 4)}
 
+# A change rate is worth training on if its correlation with the label is at least this strong.
+MIN_CORRELATION = 0.05
+
 # What a model sees in place of a missing input.
 MISSING = -1.0
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spindlecast.functions.columns import add_columns, aggregate, array_of, named
 from spindlecast.functions.dates import day_from_text
 from spindlecast.functions.metrics import is_finite
-from spindlecast.operators.ranking import sum_before
+from spindlecast.operators.ranking import sum_before, with_sums_before
 from spindlecast.operators.skew import lookup
 from spindlecast.smart import is_metric
 from spindlecast.sources.scratch import materialize
@@ -20,7 +20,7 @@ KEY_COLUMNS = ("serial_number", "model", "dt")
 READABLE = "ok"
 
 _DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_MODEL = r"\A[0-9]{1,9}\z"
+_CODE = r"\A[0-9]{1,9}\z"
 
 _IS_NUMBER = f"_fields[i] RLIKE r'{_DECIMAL}' AND {is_finite('try_cast(_fields[i] AS DOUBLE)')}"
 _EACH_VALID = f"forall(_checked, i -> _fields[i] = '' OR {_IS_NUMBER} OR lower(_fields[i]) = 'nan')"
@@ -33,21 +33,30 @@ _ALL_PLAIN = f"""
     = size(filter(_non_metrics, i -> concat(',', _fields[i]) RLIKE r'{_UNUSUAL_FIELD}'))"""
 
 
-def read_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """The numbered lines of text files. Large files are read in parallel blocks, whose line counts give the numbers."""
+def read_lines(spark: SparkSession, locations: Sequence[str], first_id: int = 0, short_names: bool = False) -> DataFrame:
+    """The lines of text files, with ids from `first_id` on in the order of file name and line.
+
+    A file is known by its whole path, or with `short_names` by its own name. Large files are read in parallel blocks,
+    whose line counts give the numbers.
+    """
     text = materialize(
         spark.read.text(list(locations)).selectExpr(
-            "monotonically_increasing_id() AS line_id",
-            "_metadata.file_path AS file_name",
+            "monotonically_increasing_id() AS read_no",
+            "_metadata.file_path AS path",
             "_metadata.file_block_start AS block",
             "value AS line_text",
         )
     )
-    blocks = aggregate(text, ["file_name", "block"], {"first_id": "min(line_id)", "n_lines": "count(*)"}).selectExpr(
-        "file_name", "block", f"{sum_before('n_lines', ['file_name'], 'block')} + 1 - first_id AS shift"
+    block = ["path", "block"]
+    sizes = aggregate(text, block, {"first_read": "min(read_no)", "n_lines": "count(*)"})
+    blocks = with_sums_before(sizes, {"in_all": "n_lines"}, (), block).selectExpr(
+        *block,
+        f"in_all + {first_id} - first_read AS to_id",
+        f"{sum_before('n_lines', ['path'], 'block')} + 1 - first_read AS to_number",
     )
-    return lookup(text, blocks, ["file_name", "block"], "inner", spread_by="line_id").selectExpr(
-        "line_id", "file_name", "line_id + shift AS line_no", "line_text"
+    file_name = "substring_index(path, '/', -1)" if short_names else "path"
+    return lookup(text, materialize(blocks), block, "inner", spread_by="read_no").selectExpr(
+        "read_no + to_id AS line_id", f"{file_name} AS file_name", "read_no + to_number AS line_no", "line_text"
     )
 
 
@@ -66,13 +75,18 @@ def files_lacking(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return files.selectExpr("file_name", f"{lacking} AS lacking").where("size(lacking) > 0")
 
 
-def parse_lines(lines: DataFrame, metrics: Sequence[str], check_all_metrics: bool = True) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, metrics: Sequence[str], check_all_metrics: bool = True, as_readings: bool = True
+) -> DataFrame:
     """Bind each line but the headers to its file's header by name, type it, and check it.
 
     The result has the line's columns, `manufacturer`, the key columns, `metrics`, and two more: `has_all_columns` says
     whether the header has the key columns and metrics, and `verdict` is the first of no_header, field_count, bad_key,
     bad_day and bad_number that applies, else ok. A bad number in a metric that was not asked for counts only with
     `check_all_metrics`. Absent columns, empty fields and 'nan' are null.
+
+    Unless `as_readings`, a line needs neither a disk nor a real day. `dt` then stays a number, and it and `model` are
+    bad only if they are neither empty nor one to nine digits.
     """
     if others := [name for name in metrics if not is_metric(name)]:
         raise ValueError(f"not metrics: {others}")
@@ -81,26 +95,33 @@ def parse_lines(lines: DataFrame, metrics: Sequence[str], check_all_metrics: boo
     split = lookup(lines.where("line_no != 1"), layouts, ["file_name"], spread_by="line_id").selectExpr(
         "*", "split(line_text, ',') AS _fields"
     )
-    bound = split.selectExpr("*", *(f"get(_fields, get(_places, {i})) AS {name}" for i, name in enumerate(wanted)))
+    fields = {name: f"nullif(get(_fields, get(_places, {i})), '')" for i, name in enumerate(wanted)}
+    bound = split.selectExpr("*", *named(fields)).selectExpr("*", "model AS _model_text", "dt AS _dt_text")
     values = {
-        "manufacturer": "nullif(manufacturer, '')",
-        "serial_number": "nullif(serial_number, '')",
-        "model": f"if(model RLIKE r'{_MODEL}', try_cast(model AS INT), NULL)",
-        "dt": day_from_text("dt"),
-        **{name: f"if({name} = '', NULL, nanvl(try_cast({name} AS DOUBLE), NULL))" for name in metrics},
+        "model": _code("model"),
+        "dt": day_from_text("dt") if as_readings else _code("dt"),
+        **{name: f"nanvl(try_cast({name} AS DOUBLE), NULL)" for name in metrics},
     }
+    if as_readings:
+        bad_key, bad_day = "serial_number IS NULL OR model IS NULL", "dt IS NULL"
+    else:
+        bad_key, bad_day = (f"{name} IS NULL AND _{name}_text IS NOT NULL" for name in ("model", "dt"))
     numbers_are_valid = f"{_ALL_PLAIN} OR {_EACH_VALID}" if check_all_metrics else _EACH_VALID
     verdict = f"""
         CASE WHEN _n_fields IS NULL THEN 'no_header'
              WHEN size(_fields) != _n_fields THEN 'field_count'
-             WHEN serial_number IS NULL OR model IS NULL THEN 'bad_key'
-             WHEN dt IS NULL THEN 'bad_day'
+             WHEN {bad_key} THEN 'bad_key'
+             WHEN {bad_day} THEN 'bad_day'
              WHEN {numbers_are_valid} THEN '{READABLE}'
              ELSE 'bad_number' END"""
     findings = {"has_all_columns": "coalesce(has_all_columns, false)", "verdict": verdict}
     return add_columns(bound, values).selectExpr(*lines.columns, *wanted, *named(findings))
 
 
+def _code(text: str) -> str:
+    return f"if({text} RLIKE r'{_CODE}', try_cast({text} AS INT), NULL)"
+
+
 def _layouts(lines: DataFrame, wanted: Sequence[str], check_all_metrics: bool) -> DataFrame:
     """Per file, the positions of the `wanted` columns, of the fields to check as numbers, and of the non-metrics."""
 

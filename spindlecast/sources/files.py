@@ -20,6 +20,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a location with wildcards names anything."""
+    file_system, path = _resolve(spark, pattern)
+    return len(file_system.globStatus(path) or ()) > 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`, sorted. A folder that does not exist is empty."""
     file_system, path = _resolve(spark, folder)

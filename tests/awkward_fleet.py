@@ -7,6 +7,7 @@ weeks late or early, so that orders, ties, expiry and the ends of periods all ge
 import random
 import shutil
 from datetime import date, timedelta
+from itertools import zip_longest
 from pathlib import Path
 
 import pyarrow as pa
@@ -37,6 +38,26 @@ _BAD_NUMBERS = ("x", "1e999", "inf", "0x10", "1d", " 1", "1 ", "1.2.3", "+", "."
 _PLAIN_NUMBERS = ("", "0", "12", "100.0")
 _ODD_NUMBERS = ("", "nan", "NaN", "NAN", "12.", ".5", "+3", "-4", "1.2e1", "1E-3", "007", "1e-999")
 
+# The last two names of each list are ones that the jobs for such files must pass over.
+_DAILY_FILES = (
+    "smart_20181001.csv",
+    "smart_20181002_east.csv",
+    "smart_20181002_west.csv",
+    "smart_20181003.csv",
+    "smart_20181004.csv",
+    "smart_20181032.csv",
+    "smart_20181001.csv.part",
+)
+_MONTHLY_FILES = (
+    "smart_201807_site002.csv",
+    "smart_201707_site001.csv",
+    "smart_201807_site001.csv",
+    "smart_201801_site001.csv",
+    "smart_201711_site001.csv",
+    "smart_201808_site001.csv",
+    "smart_201806_site001.csv\n",
+)
+
 
 def _value(rng: random.Random, metric: str, serial: str | None) -> float | None:
     if metric.startswith(("smart_2_", "smart_2raw", "smart_8")):
@@ -110,16 +131,13 @@ def _faults(rng: random.Random, first: date, n_days: int) -> list[dict]:
     return records
 
 
-def _csv_lines(rng: random.Random) -> list[dict]:
-    """Files with deliberately corrupted lines, one without a header and one that lacks most metrics."""
+def _csv_lines(rng: random.Random, file_names: tuple[str, ...]) -> list[dict]:
+    """Files with deliberately corrupted lines. The third lacks most metrics, the fourth a key, the fifth its header."""
     keys = ["serial_number", "model", "dt"]
-    headers = {
-        "plain.csv": [*keys, "manufacturer", *USUAL_METRICS],
-        "shuffled.csv": [*rng.sample([*keys, "rack", "smart_77raw", *USUAL_METRICS], 53), "serial_number"],
-        "few.csv": [*keys, "smart_5raw"],
-        "keyless.csv": ["model", "dt", "smart_5raw"],
-        "headless.csv": keys,
-    }
+    plain = [*keys, "manufacturer", *USUAL_METRICS]
+    shuffled = [*rng.sample([*keys, "rack", "smart_183raw", *USUAL_METRICS], 53), "serial_number", "smart_5raw"]
+    layouts = [plain, shuffled, [*keys, "smart_5raw"], ["model", "dt", "smart_5raw"], keys]
+    headers = dict(zip_longest(file_names, layouts, fillvalue=plain))
 
     def line(names: list[str]) -> str:
         numbers = rng.choice([_PLAIN_NUMBERS, _ODD_NUMBERS])
@@ -139,7 +157,7 @@ def _csv_lines(rng: random.Random) -> list[dict]:
     for file_name, names in headers.items():
         texts = [",".join(names), *(line(names) for _ in range(90))]
         texts += ["", texts[0], texts[1], texts[2] + ",", texts[3][:20], texts[4] + texts[5]]
-        lines += [(file_name, number, text) for number, text in enumerate(texts, 1)][file_name == "headless.csv" :]
+        lines += [(file_name, number, text) for number, text in enumerate(texts, 1)][file_name == file_names[4] :]
     return [dict(line_id=i, file_name=name, line_no=no, line_text=text) for i, (name, no, text) in enumerate(lines)]
 
 
@@ -158,7 +176,8 @@ def write_awkward_fleet(folder: Path, models_from: Path, seed: int = 7) -> None:
         "smart_daily": (_daily(rng), telemetry(("file_day", pa.date32()), pa.string(), FEED_METRICS[::-1])),
         "fault_tags": (_faults(rng, date(2018, 4, 15), 108), fault),
         "fault_tags_extra": (_faults(rng, date(2018, 7, 1), 120), [*fault, ("disk_key", pa.string())]),
-        "smart_csv_lines": (_csv_lines(rng), None),
+        "smart_csv_lines": (_csv_lines(rng, _DAILY_FILES), None),
+        "smart_monthly_lines": (_csv_lines(rng, _MONTHLY_FILES), None),
     }
     for name, (rows, fields) in tables.items():
         pq.write_table(pa.Table.from_pylist(rows, fields and pa.schema(fields)), folder / f"{name}.parquet")

@@ -14,6 +14,7 @@ TABLES = (
     "smart_test_logs",
     "smart_daily",
     "smart_csv_lines",
+    "smart_monthly_lines",
     "fault_tags",
     "fault_tags_extra",
     "saved_trees",

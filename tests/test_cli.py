@@ -36,6 +36,27 @@ def test_import_train_and_alert(spark, tiny_folder, tmp_path):
     assert days == ["2018-09-01"] * 3 + ["2018-09-02"] * 3
 
 
+def test_alerts_from_csv_files_are_those_from_the_imported_table(spark, tiny_folder, tmp_path):
+    as_csv(tiny_folder, "smart_daily", tmp_path, by="file_day")
+    for file in sorted(tmp_path.glob("*.csv")):
+        file.rename(tmp_path / f"smart_{file.name.replace('-', '')}")
+    exports = []
+    from_files = f"alerts-from-csv --csv {tmp_path}/*.csv --report {tmp_path}/refused"
+    for source in (f"daily-alerts --data {tiny_folder}", from_files):
+        cli.main(f"{source} --model {tiny_folder} --out {tmp_path}/alerts --period 2018-09 --k 3".split())
+        (alerts,) = (tmp_path / "alerts").glob("*.csv.gz")
+        exports.append(gzip.decompress(alerts.read_bytes()).splitlines())
+    assert exports[0] == exports[1] and len(exports[0]) == 90
+
+
+def test_damaged_logs_are_imported_given_a_quarantine(spark, tmp_path):
+    # A made-up file with one line cut short on purpose.
+    (tmp_path / "log_201806_east.csv").write_text("serial_number,model,dt\na,1,20180601\nb,1\n")
+    command = f"import-logs --template {tmp_path}/log_%Y%m_*.csv --period 2018-05..2018-06 --quarantine {tmp_path}/bad"
+    cli.main([*command.split(), "--data", str(tmp_path / "fleet")])
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("fleet/smart_logs.parquet", "bad")] == [1, 1]
+
+
 def test_a_query_is_run_by_name(spark, tiny_folder, tmp_path):
     cli.main(["query", "--name", "class_balance", "--data", tiny_folder, "--out", str(tmp_path)])
     assert "cohort" in spark.read.parquet(str(tmp_path)).columns

@@ -70,7 +70,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, both_pl
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 301)))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 1}):
         lines = read_lines(spark, [str(tmp_path)]).collect()
-    assert len(lines) == len({line.line_id for line in lines}) == 600
+    assert [line.line_id for line in sorted(lines, key=lambda line: (line.file_name, line.line_no))] == list(range(600))
     assert all(line.line_no == int(line.line_text) for line in lines)
 
 
@@ -79,7 +79,8 @@ def test_every_line_is_loaded_or_quarantined_exactly_once(spark, tmp_path):
     inbox.mkdir()
     for name, text in {"second.csv": DAMAGED, "first.csv": ONE_LAYOUT}.items():
         (inbox / name).write_text(text)
-        loaded = ingest.load_lines(read_lines(spark, [str(inbox)]), table, quarantine, ["smart_5raw"])
+        loaded = ingest.load_files(spark, [str(inbox)], table, quarantine, ["smart_5raw"])
+    assert loaded.select("line_id").union(spark.read.parquet(quarantine).select("line_id")).distinct().count() == 6
     assert rows_of(loaded, "serial_number", "smart_5raw") == [("a", 5), ("b", None), ("c", 10)]
     assert rows_of(spark.read.parquet(quarantine), "line_no", "line_text", "reason") == [
         (3, "20180601,1,c", "field_count"),
@@ -88,9 +89,39 @@ def test_every_line_is_loaded_or_quarantined_exactly_once(spark, tmp_path):
     ]
 
 
-def test_a_scan_reports_refused_files_and_unreadable_lines(spark, tmp_path):
+def test_a_scan_stores_every_refused_file_and_counts_unreadable_lines(spark, tmp_path):
     (tmp_path / "damaged.csv").write_text(DAMAGED)
-    (tmp_path / "lacking.csv").write_text("serial_number,dt\na,20180601\n")
-    scan = ingest.scan_metrics(read_lines(spark, [str(tmp_path)]), ["smart_5raw"])
-    assert rows_of(scan.refused, "lacking") == [(["model", "smart_5raw"],)]
+    names = [f"lacking_{number:02}.csv" for number in range(30)]
+    for name in names:
+        (tmp_path / name).write_text("serial_number,dt\na,20180601\n")
+    report = str(tmp_path / "report")
+    scan = ingest.scan_metrics(read_lines(spark, [str(tmp_path)], short_names=True), ["smart_5raw"], report)
+    assert rows_of(spark.read.parquet(report)) == [(name, ["model", "smart_5raw"]) for name in names]
     assert (scan.rows.count(), scan.n_unreadable) == (1, 3)
+
+
+def test_monthly_lines_become_an_archive_as_delivered_with_gapless_ids(spark, tmp_path, both_plans):
+    texts = {
+        "log_201807_b.csv": ANOTHER_LAYOUT + "1,,,,\n1,2018-07-02,1,1,a\n1,20180702,1,-1,a\n",
+        "log_201807_a.csv": DAMAGED,
+        "log_201805_a.csv": ONE_LAYOUT,
+        "log_201806_a.csv.part": ONE_LAYOUT,
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    lines, period = read_lines(spark, [str(tmp_path)], short_names=True), Period.parse("2018-05..2018-07")
+    for _ in range(2):
+        imported = imports.import_monthly_lines(
+            lines, "log_%Y%m_?.csv", period, str(tmp_path / "logs"), str(tmp_path / "bad"), ["smart_5raw"]
+        )
+    assert rows_of(imported.archive, "row_id", "source_file", "serial_number", "model", "dt", "smart_5raw") == [
+        (1, "log_201805_a.csv", "a", 1, 20180601, 5),
+        (2, "log_201805_a.csv", "b", 2, 20180602, None),
+        (3, "log_201807_a.csv", "c", 1, 20180601, 10),
+        (4, "log_201807_a.csv", "c", 1, 20180631, 1),
+        (5, "log_201807_b.csv", "a", 1, 20180701, 7),
+        (6, "log_201807_b.csv", None, None, None, None),
+    ]
+    reasons = [(3, "field_count"), (4, "bad_day"), (5, "bad_key"), (5, "bad_number")]
+    assert rows_of(imported.rejected, "line_no", "reason") == reasons
+    assert imported.missing == ["log_201806_?.csv"]
