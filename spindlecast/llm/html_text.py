@@ -6,6 +6,7 @@ dive is where it next falls to nothing, and the text from the foot of the surge
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,16 +16,20 @@ from spindlecast.llm.markup import Line, StrippedPage
 from spindlecast.llm.tasks import Columns, map_texts, whole_text
 
 WINDOW_LINES = 3
-SURGE_CHARS = 240
+
+# A surge is a sum of at least this share of the page's highest.
+SURGE_SHARE = 1 / 3
 
 # A line with more than this share of its text in links is navigation, and adds nothing to the distribution.
 _MOST_LINKED = 0.6
 
-# Where a page marks its article, text elsewhere counts this much.
-_OUTSIDE_WEIGHT = 0.1
+# A line within an `article` element counts as this many characters longer than it is.
+_ARTICLE_BONUS = 2000
 
 
-def extract_main_text(pages: DataFrame, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, window_lines: int = WINDOW_LINES, surge_share: float = SURGE_SHARE
+) -> DataFrame:
     """For each row of `pages` (page_id, url, html): page_id, url, `text` and its length in code points, `n_chars`.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by an empty
@@ -33,41 +38,36 @@ def extract_main_text(pages: DataFrame, window_lines: int = WINDOW_LINES, surge_
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:
-        texts = [main_text(StrippedPage(html).lines, window_lines, surge_chars) for html in batch["html"].to_pylist()]
+        texts = [main_text(StrippedPage(html).lines, window_lines, surge_share) for html in batch["html"].to_pylist()]
         return {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": list(map(len, texts))}
 
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html"))
     return map_texts(rows, extract, "page_id long, url string, text string, n_chars long", text="html")
 
 
-def main_text(lines: Sequence[Line], window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> str:
-    """The text between each surge and its dive. On a page of little text, half the highest sum counts as a surge."""
-    texts, lengths = _weighted_lines(lines, window_lines)
+def main_text(lines: Sequence[Line], window_lines: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> str:
+    """The text between each surge and its dive."""
+    lines = list(_set_apart(lines, window_lines))
+    lengths = list(map(_counted_length, lines))
     sums = [sum(lengths[start : start + window_lines]) for start in range(len(lengths) + 1)]
-    blocks = []
-    for foot, dive in _surges_and_dives(sums, min(surge_chars, max(sums) / 2)):
+    kept = []
+    for foot, dive in _surges_and_dives(sums, surge_share * max(sums)):
         first = next(line for line in range(foot, dive) if lengths[line])
-        blocks += filter(None, texts[first:dive])
-    return "\n\n".join(blocks)
-
-
-def _weighted_lines(lines: Sequence[Line], window_lines: int) -> tuple[list[str], list[float]]:
-    """Each line's text and the length that it counts for. A marked article has gaps around it and none inside."""
-    outside_weight = _OUTSIDE_WEIGHT if any(line.in_article and line.text for line in lines) else 1
-    texts, lengths, in_article = [], [], False
-    for line in lines:
-        if line.in_article != in_article:
-            texts += [""] * window_lines
-            lengths += [0] * window_lines
-            in_article = line.in_article
-        if not in_article:
-            is_navigation = line.link_chars > _MOST_LINKED * len(line.text)
-            texts.append(line.text)
-            lengths.append(0 if is_navigation else len(line.text) * outside_weight)
-        elif line.text:
-            texts.append(line.text)
-            lengths.append(len(line.text))
-    return texts, lengths
+        kept += lines[first:dive]
+    return "\n\n".join(line.text for line in kept if line.text)
+
+
+def _set_apart(lines: Sequence[Line], window_lines: int) -> Iterator[Line]:
+    """The lines with a window's worth of empty ones around each marked article, and none inside it."""
+    for in_article, run in groupby(lines, key=lambda line: line.in_article):
+        yield from (line for line in run if line.text or not in_article)
+        yield from [Line("", 0, False)] * window_lines
+
+
+def _counted_length(line: Line) -> int:
+    if not line.text or line.link_chars > _MOST_LINKED * len(line.text):
+        return 0
+    return len(line.text) + _ARTICLE_BONUS * line.in_article
 
 
 def _surges_and_dives(sums: Sequence[float], threshold: float) -> Iterator[tuple[int, int]]:

@@ -42,6 +42,8 @@ _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Line(NamedTuple):
+    """A block's text, and how much of that is in links. A title's link to its own page does not count."""
+
     text: str
     link_chars: int
     in_article: bool
@@ -53,7 +55,7 @@ class _Element(NamedTuple):
     tag: str
     skipped_by: str | None = None
     in_link: bool = False
-    in_article: bool = False
+    in_main: bool = False
 
 
 class StrippedPage(HTMLParser):
@@ -84,11 +86,10 @@ class StrippedPage(HTMLParser):
         # What wraps the page's main content is layout, whatever it calls itself.
         if (is_main and skipped_by not in _NOT_TEXT) or (tag == "article" and skipped_by == "form"):
             skipped_by = None
-        if skipped_by in (None, "form") and not is_main and _is_furniture(tag, attributes, outer.in_article):
+        if skipped_by in (None, "form") and not is_main and _is_furniture(tag, attributes, outer.in_main):
             skipped_by = tag
-        in_article = outer.in_article or is_main or tag == "article"
-        in_link = outer.in_link or (tag == "a" and "href" in attributes)
-        self._open.append(_Element(tag, skipped_by, in_link, in_article))
+        in_link = outer.in_link or (tag == "a" and "href" in attributes and not self._n_open["h1"])
+        self._open.append(_Element(tag, skipped_by, in_link, outer.in_main or is_main or tag == "article"))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -137,13 +138,13 @@ class StrippedPage(HTMLParser):
     def _end_line(self, even_if_empty: bool = False) -> None:
         text = " ".join("".join(self._parts).split())
         if text or even_if_empty:
-            self.lines.append(Line(text, self._link_chars, self._open[-1].in_article))
+            self.lines.append(Line(text, self._link_chars, self._n_open["article"] > 0))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    """Whether an element says of itself that it is not content. An article's own header holds its title."""
-    if tag in _NOT_TEXT or tag in _FURNITURE or (tag == "header" and not in_article):
+def _is_furniture(tag: str, attributes: dict[str, str], in_main: bool) -> bool:
+    """Whether an element says of itself that it is not content. A header within the content holds its title."""
+    if tag in _NOT_TEXT or tag in _FURNITURE or (tag == "header" and not in_main):
         return True
     if not attributes or tag in ("html", "body"):
         return False
@@ -151,6 +152,6 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
         return True
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
         words = {word.lower() for word in _NAME_WORDS.findall(name)}
-        if (words & _FURNITURE_WORDS or ("header" in words and not in_article)) and not words & _DESCRIBING_WORDS:
+        if (words & _FURNITURE_WORDS or ("header" in words and not in_main)) and not words & _DESCRIBING_WORDS:
             return True
     return attributes.get("role") in _FURNITURE_ROLES
