@@ -57,7 +57,8 @@ def load_files(
     spark: SparkSession, locations: Sequence[str], table: str, quarantine: str, metrics: Sequence[str] = USUAL_METRICS
 ) -> DataFrame:
     """`load_lines` for CSV files, whose line ids continue from the highest that is stored or quarantined."""
-    stored = (spark.read.schema("line_id bigint").parquet(one) for one in (table, quarantine) if files.exists(spark, one))
+    existing = (location for location in (table, quarantine) if files.exists(spark, location))
+    stored = map(spark.read.schema("line_id bigint").parquet, existing)
     first_id = max((ids.selectExpr("coalesce(max(line_id) + 1, 0)").first()[0] for ids in stored), default=0)
     return load_lines(read_lines(spark, locations, first_id), table, quarantine, metrics)
 

@@ -74,7 +74,7 @@ def boosted_archive_scores(fleet: Fleet, boosted: TreeEnsemble, first_seen: Data
 def archive_scores_of_both(
     fleet: Fleet, forest: TreeEnsemble, boosted: TreeEnsemble, first_seen: DataFrame, period: Period
 ) -> DataFrame:
-    """The archive's readings of `period` with `forest_pred` and `boosted_pred`. Both models' windows share a shuffle."""
+    """The archive's readings of `period` with `forest_pred` and `boosted_pred`. Their windows share a shuffle."""
     changes, history = ChangeInputs(forest.inputs), HistoryInputs(boosted.inputs)
     metrics = list(dict.fromkeys([*changes.metrics, *history.metrics]))
 

@@ -43,7 +43,8 @@ def csv_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CSV_DELIVERY_AUDIT_SQL = f"""
-    SELECT file_name, verdict, count(*) AS n_lines, min(line_no) AS first_line_no FROM {sql.CHECKED_LINES} GROUP BY ALL"""
+    SELECT file_name, verdict, count(*) AS n_lines, min(line_no) AS first_line_no
+    FROM {sql.CHECKED_LINES} GROUP BY ALL"""
 
 
 def scan_projected(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,8 @@ def approx_metric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_empty_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Store the archive without its empty and unused metrics, and describe the stored columns."""
-    return storage.describe_columns(storage.store_pruned(Fleet.tuned(spark, folder).table(LOGS), new_folder(spark, "pruned")))
+    stored = storage.store_pruned(Fleet.tuned(spark, folder).table(LOGS), new_folder(spark, "pruned"))
+    return storage.describe_columns(stored)
 
 
 DROP_EMPTY_COLUMNS_SQL = f"""

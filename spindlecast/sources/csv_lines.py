@@ -33,7 +33,9 @@ _ALL_PLAIN = f"""
     = size(filter(_non_metrics, i -> concat(',', _fields[i]) RLIKE r'{_UNUSUAL_FIELD}'))"""
 
 
-def read_lines(spark: SparkSession, locations: Sequence[str], first_id: int = 0, short_names: bool = False) -> DataFrame:
+def read_lines(
+    spark: SparkSession, locations: Sequence[str], first_id: int = 0, short_names: bool = False
+) -> DataFrame:
     """The lines of text files, with ids from `first_id` on in the order of file name and line.
 
     A file is known by its whole path, or with `short_names` by its own name. Large files are read in parallel blocks,

@@ -41,8 +41,8 @@ def test_sources_are_combined_by_name_whatever_their_dates_look_like(spark):
 def test_a_line_gets_the_first_verdict_that_applies(spark):
     texts = ["serial_number,model,dt,smart_5raw", ",x,x", ",1,x,x", "a,1,x,x", "a,1,20180601,x"] + ["a,1,20180601,"] * 2
     lines = [(number, "f", number, text) for number, text in enumerate(texts, 1)] + [(9, "headless", 2, ",x")]
-    audit = ingest.audit_lines(small_table(spark, lines, "line_id long, file_name string, line_no long, line_text string"))
-    assert rows_of(audit) == [
+    table = small_table(spark, lines, "line_id long, file_name string, line_no long, line_text string")
+    assert rows_of(ingest.audit_lines(table)) == [
         ("f", "bad_day", 1, 4),
         ("f", "bad_key", 1, 3),
         ("f", "bad_number", 1, 5),
@@ -53,8 +53,8 @@ def test_a_line_gets_the_first_verdict_that_applies(spark):
 
 
 def test_a_missing_file_is_reconciled_as_empty(spark, tmp_path):
-    lines = ["serial_number,model,dt,smart_5raw", "a,1,20180630,1", "a,1,20180531,nan", "a,2,20180631,", ",1,20180601,2"]
-    (tmp_path / "201806.csv").write_text("\n".join(lines))
+    lines = ["a,1,20180630,1", "a,1,20180531,nan", "a,2,20180631,", ",1,20180601,2"]
+    (tmp_path / "201806.csv").write_text("\n".join(["serial_number,model,dt,smart_5raw", *lines]))
     run = ingest.read_file_run(spark, f"{tmp_path}/", "%Y%m.csv", Period.parse("2018-06..2018-07"))
     assert rows_of(ingest.reconcile(run)) == [
         ("201806.csv", 4, 1, 1, day("05-31"), day("06-30"), 2, 2),

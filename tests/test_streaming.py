@@ -103,7 +103,8 @@ def test_carried_history_stays_small(spark, whole_feed, tmp_path):
 
 def out_of_order_feed(spark, folder: Path, values: dict[str, float]) -> DailyFeed:
     """One disk's on-time readings, announced in the order given."""
-    rows = readings(spark, [("a", when, day(when), x) for when, x in values.items()], "file_day date, smart_5raw double")
+    on_time = [("a", when, day(when), value) for when, value in values.items()]
+    rows = readings(spark, on_time, "file_day date, smart_5raw double")
     feed = DailyFeed(spark, str(folder / "feed"), rows.schema)
     for row_id in range(len(values)):
         feed.deliver(rows.where(f"row_id = {row_id}"))
