@@ -17,30 +17,36 @@ from spindlecast.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes `vote` (1 for good, -1 for bad) where the SQL `condition` on the signals holds, and abstains elsewhere."""
+    """Votes against a document where the SQL `bad_if` holds of its signals, else for it where `good_if` does."""
 
     name: str
-    vote: int
-    condition: str
+    bad_if: str
+    good_if: str = "false"
 
 
+# The first three rules vote both ways. Some must, or nothing would tell a rule that errs from one that finds junk.
 RULES = (
-    Rule("many_symbols", -1, "n_symbols > 0.1 * n_words"),
-    Rule("few_letters", -1, "n_non_letters > 0.22 * word_chars"),
-    Rule("malformed_words", -1, "n_odd_words > 0.3 * n_words"),
-    Rule("stray_marks", -1, "n_mark_words > 0.2 * n_words"),
-    Rule("punctuation_runs", -1, "n_mark_runs > 0.15 * n_words"),
-    Rule("shouting", -1, "n_capitals > 0.3 * word_chars"),
-    Rule("odd_word_length", -1, "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
-    Rule("stutter", -1, "n_stutters > 0.2 * n_words"),
-    Rule("small_vocabulary", -1, "n_distinct_words < least(pow(n_words, 0.8), 8 * sqrt(n_words))"),
-    Rule("few_word_pairs", -1, "n_distinct_pairs < least(0.6 * (n_words - 1), 30 * sqrt(n_words))"),
-    Rule("repeated_lines", -1, "n_dup_lines > 0.3 * n_lines"),
-    Rule("repeated_passages", -1, "n_repeat_words > 0.2 * n_words"),
-    Rule("unfinished_lines", -1, "n_finished_lines < 0.3 * n_lines"),
-    Rule("running_prose", 1, "n_odd_words + n_stutters < 0.15 * n_words"),
-    Rule("varied_wording", 1, "n_distinct_words > pow(n_words, 0.85) AND n_non_letters < 0.08 * word_chars"),
-    Rule("whole_sentences", 1, "n_finished_lines > 0.9 * n_lines AND n_symbols + n_mark_runs < 0.05 * n_words"),
+    Rule("malformed_words", "n_odd_words > 0.3 * n_words", good_if="n_odd_words + n_stutters < 0.15 * n_words"),
+    Rule(
+        "small_vocabulary",
+        "n_distinct_words < least(pow(n_words, 0.8), 8 * sqrt(n_words))",
+        good_if="n_distinct_words > pow(n_words, 0.85) AND n_non_letters < 0.08 * word_chars",
+    ),
+    Rule(
+        "unfinished_lines",
+        "n_finished_lines < 0.3 * n_lines",
+        good_if="n_finished_lines > 0.9 * n_lines AND n_symbols + n_mark_runs + n_stutters < 0.1 * n_words",
+    ),
+    Rule("many_symbols", "n_symbols > 0.1 * n_words"),
+    Rule("few_letters", "n_non_letters > 0.22 * word_chars"),
+    Rule("stray_marks", "n_mark_words > 0.2 * n_words"),
+    Rule("punctuation_runs", "n_mark_runs > 0.15 * n_words"),
+    Rule("shouting", "n_capitals > 0.3 * word_chars"),
+    Rule("odd_word_length", "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
+    Rule("stutter", "n_stutters > 0.2 * n_words"),
+    Rule("few_word_pairs", "n_distinct_pairs < least(0.6 * (n_words - 1), 30 * sqrt(n_words))"),
+    Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines"),
+    Rule("repeated_passages", "n_repeat_words > 0.2 * n_words"),
 )
 
 BASE_SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -53,21 +59,23 @@ _SENTENCE_END = r"""[.!?…。][\p{Pe}\p{Pf}"']?\s*+$"""
 
 # Before any data, a rule counts as right in this share of so many votes. No estimate is allowed to become certain.
 _ASSUMED_ACCURACY, _ASSUMED_VOTES = 0.8, 10
-_MOST_ACCURATE, _MOST_ONE_SIDED = 0.99, 0.9
+_MOST_ACCURATE = 0.99
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and for each rule the chance that a vote of it is right."""
+    """For each rule, the chance that a vote of it is right.
+
+    Good and bad are equally likely before the votes, so that no document is condemned for the company that it keeps.
+    """
 
     rules: Sequence[Rule]
     accuracies: Sequence[float]
-    good_share: float
 
     def posterior(self) -> Column:
         """The probability of good quality, given the column `votes`."""
         weighted = (F.col("votes")[i] * _log_odds(accuracy) for i, accuracy in enumerate(self.accuracies))
-        return 1 / (1 + F.exp(-sum(weighted, F.lit(_log_odds(self.good_share)))))
+        return 1 / (1 + F.exp(-sum(weighted, F.lit(0.0))))
 
 
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5) -> DataFrame:
@@ -98,20 +106,17 @@ def fit_label_model(
     """Expectation-maximisation over all documents, which are first counted by their pattern of votes."""
     patterns = materialize(signals.groupBy(_votes(rules).alias("votes")).count().repartition(1))
     votes = patterns.select("*", F.posexplode("votes").alias("rule", "vote"))
-    model = LabelModel(rules, [_ASSUMED_ACCURACY] * len(rules), 0.5)
+    model = LabelModel(rules, [_ASSUMED_ACCURACY] * len(rules))
     for _ in range(max_rounds):
         expected = votes.withColumn("good", model.posterior()).groupBy("rule")
         totals = expected.agg(
             F.expr("sum(count * abs(vote) * if(vote > 0, good, 1 - good)) AS right_votes"),
             F.expr("sum(count * abs(vote)) AS all_votes"),
-            F.expr("sum(count * good) / sum(count) AS good_share"),
         ).collect()
         if not totals:
             break
         accuracies = [_accuracy(row.right_votes, row.all_votes) for row in sorted(totals)]
-        good_share = min(max(totals[0].good_share, 1 - _MOST_ONE_SIDED), _MOST_ONE_SIDED)
-        change = math.dist([good_share, *accuracies], [model.good_share, *model.accuracies])
-        model = LabelModel(rules, accuracies, good_share)
+        change, model = math.dist(accuracies, model.accuracies), LabelModel(rules, accuracies)
         if change < tolerance:
             break
     return model
@@ -193,7 +198,8 @@ def _n_distinct(items: Column) -> Column:
 
 
 def _votes(rules: Sequence[Rule]) -> Column:
-    return F.array(*(F.expr(f"if({rule.condition}, {rule.vote}, 0)") for rule in rules))
+    votes = (f"CASE WHEN {rule.bad_if} THEN -1 WHEN {rule.good_if} THEN 1 ELSE 0 END" for rule in rules)
+    return F.array(*map(F.expr, votes))
 
 
 def _with_verdict(signals: DataFrame, model: LabelModel, min_quality: float) -> DataFrame:

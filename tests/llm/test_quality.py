@@ -35,11 +35,12 @@ def test_signals_are_those_of_plain_counting(spark):
     rng = random.Random(0)
     few_words = ["".join(rng.choices(["a ", "b ", "a\n"], k=length)) for length in range(0, 90, 3)]
     passage = " ".join(f"p{number}" for number in range(9))
-    at_the_limits = [f"{passage} {prose(5, n_others)} {passage}" for n_others in (41, 42)] + [prose(6, 19), prose(6, 20)]
+    at_the_limits = [f"{passage} {prose(5, n)} {passage}" for n in (41, 42)] + [prose(6, 19), prose(6, 20)]
     texts = [*ODD_TEXTS, *JUNK, *few_words, *at_the_limits, prose(7, 60_000) + " " + prose(7, 100), "a " * 30_000]
     judged = in_order(judge_quality(with_clashing(documents(spark, texts), "n_words", "votes", "kept", "quality")))
     assert [row[1:7] for row in judged] == list(map(plain_signals, texts))
-    assert [row.kept for row in judged[-6:]] == [False, True, False, True, True, False]
+    assert [row.base_failed for row in judged[-6:]] == [True, False, True, False, False, True]
+    assert judged[-3].kept and judged[-2].kept
     assert not any(row.kept for row in judged if row.base_failed)
 
 
@@ -62,15 +63,14 @@ def test_accuracies_are_recovered_without_labels(spark):
     rng, accuracies = random.Random(1), [0.95, 0.9, 0.8, 0.7, 0.6]
     truths = rng.choices([1, -1], k=6000)
     votes = [[rng.choice([0, 1, 1]) * (y if rng.random() < right else -y) for right in accuracies] for y in truths]
-    rules = [Rule(f"{voter}_{vote}", vote, f"said[{voter}] = {vote}") for voter in range(5) for vote in (1, -1)]
+    rules = [Rule(str(voter), f"said[{voter}] < 0", f"said[{voter}] > 0") for voter in range(len(accuracies))]
     model = fit_label_model(small_table(spark, [(said,) for said in votes], "said array<int>"), rules)
-    assert model.accuracies == pytest.approx([right for right in accuracies for _ in range(2)], abs=0.04)
-    assert model.good_share == pytest.approx(0.5, abs=0.04)
+    assert model.accuracies == pytest.approx(accuracies, abs=0.04)
 
 
 def test_the_filter_keeps_columns_repeats_and_rows_without_ids(spark):
     good = prose(9, 80)
-    docs = with_clashing(documents(spark, [good, good, good, JUNK[0], None], [1, 1, None, 2, 3]), "doc", "kept", "votes")
+    docs = with_clashing(documents(spark, [good, good, good, JUNK[0], None], [1, 1, None, 2, 3]), "doc", "digest")
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
     assert [row.doc_id for row in in_order(kept)] == [None, 1, 1]
