@@ -6,6 +6,7 @@ So one unreliable objection no longer costs a document its place, as it does whe
 """
 
 import math
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -55,7 +56,8 @@ _PASSAGE_WORDS = 8
 
 # Letters or digits, perhaps hyphenated, with no more around them than a sentence puts there.
 _PLAIN_WORD = r"""\p{P}?[\p{L}\p{N}][\p{L}\p{M}\p{N}'’-]*+[\p{Pe}\p{Pf}"]?[.,;:!?]?[\p{Pe}\p{Pf}"]?"""
-_SENTENCE_END = r"""[.!?…。][\p{Pe}\p{Pf}"']?\s*+$"""
+_SPACE_AND_ODD_WORD = rf"\s(?![a-z]++ )(?!{_PLAIN_WORD}(?!\S))(\S++)"
+_REVERSED_SENTENCE_END = r"""^\s*+[\p{Pe}\p{Pf}"']?[.!?…。]"""
 
 # Before any data, a rule counts as right in this share of so many votes. No estimate is allowed to become certain.
 _ASSUMED_ACCURACY, _ASSUMED_VOTES = 0.8, 10
@@ -124,37 +126,38 @@ def fit_label_model(
 
 def text_signals(text: Column) -> Column:
     """The counts that rules look at, as one column each. Words are what lies between ASCII white space."""
+    whole = F.coalesce(text.cast("string"), F.lit(""))
 
-    def counts(whole: Column, lines: Column, words: Column, pairs: Column) -> Column:
-        def matches(pattern: str) -> Column:
-            return F.regexp_count(whole, F.lit(pattern))
-
+    def counts(parts: Column, pairs: Column) -> Column:
+        words, lines, odd_words = parts["words"], parts["lines"], F.concat_ws(" ", parts["odd_words"])
         signals = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": matches("[#*$%&|<>]"),
+            "n_symbols": _n_matches(whole, "[#*$%&|<>]"),
             "n_dup_lines": F.size(lines) - _n_distinct(lines),
             "n_repeat_words": _words_in_repeated_passages(words, pairs),
             "n_lines": F.size(lines),
-            "n_finished_lines": F.size(F.filter(lines, lambda line: line.rlike(_SENTENCE_END))),
-            "n_non_letters": matches(r"[^a-z\s\p{L}\p{M}]"),
-            "n_capitals": matches(r"\p{Lu}"),
-            "n_odd_words": matches(rf"(?<!\S)(?!{_PLAIN_WORD}(?!\S))\S"),
-            "n_mark_words": matches(r"(?<!\S)[\p{P}\p{S}]++(?!\S)"),
-            "n_mark_runs": matches(r"\p{Punct}{2,}"),
-            "n_stutters": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
+            "n_finished_lines": F.size(F.filter(lines, lambda line: F.reverse(line).rlike(_REVERSED_SENTENCE_END))),
+            "n_non_letters": _n_matches(whole, r"[^\p{L}\s\p{M}]"),
+            "n_capitals": _n_matches(whole, r"\p{Lu}"),
+            "n_odd_words": F.size(parts["odd_words"]),
+            "n_mark_words": _n_matches(odd_words, r"(?<!\S)[\p{P}\p{S}]++(?!\S)"),
+            "n_mark_runs": _n_matches(odd_words, r"\p{Punct}{2,}"),
+            "n_stutters": F.size(F.array_remove(_with_later(words, 1, operator.eq), False)),
             "n_distinct_words": _n_distinct(words),
             "n_distinct_pairs": _n_distinct(pairs),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in signals.items()))
 
-    def of_words(whole: Column, words: Column) -> Column:
-        lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"\S"))
-        pairs = F.transform(_all_but_last(words, 1), lambda word, i: F.xxhash64(word, words[i + 1]))
-        return _let(lines, lambda lines: _let(pairs, lambda pairs: counts(whole, lines, words, pairs)))
+    def of_parts(parts: Column) -> Column:
+        return _let(_with_later(parts["words"], 1, F.xxhash64), lambda pairs: counts(parts, pairs))
 
-    whole = F.coalesce(text.cast("string"), F.lit(""))
-    return F.inline(F.array(_let(F.regexp_extract_all(whole, F.lit(r"\S+"), 0), lambda words: of_words(whole, words))))
+    text_parts = F.struct(
+        F.regexp_extract_all(whole, F.lit(r"\S+"), 0).alias("words"),
+        F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
+        F.regexp_extract_all(F.concat(F.lit(" "), whole), F.lit(_SPACE_AND_ODD_WORD), 1).alias("odd_words"),
+    )
+    return F.inline(F.array(_let(text_parts, of_parts)))
 
 
 def _words_in_repeated_passages(words: Column, pairs: Column) -> Column:
@@ -178,10 +181,9 @@ def _words_in_repeated_passages(words: Column, pairs: Column) -> Column:
         starts = _let(F.sort_array(F.transform(hashes, passage)), repeated_starts)
         return F.when(_n_distinct(hashes) == F.size(hashes), 0).otherwise(_let(starts, covered))
 
-    def hash_window(pair: Column, i: Column) -> Column:
-        return F.xxhash64(pair, *(pairs[i + skip] for skip in range(2, _PASSAGE_WORDS, 2)))
-
-    return _let(F.transform(_all_but_last(pairs, _PASSAGE_WORDS - 2), hash_window), count)
+    # A window's hash is that of its two halves, and theirs that of two pairs each.
+    windows = _let(_with_later(pairs, 2, F.xxhash64), lambda fours: _with_later(fours, 4, F.xxhash64))
+    return _let(windows, count)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -189,8 +191,14 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _all_but_last(items: Column, n: int) -> Column:
-    return F.slice(items, 1, F.greatest(F.size(items) - n, F.lit(0)))
+def _with_later(items: Column, distance: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each item combined with the one `distance` places on, as far as there is one."""
+    n_pairs = F.greatest(F.size(items) - distance, F.lit(0))
+    return F.zip_with(F.slice(items, 1, n_pairs), F.slice(items, distance + 1, n_pairs), lambda a, b: combine(a, b))
+
+
+def _n_matches(text: Column, pattern: str) -> Column:
+    return F.regexp_count(text, F.lit(pattern))
 
 
 def _n_distinct(items: Column) -> Column:
