@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spindlecast.llm.joins import join_to_texts
 from spindlecast.sources.scratch import materialize
 
 
@@ -96,10 +97,15 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: f
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns. Texts are read twice and never shuffled."""
-    model = fit_label_model(docs.select(text_signals(F.col("text"))), rules)
-    signals = docs.select(F.struct("*").alias("doc"), text_signals(F.col("text")))
-    return _with_verdict(signals, model, min_quality).where("kept").select("doc.*")
+    """The rows that `judge_quality` keeps, with all their columns.
+
+    A verdict depends on the text alone, so rows are matched to theirs by 128 bits of the text's hash and need no id.
+    """
+    digest = F.struct(*(F.xxhash64(F.lit(seed), "text").alias(f"half_{seed}") for seed in (1, 2)))
+    verdicts = judge_quality(docs.select(digest.alias("doc_id"), "text"), rules, min_quality)
+    rejected = verdicts.where("NOT kept").select(F.col("doc_id").alias("digest")).distinct()
+    rows = docs.select(digest.alias("digest"), F.struct("*").alias("doc"))
+    return join_to_texts(rows, rejected, "digest", "left_anti", spread_by="doc.doc_id").select("doc.*")
 
 
 def fit_label_model(
