@@ -27,7 +27,9 @@ from spindlecast.sources.scratch import materialize
 
 # A token is a run of letters and digits, or of anything else but ASCII white space.
 _TOKEN = regex.compile(r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\x09-\x0D\x20]+")
-_END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
+
+# Unknown words are common in any text, but unknown marks are telling, so each kind has an id of its own.
+_END, _UNKNOWN_WORD, _UNKNOWN_MARKS, _FIRST_WORD = 1, 2, 3, 4
 
 # A word of the vocabulary makes up at least one in so many target tokens. So there are at most this many, and three
 # ids fit one 64-bit key.
@@ -85,7 +87,10 @@ def shared_vocabulary(target: DataFrame, min_count: int = 2) -> list[str]:
 
 
 def _word_ids(ids: dict[str, int], words: Sequence[str]) -> IdLists:
-    return IdLists.of([ids.get(token, _UNKNOWN) for token in _TOKEN.findall(word.lower())] for word in words)
+    return IdLists.of(
+        [ids.get(token) or (_UNKNOWN_WORD if token[0].isalnum() else _UNKNOWN_MARKS) for token in tokens]
+        for tokens in map(_TOKEN.findall, map(str.lower, words))
+    )
 
 
 def _encode_blocks(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:

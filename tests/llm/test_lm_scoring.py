@@ -1,6 +1,7 @@
 import math
 import statistics
 from collections import Counter
+from itertools import compress
 
 import pytest
 import regex
@@ -12,7 +13,7 @@ from spindlecast.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, in_order, prose, with_clashing
 
 COLUMNS = "doc_id long, text string, in_target boolean"
-END, UNKNOWN = " end", " unknown"
+END = " end"
 
 
 def plain_losses(rows: list[tuple], order: int) -> list[tuple[int, float, float]]:
@@ -21,15 +22,16 @@ def plain_losses(rows: list[tuple], order: int) -> list[tuple[int, float, float]
     texts, flags = [regex.findall(token, (text or "").lower()) for _, text, _ in rows], [bool(row[2]) for row in rows]
     in_target = Counter(word for text, flag in zip(texts, flags) if flag for word in text)
     known = {word for word, count in in_target.items() if count >= 2 and len(word) <= 64}
-    padded = [[END] * (order - 1) + [word if word in known else UNKNOWN for word in text] + [END] for text in texts]
+    masked = [[word if word in known else f" unknown {word[0].isalnum()}" for word in text] for text in texts]
+    padded = [[END] * (order - 1) + text + [END] for text in masked]
     windows = [[tuple(text[end - order : end]) for end in range(order, len(text) + 1)] for text in padded]
 
     def losses(members: list[bool]) -> list[float]:
-        seen = [one[-n:] for text, member in zip(windows, members) if member for one in text for n in range(1, order + 1)]
+        seen = [one[-n:] for text in compress(windows, members) for one in text for n in range(1, order + 1)]
         grams, contexts = Counter(seen), Counter(gram[:-1] for gram in seen)
 
         def bits(window: tuple, own: int) -> float:
-            probability = (grams[window[-1:]] - own + 1) / (contexts[()] - own + len(known) + 2)
+            probability = (grams[window[-1:]] - own + 1) / (contexts[()] - own + len(known) + 3)
             for gram in (window[-n:] for n in range(2, order + 1)):
                 if contexts[gram[:-1]] > own:
                     probability = (probability + (grams[gram] - own) / (contexts[gram[:-1]] - own)) / 2
@@ -53,7 +55,8 @@ def test_losses_are_those_of_models_held_in_dictionaries(spark, order):
 def test_without_a_target_or_ids_rows_are_still_scored_and_no_rows_give_none(spark):
     rows = [(None, "a b", None), (1, "a", False), (1, "a", False)]
     scored = in_order(cross_entropy_difference(small_table(spark, rows, COLUMNS)))
-    assert [(row.doc_id, row.target_loss) for row in scored] == [(None, 1), (1, 1), (1, 1)]
+    assert [row.doc_id for row in scored] == [None, 1, 1]
+    assert [row.target_loss for row in scored] == pytest.approx([math.log2(3)] * 3)
     assert cross_entropy_difference(small_table(spark, [], COLUMNS)).isEmpty()
 
 
