@@ -23,7 +23,7 @@ _TRIAL_PAIRS = 2000
 
 
 class ProductCode:
-    """`words ** 3` random directions. The space is turned at random first, so that no vectors are harder than others."""
+    """`words ** 3` random directions. The space is turned at random first, so no vectors are harder than others."""
 
     def __init__(self, dimension: int, words: int, random: np.random.Generator):
         block_length = max(math.ceil(dimension / _BLOCKS), _SHORTEST_BLOCK)

@@ -52,10 +52,8 @@ def embedding_groups(
     verified = materialize(_verify(_candidates(packs, codes, pack_size), min_cosine))
     links = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(verified.where("parent <> node").select("node", "parent"))
-    groups = (
-        vectors.join(links, "node", "left")
-        .join(components, "node", "left")
-        .selectExpr(*_VECTOR_KEY, "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(component_id, node) AS root")
+    groups = vectors.join(links, "node", "left").join(components, "node", "left").selectExpr(
+        *_VECTOR_KEY, "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(component_id, node) AS root"
     )
     members = materialize(rows.drop("vector"))
     grouped = lookup(members, materialize(groups.where("n_links > 0")), _VECTOR_KEY, spread_by="vec_id")
@@ -156,7 +154,8 @@ class _Pack:
 
 def _unpack(packs: pa.ListArray) -> Iterator[_Pack | None]:
     members = packs.flatten()
-    nodes, copies, vectors = members.field("node").to_numpy(), members.field("copies").to_numpy(), members.field("vector")
+    nodes, copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
+    vectors = members.field("vector")
     components, vector_starts = vectors.flatten().to_numpy(), offsets_of(vectors.value_lengths().to_numpy())
     starts = offsets_of(packs.value_lengths().fill_null(0).to_numpy())
     for start, stop in zip(starts[:-1], starts[1:]):

@@ -57,7 +57,7 @@ def test_a_tiny_article_beats_longer_surroundings():
     assert text_of(f"<div class=ad>{ASIDE}</div><article><p>Hi.</article><footer>{ASIDE}</footer>") == "Hi."
 
 
-@given(st.lists(st.sampled_from([*"<>&!-[]/ ='\"a\0", "<p>", "</p>", "<li>", "<script>", "<![", "&#", "<a href", "<td>"])))
+@given(st.lists(st.sampled_from([*"<>&!-[]/ ='\"a\0", *"<p> </p> <li> <td> <script> <![ &# <a href".split()])))
 def test_broken_markup_never_raises(parts):
     text = text_of("".join(parts))
     assert text == text.strip()

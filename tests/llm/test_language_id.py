@@ -39,7 +39,8 @@ def test_text_decides_where_there_is_some_and_the_other_evidence_where_there_is_
 
 def test_a_declaration_that_all_pages_make_loses_its_weight(spark, model):
     crawl = [(f"http://{lang}.test/", page(prose(i, 20, SOUNDS[lang]), "en")) for lang in SOUNDS for i in range(30)]
-    assert in_order(identify_languages(pages(spark, [("http://fr.test/", page("", "en")), *crawl]), model))[0].lang == "fr"
+    found = in_order(identify_languages(pages(spark, [("http://fr.test/", page("", "en")), *crawl]), model))
+    assert found[0].lang == "fr"
 
 
 def test_odd_pages_each_get_a_language(spark, model):

@@ -23,11 +23,12 @@ def test_the_pipeline_packs_what_all_three_filters_keep(spark, tiny_folder):
 @pytest.mark.parametrize("n_rows", [0, 40])
 def test_stages_take_odd_rows_and_hand_on_their_columns(spark, tiny_folder, n_rows):
     some = queries.read_table(spark, tiny_folder, "documents").where(f"doc_id < {n_rows}")
-    with_nulls = some.selectExpr(*(f"if(doc_id % 5 = {i}, NULL, {name}) AS {name}" for i, name in enumerate(some.columns)))
+    with_nulls = some.selectExpr(*(f"if(doc_id % 5 = {i}, NULL, {x}) AS {x}" for i, x in enumerate(some.columns)))
     docs = with_clashing(some.union(with_nulls), "kept", "score", "fingerprint", "length", "doc")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, tiny_folder))
         assert kept.dtypes == docs.dtypes
         docs = kept
     assert docs.count() == len(ids_of(docs)) >= n_rows // 3
-    assert rows_of(corpus_pipeline.pack(spark, docs, tiny_folder).where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
+    pieces = corpus_pipeline.pack(spark, docs, tiny_folder)
+    assert rows_of(pieces.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
