@@ -15,7 +15,7 @@ from spindlecast.llm import (
     toxicity,
     url_filter,
 )
-from spindlecast.llm.tasks import with_labels
+from spindlecast.llm.joins import join_to_texts
 from spindlecast.llm.url_filter import ALLOW, BLOCK, UrlRule
 from spindlecast.sources import files
 
@@ -48,7 +48,7 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by how much more it resembles those labelled as good than the corpus at large."""
     good = read_table(spark, folder, "labels").where("quality = 1").selectExpr("doc_id", "true AS in_target").distinct()
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return lm_scoring.cross_entropy_difference(with_labels(docs, good, "left"))
+    return lm_scoring.cross_entropy_difference(join_to_texts(docs, good, "doc_id", "left"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +78,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's toxicity. `predicted` holds the score against 0.5, `flagged` against its language's threshold."""
+    """Every document's toxicity score: `predicted` holds it against 0.5, `flagged` against its language's threshold."""
     scored = toxicity.score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
     predicted = f"int(score >= {toxicity.DEFAULT_THRESHOLD}D) AS predicted"
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", predicted, "threshold", "flagged")

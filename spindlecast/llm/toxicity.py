@@ -6,13 +6,15 @@ depends on the text alone; the language only chooses the threshold that the scor
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindlecast.llm.tasks import ship_library, text_slices, whole_text, with_labels
+from spindlecast.llm.joins import join_to_texts
+from spindlecast.llm.tasks import ship_library, text_slices, whole_text
 from spindlecast.llm.text_cnn import CnnSettings, TextCnn
 from spindlecast.sources.scratch import materialize
 
@@ -21,6 +23,8 @@ DEFAULT_THRESHOLD = 0.5
 # One distinct labelled text in so many is kept from training, to calibrate on.
 _CALIBRATION_FOLDS = 8
 
+_ROWS_AT_ONCE = 256
+
 # Thresholds are multiples of one over this number.
 _SCORE_BINS = 20
 
@@ -48,15 +52,18 @@ def fit_toxicity(
     labelled so. Null labels are ignored; without labels of both classes, every text gets the same score.
     """
     marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    labelled = with_labels(docs.select("doc_id", whole_text(), F.col("lang").cast("string")), marks, "inner")
+    rows = docs.select("doc_id", whole_text(), F.col("lang").cast("string"))
+    labelled = join_to_texts(rows, marks, "doc_id", "inner")
     distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("lang").alias("lang"))
     texts = materialize(distinct.withColumns({"draw": F.xxhash64("text"), "bytes": F.octet_length("text")}))
     set_aside = F.pmod("draw", F.lit(_CALIBRATION_FOLDS)) == 0
 
-    sample, network = _bounded_sample(texts.where(~set_aside), max_rows, max_bytes), TextCnn(settings)
-    sample_texts = sample["text"].combine_chunks()
-    examples = [words for part in text_slices(sample_texts) for words in network.encode(sample_texts[part])]
-    network.fit(examples, sample["toxic"].to_numpy())
+    network, examples, sampled_labels = TextCnn(settings), [], []
+    sample = _bounded_sample(texts.where(~set_aside), max_rows, max_bytes)
+    for batch in batched(sample.toLocalIterator(), _ROWS_AT_ONCE):
+        examples += network.encode(pa.array([row.text for row in batch]))
+        sampled_labels += [row.toxic for row in batch]
+    network.fit(examples, np.array(sampled_labels, np.int64))
     return ToxicityModel(network, _calibrate(texts.where(set_aside), network))
 
 
@@ -93,7 +100,7 @@ def _threshold(model: ToxicityModel) -> Column:
     return F.coalesce(*own, F.lit(DEFAULT_THRESHOLD))
 
 
-def _bounded_sample(texts: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+def _bounded_sample(texts: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """Each class's texts in the order of their hashes, for as long as both bounds hold."""
     candidates, chosen = texts.where(F.col("bytes") <= max_bytes // 2), F.lit(False)
     for label in (0, 1):
@@ -101,7 +108,7 @@ def _bounded_sample(texts: DataFrame, max_rows: int, max_bytes: int) -> pa.Table
         first = candidates.where(of_class).select("draw", "bytes").orderBy("draw").take(max_rows // 2)
         if n_fitting := np.searchsorted(np.cumsum([row.bytes for row in first]), max_bytes // 2, side="right"):
             chosen |= of_class & (F.col("draw") <= first[n_fitting - 1].draw)
-    return candidates.where(chosen).select("draw", "text", "toxic").toArrow().sort_by("draw")
+    return candidates.where(chosen).orderBy("draw").select("text", "toxic")
 
 
 def _calibrate(texts: DataFrame, network: TextCnn) -> dict[str, float]:

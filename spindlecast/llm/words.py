@@ -1,7 +1,7 @@
 """Turn batches of texts into integer ids, calling Python once per distinct word instead of once per word."""
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import chain, islice
+from itertools import islice
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -30,8 +30,11 @@ class IdLists(NamedTuple):
 
     @classmethod
     def of(cls, lists: Iterable[Sequence[int]]) -> Self:
-        lists = list(lists)
-        return cls(np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(list(map(len, lists))))
+        ids, offsets = [], [0]
+        for one in lists:
+            ids += one
+            offsets.append(len(ids))
+        return cls(np.array(ids, np.int32), np.array(offsets, np.int64))
 
     @classmethod
     def from_packed(cls, packed: pa.LargeBinaryArray) -> Self:
