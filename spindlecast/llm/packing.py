@@ -30,7 +30,7 @@ _ID_BYTES = 4
 _MOST_SIZES = 512
 
 # Pieces are ranked in about this many groups of equal weight, however unevenly their sizes are spread.
-_RANKING_GROUPS = 32_768
+_RANKING_GROUPS = 8192
 
 _SLOT_COLUMNS = ("size", "first_rank", "end_rank", "per_sequence", "first_sequence")
 
@@ -103,8 +103,9 @@ def _with_rank_in_size(sized: DataFrame, histogram: np.ndarray) -> DataFrame:
     n_salts = np.ceil(histogram * min(1.0, _RANKING_GROUPS / max(histogram.sum(), 1))).clip(min=1).astype(int)
     salt = f"pmod(xxhash64(piece.doc_id, piece.start), array({', '.join(map(str, n_salts))})[size]) AS salt"
     salted = sized.selectExpr("*", salt)
-    groups = salted.groupBy("size", "salt").count()
-    starts = groups.selectExpr("size", "salt", f"{sum_before('count', ['size'], 'salt')} AS group_start")
+    groups = salted.groupBy("size", "salt").count().toArrow().sort_by([("size", "ascending"), ("salt", "ascending")])
+    group_start = offsets_of(groups["count"].to_numpy())[:-1] - offsets_of(histogram)[groups["size"].to_numpy()]
+    starts = sized.sparkSession.createDataFrame(groups.append_column("group_start", [group_start]))
     in_group = "row_number() OVER (PARTITION BY size, salt ORDER BY piece.doc_id, piece.start, xxhash64(piece))"
     ranked = salted.join(F.broadcast(starts), ["size", "salt"])
     return ranked.selectExpr("piece", "size", f"group_start + {in_group} - 1 AS rank")
