@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlecast.functions.columns import aggregate
 from spindlecast.llm.joins import join_to_texts
 from spindlecast.llm.tasks import ship_library, text_slices, whole_text
 from spindlecast.llm.text_cnn import CnnSettings, TextCnn
@@ -28,6 +29,9 @@ _ROWS_AT_ONCE = 256
 # Thresholds are multiples of one over this number.
 _SCORE_BINS = 20
 
+# Beyond the most frequent this many, a value of `lang` is no language and gets the default threshold.
+_MOST_LANGUAGES = 1000
+
 # A threshold leaves the default only to avoid more errors than this; fewer would be chance.
 _ERRORS_BY_CHANCE = 2
 
@@ -115,10 +119,15 @@ def _calibrate(texts: DataFrame, network: TextCnn) -> dict[str, float]:
     """Each language's threshold, from a histogram of its scores by label."""
     score_bin = F.least(F.floor(_score(texts.sparkSession, network) * _SCORE_BINS), F.lit(_SCORE_BINS - 1))
     binned = texts.where("lang IS NOT NULL").select("lang", "toxic", score_bin.alias("bin"))
-    histograms: dict[str, np.ndarray] = {}
-    for lang, toxic, score, count in binned.groupBy("lang", "toxic", "bin").count().collect():
-        histograms.setdefault(lang, np.zeros((2, _SCORE_BINS)))[toxic, score] = count
-    return {lang: best_threshold(*histograms[lang]) for lang in sorted(histograms)}
+    counts = binned.groupBy("lang", "toxic", "bin").count()
+    by_language = aggregate(counts, ["lang"], {"n": "sum(count)", "cells": "collect_list(struct(toxic, bin, count))"})
+    thresholds = {}
+    for lang, _, cells in by_language.orderBy(F.desc("n"), "lang").take(_MOST_LANGUAGES):
+        histogram = np.zeros((2, _SCORE_BINS))
+        for toxic, score, count in cells:
+            histogram[toxic, score] = count
+        thresholds[lang] = best_threshold(*histogram)
+    return thresholds
 
 
 def best_threshold(clean: np.ndarray, toxic: np.ndarray) -> float:
