@@ -1,31 +1,35 @@
 """Near duplicates among embeddings: decode to spherical-cap filters, join on the filters, verify the cosine.
 
-Large groups never become lists of pairs. Exact copies are one vector with a weight. Vectors with the same best
-filter, as near copies mostly are, travel as a pack of bounded size that passes all its members' filters. Packs that
-share a filter are compared in one matrix product, which yields link counts and just enough edges to connect them.
+Large groups never become lists of pairs. Exact copies are one vector with a weight. Vectors with the same best filter,
+as near copies mostly are, form a cluster that passes all its members' filters. Clusters that share a filter are
+compared in packs of bounded size, one matrix product per two packs, which yields link counts and just enough edges to
+connect them. The core of a crowded cluster is a ball around its centre, and where the triangle inequality shows that
+everything in two balls links, nothing is compared at all.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlecast.llm.cap_filters import ProductCode, product_codes, unit_length
-from spindlecast.llm.components import connected_components, star_edges
-from spindlecast.llm.tasks import Columns, map_batches, map_partitions
-from spindlecast.llm.words import offsets_of
+from spindlecast.functions.columns import aggregate
+from spindlecast.llm import vector_packs
+from spindlecast.llm.cap_filters import product_codes
+from spindlecast.llm.components import connected_components
+from spindlecast.llm.tasks import map_partitions
 from spindlecast.operators.skew import lookup
 from spindlecast.sources.scratch import materialize
 
-Codes = Callable[[int], Sequence[ProductCode]]
-
 # With codes this much larger than the table, unrelated vectors seldom meet in a filter.
 _FILTERS_PER_VECTOR = 256
-_VECTORS_AT_ONCE = 2048
-_VECTOR_KEY = ["digest", "second_digest"]
+
+# Angles are trusted to this many radians; anything closer to the limit is compared vector by vector.
+_ANGLE_MARGIN = 1e-6
+
+_VECTOR = ["digest", "second_digest"]
+_CELL, _CLUSTER, _FILTER = (["dimension", name] for name in ("cell", "cluster", "filter"))
 
 
 def embedding_groups(
@@ -42,22 +46,24 @@ def embedding_groups(
     """
     if not 0 < min_cosine <= 1 or not 0 < recall < 1:
         raise ValueError("the cosine must be above 0 and at most 1, and the recall between 0 and 1")
-    rows = _with_digests(embeddings)
-    copies = rows.where("digest IS NOT NULL").groupBy(*_VECTOR_KEY, "vector")
-    vectors = materialize(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    rows, reach = _with_digests(embeddings), math.acos(min_cosine) - _ANGLE_MARGIN
+    copies = {"node": "min(vec_id)", "copies": "count(*)"}
+    vectors = materialize(aggregate(rows.where("digest IS NOT NULL"), [*_VECTOR, "vector"], copies))
     n_filters = _FILTERS_PER_VECTOR * vectors.count()
     codes = partial(product_codes, n_filters=n_filters, min_cosine=min_cosine, recall=recall, seed=seed)
 
-    packs = materialize(_packs(vectors.drop(*_VECTOR_KEY), codes, pack_size))
-    verified = materialize(_verify(_candidates(packs, codes, pack_size), min_cosine))
-    links = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    components = connected_components(verified.where("parent <> node").select("node", "parent"))
-    groups = vectors.join(links, "node", "left").join(components, "node", "left").selectExpr(
-        *_VECTOR_KEY, "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(component_id, node) AS root"
+    packs, crowds = _packs_and_crowds(vectors, codes, pack_size, reach)
+    pairs = materialize(_with_certainty(_cluster_pairs(packs, codes, pack_size), crowds, reach))
+    compared = _compared_links(pairs.where("NOT certain"), packs, min_cosine)
+    links = materialize(compared.unionByName(_certain_links(pairs.where("certain"), packs)))
+
+    counts = aggregate(links, ["node"], {"n_links": "sum(n_links)"})
+    components = connected_components(links.where("parent <> node").select("node", "parent"))
+    groups = vectors.join(counts, "node", "left").join(components, "node", "left").selectExpr(
+        *_VECTOR, "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(component_id, node) AS root"
     )
-    members = materialize(rows.drop("vector"))
-    grouped = lookup(members, materialize(groups.where("n_links > 0")), _VECTOR_KEY, spread_by="vec_id")
-    return grouped.selectExpr(
+    linked = materialize(groups.where("n_links > 0"))
+    return lookup(materialize(rows.drop("vector")), linked, _VECTOR, spread_by="vec_id").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(root, vec_id) AS component_id",
@@ -69,121 +75,108 @@ def _with_digests(embeddings: DataFrame) -> DataFrame:
     """vec_id, vector, and 128 bits of hash that stand for the vector. They are null where it cannot link."""
     is_finite = "forall(embedding, x -> coalesce(abs(double(x)) < double('infinity'), false))"
     can_link = f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x <> 0)"
-    digests = (f"if({can_link}, xxhash64({seed}, embedding), NULL) AS {name}" for seed, name in enumerate(_VECTOR_KEY))
+    digests = (f"if({can_link}, xxhash64({seed}, embedding), NULL) AS {name}" for seed, name in enumerate(_VECTOR))
     return embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector", *digests)
 
 
-def _packs(vectors: DataFrame, codes: Codes, pack_size: int) -> DataFrame:
-    def with_best_filter(batch: pa.RecordBatch) -> Columns:
-        best = np.empty(len(batch), np.int64)
-        for rows, units in _unit_matrices(batch["vector"]):
-            best[rows] = codes(units.shape[1])[0].nearest(units)
-        return {"member": batch.to_struct_array(), "dimension": batch["vector"].value_lengths(), "filter": best}
-
-    schema = f"member {vectors.schema.simpleString()}, dimension int, filter long"
-    members = materialize(map_batches(vectors, with_best_filter, schema))
-    sizes = _parts_per_filter(members, pack_size).where("n_parts > 1")
-    parts = _split_filters(lookup(members, materialize(sizes), ["dimension", "filter"], spread_by="member.node"))
-    return parts.selectExpr("array_min(members.node) AS pack", "members")
-
-
-def _candidates(packs: DataFrame, codes: Codes, tile_size: int) -> DataFrame:
-    """The members of each two packs that share a filter, once, and of each pack with `other` null for itself."""
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            pack = np.repeat(batch["pack"].to_numpy(), batch["members"].value_lengths().to_numpy())
-            for rows, units in _unit_matrices(batch["members"].flatten().field("vector")):
-                of_dimension = codes(units.shape[1])
-                for number, code in enumerate(of_dimension):
-                    passing, filters = code.decode(units)
-                    postings = pa.table({"member": pack[rows[passing]], "filter": filters * len(of_dimension) + number})
-                    once = postings.group_by(["member", "filter"], use_threads=False).aggregate([])
-                    dimension = np.full(len(once), units.shape[1])
-                    yield {name: once[name].combine_chunks() for name in once.column_names} | {"dimension": dimension}
-
-    key = ["dimension", "filter"]
-    postings = materialize(map_partitions(packs, decode, "member long, dimension int, filter long"))
-    shared = materialize(_parts_per_filter(postings, tile_size, at_least=2))
-    parts = materialize(_split_filters(lookup(postings, shared, key, "inner", spread_by="member")))
+def _packs_and_crowds(
+    vectors: DataFrame, codes: vector_packs.Codes, pack_size: int, reach: float
+) -> tuple[DataFrame, DataFrame]:
+    """The packs of all clusters, and a row for each cluster of a cell that overfills a pack.
+
+    Such a cell is two clusters: the ball of vectors within half of `reach` from its centre, and the rest.
+    """
+    schema = "node long, copies long, unit array<double>, dimension int, cell long"
+    located = materialize(map_partitions(vectors.drop(*_VECTOR), partial(vector_packs.locate, codes=codes), schema))
+    crowded = materialize(_count_parts(located, _CELL, pack_size).where("n_parts > 1").select(*_CELL))
+    along_axes = lookup(located, crowded, _CELL, "left_semi", spread_by="node").select(*_CELL, F.posexplode("unit"))
+    sums = aggregate(along_axes, [*_CELL, "pos"], {"total": "sum(col)"})
+    unit_sum = "transform(sort_array(collect_list(struct(pos, total))).total, x -> x / sqrt(sum(total * total)))"
+    centres = materialize(aggregate(sums, _CELL, {"centre": unit_sum}))
+
+    placed = lookup(located, centres, _CELL, spread_by="node").withColumn("angle", F.expr(_angle("unit", "centre")))
+    placed = placed.withColumn("cluster", F.expr(f"2 * cell + if(2 * angle + {_ANGLE_MARGIN} < {reach}D, 1, 0)"))
+    figures = {
+        "n_parts": f"ceil(count(*) / {pack_size})",
+        "ball": "struct(min(node) AS node, sum(copies) AS copies, max(angle) AS radius, any_value(centre) AS centre)",
+    }
+    crowds = materialize(aggregate(placed.where("centre IS NOT NULL"), _CLUSTER, figures))
+    members = placed.selectExpr(*_CLUSTER, "struct(node, copies, unit) AS member")
+    with_parts = lookup(members, crowds.drop("ball"), _CLUSTER, spread_by="member.node")
+    return materialize(_deal(with_parts.fillna(1, ["n_parts"]), _CLUSTER, "member")), crowds
+
+
+def _cluster_pairs(packs: DataFrame, codes: vector_packs.Codes, tile_size: int) -> DataFrame:
+    """Each two clusters that share a filter, once, and each cluster of several vectors with itself."""
+    schema = "cluster long, dimension int, filter long"
+    postings = materialize(map_partitions(packs, partial(vector_packs.decode, codes=codes), schema))
+    shared = materialize(_count_parts(postings, _FILTER, tile_size).where("n_rows > 1").drop("n_rows"))
+    parts = materialize(_deal(lookup(postings, shared, _FILTER, "inner", spread_by="cluster"), _FILTER, "cluster"))
     # A crowded filter is joined with itself in tiles, each of which goes to a task of its own.
-    rows = parts.selectExpr(*key, "part AS row", "explode(sequence(part, n_parts - 1)) AS column", "members")
-    columns = parts.selectExpr(*key, "explode(sequence(0, part)) AS row", "part AS column", "members AS others")
-    met = rows.join(columns, [*key, "row", "column"]).selectExpr("explode(members) AS one", "others")
-    met = met.selectExpr("one", "explode(others) AS other").where("one <> other")
-    pairs = materialize(met.selectExpr("least(one, other) AS pack", "greatest(one, other) AS other_pack").distinct())
-
-    with_one = materialize(lookup(pairs, packs, ["pack"], "inner", spread_by="other_pack"))
-    with_both = lookup(with_one, packs.toDF("other_pack", "others"), ["other_pack"], "inner", spread_by="pack")
-    within = packs.where("size(members) > 1").select("members")
-    return with_both.select("members", "others").unionByName(within, allowMissingColumns=True)
-
-
-def _parts_per_filter(postings: DataFrame, part_size: int, at_least: int = 1) -> DataFrame:
-    sizes = postings.groupBy("dimension", "filter").count().where(f"count >= {at_least}")
-    return sizes.selectExpr("dimension", "filter", f"ceil(count / {part_size}) AS n_parts")
-
-
-def _split_filters(postings: DataFrame) -> DataFrame:
-    """Deal each filter's members into its `n_parts` lists, or into one where that is null."""
-    dealt = postings.fillna(1, ["n_parts"]).withColumn("part", F.expr("pmod(xxhash64(member), n_parts)"))
-    return dealt.groupBy("dimension", "filter", "n_parts", "part").agg(F.collect_list("member").alias("members"))
-
-
-def _verify(candidates: DataFrame, min_cosine: float) -> DataFrame:
-    """For each linked vector of a pair of packs: how many rows it links with there, and a node that it reaches."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            found = [
-                links
-                for one, other in zip(_unpack(batch["members"]), _unpack(batch["others"]))
-                if (links := _links(one, other, min_cosine)) is not None
-            ]
-            if found:
-                yield dict(zip(("node", "parent", "n_links"), np.concatenate(found, axis=1)))
-
-    return map_partitions(candidates, verify, "node long, parent long, n_links long")
-
-
-class _Pack:
-    def __init__(self, nodes: np.ndarray, copies: np.ndarray, components: np.ndarray):
-        self.nodes, self.copies = nodes, copies
-        self.units = unit_length(components.astype(np.float64).reshape(len(nodes), -1))
-
-
-def _unpack(packs: pa.ListArray) -> Iterator[_Pack | None]:
-    members = packs.flatten()
-    nodes, copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
-    vectors = members.field("vector")
-    components, vector_starts = vectors.flatten().to_numpy(), offsets_of(vectors.value_lengths().to_numpy())
-    starts = offsets_of(packs.value_lengths().fill_null(0).to_numpy())
-    for start, stop in zip(starts[:-1], starts[1:]):
-        own = components[vector_starts[start] : vector_starts[stop]]
-        yield _Pack(nodes[start:stop], copies[start:stop], own) if stop > start else None
-
-
-def _links(one: _Pack, other: _Pack | None, min_cosine: float) -> np.ndarray | None:
-    """Nodes, parents and link counts between two packs, or within `one`; None if nothing links."""
-    partner = other or one
-    is_link = one.units @ partner.units.T >= min_cosine
-    if other is None:
-        is_link = np.triu(is_link, 1)
-    left, right = np.nonzero(is_link)
-    if not len(left):
-        return None
-    nodes, which = np.unique(np.concatenate([one.nodes[left], partner.nodes[right]]), return_inverse=True)
-    n_links = np.bincount(which, np.concatenate([partner.copies[right], one.copies[left]])).astype(np.int64)
-    stars, parents = star_edges(one.nodes[left], partner.nodes[right]), nodes.copy()
-    parents[np.searchsorted(nodes, stars["node"])] = stars["parent"]
-    return np.stack([nodes, parents, n_links])
-
-
-def _unit_matrices(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers and unit vectors, in matrices of one dimension and bounded height."""
-    lengths = vectors.value_lengths().to_numpy()
-    for dimension in np.unique(lengths):
-        alike = np.flatnonzero(lengths == dimension)
-        for first in range(0, len(alike), _VECTORS_AT_ONCE):
-            rows = alike[first : first + _VECTORS_AT_ONCE]
-            yield rows, unit_length(vectors.take(rows).flatten().to_numpy().astype(np.float64).reshape(-1, dimension))
+    rows = parts.selectExpr(*_FILTER, "part AS row", "explode(sequence(part, n_parts - 1)) AS column", "members")
+    columns = parts.selectExpr(*_FILTER, "explode(sequence(0, part)) AS row", "part AS column", "members AS others")
+    met = (
+        rows.join(columns, [*_FILTER, "row", "column"])
+        .selectExpr("dimension", "explode(members) AS one", "others")
+        .selectExpr("dimension", "one", "explode(array_remove(others, one)) AS other")
+        .selectExpr("dimension", "least(one, other) AS cluster", "greatest(one, other) AS other")
+    )
+    with_itself = packs.where("n_parts > 1 OR size(members) > 1").selectExpr(*_CLUSTER, "cluster AS other")
+    return materialize(met.union(with_itself).distinct())
+
+
+def _with_certainty(pairs: DataFrame, crowds: DataFrame, reach: float) -> DataFrame:
+    """Add both clusters' numbers of packs and balls, and whether all of one is `certain` to link with all the other."""
+    others = crowds.selectExpr("dimension", "cluster AS other", "n_parts AS other_parts", "ball AS other_ball")
+    with_one = lookup(pairs, crowds, _CLUSTER, spread_by="other")
+    with_both = lookup(with_one, others, ["dimension", "other"], spread_by="cluster", sized_like=pairs)
+    farthest = f"{_angle('ball.centre', 'other_ball.centre')} + ball.radius + other_ball.radius"
+    without_centres = {name: F.col(name).dropFields("centre") for name in ("ball", "other_ball")}
+    judged = with_both.withColumns({"certain": F.expr(f"coalesce({farthest} < {reach}D, false)"), **without_centres})
+    return judged.fillna(1, ["n_parts", "other_parts"])
+
+
+def _certain_links(pairs: DataFrame, packs: DataFrame) -> DataFrame:
+    """Every member of a ball links with all rows of the balls that it is paired with, other than its own copies."""
+    swapped = pairs.where("cluster <> other").selectExpr("dimension", "other", "cluster", "other_ball", "ball")
+    both_ways = pairs.select(*_CLUSTER, "other", "ball", "other_ball").union(swapped)
+    figures = {"parent": "min(ball.node)", "n_rows": "sum(other_ball.copies)", "has_itself": "bool_or(cluster = other)"}
+    totals = materialize(aggregate(both_ways, _CLUSTER, figures))
+    members = lookup(packs, totals, _CLUSTER, "inner", spread_by="part").selectExpr("*", "inline(members)")
+    between_balls = pairs.selectExpr("ball.node", "other_ball.node AS parent", "0L AS n_links")
+    return members.selectExpr("node", "parent", "n_rows - if(has_itself, copies, 0) AS n_links").union(between_balls)
+
+
+def _compared_links(pairs: DataFrame, packs: DataFrame, min_cosine: float) -> DataFrame:
+    """Compare every pack of a cluster with every pack of its partner."""
+    other_part = "explode(sequence(if(cluster = other, part, 0), other_parts - 1)) AS other_part"
+    pack, other_pack = [*_CLUSTER, "part"], ["dimension", "other", "other_part"]
+    tiles = materialize(
+        pairs.selectExpr(*_CLUSTER, "explode(sequence(0, n_parts - 1)) AS part", "other", "other_parts")
+        .repartition(*pack)
+        .selectExpr(*pack, "other", other_part)
+    )
+    contents = packs.select(*pack, "members")
+    with_one = lookup(tiles, contents, pack, "inner", spread_by="other, other_part")
+    with_both = lookup(
+        with_one, contents.toDF(*other_pack, "others"), other_pack, "inner", spread_by="cluster, part", sized_like=tiles
+    )
+    sides = with_both.selectExpr("members", "if(cluster = other AND part = other_part, NULL, others) AS others")
+    verify = partial(vector_packs.verify, min_cosine=min_cosine)
+    return map_partitions(sides, verify, "node long, parent long, n_links long")
+
+
+def _count_parts(rows: DataFrame, key: Sequence[str], part_size: int) -> DataFrame:
+    return aggregate(rows, key, {"n_rows": "count(*)", "n_parts": f"ceil(count(*) / {part_size})"})
+
+
+def _deal(rows: DataFrame, key: Sequence[str], member: str) -> DataFrame:
+    """Deal each key's values of the column `member` into its `n_parts` lists of `members`."""
+    dealt = rows.withColumn("part", F.expr(f"pmod(xxhash64({member}), n_parts)"))
+    return aggregate(dealt, [*key, "n_parts", "part"], {"members": f"collect_list({member})"})
+
+
+def _angle(one: str, other: str) -> str:
+    """SQL for the angle between two unit vectors, from their chord, which stays accurate near zero."""
+    squares = f"zip_with({one}, {other}, (a, b) -> (a - b) * (a - b))"
+    return f"2 * asin(sqrt(aggregate({squares}, 0D, (so_far, square) -> so_far + square)) / 2)"

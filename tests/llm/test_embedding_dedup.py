@@ -4,6 +4,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from spindlecast.llm import embedding_dedup
 from spindlecast.llm.cap_filters import ProductCode, unit_length
 from spindlecast.llm.embedding_dedup import embedding_groups
 from spindlecast.sources.tables import small_table
@@ -37,7 +38,8 @@ def test_decoding_lists_exactly_the_filters_above_the_threshold():
 def test_links_and_groups_are_those_of_comparing_all_pairs(spark, pack_size):
     random = np.random.default_rng(1)
     lone = unit_length(random.standard_normal((100, 64)))
-    near_copies, exact_copies = turned(random, lone[[0] * 90], 0.995), lone[[1] * 30]
+    near_copies = np.concatenate([turned(random, lone[[0] * 90], cosine) for cosine in (0.999, 0.98, 0.95)])
+    exact_copies = lone[[1] * 30]
     chain = [lone[2:3]]
     for _ in range(6):
         chain.append(turned(random, chain[-1], 0.93))
@@ -50,6 +52,22 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark, pack_size):
     ]
 
 
+def test_a_large_group_of_near_copies_is_linked_with_few_comparisons(spark, monkeypatch):
+    random, n_copies, compared = np.random.default_rng(3), 6000, []
+    vectors = turned(random, unit_length(random.standard_normal((1, 64))).repeat(n_copies, axis=0), 0.999)
+    map_partitions = embedding_dedup.map_partitions
+
+    def counting(rows, compute, schema):
+        if "others" in rows.columns:
+            compared.append(rows.selectExpr("sum(size(members) * size(coalesce(others, members)))").first()[0] or 0)
+        return map_partitions(rows, compute, schema)
+
+    monkeypatch.setattr(embedding_dedup, "map_partitions", counting)
+    found = embedding_groups(table_of(spark, vectors), pack_size=32)
+    assert found.select("n_links", "component_id").distinct().collect() == [(n_copies - 1, 0)]
+    assert sum(compared) < 0.05 * n_copies**2
+
+
 def test_pairs_right_at_the_threshold_are_nearly_all_found(spark):
     random = np.random.default_rng(2)
     firsts = unit_length(random.standard_normal((1500, 64)))
