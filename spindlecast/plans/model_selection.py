@@ -117,12 +117,13 @@ def compare_learners(
     )
 
 
-def rank_inputs(tables: TrainingSet, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def rank_inputs(train: DataFrame, inputs: ChangeInputs, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Each input's share of the squared error that the forest's splits remove, and its rank by that share."""
-    importance = fit_on(tables, settings).importance
-    ranked = sorted(enumerate(tables.inputs.names, 1), key=lambda entry: (-importance[entry[1]], entry[0]))
+    with training_matrix(train, inputs.names, inputs.metrics) as matrix:
+        importance = fit_forest(matrix, settings).importance
+    ranked = sorted(enumerate(inputs.names, 1), key=lambda entry: (-importance[entry[1]], entry[0]))
     return small_table(
-        tables.train.sparkSession,
+        train.sparkSession,
         [(seq_no, name, importance[name], rank) for rank, (seq_no, name) in enumerate(ranked, 1)],
         "seq_no int, feature string, importance double, importance_rank int",
     )

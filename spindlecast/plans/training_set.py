@@ -60,14 +60,23 @@ def build_training_set(
     """
     if training.overlap(validation):
         raise ValueError(f"the training period {training} overlaps the validation period {validation}")
-    inputs, faults = ChangeInputs(input_names), fleet.faults()
-    readings = {"train": fleet.logs(inputs.metrics, training), "validation": fleet.logs(inputs.metrics, validation)}
-    panel = measured(fleet.logs((), Period.spanning(training, validation)))
+    inputs, panel = ChangeInputs(input_names), measured(fleet.logs((), Period.spanning(training, validation)))
 
     def store(split: str) -> DataFrame:
-        pairs = label_by_record(change_inputs(readings[split], inputs, panel=panel), faults)
         if split == "train":
-            pairs = drop_last_watched(pairs).where(is_trainable())
+            return write_table(training_rows(fleet, inputs, training, panel), files.join(location, split))
+        pairs = _labelled_inputs(fleet, inputs, validation, panel)
         return write_table(pairs.drop("fault_time"), files.join(location, split))
 
-    return TrainingSet(inputs, *map_in_parallel(fleet.spark, store, list(readings)))
+    return TrainingSet(inputs, *map_in_parallel(fleet.spark, store, ["train", "validation"]))
+
+
+def training_rows(
+    fleet: Fleet, inputs: ChangeInputs, period: Period = FOREST_TRAINING, panel: Panel = DISKS
+) -> DataFrame:
+    """The rows of the table `train`, for a job that validates nothing."""
+    return drop_last_watched(_labelled_inputs(fleet, inputs, period, panel)).where(is_trainable()).drop("fault_time")
+
+
+def _labelled_inputs(fleet: Fleet, inputs: ChangeInputs, period: Period, panel: Panel) -> DataFrame:
+    return label_by_record(change_inputs(fleet.logs(inputs.metrics, period), inputs, panel=panel), fleet.faults())

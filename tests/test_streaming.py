@@ -13,7 +13,7 @@ from spindlecast.sources.feed import DailyFeed
 from spindlecast.sources.fleet import DAILY, Fleet
 from spindlecast.sources.tables import SnapshotTable
 from spindlecast.streaming import ingest, lookback, trailing
-from tests.rows import day, readings, rows_of, values_of
+from tests.rows import day, readings, rows_of
 
 METRICS = ["smart_5raw", "smart_188raw"]
 FIRST_DAY = day("09-01")
