@@ -1,5 +1,6 @@
 """Prepare text for training language models: extract, identify, filter, score, deduplicate, tokenize and pack.
 
 Operators take and return DataFrames. They read only the columns that they name, so other columns never clash with
-their own. A null text counts as an empty one. Nothing else in the library depends on this package.
+their own. Texts are processed whole, a null text counts as an empty one, and an empty table gives an empty result.
+Nothing else in the library depends on this package.
 """

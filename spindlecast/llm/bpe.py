@@ -133,8 +133,8 @@ def _check_supported(spec: dict) -> None:
 def encode_documents(docs: DataFrame, codec: BytePairCodec, with_decoded: bool = False) -> DataFrame:
     """For each row of `docs` (doc_id, text): doc_id, `ids`, and on request `decoded`, the text that the ids give back.
 
-    Null and empty texts have no ids. Rows are encoded one by one without a shuffle, so null and repeated ids pass
-    through.
+    Null and empty texts have no ids, and long ones are never truncated. Rows are encoded one by one without a shuffle,
+    so null and repeated ids pass through. Other columns are ignored, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 

@@ -33,13 +33,13 @@ def star_edges(ends: np.ndarray, other_ends: np.ndarray) -> Columns:
 def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """For edges (`node`, `parent`) in any direction, each `node` with the smallest that it reaches, `component_id`.
 
-    A component's smallest node is not listed itself. Each round contracts blocks of edges to stars, hooks a node's
+    A component's smallest node is not listed itself. Each pass shrinks blocks of edges to stars, hooks a node's
     other parents to its smallest, and moves every edge on to its grandparent, so long chains halve. Neighbours are
-    only ever aggregated or joined with salt, never gathered, and every round is stored.
+    only ever aggregated or joined with salt, never gathered, and every pass is stored.
     """
     edges = materialize(edges)
     while True:
-        stars = materialize(_contract(edges, edges_per_task))
+        stars = materialize(_shrink_blocks(edges, edges_per_task))
         roles = stars.selectExpr("inline(array(struct(node, parent), struct(parent AS node, NULL AS parent)))")
         children = materialize(
             roles.groupBy("node")
@@ -56,12 +56,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
         edges = materialize(jumped.selectExpr("node", "coalesce(lowest, parent) AS parent").distinct())
 
 
-def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
+def _shrink_blocks(edges: DataFrame, edges_per_task: int) -> DataFrame:
     def stars_of(block: list[pa.RecordBatch]) -> Columns:
         table = pa.Table.from_batches(block)
         return star_edges(table["node"].to_numpy(), table["parent"].to_numpy())
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         block = []
         for batch in batches:
             block.append(batch)
@@ -71,4 +71,4 @@ def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
         if block:
             yield stars_of(block)
 
-    return map_partitions(edges.coalesce(max(1, math.ceil(edges.count() / edges_per_task))), contract, EDGES)
+    return map_partitions(edges.coalesce(max(1, math.ceil(edges.count() / edges_per_task))), shrink, EDGES)

@@ -42,7 +42,8 @@ def embedding_groups(
     the smallest vec_id reachable over links, and `kept` marks that row.
 
     Vectors that are null, empty or zero, or hold a null or a non-finite number, link with nothing, nor do rows without
-    an id. Vectors of different lengths do not link. Repeated rows are copies of each other.
+    an id. Vectors of different lengths do not link. Repeated rows are copies of each other. Other columns are
+    ignored, and no rows give no rows.
     """
     if not 0 < min_cosine <= 1 or not 0 < recall < 1:
         raise ValueError("the cosine must be above 0 and at most 1, and the recall between 0 and 1")

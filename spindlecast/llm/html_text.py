@@ -34,7 +34,8 @@ def extract_main_text(
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by an empty
     line. Null html, and a page with nothing but menus and the like, give an empty text. Pages are read one by one and
-    whole, without a shuffle, so null and repeated ids and urls pass through.
+    whole, without a shuffle, so null and repeated ids and urls pass through. Equally dense stretches are all kept.
+    Other columns are ignored, and no rows give no rows.
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:

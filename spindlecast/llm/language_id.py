@@ -104,7 +104,7 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
 
     A page without html or letters has no `text_lang` and is judged by the rest. Null urls share the empty host, and a
     declaration that the model does not know says nothing. Ties go to the first language in alphabetical order.
-    Repeated rows each get a result row, and no rows give no rows.
+    Long pages are read whole, null and repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
     languages = model.languages
     evidence = materialize(_read_pages(pages, model).withColumn("by_text", _normalized(F.col("log_likelihoods"))))

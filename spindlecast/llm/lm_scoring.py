@@ -52,7 +52,8 @@ def cross_entropy_difference(
     probability, so being in the target earns a document next to nothing.
 
     A null `in_target` is false. Null and empty texts consist of their end alone, and null and repeated ids pass
-    through. Without target documents, the target model is uniform.
+    through. Long texts count whole, and repeated ones each time. Without target documents, the target model is uniform.
+    Other columns are ignored, and no rows give no rows.
     """
     if not 1 <= order <= _HIGHEST_ORDER or not 0 <= interpolation < 1:
         raise ValueError(f"the order must be from 1 to {_HIGHEST_ORDER}, and the interpolation from 0 to below 1")

@@ -39,7 +39,8 @@ def cut_documents(docs: DataFrame, codec: BytePairCodec, window: int = WINDOW, e
     """Encode each row of `docs` (doc_id, text), append `end_id`, and cut the ids into whole windows and a rest.
 
     A piece has doc_id, start, length, doc_tokens and `ids`, as little-endian unsigned 32-bit numbers. A null or empty
-    text is one piece of just `end_id`. Rows with null or repeated ids are cut like any other.
+    text is one piece of just `end_id`. Rows with null or repeated ids are cut like any other. Other columns are
+    ignored, and no rows give no pieces.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 

@@ -87,7 +87,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: f
     A document of under 20 words, or with over 30% of them in repeated passages, is `base_failed` and never kept. Any
     other is kept if `quality`, its posterior, is at least `min_quality`. `objections` names the rules against it.
 
-    A null text has no words. Rows are judged one by one, so null and repeated ids pass through. No rows give no rows.
+    Null and empty texts have no words, and long ones are read whole. Tied votes give a quality of 0.5. Rows are judged
+    one by one, so null and repeated ids pass through. Other columns are ignored, and no rows give no rows.
     """
     signals = materialize(docs.select("doc_id", text_signals(F.col("text"))))
     objections = F.array(*(F.when(F.col("votes")[i] < 0, rule.name) for i, rule in enumerate(rules)))
@@ -109,13 +110,13 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality
 
 
 def fit_label_model(
-    signals: DataFrame, rules: Sequence[Rule] = RULES, max_rounds: int = 50, tolerance: float = 1e-3
+    signals: DataFrame, rules: Sequence[Rule] = RULES, max_steps: int = 50, tolerance: float = 1e-3
 ) -> LabelModel:
     """Expectation-maximisation over all documents, which are first counted by their pattern of votes."""
     patterns = materialize(signals.groupBy(_votes(rules).alias("votes")).count().repartition(1))
     votes = patterns.select("*", F.posexplode("votes").alias("rule", "vote"))
     model = LabelModel(rules, [_ASSUMED_ACCURACY] * len(rules))
-    for _ in range(max_rounds):
+    for _ in range(max_steps):
         expected = votes.withColumn("good", model.posterior()).groupBy("rule")
         totals = expected.agg(
             F.expr("sum(count * abs(vote) * if(vote > 0, good, 1 - good)) AS right_votes"),

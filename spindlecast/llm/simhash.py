@@ -40,6 +40,7 @@ def simhash_groups(
 
     Null, empty and blank texts have fingerprint zero and link like any other. Repeated rows each get a result row. A
     row without an id joins the group of an equal fingerprint, has a null group otherwise, and is never `kept`.
+    Texts of any length are read whole, a tied bit is 0, other columns are ignored, and no rows give no rows.
     """
     if shingle_words < 1 or not 0 <= max_distance < _BYTES:
         raise ValueError(f"shingles need a word, and the distance must be from 0 to {_BYTES - 1}")

@@ -74,8 +74,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row of `docs` (doc_id, text, lang): doc_id, `score` from 0 to 1, `threshold` and `flagged`.
 
-    Null and empty texts are scored too. A null or unknown language has the default threshold. Rows are scored one by
-    one without a shuffle, so null and repeated ids pass through.
+    Null and empty texts are scored too, and long ones whole. A score equal to its threshold is flagged, and a null or
+    unknown language has the default one. Rows are scored one by one without a shuffle, so null and repeated ids pass
+    through. Other columns are ignored, and no rows give no rows.
     """
     score = _score(docs.sparkSession, model.network)
     scored = docs.select("doc_id", score.alias("score"), _threshold(model).alias("threshold"))

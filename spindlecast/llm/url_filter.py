@@ -45,7 +45,7 @@ def filter_urls(
     blocked_words: Sequence[str] = (),
     min_distrust: float = 0.01,
     damping: float = 0.85,
-    rounds: int = 20,
+    steps: int = 20,
 ) -> DataFrame:
     """For each row of `pages` (page_id, url, html): page_id, host, path, rule, verdict, trust and distrust.
 
@@ -55,8 +55,8 @@ def filter_urls(
     A host is a blocked seed if rules block most of its pages or its name has one of `blocked_words`, and else a trusted
     seed if rules allow most of them. Links within a host, in comments or scripts, or marked nofollow do not count.
 
-    A null url has an empty host, which is outside the graph and allowed. Null html has no links. Repeated rows each
-    get a result row, and no rows give no rows.
+    A null url has an empty host, which is outside the graph and allowed. Null html has no links, and long html is
+    read whole. Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
     located = pages.select("page_id", "html", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     ruled = materialize(
@@ -64,7 +64,7 @@ def filter_urls(
     )
     on_hosts = ruled.where("host <> ''")
     edges = on_hosts.select(F.col("host").alias("source"), F.explode("links").alias("target"))
-    scores = materialize(propagate(edges, _seeds(on_hosts, blocked_words), damping, rounds))
+    scores = materialize(propagate(edges, _seeds(on_hosts, blocked_words), damping, steps))
     scored = lookup(ruled, scores, ["host"], spread_by="page_id").fillna(0.0, ["trust", "distrust"])
     suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("rule.verdict", F.when(suspect, BLOCK).otherwise(ALLOW))
@@ -73,11 +73,11 @@ def filter_urls(
     )
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 20) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20) -> DataFrame:
     """host, trust and distrust for every host that `seeds` (host, trusted) reach over `edges` (source, target).
 
     Every seed brings a mass of 1, so a score means the same in a graph of any size. A host keeps `1 - damping` of what
-    reaches it and passes the rest on in equal shares, `rounds` times. Repeated edges and loops are ignored.
+    reaches it and passes the rest on in equal shares, `steps` times. Repeated edges and loops are ignored.
     """
     both_ways = (
         "inline(array(struct(true AS trusted, source AS host, target AS receiver),"
@@ -87,7 +87,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds:
     arcs = materialize(edges.select("source", "target").where("source <> target").distinct().selectExpr(both_ways))
     degrees = materialize(arcs.groupBy(*sender).agg(F.count("*").alias("degree")))
     waves = [materialize(seeds.select(*sender).dropna().distinct().withColumn("mass", F.lit(1 - damping)))]
-    for _ in range(rounds):
+    for _ in range(steps):
         share = (F.col("mass") * damping / F.col("degree")).alias("share")
         shares = materialize(waves[-1].join(degrees, sender).select(*sender, share))
         if shares.isEmpty():

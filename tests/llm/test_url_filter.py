@@ -51,7 +51,7 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
 
 
 def test_scores_are_those_of_a_dense_power_iteration(spark, both_plans):
-    rng, n_hosts, rounds = random.Random(0), 20, 3
+    rng, n_hosts, steps = random.Random(0), 20, 3
     edges = [(rng.randrange(n_hosts), rng.choice([0, rng.randrange(n_hosts)])) for _ in range(70)]
     linked = np.zeros((n_hosts, n_hosts))
     linked[tuple(zip(*edges))] = 1
@@ -59,13 +59,13 @@ def test_scores_are_those_of_a_dense_power_iteration(spark, both_plans):
 
     def page_rank(matrix: np.ndarray, seeds: list[int]) -> np.ndarray:
         rank = restart = 0.15 * np.isin(np.arange(n_hosts), seeds)
-        for _ in range(rounds):
+        for _ in range(steps):
             rank = restart + 0.85 * rank @ (matrix / matrix.sum(axis=1, keepdims=True).clip(min=1))
         return rank
 
     seeds = small_table(spark, [(1, True), (2, True), (0, False)], "host int, trusted boolean")
     found = np.zeros((2, n_hosts))
-    for host, *scores in propagate(small_table(spark, edges, "source int, target int"), seeds, rounds=rounds).collect():
+    for host, *scores in propagate(small_table(spark, edges, "source int, target int"), seeds, steps=steps).collect():
         found[:, host] = scores
     assert found == pytest.approx(np.array([page_rank(linked, [1, 2]), page_rank(linked.T, [0])]))
 
