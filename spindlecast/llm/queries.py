@@ -16,6 +16,7 @@ from spindlecast.llm import (
     url_filter,
 )
 from spindlecast.llm.joins import join_to_texts
+from spindlecast.llm.tasks import tune_for_texts
 from spindlecast.llm.url_filter import ALLOW, BLOCK, UrlRule
 from spindlecast.sources import files
 
@@ -36,6 +37,8 @@ HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Open one of the folder's tables, and adapt the session to texts for all later work."""
+    tune_for_texts(spark)
     return spark.read.parquet(files.join(folder, f"{name}.parquet"))
 
 

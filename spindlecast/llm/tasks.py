@@ -20,6 +20,7 @@ Columns = Mapping[str, object]
 
 # Working arrays are some tens of times as large as the text that they describe.
 _SLICE_BYTES = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped_to: set[str] = set()
 
@@ -39,18 +40,24 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
+def tune_for_texts(spark: SparkSession) -> None:
+    """Have the session send Python no larger batches than are worked on at once, unless it sets their size itself."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _SLICE_BYTES)
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column as tasks need it: null becomes empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of a few megabytes each. A longer text is a run of its own."""
+    """Runs of whole texts that each end with the text that takes them past a few megabytes."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(ends):
         limit = (ends[start - 1] if start else 0) + _SLICE_BYTES
-        stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
+        stop = min(int(np.searchsorted(ends, limit)) + 1, len(ends))
         yield slice(start, stop)
         start = stop
 
