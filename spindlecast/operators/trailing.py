@@ -70,7 +70,7 @@ class _Source:
     """How to aggregate metric `{x}` `{over}` a frame of one kind of row.
 
     `items` lists the frame's rows, and the last two fields give, for `one` of those, the sum of its values' distances
-    from `{low}` and the sum of their squares.
+    from `{origin}` and the sum of their squares.
     """
 
     count: str
@@ -88,8 +88,8 @@ _ROWS = _Source(
     min="min({x}) {over}",
     max="max({x}) {over}",
     items="collect_list({x}) {over}",
-    distances="(one - {low})",
-    squares="(one - {low}) * (one - {low})",
+    distances="(one - {origin})",
+    squares="(one - {origin}) * (one - {origin})",
 )
 _DIGESTS = _Source(
     count="coalesce(sum({x}.n) {over}, 0)",
@@ -97,8 +97,8 @@ _DIGESTS = _Source(
     min="min({x}.low) {over}",
     max="max({x}.high) {over}",
     items="collect_list(if({x}.n > 0, {x}, NULL)) {over}",
-    distances="one.n * (one.low - {low} + one.excess)",
-    squares="one.n * (pow(one.low - {low} + one.excess, 2) + one.variance)",
+    distances="one.n * (one.low - {origin} + one.excess)",
+    squares="one.n * (pow(one.low - {origin} + one.excess, 2) + one.variance)",
 )
 
 
@@ -112,29 +112,40 @@ def _slide(rows: DataFrame, keep: Sequence[str], stats: Sequence[Trailing], sour
     Spark aggregates a sliding frame afresh for every day, so overlapping windows would read the same days again and
     again. A metric's windows are instead cut into stretches that don't overlap, and put together from those. Counts
     are differences of running counts, which is cheaper still; sums are not, as one huge value would then spoil all
-    later ones. Spreads are measured from the window's own minimum, so the level of a counter costs them no digits.
+    later ones. Spreads are measured from the minimum of the nearest stretch that has values. That lies in every window
+    with any, so the level of a counter costs them no digits.
     """
-    parts: dict[str, str] = {}
-    lows: dict[str, str] = {}
+    parts, origins, totals = {}, {}, {}
+
+    def shared(stage: dict[str, str], sql: str) -> str:
+        """The name of a column that `stage` computes once for all formulas."""
+        return stage.setdefault(sql, f"_part_{len(parts) + len(origins) + len(totals)}")
 
     def part(template: str, metric: str, farthest: int | str, nearest: int) -> str:
         frame = f"RANGE BETWEEN {farthest} PRECEDING AND {nearest} PRECEDING"
-        return parts.setdefault(template.format(x=metric, over=_over(panel, frame)), f"_part_{len(parts)}")
+        return shared(parts, template.format(x=metric, over=_over(panel, frame)))
 
     def stretches(template: str, stat: Trailing, shared_with: Collection[str]) -> list[str]:
         ends = sorted({s.days for s in stats if s.metric == stat.metric and s.statistic in shared_with})
         return [part(template, stat.metric, far, near + 1) for near, far in pairwise([0, *ends]) if far <= stat.days]
 
     def spread(stat: Trailing, count: str) -> str:
-        items = f"concat({listed(stretches(source.items, stat, _SPREADS))})"
-        low = lows.setdefault(f"least({listed(stretches(source.min, stat, _SPREADS))}, NULL)", f"_low_{len(lows)}")
-        distances, squares = (
-            f"aggregate({items}, 0D, (so_far, one) -> so_far + {term.format(low=low)})"
-            for term in (source.distances, source.squares)
-        )
+        longest = replace(stat, days=max(other.days for other in stats))
+        origin = shared(origins, f"coalesce({listed(stretches(source.min, longest, _SPREADS))})")
+        items, lows, highs = (stretches(sql, stat, _SPREADS) for sql in (source.items, source.min, source.max))
+
+        def total(term: str) -> str:
+            add = f"(so_far, one) -> so_far + {term.format(origin=origin)}"
+            by_stretch = (
+                f"if({low} = {origin} AND {high} = {origin}, 0D, aggregate({values}, 0D, {add}))"
+                for values, low, high in zip(items, lows, highs)
+            )
+            return f"({' + '.join(shared(totals, sql) for sql in by_stretch)})"
+
+        distances = total(source.distances)
         if stat.statistic == "excess":
-            return f"try_divide({distances}, {count})"
-        return f"if({count} > 1, sqrt(({squares} - pow({distances}, 2) / {count}) / ({count} - 1)), NULL)"
+            return f"{origin} - least({listed(lows)}, NULL) + try_divide({distances}, {count})"
+        return f"if({count} > 1, sqrt(({total(source.squares)} - pow({distances}, 2) / {count}) / ({count} - 1)), NULL)"
 
     def formula(stat: Trailing) -> str:
         if stat.statistic == "max":
@@ -152,10 +163,9 @@ def _slide(rows: DataFrame, keep: Sequence[str], stats: Sequence[Trailing], sour
         return f"if({so_far} > {too_old}, {value}, NULL)"
 
     formulas = {stat.name: formula(stat) for stat in stats}
-    slid = rows.selectExpr(*keep, *named({name: window for window, name in parts.items()}))
-    if lows:
-        slid = slid.selectExpr("*", *named({name: low for low, name in lows.items()}))
-    return slid.selectExpr(*keep, *named(formulas))
+    for stage in filter(None, (parts, origins, totals)):
+        rows = rows.selectExpr("*", *(f"{sql} AS {name}" for sql, name in stage.items()))
+    return rows.selectExpr(*keep, *named(formulas))
 
 
 def metrics_of(stats: Iterable[Trailing]) -> list[str]:
