@@ -131,12 +131,14 @@ class DatedTable:
     def _publish_date(self, name: str, no_rows: DataFrame) -> None:
         """Put a date's staged files in place of its stored ones. This can be stopped anywhere and done again."""
         staged, stored = files.join(self._staging, name), self._folder(name)
-        if not files.exists(self.spark, files.join(staged, _EMPTIED)):
+        waiting = files.data_files(self.spark, staged)
+        if waiting and not files.exists(self.spark, files.join(staged, _EMPTIED)):
             if not files.exists(self.spark, stored):
-                return files.move(self.spark, [name], self._staging, self.location)
+                files.move(self.spark, [name], self._staging, self.location)
+                return
             no_rows.write.parquet(stored, mode="overwrite")
             files.write_text(self.spark, files.join(staged, _EMPTIED), "")
-        files.move(self.spark, files.data_files(self.spark, staged), staged, stored)
+        files.move(self.spark, waiting, staged, stored)
 
     @property
     def _staging(self) -> str:

@@ -83,6 +83,15 @@ def test_a_merge_publishes_the_very_files_that_it_staged_and_leaves_no_copy(spar
     assert values_of(table.read(), "x") == [10, 20, 30, 40]
 
 
+def test_what_is_left_of_a_finished_merge_never_empties_a_day(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path))
+    table.write(series(spark, THREE_DAYS))
+    table.upsert(series(spark, [("01-01", 10)]), ["row_id"])
+    (tmp_path / "_merge" / "dt=2018-01-02").mkdir()
+    table.finish_merge()
+    assert values_of(table.read(), "x") == [10, 2, 3]
+
+
 def test_a_failed_write_leaves_the_last_snapshot_readable(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
