@@ -1,4 +1,7 @@
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from spindlecast.llm import queries
@@ -32,3 +35,17 @@ def test_stages_take_odd_rows_and_hand_on_their_columns(spark, tiny_folder, n_ro
     assert docs.count() == len(ids_of(docs)) >= n_rows // 3
     pieces = corpus_pipeline.pack(spark, docs, tiny_folder)
     assert rows_of(pieces.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
+
+
+@pytest.mark.parametrize("query", [queries.quality_verdicts, queries.url_verdicts])
+def test_the_sql_only_operators_start_no_python_in_any_step(spark, tiny_folder, monkeypatch, capsys, query):
+    write = DataFrameWriter.parquet
+
+    def explained(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    materialize(query(spark, tiny_folder))
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") > 2 and not re.search("Python|Pandas|Arrow|RDD|Cartesian", plans)
