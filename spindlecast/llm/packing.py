@@ -1,21 +1,22 @@
 """Pack tokenized documents into training sequences with little padding.
 
-Documents are cut only where they exceed the window. The pieces' lengths are counted, `packing_plan` turns that
-histogram into recipes by non-negative least squares, and each piece takes the place that its rank among the pieces
-of its size points to.
+Documents are cut where they exceed the window. The pieces' lengths are counted, `packing_plan` turns that histogram
+into recipes by non-negative least squares, and each piece takes the place that its rank among the pieces of its size
+points to. Where lengths do not complement each other, as among many copies of one text, some pieces are cut once more.
 """
 
 import math
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlecast.llm.bpe import BytePairCodec
-from spindlecast.llm.packing_plan import Recipe, plan_windows
+from spindlecast.llm.packing_plan import Recipe, count_windows, find_misfits, plan_windows
 from spindlecast.llm.tasks import Columns, ids_and_texts, map_texts
 from spindlecast.llm.words import IdLists, offsets_of, ranges
 from spindlecast.operators.ranking import sum_before
@@ -35,6 +36,39 @@ _RANKING_GROUPS = 8192
 _SLOT_COLUMNS = ("size", "first_rank", "end_rank", "per_sequence", "first_sequence")
 
 
+class _Plan(NamedTuple):
+    """Stored rows of `piece` and `size`, their number by size, and the recipes that use them up."""
+
+    sized: DataFrame
+    histogram: np.ndarray
+    recipes: list[Recipe]
+
+
+def pack_documents(
+    docs: DataFrame,
+    codec: BytePairCodec,
+    window: int = WINDOW,
+    max_padding: float = 0.01,
+    content: Column | str = "ids",
+) -> DataFrame:
+    """The pieces of `cut_documents`, placed as by `place_pieces`. Both say what they do with odd rows.
+
+    If whole pieces leave more than the share `max_padding` of the windows empty, the documents are encoded again,
+    pieces that fit badly are cut in two, and the plan with fewer windows is taken; a share of 1 rules that out.
+    `content` is what a piece keeps of its `ids`. With a digest there, the ids are neither stored nor shuffled.
+    """
+
+    def plan_for(pieces: DataFrame) -> _Plan:
+        return _plan(pieces.select("doc_id", "start", "length", content, "doc_tokens"), window)
+
+    whole = cut_documents(docs, codec, window)
+    plan = plan_for(whole)
+    if (misfits := find_misfits(plan.recipes, len(plan.histogram) - 1, max_padding)).any():
+        with_cuts = plan_for(_cut_misfits(whole, misfits, plan.histogram, window))
+        plan = min(plan, with_cuts, key=lambda one: count_windows(one.recipes))
+    return _place(plan)
+
+
 def cut_documents(docs: DataFrame, codec: BytePairCodec, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Encode each row of `docs` (doc_id, text), append `end_id`, and cut the ids into whole windows and a rest.
 
@@ -69,24 +103,7 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     Other columns travel with their piece. Equal pieces each get a place, the result does not depend on how the input
     is partitioned, and no pieces give no rows. A length that is null or not from 1 to `window` is an error.
     """
-    spark, step = pieces.sparkSession, math.ceil(window / _MOST_SIZES)
-    capacity = window // step
-    size = f"if(length BETWEEN 1 AND {window}, int(least(ceil(length / {step}), {capacity})), 0) AS size"
-    sized = materialize(pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS piece", size))
-    histogram = np.zeros(capacity + 1, np.int64)
-    for row in sized.groupBy("size").count().collect():
-        histogram[row["size"]] = row["count"]
-    if histogram[0]:
-        raise ValueError(f"{histogram[0]} pieces have no length from 1 to {window}")
-    slots = F.broadcast(_slots(spark, plan_windows(histogram)))
-    placed = (
-        _with_rank_in_size(sized, histogram)
-        .join(slots, "size")
-        .where("rank >= first_rank AND rank < end_rank")
-        .selectExpr("piece", "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id")
-    )
-    offset = sum_before("piece.length", ["sequence_id"], "piece.length DESC, piece.doc_id, piece.start")
-    return placed.selectExpr("piece.*", "sequence_id", f"{offset} AS offset")
+    return _place(_plan(pieces, window))
 
 
 def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -99,10 +116,67 @@ def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0)
     return sequences.withColumns(columns).drop("pieces")
 
 
+def _step(window: int) -> int:
+    return math.ceil(window / _MOST_SIZES)
+
+
+def _size(window: int) -> str:
+    """SQL for `length` in steps, rounded up; 0 if it fits no window."""
+    step = _step(window)
+    return f"if(length BETWEEN 1 AND {window}, int(least(ceil(length / {step}), {window // step})), 0)"
+
+
+def _by_size(values: np.ndarray) -> str:
+    """SQL for the entry of `values` at the row's `size`."""
+    return f"array({', '.join(map(str, values))})[size]"
+
+
+def _plan(pieces: DataFrame, window: int) -> _Plan:
+    unplaced = pieces.drop("sequence_id", "offset")
+    sized = materialize(unplaced.selectExpr("struct(*) AS piece", f"{_size(window)} AS size"))
+    histogram = np.zeros(window // _step(window) + 1, np.int64)
+    for row in sized.groupBy("size").count().collect():
+        histogram[row["size"]] = row["count"]
+    if histogram[0]:
+        raise ValueError(f"{histogram[0]} pieces have no length from 1 to {window}")
+    return _Plan(sized, histogram, plan_windows(histogram))
+
+
+def _cut_misfits(pieces: DataFrame, misfits: np.ndarray, histogram: np.ndarray, window: int) -> DataFrame:
+    """Cut pieces where a window would end if each size's `misfits` lay end to end.
+
+    A hash stands in for a piece's turn in that line, so the ids need no shuffle.
+    """
+    step, capacity = _step(window), len(histogram) - 1
+    turn = f"pmod(xxhash64(start, doc_id), {_by_size(histogram.clip(min=1))})"
+    room = f"({capacity} - turn * size % {capacity}) * {step}"
+    parts = "array(struct(0L AS skipped, head AS taken), struct(head AS skipped, length - head AS taken))"
+    ids = f"substring(ids, int({_ID_BYTES} * skipped + 1), int({_ID_BYTES} * taken))"
+    return (
+        pieces.selectExpr("*", f"{_size(window)} AS size")
+        .selectExpr("*", f"{turn} AS turn")
+        .selectExpr("*", f"if(turn < {_by_size(misfits)}, least({room}, length), length) AS head")
+        .selectExpr("*", f"inline({parts})")
+        .where("taken > 0")
+        .selectExpr("doc_id", "start + skipped AS start", "taken AS length", "doc_tokens", f"{ids} AS ids")
+    )
+
+
+def _place(plan: _Plan) -> DataFrame:
+    placed = (
+        _with_rank_in_size(plan.sized, plan.histogram)
+        .join(F.broadcast(_slots(plan.sized.sparkSession, plan.recipes)), "size")
+        .where("rank >= first_rank AND rank < end_rank")
+        .selectExpr("piece", "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id")
+    )
+    offset = sum_before("piece.length", ["sequence_id"], "piece.length DESC, piece.doc_id, piece.start")
+    return placed.selectExpr("piece.*", "sequence_id", f"{offset} AS offset")
+
+
 def _with_rank_in_size(sized: DataFrame, histogram: np.ndarray) -> DataFrame:
     """Number each size's pieces from 0: within salted groups, each of which starts where those before it end."""
     n_salts = np.ceil(histogram * min(1.0, _RANKING_GROUPS / max(histogram.sum(), 1))).clip(min=1).astype(int)
-    salt = f"pmod(xxhash64(piece.doc_id, piece.start), array({', '.join(map(str, n_salts))})[size]) AS salt"
+    salt = f"pmod(xxhash64(piece.doc_id, piece.start), {_by_size(n_salts)}) AS salt"
     salted = sized.selectExpr("*", salt)
     groups = salted.groupBy("size", "salt").count().toArrow().sort_by([("size", "ascending"), ("salt", "ascending")])
     group_start = offsets_of(groups["count"].to_numpy())[:-1] - offsets_of(histogram)[groups["size"].to_numpy()]

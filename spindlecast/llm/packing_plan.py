@@ -4,6 +4,7 @@ The work depends on the window's size and not on the number of pieces.
 """
 
 from collections import Counter
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,22 @@ def plan_windows(histogram: np.ndarray) -> list[Recipe]:
     return recipes + pack_greedily(residual)
 
 
+def count_windows(recipes: Sequence[Recipe]) -> int:
+    return sum(recipe.repeats for recipe in recipes)
+
+
+def find_misfits(recipes: Sequence[Recipe], capacity: int, max_padding: float) -> np.ndarray:
+    """The histogram of the pieces in windows with over `max_padding`; zero if the plan as a whole is within it."""
+    misfits = np.zeros(capacity + 1, np.int64)
+    content = sum(sum(sizes) * repeats for sizes, repeats in recipes)
+    least_fill = (1 - max_padding) * capacity
+    if (count_windows(recipes) - 1) * least_fill >= content:
+        for sizes, repeats in recipes:
+            if sum(sizes) < least_fill:
+                np.add.at(misfits, list(sizes), repeats)
+    return misfits
+
+
 def solve_recipes(histogram: np.ndarray) -> tuple[list[Recipe], np.ndarray]:
     """Full windows whose repeat counts are the rounded least-squares solution, and the histogram of what is left."""
     combinations = filling_combinations(len(histogram) - 1)

@@ -111,7 +111,4 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Each piece's place, with a checksum standing in for its ids so that those need not be shuffled."""
-    pieces = packing.cut_documents(docs, bpe.BytePairCodec())
-    return packing.place_pieces(
-        pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    )
+    return packing.pack_documents(docs, bpe.BytePairCodec(), content=F.crc32("ids").alias("ids_crc32"))

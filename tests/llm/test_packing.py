@@ -11,8 +11,15 @@ from tokenizers import Tokenizer
 
 from spindlecast.llm import queries
 from spindlecast.llm.bpe import DEFAULT_VOCABULARY, BytePairCodec
-from spindlecast.llm.packing import assemble_sequences, cut_documents, place_pieces
-from spindlecast.llm.packing_plan import filling_combinations, nonnegative_least_squares, plan_windows, solve_recipes
+from spindlecast.llm.packing import assemble_sequences, cut_documents, pack_documents, place_pieces
+from spindlecast.llm.packing_plan import (
+    Recipe,
+    filling_combinations,
+    find_misfits,
+    nonnegative_least_squares,
+    plan_windows,
+    solve_recipes,
+)
 from spindlecast.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashing
 from tests.rows import rows_of
@@ -82,6 +89,36 @@ def test_a_corpus_is_packed_without_gaps_and_with_under_one_percent_of_padding(s
     assert fills.max() <= 2048 and fills.mean() > 0.99 * 2048
 
 
+def test_misfits_are_named_only_where_cutting_could_save_windows():
+    full, loose = Recipe((5, 5), 1000), Recipe((4, 4), 100)
+    assert find_misfits([full, loose], 10, max_padding=0.01).tolist() == [0, 0, 0, 0, 200, 0, 0, 0, 0, 0, 0]
+    assert not find_misfits([full, loose], 10, max_padding=0.02).any()
+    assert not find_misfits([Recipe((6,), 2)], 10, max_padding=0).any()
+    assert not find_misfits([], 10, max_padding=0).any()
+
+
+@pytest.mark.parametrize("share_of_window", [0.37, 0.55, 0.9])
+def test_copies_of_a_text_that_fits_badly_are_cut_to_fill_their_windows(spark, share_of_window):
+    texts = [prose(5, 120)] * 3000 + [None, "one"]
+    by_text = dict(zip(texts[-3:], library_ids(texts[-3:])))
+    window = round(len(by_text[texts[0]]) / share_of_window)
+    pieces = sorted(pack_documents(documents(spark, texts), BytePairCodec(), window).collect())
+    rebuilt, fills = [[] for _ in texts], Counter()
+    for piece in pieces:
+        assert (piece.start, 4 * piece.length) == (len(rebuilt[piece.doc_id]), len(piece.ids))
+        rebuilt[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+        fills[piece.sequence_id] += piece.length
+    assert rebuilt == [by_text[text] for text in texts] and len(pieces) < 2 * len(texts)
+    assert max(fills.values()) <= window and fills.total() > 0.97 * window * len(fills)
+
+
+def test_documents_stay_whole_where_any_padding_is_allowed(spark):
+    text = prose(5, 20)
+    window = len(library_ids([text])[0]) * 3 // 2
+    placed = pack_documents(documents(spark, [text] * 30), BytePairCodec(), window, max_padding=1)
+    assert rows_of(placed, "start", "offset") == [(0, 0)] * 30
+
+
 def test_equal_and_nameless_pieces_each_get_a_place_however_they_are_partitioned(spark):
     pieces = small_table(spark, [(1, 0, 5)] * 30 + [(None, 0, 3)] * 9 + [(2, None, 10)], PIECES)
     extended = with_clashing(pieces, "size", "rank", "piece", "sequence_id")
