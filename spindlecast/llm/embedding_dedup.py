@@ -85,9 +85,11 @@ def _packs_and_crowds(
 ) -> tuple[DataFrame, DataFrame]:
     """The packs of all clusters, and a row for each cluster of a cell that overfills a pack.
 
-    Such a cell is two clusters: the ball of vectors within half of `reach` from its centre, and the rest.
+    Such a cell is two clusters: the ball of vectors within half of `reach` from its centre, and the rest. Packs hold
+    the vectors in the precision that they came in, which is usually half the bytes of their directions.
     """
-    schema = "node long, copies long, unit array<double>, dimension int, cell long"
+    vector_type = vectors.schema["vector"].dataType.simpleString()
+    schema = f"node long, copies long, vector {vector_type}, unit array<double>, dimension int, cell long"
     located = materialize(map_partitions(vectors.drop(*_VECTOR), partial(vector_packs.locate, codes=codes), schema))
     crowded = materialize(_count_parts(located, _CELL, pack_size).where("n_parts > 1").select(*_CELL))
     along_axes = lookup(located, crowded, _CELL, "left_semi", spread_by="node").select(*_CELL, F.posexplode("unit"))
@@ -102,7 +104,7 @@ def _packs_and_crowds(
         "ball": "struct(min(node) AS node, sum(copies) AS copies, max(angle) AS radius, any_value(centre) AS centre)",
     }
     crowds = materialize(aggregate(placed.where("centre IS NOT NULL"), _CLUSTER, figures))
-    members = placed.selectExpr(*_CLUSTER, "struct(node, copies, unit) AS member")
+    members = placed.selectExpr(*_CLUSTER, "struct(node, copies, vector) AS member")
     with_parts = lookup(members, crowds.drop("ball"), _CLUSTER, spread_by="member.node")
     return materialize(_deal(with_parts.fillna(1, ["n_parts"]), _CLUSTER, "member")), crowds
 
@@ -157,7 +159,8 @@ def _compared_links(pairs: DataFrame, packs: DataFrame, min_cosine: float) -> Da
         .repartition(*pack)
         .selectExpr(*pack, "other", other_part)
     )
-    contents = packs.select(*pack, "members")
+    in_tiles = materialize(tiles.select(*pack).union(tiles.select(*other_pack)).distinct())
+    contents = materialize(packs.join(in_tiles, pack, "left_semi").select(*pack, "members"))
     with_one = lookup(tiles, contents, pack, "inner", spread_by="other, other_part")
     with_both = lookup(
         with_one, contents.toDF(*other_pack, "others"), other_pack, "inner", spread_by="cluster, part", sized_like=tiles

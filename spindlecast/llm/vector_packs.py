@@ -10,7 +10,7 @@ import pyarrow as pa
 from spindlecast.llm.cap_filters import ProductCode, unit_length
 from spindlecast.llm.components import star_edges
 from spindlecast.llm.tasks import Columns
-from spindlecast.llm.words import IdLists, offsets_of
+from spindlecast.llm.words import IdLists, offsets_of, ranges
 
 # Gives the codes for vectors of a dimension.
 Codes = Callable[[int], Sequence[ProductCode]]
@@ -25,13 +25,11 @@ class _Pack(NamedTuple):
 
 
 def locate(batches: Iterator[pa.RecordBatch], codes: Codes) -> Iterator[Columns]:
-    """Each `vector` at unit length, with its `cell`: the best filter of the first code."""
+    """Add each `vector`'s direction `unit`, its `dimension`, and its `cell`: the best filter of the first code."""
     for batch in batches:
-        for rows, vectors in _matrices(batch["vector"]):
-            units, dimensions = unit_length(vectors), np.full(len(rows), vectors.shape[1])
-            yield {
-                "node": batch["node"].take(rows),
-                "copies": batch["copies"].take(rows),
+        for rows, units in _unit_matrices(batch["vector"]):
+            dimensions = np.full(len(rows), units.shape[1])
+            yield {name: batch[name].take(rows) for name in batch.column_names} | {
                 "unit": IdLists(units.ravel(), offsets_of(dimensions)).to_arrow(),
                 "dimension": dimensions,
                 "cell": codes(units.shape[1])[0].nearest(units),
@@ -42,7 +40,7 @@ def decode(batches: Iterator[pa.RecordBatch], codes: Codes) -> Iterator[Columns]
     """For packs of `members`, their `cluster` with each filter of any code that one of them passes."""
     for batch in batches:
         clusters = np.repeat(batch["cluster"].to_numpy(), batch["members"].value_lengths().to_numpy())
-        for rows, units in _matrices(batch["members"].flatten().field("unit")):
+        for rows, units in _unit_matrices(batch["members"].flatten().field("vector")):
             all_codes = codes(units.shape[1])
             for number, code in enumerate(all_codes):
                 passing, filters = code.decode(units)
@@ -78,18 +76,22 @@ def _links(one: _Pack, other: _Pack | None, min_cosine: float) -> np.ndarray | N
 
 def _unpack(packs: pa.ListArray) -> Iterator[_Pack | None]:
     members = packs.flatten()
-    nodes, copies, units = members.field("node").to_numpy(), members.field("copies").to_numpy(), members.field("unit")
-    components, starts = units.flatten().to_numpy(), offsets_of(units.value_lengths().to_numpy())
+    nodes, copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
+    dimensions = members.field("vector").value_lengths().to_numpy()
+    components, starts = np.empty(dimensions.sum()), offsets_of(dimensions)
+    for rows, units in _unit_matrices(members.field("vector")):
+        components[ranges(starts[rows], dimensions[rows])] = units.ravel()
     for first, end in pairwise(offsets_of(packs.value_lengths().fill_null(0).to_numpy())):
         own = components[starts[first] : starts[end]]
         yield _Pack(nodes[first:end], copies[first:end], own.reshape(end - first, -1)) if end > first else None
 
 
-def _matrices(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers and vectors, in matrices of one dimension and bounded height."""
+def _unit_matrices(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers and unit vectors in double precision, in matrices of one dimension and bounded height."""
     lengths = vectors.value_lengths().to_numpy()
     for dimension in np.unique(lengths):
         alike = np.flatnonzero(lengths == dimension)
         for first in range(0, len(alike), _VECTORS_AT_ONCE):
             rows = alike[first : first + _VECTORS_AT_ONCE]
-            yield rows, vectors.take(rows).flatten().to_numpy().astype(np.float64).reshape(-1, dimension)
+            components = vectors.take(rows).flatten().to_numpy().astype(np.float64)
+            yield rows, unit_length(components.reshape(-1, dimension))

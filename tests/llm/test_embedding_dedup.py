@@ -90,5 +90,15 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     ]
 
 
+def test_vectors_of_single_precision_are_compared_in_double(spark):
+    random = np.random.default_rng(4)
+    firsts = unit_length(random.standard_normal((40, 64)))
+    vectors = np.concatenate([firsts, turned(random, firsts, 0.9)]).astype(np.float32).astype(np.float64)
+    reaches = (unit_length(vectors[:40]) * unit_length(vectors[40:])).sum(axis=1) >= 0.9
+    table = table_of(spark, vectors).selectExpr("vec_id", "cast(embedding AS array<float>) AS embedding")
+    assert 0 < reaches.sum() < 40
+    assert [row.n_links for row in in_order(embedding_groups(table))] == reaches.tolist() * 2
+
+
 def test_no_vectors_give_no_rows(spark):
     assert embedding_groups(small_table(spark, [], COLUMNS)).isEmpty()
