@@ -4,10 +4,15 @@ Each stage is a function of a session, the documents that the stage before kept,
 last return those documents' own columns.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spindlecast.llm import quality, queries, simhash, toxicity
+from spindlecast.llm import bpe, packing, quality, queries, simhash, toxicity
+from spindlecast.sources import files
 from spindlecast.sources.scratch import materialize
+from spindlecast.sources.tables import write_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,3 +49,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def pack_with_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The sequences that `pack` describes, with their padded token ids."""
+    return packing.assemble_sequences(packing.pack_documents(docs, bpe.BytePairCodec()))
+
+
+def write_training_data(spark: SparkSession, folder: str, location: str, resume: bool = False) -> dict[str, int]:
+    """Store what each filter keeps, and the `sequences`, as tables under `location`. Returns each step's row count.
+
+    With `resume`, the tables that a stopped run on the same input completed are read, up to the first that it did not.
+    """
+    docs = queries.read_table(spark, folder, "documents")
+    n_rows = {"documents": docs.count()}
+    for name, stage in [*STAGES[:-1], ("sequences", pack_with_ids)]:
+        table = files.join(location, name)
+        resume = resume and files.exists(spark, files.join(table, "_SUCCESS"))
+        docs = spark.read.parquet(table) if resume else write_table(stage(spark, docs, folder), table)
+        n_rows[name] = docs.count()
+    return n_rows
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter and deduplicate documents, and pack them for training.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--out", required=True, help="folder for each stage's table and the sequences")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that a stopped run completed")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("spindlecast corpus pipeline").getOrCreate()
+    for name, n_rows in write_training_data(spark, options.data, options.out, options.resume).items():
+        print(f"{name}: {n_rows} rows")
+
+
+if __name__ == "__main__":
+    main()
