@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from spindlecast.llm import queries
+from spindlecast.llm.__main__ import main as run_command
 from spindlecast.sources.scratch import materialize
 from tests.llm.corpus import with_clashing
 from tests.rows import rows_of
@@ -23,6 +24,32 @@ def test_the_pipeline_packs_what_all_three_filters_keep(spark, tiny_folder):
     assert ids_of(corpus_pipeline.run(spark, tiny_folder)) == distinct
 
 
+def test_a_stopped_job_resumes_after_its_last_complete_stage(spark, tiny_folder, tmp_path, monkeypatch, capsys):
+    def stop(*_):
+        raise InterruptedError
+
+    arguments = ["--data", tiny_folder, "--out", str(tmp_path)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(corpus_pipeline, "pack_with_ids", stop)
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stop) for name, _ in corpus_pipeline.STAGES])
+    corpus_pipeline.main([*arguments, "--resume"])
+
+    kept, sequences = (spark.read.parquet(str(tmp_path / name)) for name in ("simhash_near_dedup", "sequences"))
+    places = sequences.selectExpr("sequence_id", "inline(arrays_zip(doc_ids, offsets))")
+    manifest = corpus_pipeline.pack(spark, kept, tiny_folder)
+    assert rows_of(places, *places.columns) == rows_of(manifest, "sequence_id", "doc_id", "offset")
+    assert f"sequences: {sequences.count()} rows" in capsys.readouterr().out
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main(arguments)
+
+
+def test_a_command_stores_the_result_of_its_operator(spark, tiny_folder, tmp_path):
+    run_command(["extract-text", "--data", tiny_folder, "--out", str(tmp_path)])
+    stored, expected = spark.read.parquet(str(tmp_path)), queries.main_texts(spark, tiny_folder)
+    assert rows_of(stored, "page_id", "text") == rows_of(expected, "page_id", "text")
+
+
 @pytest.mark.parametrize("n_rows", [0, 40])
 def test_stages_take_odd_rows_and_hand_on_their_columns(spark, tiny_folder, n_rows):
     some = queries.read_table(spark, tiny_folder, "documents").where(f"doc_id < {n_rows}")
