@@ -5,39 +5,42 @@ vocabulary, order and smoothing, so the difference of a token's losses says only
 
 The counts grow with the corpus and are never gathered. Each block of documents sends its distinct n-grams, with its
 own counts, to the shards that own them; each shard adds them up and sends the totals back. So a frequent n-gram
-travels once per block, and a shard's load does not depend on how frequent its n-grams are.
+travels once per block, and a shard's load does not depend on how frequent its n-grams are. The vocabulary grows too,
+and is settled in the same way beforehand: blocks send their distinct tokens, and the shards answer with ids.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast import settings
+from spindlecast.llm import varints
 from spindlecast.llm.tasks import Columns, map_partitions, map_texts, whole_text
-from spindlecast.llm.words import IdLists, WordEncoder, offsets_of
-from spindlecast.sources.scratch import materialize
+from spindlecast.llm.words import offsets_of
+from spindlecast.sources.scratch import materialize, temporary_tables
 
 # A token is a run of letters and digits, or of anything else but ASCII white space.
-_TOKEN = regex.compile(r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\x09-\x0D\x20]+")
+_LETTER_OR_DIGIT = regex.compile(r"[\p{L}\p{M}\p{N}]")
+_WHITE_SPACE = b"\t\n\v\f\r "
 
 # Unknown words are common in any text, but unknown marks are telling, so each kind has an id of its own.
 _END, _UNKNOWN_WORD, _UNKNOWN_MARKS, _FIRST_WORD = 1, 2, 3, 4
 
-# A word of the vocabulary makes up at least one in so many target tokens. So there are at most this many, and three
-# ids fit one 64-bit key.
-_RAREST_WORD = 1_000_000
-_LONGEST_WORD = 64
 _HIGHEST_ORDER = 3
 
+_TOKENS_PER_SHARD = 1_000_000
 _NGRAMS_PER_SHARD = 4_000_000
+_BLOCK = "doc_ids array<long>, in_target array<boolean>, n_tokens long, tokens binary"
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 
 
@@ -49,7 +52,8 @@ def cross_entropy_difference(
     `target_loss` and `background_loss` are in bits per token, the end of the text being one more token. `score` is the
     first less the second: the lower, the more the text resembles the target. Each order has the weight `interpolation`
     against the orders below it, and single words get one extra count. An occurrence never counts towards its own
-    probability, so being in the target earns a document next to nothing.
+    probability, so being in the target earns a document next to nothing. The vocabulary is every lower-cased token
+    that the target uses at least `min_count` times, however large the target is.
 
     A null `in_target` is false. Null and empty texts consist of their end alone, and null and repeated ids pass
     through. Long texts count whole, and repeated ones each time. Without target documents, the target model is uniform.
@@ -57,81 +61,178 @@ def cross_entropy_difference(
     """
     if not 1 <= order <= _HIGHEST_ORDER or not 0 <= interpolation < 1:
         raise ValueError(f"the order must be from 1 to {_HIGHEST_ORDER}, and the interpolation from 0 to below 1")
-    spark = docs.sparkSession
     is_target = F.coalesce(F.col(in_target).cast("boolean"), F.lit(False)).alias("in_target")
     rows = docs.select(F.col("doc_id").cast("long"), whole_text(), is_target)
-    vocabulary = shared_vocabulary(rows.where("in_target"), min_count)
-    blocks = materialize(_encode_blocks(rows, vocabulary))
-    n_ngrams = order * blocks.selectExpr("coalesce(sum(n_tokens), 0)").first()[0]
-    n_shards = max(settings.shuffle_partitions(spark), math.ceil(n_ngrams / _NGRAMS_PER_SHARD))
-    models = _MatchedModels(_FIRST_WORD + len(vocabulary), order, interpolation, n_shards)
-
-    counts = map_partitions(
-        blocks.drop("doc_ids"),
-        lambda batches: (models.count(batch[row : row + 1]) for batch in batches for row in range(len(batch))),
-        "block long, shard long, ngrams array<long>, target array<int>, background array<int>",
-    )
-    totals = counts.groupBy("shard").applyInArrow(
-        _add_up, "block long, shard long, target array<float>, background array<float>"
-    )
+    blocks = _encode_blocks(rows, min_count)
+    sizes = blocks.selectExpr("sum(n_tokens)", "sum(n_words)", "max(highest_id)").first()
+    n_tokens, n_words, highest_id = (size or 0 for size in sizes)
+    n_shards = _n_shards(blocks, order * n_tokens / _NGRAMS_PER_SHARD)
+    models = _MatchedModels(_FIRST_WORD + n_words, highest_id + 1, order, interpolation, n_shards)
+
+    lists = "block long, shard long, target binary, background binary"
+    counts = _map_blocks(blocks.drop("doc_ids"), models.count, f"{lists}, heads binary, tails binary")
+    totals = counts.groupBy("shard").applyInArrow(_add_up, lists)
     by_block = blocks.groupBy("block").cogroup(totals.groupBy("block"))
     return by_block.applyInArrow(lambda block, its_totals: models.score(block, its_totals), _SCORES)
 
 
-def shared_vocabulary(target: DataFrame, min_count: int = 2) -> list[str]:
-    """The lower-cased tokens that the target uses `min_count` times and once per million, most frequent first."""
-    tokens = target.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN.pattern), 0)).alias("token"))
-    counts = materialize(tokens.groupBy("token").count())
-    least = max(min_count, counts.selectExpr("coalesce(sum(count), 0)").first()[0] / _RAREST_WORD)
-    words = counts.where((F.col("count") >= least) & (F.length("token") <= _LONGEST_WORD)).toArrow()
-    return words.sort_by([("count", "descending"), ("token", "ascending")])["token"].to_pylist()
+def _n_shards(blocks: DataFrame, needed: float) -> int:
+    return max(settings.shuffle_partitions(blocks.sparkSession), math.ceil(needed))
 
 
-def _word_ids(ids: dict[str, int], words: Sequence[str]) -> IdLists:
-    return IdLists.of(
-        [ids.get(token) or (_UNKNOWN_WORD if token[0].isalnum() else _UNKNOWN_MARKS) for token in tokens]
-        for tokens in map(_TOKEN.findall, map(str.lower, words))
+def _map_blocks(blocks: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    return map_partitions(
+        blocks,
+        lambda batches: (compute(batch[row : row + 1]) for batch in batches for row in range(len(batch))),
+        schema,
     )
 
 
-def _encode_blocks(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """One row per few megabytes of text, with the ids of all its documents' tokens, each document ended by `_END`."""
-    ids = {word: number for number, word in enumerate(vocabulary, _FIRST_WORD)}
-    shared = rows.sparkSession.sparkContext.broadcast(WordEncoder(partial(_word_ids, ids)))
-
-    def encode(batch: pa.RecordBatch) -> Columns:
-        encoded = shared.value.encode(batch["text"])
-        tokens = np.insert(encoded.ids, encoded.offsets[1:], _END)
-        # The high bytes of the ids are mostly zero, and compress best next to each other.
-        content = pa.compress(tokens.view(np.uint8).reshape(-1, tokens.itemsize).T.tobytes(), "zstd", asbytes=True)
-        return {
-            "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-            "in_target": pa.ListArray.from_arrays([0, len(batch)], batch["in_target"]),
-            "n_tokens": [len(tokens)],
-            "tokens": [content],
-        }
+def _encode_blocks(rows: DataFrame, min_count: int) -> DataFrame:
+    """A stored row per few megabytes of text, with the ids of its documents' tokens, each document ended by `_END`.
 
-    blocks = map_texts(rows, encode, "doc_ids array<long>, in_target array<boolean>, n_tokens long, tokens binary")
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+    `n_words` adds up to the size of the vocabulary over all blocks.
+    """
+    # The result is stored in the caller's context, so that it outlasts the drafts.
+    lasting = copy_context()
+    with temporary_tables():
+        drafts = map_texts(rows, _draft_block, f"{_BLOCK}, n_spellings long, spellings binary, target binary")
+        drafts = materialize(drafts.withColumn("block", F.monotonically_increasing_id()))
+        n_shards = _n_shards(drafts, (drafts.selectExpr("sum(n_spellings)").first()[0] or 0) / _TOKENS_PER_SHARD)
+        questions = _map_blocks(
+            drafts.select("block", "spellings", "target"),
+            partial(_deal_spellings, n_shards),
+            "block long, shard long, numbers binary, spellings string, target binary",
+        )
+        answers = questions.groupBy("shard").applyInArrow(
+            lambda asked: _assign_ids(asked, n_shards, min_count),
+            "block long, numbers binary, ids binary, n_words long",
+        )
+        by_block = drafts.drop("spellings", "target").groupBy("block").cogroup(answers.groupBy("block"))
+        blocks = by_block.applyInArrow(_renumber, f"block long, {_BLOCK}, n_words long, highest_id long")
+        return lasting.run(materialize, blocks)
+
+
+def _split_tokens(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The lower-cased tokens of all texts end to end, and the offsets of each text's tokens."""
+    lowered = [f"{text.lower()} " for text in texts.to_pylist()]
+    joined = "".join(lowered)
+    points, content = np.frombuffer(joined.encode("utf-32-le"), "<u4"), np.frombuffer(joined.encode(), np.uint8)
+    # White space is of kind 0, letters and digits of kind 1, and the rest of kind 2.
+    kind_of, present = np.zeros(points.max() + 1, np.int8), pd.unique(points)
+    kind_of[present] = [1 if _LETTER_OR_DIGIT.match(chr(point)) else 2 for point in present]
+    kind_of[list(_WHITE_SPACE)] = 0
+    kinds = kind_of[points]
+    starts = np.flatnonzero((kinds != 0) & (kinds != np.roll(kinds, 1)))
+    first_bytes = np.flatnonzero(content & 0xC0 != 0x80)
+    buffers = [None, pa.py_buffer(np.append(first_bytes[starts], len(content))), pa.py_buffer(content)]
+    tokens = pc.ascii_rtrim_whitespace(pa.Array.from_buffers(pa.large_string(), len(starts), buffers))
+    return tokens, np.searchsorted(starts, offsets_of(list(map(len, lowered))))
+
+
+def _draft_block(batch: pa.RecordBatch) -> Columns:
+    """A block that numbers its tokens by itself, with their spellings and their counts in its part of the target."""
+    spelled, offsets = _split_tokens(batch["text"])
+    coded = spelled.dictionary_encode()
+    numbers, spellings = coded.indices.to_numpy(), coded.dictionary.cast(pa.binary())
+    in_target = np.repeat(batch["in_target"].to_numpy(zero_copy_only=False), np.diff(offsets))
+    target = np.bincount(numbers[in_target], minlength=len(spellings))
+    tokens = np.insert(_FIRST_WORD + numbers, offsets[1:], _END)
+    return {
+        "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+        "in_target": pa.ListArray.from_arrays([0, len(batch)], batch["in_target"]),
+        "n_tokens": [len(tokens)],
+        "tokens": [_compressed(tokens)],
+        "n_spellings": [len(spellings)],
+        "spellings": pc.binary_join(pa.ListArray.from_arrays([0, len(spellings)], spellings), b" "),
+        "target": varints.pack(target, offsets_of([len(target)])),
+    }
+
+
+def _compressed(tokens: np.ndarray) -> bytes:
+    # The high bytes of the ids are mostly zero, and compress best next to each other.
+    return pa.compress(tokens.view(np.uint8).reshape(-1, tokens.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def _tokens_of(block: pa.RecordBatch | pa.Table) -> np.ndarray:
+    content = pa.decompress(block["tokens"][0].as_buffer(), 4 * block["n_tokens"][0].as_py(), "zstd")
+    return np.frombuffer(content, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
+
+
+def _deal(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order that groups `keys` by their shard, the shards that get any, and the offsets of the groups."""
+    owners = (pd.util.hash_array(keys, categorize=False) % n_shards).astype(np.min_scalar_type(n_shards))
+    sizes = np.bincount(owners)
+    shards = np.flatnonzero(sizes)
+    return np.argsort(owners, kind="stable"), shards, offsets_of(sizes[shards])
+
+
+def _deal_spellings(n_shards: int, draft: pa.RecordBatch) -> Columns:
+    spellings = np.array(draft["spellings"][0].as_py().split(), object)
+    by_shard, shards, offsets = _deal(spellings, n_shards)
+    lists = pa.ListArray.from_arrays(offsets, pa.array(spellings[by_shard], pa.string()))
+    return {
+        "block": pa.repeat(draft["block"][0], len(shards)),
+        "shard": shards,
+        "numbers": varints.pack_ascending(_FIRST_WORD + by_shard, offsets),
+        "spellings": pc.binary_join(lists, " "),
+        "target": varints.pack(varints.unpack(draft["target"])[0][by_shard], offsets),
+    }
+
+
+def _assign_ids(asked: pa.Table, n_shards: int, min_count: int) -> pa.Table:
+    """Answer each block's list of tokens with their ids. No answer depends on the order in which the lists arrive."""
+    coded = pc.split_pattern(asked["spellings"].cast(pa.large_string()), " ").combine_chunks().flatten()
+    coded = coded.dictionary_encode()
+    which, (counts, offsets) = coded.indices.to_numpy(), varints.unpack(asked["target"])
+    tokens = pa.table({"count": np.bincount(which, counts), "token": coded.dictionary})
+    initials = pc.utf8_slice_codeunits(coded.dictionary, 0, 1).dictionary_encode()
+    kinds = [_UNKNOWN_WORD if initial.isalnum() else _UNKNOWN_MARKS for initial in initials.dictionary.to_pylist()]
+    ids = np.array(kinds, np.int64)[initials.indices.to_numpy()]
+
+    # The shards' ids interleave, and each gives its smallest to its most frequent words.
+    words = np.flatnonzero(tokens["count"].to_numpy() >= max(min_count, 1))
+    ranked = words[pc.sort_indices(tokens.take(words), [("count", "descending"), ("token", "ascending")]).to_numpy()]
+    ids[ranked] = _FIRST_WORD + asked["shard"][0].as_py() + n_shards * np.arange(len(words))
+    blocks = asked["block"].to_numpy()
+    answers = {"ids": varints.pack(ids[which], offsets), "n_words": len(words) * (blocks == blocks.min())}
+    return pa.table({"block": blocks, "numbers": asked["numbers"]} | answers)
+
+
+def _renumber(draft: pa.Table, answers: pa.Table) -> pa.Table:
+    ids = np.full(_FIRST_WORD + draft["n_spellings"][0].as_py(), _END)
+    ids[varints.unpack_ascending(answers["numbers"])[0]] = varints.unpack(answers["ids"])[0]
+    # Arrow's cast refuses an id beyond 32 bits, where NumPy's would wrap around.
+    tokens = pa.array(ids).cast(pa.int32()).to_numpy()[_tokens_of(draft)]
+    kept = {name: draft[name] for name in ("block", "doc_ids", "in_target", "n_tokens")}
+    n_words = sum(answers["n_words"].to_pylist())
+    return pa.table(kept | {"tokens": [_compressed(tokens)], "n_words": [n_words], "highest_id": [ids.max()]})
 
 
 def _add_up(counts: pa.Table) -> pa.Table:
     """Answer each block's list of n-grams with their totals over all blocks, in the same order."""
-    ngrams = counts["ngrams"].combine_chunks()
-    which, _ = pd.factorize(ngrams.flatten().to_numpy())
-    offsets, totals = offsets_of(ngrams.value_lengths().to_numpy()), {}
+    tails, offsets = varints.unpack_ascending(counts["tails"])
+    which, _ = pd.factorize(tails)
+    if (heads := varints.unpack(counts["heads"])[0]).any():
+        which, _ = pd.factorize(heads * len(which) + which)
+    totals = {}
     for model in ("target", "background"):
-        sums = np.bincount(which, counts[model].combine_chunks().flatten().to_numpy())
-        totals[model] = IdLists(sums.astype(np.float32)[which], offsets).to_arrow()
+        sums = np.bincount(which, varints.unpack(counts[model])[0])
+        totals[model] = varints.pack(sums.astype(np.int64)[which], offsets)
     return pa.table({"block": counts["block"], "shard": counts["shard"]} | totals)
 
 
 @dataclass(frozen=True)
 class _BlockIndex:
-    """A block's distinct n-grams, ordered by shard. Row k of `which` names the k-gram that ends at each token."""
+    """A block's distinct n-grams, ordered by shard. Row k of `which` names the k-gram that ends at each token.
+
+    An n-gram's tail has its last two ids as digits, and its head is the id before those, or 0 if there is none.
+    """
 
-    ngrams: np.ndarray
+    heads: np.ndarray
+    tails: np.ndarray
     shards: np.ndarray
+    offsets: np.ndarray
     which: np.ndarray
     doc_starts: np.ndarray
     doc_lengths: np.ndarray
@@ -141,24 +242,25 @@ class _BlockIndex:
 @dataclass(frozen=True)
 class _MatchedModels:
     n_ids: int
+    radix: int
     order: int
     interpolation: float
     n_shards: int
 
     def count(self, block: pa.RecordBatch) -> Columns:
         index = self._index(block)
-        shards, sizes = np.unique(index.shards, return_counts=True)
         lists = {
-            "ngrams": index.ngrams,
-            "target": np.bincount(index.which[:, index.in_target].ravel(), minlength=len(index.ngrams)),
+            "heads": index.heads,
+            "target": np.bincount(index.which[:, index.in_target].ravel(), minlength=len(index.tails)),
             "background": np.bincount(index.which.ravel()),
         }
-        by_shard = {name: IdLists(values, offsets_of(sizes)).to_arrow() for name, values in lists.items()}
-        return {"block": pa.repeat(block["block"][0], len(shards)), "shard": shards} | by_shard
+        by_shard = {name: varints.pack(values, index.offsets) for name, values in lists.items()}
+        by_shard["tails"] = varints.pack_ascending(index.tails, index.offsets)
+        return {"block": pa.repeat(block["block"][0], len(index.shards)), "shard": index.shards} | by_shard
 
     def score(self, block: pa.Table, totals: pa.Table) -> pa.Table:
         index, totals = self._index(block), totals.sort_by("shard")
-        target, background = (totals[name].combine_chunks().flatten().to_numpy() for name in ("target", "background"))
+        target, background = (varints.unpack(totals[name])[0] for name in ("target", "background"))
         losses = {
             "target_loss": self._token_losses(index, target, index.in_target),
             "background_loss": self._token_losses(index, background, 1),
@@ -180,21 +282,23 @@ class _MatchedModels:
         return -np.log2(probability)
 
     def _index(self, block: pa.RecordBatch | pa.Table) -> _BlockIndex:
-        content = pa.decompress(block["tokens"][0].as_buffer(), 4 * block["n_tokens"][0].as_py(), "zstd")
-        tokens = np.frombuffer(content, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
-        starts = np.flatnonzero(np.roll(tokens, 1) == _END)
+        tokens = _tokens_of(block)
+        # Ends stand in for what precedes a text, and tail 0 counts all tokens.
+        previous = np.roll(tokens, 1).astype(np.int64)
+        starts = np.flatnonzero(previous == _END)
         lengths = np.diff(starts, append=len(tokens))
-        # An n-gram's key has its ids as digits. Ends stand in for what precedes a text, and key 0 counts all tokens.
-        keys, only_ends = np.zeros((self.order + 1, len(tokens)), np.int64), 0
-        for length in range(1, self.order + 1):
-            context = np.roll(keys[length - 1], 1)
-            context[starts] = only_ends
-            keys[length], only_ends = context * self.n_ids + tokens, only_ends * self.n_ids + _END
-        which, ngrams = pd.factorize(keys.ravel())
-        shards = (pd.util.hash_array(ngrams) % self.n_shards).astype(np.min_scalar_type(self.n_shards))
-        by_shard = np.argsort(shards, kind="stable")
-        place = np.empty(len(ngrams), np.int32)
-        place[by_shard] = np.arange(len(ngrams))
+        keys = np.zeros((self.order + 1, len(tokens)), np.int64)
+        keys[1], keys[2:] = tokens, previous * self.radix + tokens
+        which, tails = pd.factorize(keys.ravel(), sort=True)
+        heads = np.zeros_like(tails)
+        if self.order > 2:
+            keys = which.reshape(keys.shape) * self.radix
+            keys[3] += np.where(previous == _END, _END, np.roll(previous, 1))
+            which, pairs = pd.factorize(keys.ravel(), sort=True)
+            heads, tails = pairs % self.radix, tails[pairs // self.radix]
+        by_shard, shards, offsets = _deal(tails + heads, self.n_shards)
+        place = np.empty(len(tails), np.int32)
+        place[by_shard] = np.arange(len(tails))
         in_target = np.repeat(block["in_target"][0].as_py(), lengths)
         which = place[which].reshape(keys.shape)
-        return _BlockIndex(ngrams[by_shard], shards[by_shard], which, starts, lengths, in_target)
+        return _BlockIndex(heads[by_shard], tails[by_shard], shards, offsets, which, starts, lengths, in_target)

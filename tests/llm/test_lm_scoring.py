@@ -21,7 +21,7 @@ def plain_losses(rows: list[tuple], order: int) -> list[tuple[int, float, float]
     token = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\x09-\x0D\x20]+"
     texts, flags = [regex.findall(token, (text or "").lower()) for _, text, _ in rows], [bool(row[2]) for row in rows]
     in_target = Counter(word for text, flag in zip(texts, flags) if flag for word in text)
-    known = {word for word, count in in_target.items() if count >= 2 and len(word) <= 64}
+    known = {word for word, count in in_target.items() if count >= 2}
     masked = [[word if word in known else f" unknown {word[0].isalnum()}" for word in text] for text in texts]
     padded = [[END] * (order - 1) + text + [END] for text in masked]
     windows = [[tuple(text[end - order : end]) for end in range(order, len(text) + 1)] for text in padded]
@@ -52,6 +52,35 @@ def test_losses_are_those_of_models_held_in_dictionaries(spark, order):
         assert row[1:] == pytest.approx((n_tokens, target, background, target - background))
 
 
+def test_a_word_used_twice_is_known_among_millions_of_target_tokens(spark):
+    rows = [(0, "rare", False), (1, "unseen", False), (2, "rare rare", True)]
+    rows += [(i, "a b " * 110_000, True) for i in range(3, 13)]
+    rare, unseen, *_ = in_order(cross_entropy_difference(small_table(spark, rows, COLUMNS).repartition(4), order=1))
+    n_tokens, n_ends, n_ids = 2_200_002, 11, 6
+    for row, count in ((rare, 2), (unseen, 0)):
+        bits = [-math.log2((seen + 1) / (n_tokens + n_ends + n_ids)) for seen in (count, n_ends)]
+        assert row.target_loss == pytest.approx(statistics.fmean(bits))
+
+
+def test_trigrams_are_exact_when_three_ids_exceed_64_bits(spark):
+    n_texts, length = 270, 10_000
+    words = f"transform(sequence(1, {length}), i -> concat('w', id % {n_texts} * {length} + i))"
+    docs = spark.range(2 * n_texts).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text", "true AS in_target")
+    total = 2 * n_texts * (length + 1) - 1 + n_texts * length + 3
+    first, inner, end = (2 / total, 1 / (2 * n_texts - 1)), (2 / total, 1), (2 * n_texts / total, 1)
+    chances = [first, *[inner] * (length - 1), end]
+    loss = statistics.fmean(-math.log2(alone / 4 + 3 * in_context / 4) for alone, in_context in chances)
+    scored = cross_entropy_difference(docs, order=3).collect()
+    assert [row.target_loss for row in scored] == pytest.approx([loss] * 2 * n_texts, rel=1e-11)
+
+
+def test_long_words_are_known_and_a_block_may_have_no_tokens(spark):
+    for texts in (["y" * 99, "y" * 99, "y" * 100], ["", None]):
+        rows = [(i, text, True) for i, text in enumerate(texts)]
+        scored = in_order(cross_entropy_difference(small_table(spark, rows, COLUMNS)))
+        assert [row[1:4] for row in scored] == list(map(pytest.approx, plain_losses(rows, 2)))
+
+
 def test_without_a_target_or_ids_rows_are_still_scored_and_no_rows_give_none(spark):
     rows = [(None, "a b", None), (1, "a", False), (1, "a", False)]
     scored = in_order(cross_entropy_difference(small_table(spark, rows, COLUMNS)))
