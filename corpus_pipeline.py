@@ -31,8 +31,11 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and say where each piece of them lies in sequences of 2048 tokens."""
-    return queries.packing_manifest(docs)
+    """Tokenize the documents and give each piece's place in sequences of 2048 tokens, its ids and their checksum."""
+    pieces = packing.pack_documents(docs, bpe.BytePairCodec())
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [
@@ -53,7 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pack_with_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The sequences that `pack` describes, with their padded token ids."""
-    return packing.assemble_sequences(packing.pack_documents(docs, bpe.BytePairCodec()))
+    return packing.assemble_sequences(pack(spark, docs, sf_dir))
 
 
 def write_training_data(spark: SparkSession, folder: str, location: str, resume: bool = False) -> dict[str, int]:

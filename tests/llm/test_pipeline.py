@@ -1,13 +1,15 @@
 import re
+import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
-from spindlecast.llm import queries
+from spindlecast.llm import bpe, packing, queries
 from spindlecast.llm.__main__ import main as run_command
 from spindlecast.sources.scratch import materialize
-from tests.llm.corpus import with_clashing
+from tests.llm.corpus import documents, prose, with_clashing
 from tests.rows import rows_of
 
 
@@ -24,6 +26,16 @@ def test_the_pipeline_packs_what_all_three_filters_keep(spark, tiny_folder):
     assert ids_of(corpus_pipeline.run(spark, tiny_folder)) == distinct
 
 
+def test_the_last_stage_carries_every_token_beside_its_checksum(spark):
+    texts = [prose(1, 20), prose(2, 3000), ""]
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    pieces = sorted(last_stage(spark, documents(spark, texts), "").collect())
+    assert all(zlib.crc32(piece.ids) == piece.ids_crc32 for piece in pieces)
+    for doc_id, ids in enumerate(bpe.BytePairCodec().encode(pa.array(texts)).split()):
+        carried = b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id)
+        assert carried == ids.astype("<u4").tobytes() + packing.END_ID.to_bytes(4, "little")
+
+
 def test_a_stopped_job_resumes_after_its_last_complete_stage(spark, tiny_folder, tmp_path, monkeypatch, capsys):
     def stop(*_):
         raise InterruptedError
