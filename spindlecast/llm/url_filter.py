@@ -50,7 +50,9 @@ def filter_urls(
     """For each row of `pages` (page_id, url, html): page_id, host, path, rule, verdict, trust and distrust.
 
     The longest rule that fits decides; of equally long ones, one that blocks. Where none fits, the page is blocked if
-    its host's distrust is at least `min_distrust` and above its trust, and allowed otherwise.
+    its host's distrust is at least `min_distrust` and above its trust. Distrust thins out among the hosts that link to
+    one seed, so the page is also blocked if its host's mean distrust (see `propagate`), which does not, is at least
+    `min_distrust` and above both its trust and its mean trust. All other pages are allowed.
 
     A host is a blocked seed if rules block most of its pages or its name has one of `blocked_words`, and else a trusted
     seed if rules allow most of them. Links within a host, in comments or scripts, or marked nofollow do not count.
@@ -64,20 +66,27 @@ def filter_urls(
     )
     on_hosts = ruled.where("host <> ''")
     edges = on_hosts.select(F.col("host").alias("source"), F.explode("links").alias("target"))
-    scores = materialize(propagate(edges, _seeds(on_hosts, blocked_words), damping, steps))
-    scored = lookup(ruled, scores, ["host"], spread_by="page_id").fillna(0.0, ["trust", "distrust"])
+    scores = materialize(propagate(edges, _seeds(on_hosts, blocked_words), damping, steps, with_means=True))
+    scored = lookup(ruled, scores, ["host"], spread_by="page_id").fillna(0.0, scores.drop("host").columns)
     suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
+    suspect |= (F.col("mean_distrust") >= min_distrust) & (F.col("mean_distrust") > F.greatest("trust", "mean_trust"))
     verdict = F.coalesce("rule.verdict", F.when(suspect, BLOCK).otherwise(ALLOW))
     return scored.select(
         "page_id", "host", "path", F.col("rule.name").alias("rule"), verdict.alias("verdict"), "trust", "distrust"
     )
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20) -> DataFrame:
+def propagate(
+    edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20, with_means: bool = False
+) -> DataFrame:
     """host, trust and distrust for every host that `seeds` (host, trusted) reach over `edges` (source, target).
 
     Every seed brings a mass of 1, so a score means the same in a graph of any size. A host keeps `1 - damping` of what
     reaches it and passes the rest on in equal shares, `steps` times. Repeated edges and loops are ignored.
+
+    `with_means` adds mean_trust and mean_distrust. For those a host passes the rest on undivided, and a receiver takes
+    the mean over all that can send to it: for distrust the hosts it links to, for trust those that link to it. So they
+    do not depend on how many other receivers a seed has.
     """
     both_ways = (
         "inline(array(struct(true AS trusted, source AS host, target AS receiver),"
@@ -86,17 +95,23 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps:
     sender = ["trusted", "host"]
     arcs = materialize(edges.select("source", "target").where("source <> target").distinct().selectExpr(both_ways))
     degrees = materialize(arcs.groupBy(*sender).agg(F.count("*").alias("degree")))
-    waves = [materialize(seeds.select(*sender).dropna().distinct().withColumn("mass", F.lit(1 - damping)))]
+    n_senders = degrees.selectExpr("NOT trusted AS trusted", "host", "degree AS n_senders")
+    start = dict.fromkeys(["mass", "mean"], F.lit(1 - damping))
+    waves = [materialize(seeds.select(*sender).dropna().distinct().withColumns(start))]
     for _ in range(steps):
         share = (F.col("mass") * damping / F.col("degree")).alias("share")
-        shares = materialize(waves[-1].join(degrees, sender).select(*sender, share))
+        whole = (F.col("mean") * damping).alias("whole")
+        shares = materialize(waves[-1].join(degrees, sender).select(*sender, share, whole))
         if shares.isEmpty():
             break
         sent = lookup(arcs, shares, sender, "inner", spread_by="receiver")
-        received = sent.groupBy("trusted", F.col("receiver").alias("host")).agg(F.sum("share").alias("mass"))
-        waves.append(materialize(received))
-    by_host = reduce(DataFrame.unionByName, waves).groupBy("host")
-    return by_host.agg(F.expr("sum(if(trusted, mass, 0)) AS trust"), F.expr("sum(if(trusted, 0, mass)) AS distrust"))
+        by_receiver = sent.groupBy("trusted", F.col("receiver").alias("host"))
+        received = by_receiver.agg(F.sum("share").alias("mass"), F.sum("whole").alias("whole")).join(n_senders, sender)
+        waves.append(materialize(received.selectExpr(*sender, "mass", "whole / n_senders AS mean")))
+    scores = ["sum(if(trusted, mass, 0)) AS trust", "sum(if(trusted, 0, mass)) AS distrust"]
+    if with_means:
+        scores += ["sum(if(trusted, mean, 0)) AS mean_trust", "sum(if(trusted, 0, mean)) AS mean_distrust"]
+    return reduce(DataFrame.unionByName, waves).groupBy("host").agg(*map(F.expr, scores))
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:

@@ -50,6 +50,19 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
     assert {row.host: row.verdict for row in judged} == {host: verdict for host, (_, verdict) in sites.items()}
 
 
+def test_a_large_farm_around_one_blocked_host_is_blocked_whole(spark):
+    sites = {f"farm{i}.test": (links_to("bad.test"), BLOCK) for i in range(100)} | {
+        "bad.test": ("", BLOCK),
+        "feeder.test": (links_to("farm0.test"), BLOCK),
+        "good.test": (links_to("endorsed.test", *(f"friend{i}.test" for i in range(200))), ALLOW),
+        "endorsed.test": (links_to("bad.test"), ALLOW),
+        "directory.test": (links_to("bad.test", *(f"listed{i}.test" for i in range(50))), ALLOW),
+    }
+    table = pages(spark, [(f"http://{host}/", html) for host, (html, _) in sites.items()])
+    judged = in_order(filter_urls(table, [UrlRule(ALLOW, "good.test"), UrlRule(BLOCK, "bad.test")]))
+    assert {row.host: row.verdict for row in judged} == {host: verdict for host, (_, verdict) in sites.items()}
+
+
 def test_scores_are_those_of_a_dense_power_iteration(spark, both_plans):
     rng, n_hosts, steps = random.Random(0), 20, 3
     edges = [(rng.randrange(n_hosts), rng.choice([0, rng.randrange(n_hosts)])) for _ in range(70)]
