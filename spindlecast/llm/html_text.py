@@ -17,13 +17,16 @@ from spindlecast.llm.tasks import Columns, map_texts, whole_text
 
 WINDOW_LINES = 3
 
-# A surge is a sum of at least this share of the page's highest.
+# A surge is a sum of at least this share of the page's highest sum of plain text lengths.
 SURGE_SHARE = 1 / 3
 
+# A sum of this many characters, a short paragraph, is a surge whatever else the page holds.
+_SURE_SURGE = 200
+
 # A line with more than this share of its text in links is navigation, and adds nothing to the distribution.
 _MOST_LINKED = 0.6
 
-# A line within an `article` element counts as this many characters longer than it is.
+# A line within an `article` element counts as this many characters longer than it is, so it always surges.
 _ARTICLE_BONUS = 2000
 
 
@@ -50,9 +53,10 @@ def main_text(lines: Sequence[Line], window_lines: int = WINDOW_LINES, surge_sha
     """The text between each surge and its dive."""
     lines = list(_set_apart(lines, window_lines))
     lengths = list(map(_counted_length, lines))
-    sums = [sum(lengths[start : start + window_lines]) for start in range(len(lengths) + 1)]
+    threshold = min(surge_share * max(_window_sums(lengths, window_lines)), _SURE_SURGE)
+    weights = [length and length + _ARTICLE_BONUS * line.in_article for length, line in zip(lengths, lines)]
     kept = []
-    for foot, dive in _surges_and_dives(sums, surge_share * max(sums)):
+    for foot, dive in _surges_and_dives(_window_sums(weights, window_lines), threshold):
         first = next(line for line in range(foot, dive) if lengths[line])
         kept += lines[first:dive]
     return "\n\n".join(line.text for line in kept if line.text)
@@ -68,7 +72,11 @@ def _set_apart(lines: Sequence[Line], window_lines: int) -> Iterator[Line]:
 def _counted_length(line: Line) -> int:
     if not line.text or line.link_chars > _MOST_LINKED * len(line.text):
         return 0
-    return len(line.text) + _ARTICLE_BONUS * line.in_article
+    return len(line.text)
+
+
+def _window_sums(lengths: Sequence[int], window_lines: int) -> list[int]:
+    return [sum(lengths[start : start + window_lines]) for start in range(len(lengths) + 1)]
 
 
 def _surges_and_dives(sums: Sequence[float], threshold: float) -> Iterator[tuple[int, int]]:

@@ -48,6 +48,18 @@ def test_every_stretch_that_surges_is_kept_and_what_lies_between_is_not():
     assert text_of(f"<p>{FIRST}</p>{gap}<p>Buy now</p>{gap}<p>{SECOND}</p>") == f"{FIRST}\n\n{SECOND}"
 
 
+@pytest.mark.parametrize("body", [FIRST, prose(4, 10)], ids=["long", "short"])
+def test_a_teaser_in_an_article_leaves_the_body_outside_it(body):
+    page = f"<div><p>{body}</p></div><article><h2>Next</h2><p>A teaser.</p><p>Read on.</p></article>"
+    assert text_of(page).split("\n\n") == [body, "Next", "A teaser.", "Read on."]
+
+
+def test_one_very_long_paragraph_leaves_the_other_sections():
+    long = " ".join([FIRST] * 10)
+    page = "".join(f"<div><div><p>{text}</p></div></div>" for text in (long, "Buy now", SECOND))
+    assert text_of(page).split("\n\n") == [long, SECOND]
+
+
 def test_references_are_decoded_once_and_white_space_is_evened_out():
     page = "<p> A&amp;lt;B &#x1F600;\n\t<b>bo</b>ld <a href=x>link</a>&nbsp;&eacute; <br>same<br> <br>next<li>item"
     assert text_of(page) == "A&lt;B \N{GRINNING FACE} bold link é same\n\nnext\n\nitem"
