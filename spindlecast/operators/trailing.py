@@ -9,6 +9,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from spindlecast import settings
 from spindlecast.functions.columns import add_columns, aggregate, array_of, listed, named
 from spindlecast.operators.skew import by_weight, lookup
 from spindlecast.panel import DISKS, Panel
@@ -49,13 +50,27 @@ def trailing(statistic: str, metrics: Iterable[str], windows: Sequence[int] = WI
     return [Trailing(metric, statistic, days) for metric in metrics for days in windows]
 
 
-def with_trailing(rows: DataFrame, stats: Sequence[Trailing], panel: Panel = DISKS) -> DataFrame:
+def with_trailing(
+    rows: DataFrame, stats: Sequence[Trailing], panel: Panel = DISKS, in_chunks: bool = False
+) -> DataFrame:
     """Add a column for each of `stats`. A window without values gives null, or 0 for a count.
 
     All statistics of ordinary entities share one shuffle and one sort. A heavy entity is first reduced to a digest per
     day, so its window runs over days rather than rows, and the result is joined back to its rows.
+
+    With `in_chunks`, the rows are counted and dealt to tasks small enough to sort and write their own results.
     """
-    return by_weight(rows, lambda part, panel: with_trailing_of_part(part, stats, panel), panel) if stats else rows
+
+    def step(part: DataFrame, panel: Panel) -> DataFrame:
+        if in_chunks:
+            n_tasks = settings.tasks_for(part.sparkSession, part.count())
+            if panel.skew.heavy is None:
+                part = part.repartition(n_tasks, *panel.keys)
+            else:
+                part = part.repartitionByRange(n_tasks, *panel.order)
+        return with_trailing_of_part(part, stats, panel)
+
+    return by_weight(rows, step, panel) if stats else rows
 
 
 def with_trailing_of_part(rows: DataFrame, stats: Sequence[Trailing], panel: Panel) -> DataFrame:

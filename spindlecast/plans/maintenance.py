@@ -30,8 +30,8 @@ _MONTH = "trunc(dt, 'month') AS month"
 _LABEL_SCHEMA = "row_id bigint, serial_number string, model int, dt date, fault_time date, label int, month date"
 
 
-def _by_month(spark: SparkSession, location: str) -> DatedTable:
-    return DatedTable(spark, location, "month")
+def _by_month(spark: SparkSession, location: str, regroup: bool = True) -> DatedTable:
+    return DatedTable(spark, location, "month", regroup)
 
 
 def _as_deliveries(sources: Mapping[str, DataFrame], metrics: Sequence[str]) -> DataFrame:
@@ -72,8 +72,8 @@ def merge_latest_readings(
     return table.read(arrived.schema)
 
 
-def _with_features(readings: DataFrame, stats: Sequence[Trailing]) -> DataFrame:
-    return with_trailing(readings, stats).selectExpr("*", _MONTH)
+def _with_features(readings: DataFrame, stats: Sequence[Trailing], in_chunks: bool = False) -> DataFrame:
+    return with_trailing(readings, stats, in_chunks=in_chunks).selectExpr("*", _MONTH)
 
 
 def _feature_sources(stats: Sequence[Trailing]) -> list[str]:
@@ -81,9 +81,12 @@ def _feature_sources(stats: Sequence[Trailing]) -> list[str]:
 
 
 def build_trailing_table(readings: DataFrame, location: str, stats: Sequence[Trailing]) -> None:
-    """Store each reading's `stats` beside the metrics behind them, from which a refresh can recompute them."""
-    table = _by_month(readings.sparkSession, location)
-    table.write(_with_features(readings.select(*_feature_sources(stats)), stats))
+    """Store each reading's `stats` beside the metrics behind them, from which a refresh can recompute them.
+
+    The features are several times the size of their metrics, so the task that computes them also writes them.
+    """
+    table = _by_month(readings.sparkSession, location, regroup=False)
+    table.write(_with_features(readings.select(*_feature_sources(stats)), stats, in_chunks=True))
 
 
 def _spans_around(rows: DataFrame, days: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Session settings that steer how work is spread. None of them changes a result."""
 
+import math
 import re
 
 from pyspark.sql import SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import SparkSession
 HEAVY_KEY_ROWS = "spark.spindlecast.heavyKeyRows"
 CHUNK_ROWS = "spark.spindlecast.chunkRows"
 
+_FEWEST_ROWS_PER_TASK = 5_000
+
 _WIDE_TABLE_DEFAULTS = {
     # Whole-stage code generation puts all columns of an operator into one method. For telemetry that method grows past
     # the 8000 bytes that the JVM compiles, and a plain scan then takes ten times as long. With these limits narrow
@@ -35,6 +38,15 @@ def chunk_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(CHUNK_ROWS, "250000"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks for none to get more than a chunk of `n_rows`, and one per core if there is work for them all.
+
+    Spark sizes tasks by their shuffled bytes, which says little where a step makes its rows many times larger.
+    """
+    n_busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // _FEWEST_ROWS_PER_TASK)
+    return max(1, n_busy_cores, math.ceil(n_rows / chunk_rows(spark)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -12,10 +12,12 @@ from datetime import date, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spindlecast.functions.columns import listed
+from spindlecast.functions.columns import aggregate, listed, quoted
+from spindlecast.operators.skew import lookup
 from spindlecast.parallel import map_in_parallel
 from spindlecast.period import Period
 from spindlecast.sources import files
@@ -24,6 +26,11 @@ from spindlecast.sources.scratch import materialize
 # Markers of a merge's progress: all its rows are written aside, and a date's old rows have made way.
 _STAGED, _EMPTIED = "_STAGED", "_EMPTIED"
 
+_COMPRESSION = "zstd"
+
+# The marks on a date's replaced rows take 16 bytes per block of 64 rows. Up to this size they are sent to every task.
+_MOST_MARK_BYTES = 32 * 2**20
+
 
 def _as_struct(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -43,17 +50,30 @@ def write_table(rows: DataFrame, location: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def _with_places(stored: DataFrame) -> DataFrame:
+    """Add where each row lies in its Parquet files: in which `_block` of 64 rows, and at which `_bit` of that."""
+    located = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+    paths = [row[0] for row in located.select("_file").distinct().collect()]
+    numbers = small_table(stored.sparkSession, enumerate(paths), "_file_no bigint, _file string")
+    return located.join(F.broadcast(numbers), "_file").selectExpr(
+        *map(quoted, stored.columns),
+        "shiftleft(_file_no, 32) + _row DIV 64 AS _block",
+        "shiftleft(1L, int(_row % 64)) AS _bit",
+    )
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """A table with one folder per value of the date column `by`. A change rewrites only the dates that it touches.
 
     Rows are shuffled by date before they are written, which gives a small date one file and splits a large one over as
-    many tasks as it needs.
+    many tasks as it needs. Without `regroup` they are written from where they are, which suits tasks of few dates each.
     """
 
     spark: SparkSession
     location: str
     by: str = "dt"
+    regroup: bool = True
 
     def read(self, schema: str | StructType | None = None) -> DataFrame:
         """The stored rows. Given the `schema`, a table that is empty or not yet there can be read too."""
@@ -95,8 +115,14 @@ class DatedTable:
         self._writer(rows).parquet(self.location, mode="append")
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert `rows`, in place of the stored rows with the same date and `key`."""
-        self.merge(rows, lambda stored: rows.unionByName(stored.join(rows, list(key), "left_anti")))
+        """Insert `rows`, in place of the stored rows with the same date and `key`, as safely as `merge` does.
+
+        Of the stored rows only the keys are shuffled. Those that stay go straight from their old files into new ones.
+        """
+        self.finish_merge()
+        self._stage(rows)
+        self._stage_unreplaced(rows, key)
+        self._publish_staged(rows)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the dates that occur in `rows` as `combine(stored rows of those dates)`. `rows` is read repeatedly.
@@ -106,9 +132,8 @@ class DatedTable:
         """
         self.finish_merge()
         merged = combine(self._stored_on_dates_of(rows))
-        DatedTable(self.spark, self._staging, self.by).write(merged)
-        files.write_text(self.spark, files.join(self._staging, _STAGED), merged.drop(self.by).schema.json())
-        self.finish_merge()
+        self._stage(merged)
+        self._publish_staged(merged)
 
     def finish_merge(self) -> None:
         """Complete the last merge if it was stopped halfway. Call this before deriving changes from stored rows."""
@@ -128,6 +153,32 @@ class DatedTable:
         literals = listed(f"DATE '{day}'" for day in dates)
         return f"{self.by} IN ({literals})" if dates else "false"
 
+    def _stage(self, rows: DataFrame) -> None:
+        DatedTable(self.spark, self._staging, self.by, self.regroup).write(rows)
+
+    def _stage_unreplaced(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add to the staged `rows` the other rows of their dates. One date is written at a time, so none is sorted."""
+        folders = set(files.list_names(self.spark, self.location))
+        if not (dates := [day for day in self.dates_of(rows) if f"{self.by}={day}" in folders]):
+            return
+        stored = _with_places(self.read(rows.schema).where(self.is_one_of(dates)))
+        replaced = stored.join(rows.select(*key), list(key), "left_semi")
+        marks = materialize(aggregate(replaced, [self.by, "_block"], {"_replaced": "bit_or(_bit)"}))
+        columns = [quoted(name) for name in rows.columns if name != self.by]
+
+        def stage_date(day: date) -> None:
+            of_day, marks_of_day = (table.where(self.is_one_of([day])).drop(self.by) for table in (stored, marks))
+            marked = lookup(of_day, marks_of_day, ["_block"], spread_by="_bit", broadcast_bytes=_MOST_MARK_BYTES)
+            kept = marked.where("(coalesce(_replaced, 0) & _bit) = 0").selectExpr(*columns)
+            if not kept.isEmpty():
+                kept.write.parquet(files.join(self._staging, f"{self.by}={day}"), "append", compression=_COMPRESSION)
+
+        map_in_parallel(self.spark, stage_date, dates)
+
+    def _publish_staged(self, rows: DataFrame) -> None:
+        files.write_text(self.spark, files.join(self._staging, _STAGED), rows.drop(self.by).schema.json())
+        self.finish_merge()
+
     def _publish_date(self, name: str, no_rows: DataFrame) -> None:
         """Put a date's staged files in place of its stored ones. This can be stopped anywhere and done again."""
         staged, stored = files.join(self._staging, name), self._folder(name)
@@ -151,7 +202,8 @@ class DatedTable:
         return self.read(rows.schema).where(self.is_one_of(self.dates_of(rows)))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.hint("rebalance", self.by).write.partitionBy(self.by)
+        grouped = rows.hint("rebalance", self.by) if self.regroup else rows
+        return grouped.write.option("compression", _COMPRESSION).partitionBy(self.by)
 
 
 @dataclass(frozen=True)
