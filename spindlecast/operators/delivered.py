@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from spindlecast import settings
 from spindlecast.functions.columns import aggregate, array_of, listed, named
 from spindlecast.operators.carry import last_before
 from spindlecast.operators.skew import lookup, measure_skew
@@ -101,10 +102,12 @@ def with_delivered_means(rows: DataFrame, totals: DataFrame, means: Sequence[Tra
     stretch = "CASE " + " ".join(f"WHEN _for_day - unix_date(dt) <= {end} THEN {end}" for end in ends) + " END"
     parts = [f"{metric}_{part}" for metric in metrics_of(means) for part in ("sum", "count")]
 
-    # Shuffling first lets the totals be repeated and summed again within one task.
+    # Shuffling first lets the totals be repeated and summed again within one task, which then holds about one row per
+    # total and stretch.
+    in_reach = totals.where(f"{first_day} <= {last_day}")
+    n_tasks = settings.tasks_for(rows.sparkSession, in_reach.count() * len(ends))
     handed_on = (
-        totals.where(f"{first_day} <= {last_day}")
-        .repartition(*DISKS.keys)
+        in_reach.repartition(n_tasks, *DISKS.keys)
         .selectExpr("*", f"explode(sequence({first_day}, {last_day})) AS _for_day")
         .selectExpr(*DISKS.keys, "date_from_unix_date(_for_day) AS dt", f"{stretch} AS _stretch", *parts)
     )

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from contextlib import suppress
 from pathlib import Path
 
+from spindlecast import Period, settings
+from spindlecast.operators import delivered
 from spindlecast.operators.trailing import trailing
 from spindlecast.plans import maintenance
 from spindlecast.sources.scratch import materialize
@@ -62,3 +64,19 @@ def test_an_upsert_shuffles_only_the_keys_of_the_rows_that_stay(spark, tmp_path)
         assert shuffled_bytes(spark, lambda: table.upsert(changes, ["row_id"])) < METRIC_BYTES / 3
     expected = [(row_id, 1 if row_id % 63 else 2) for row_id in range(N_ROWS)]
     assert sorted(rows_of(table.read(), "row_id", "model")) == expected
+
+
+def test_a_larger_fleet_gives_delivered_means_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    largest = []
+
+    def measure_and_store(days):
+        largest.append(days.selectExpr("spark_partition_id() AS task").toPandas()["task"].value_counts().max())
+        return materialize(days)
+
+    monkeypatch.setattr(delivered, "materialize", measure_and_store)
+    readings, means = noise(spark).selectExpr("*", "dt AS file_day"), trailing("mean", ["x0"], [3, 7])
+    with configured(spark, {settings.CHUNK_ROWS: 2500}):
+        for rows in (readings.where("row_id % 5 = 0"), readings):
+            totals = delivered.delivered_totals(rows, ["x0"])
+            delivered.with_delivered_means(rows, totals, means, Period.parse("2018-06"))
+    assert largest[1] < 2 * largest[0]
