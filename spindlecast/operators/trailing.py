@@ -20,6 +20,9 @@ from spindlecast.sources.scratch import materialize
 STATISTICS = ("mean", "max", "min", "sum", "count", "std", "excess")
 _SPREADS = ("std", "excess")
 
+# Squares that add up to less than this can be summed as `bigint`, with room to spare.
+_MOST_WHOLE_SQUARES = 2.0**61
+
 
 @dataclass(frozen=True)
 class Trailing:
@@ -76,10 +79,23 @@ def with_trailing(
 def with_trailing_of_part(rows: DataFrame, stats: Sequence[Trailing], panel: Panel) -> DataFrame:
     """`with_trailing` within a step of `by_weight`, whose rows are either all ordinary or all heavy."""
     if panel.skew.heavy is None or not stats:
-        return _slide(rows, rows.columns, stats, _ROWS, panel)
+        return _slide(rows, rows.columns, stats, _ROWS, panel, _whole_metrics(rows, stats))
     return _over_days(rows, stats, panel)
 
 
+def _whole_metrics(rows: DataFrame, stats: Sequence[Trailing]) -> list[str]:
+    """The metrics whose standard deviation can be had from exact integer sums, as that of a normalized value can.
+
+    Every row is looked at. A metric with an excess is left out, since its windows' values are listed in any case.
+    """
+    with_excess = metrics_of(stat for stat in stats if stat.statistic == "excess")
+    metrics = metrics_of(stat for stat in stats if stat.statistic == "std" and stat.metric not in with_excess)
+    if not metrics:
+        return []
+    checks = (f"bool_or({x} != rint({x})) OR sum(double({x}) * {x}) >= {_MOST_WHOLE_SQUARES}D" for x in metrics)
+    return [metric for metric, is_unfit in zip(metrics, rows.selectExpr(*checks).first()) if not is_unfit]
+
+
 @dataclass(frozen=True)
 class _Source:
     """How to aggregate metric `{x}` `{over}` a frame of one kind of row.
@@ -121,14 +137,22 @@ def _over(panel: Panel, frame: str) -> str:
     return f"OVER (PARTITION BY {listed(panel.keys)} ORDER BY {panel.day} {frame})"
 
 
-def _slide(rows: DataFrame, keep: Sequence[str], stats: Sequence[Trailing], source: _Source, panel: Panel) -> DataFrame:
+def _slide(
+    rows: DataFrame,
+    keep: Sequence[str],
+    stats: Sequence[Trailing],
+    source: _Source,
+    panel: Panel,
+    whole: Collection[str] = (),
+) -> DataFrame:
     """The columns in `keep` and `stats`, from one pass over each series.
 
     Spark aggregates a sliding frame afresh for every day, so overlapping windows would read the same days again and
     again. A metric's windows are instead cut into stretches that don't overlap, and put together from those. Counts
     are differences of running counts, which is cheaper still; sums are not, as one huge value would then spoil all
     later ones. Spreads are measured from the minimum of the nearest stretch that has values. That lies in every window
-    with any, so the level of a counter costs them no digits.
+    with any, so the level of a counter costs them no digits. That takes a list of each stretch's values, which the
+    `whole` metrics do without: their running sums are integers, and nothing spoils those.
     """
     parts, origins, totals = {}, {}, {}
 
@@ -144,6 +168,20 @@ def _slide(rows: DataFrame, keep: Sequence[str], stats: Sequence[Trailing], sour
         ends = sorted({s.days for s in stats if s.metric == stat.metric and s.statistic in shared_with})
         return [part(template, stat.metric, far, near + 1) for near, far in pairwise([0, *ends]) if far <= stat.days]
 
+    def deviation(count: str, distances: str, squares: str) -> str:
+        variance = f"({count} * {squares} - pow({distances}, 2)) / ({count} * ({count} - 1D))"
+        return f"if({count} > 1, sqrt({variance}), NULL)"
+
+    def whole_deviation(stat: Trailing, count: str) -> str:
+        total, squares = (
+            f"({part(sql, stat.metric, 'UNBOUNDED', 1)} - {part(sql, stat.metric, 'UNBOUNDED', stat.days + 1)})"
+            for sql in ("coalesce(sum(bigint({x})) {over}, 0)", "coalesce(sum(bigint({x}) * bigint({x})) {over}, 0)")
+        )
+        count, total, squares = (shared(origins, sql) for sql in (count, total, squares))
+        # Distances are taken from the whole part of the mean.
+        origin, distances = f"({total} DIV {count})", f"({total} % {count})"
+        return deviation(count, distances, f"double({squares} - {origin} * ({total} + {distances}))")
+
     def spread(stat: Trailing, count: str) -> str:
         longest = replace(stat, days=max(other.days for other in stats))
         origin = shared(origins, f"coalesce({listed(stretches(source.min, longest, _SPREADS))})")
@@ -160,7 +198,7 @@ def _slide(rows: DataFrame, keep: Sequence[str], stats: Sequence[Trailing], sour
         distances = total(source.distances)
         if stat.statistic == "excess":
             return f"{origin} - least({listed(lows)}, NULL) + try_divide({distances}, {count})"
-        return f"if({count} > 1, sqrt(({total(source.squares)} - pow({distances}, 2) / {count}) / ({count} - 1)), NULL)"
+        return deviation(count, distances, total(source.squares))
 
     def formula(stat: Trailing) -> str:
         if stat.statistic == "max":
@@ -172,7 +210,7 @@ def _slide(rows: DataFrame, keep: Sequence[str], stats: Sequence[Trailing], sour
         if stat.statistic == "count":
             return count
         if stat.statistic in _SPREADS:
-            return spread(stat, count)
+            return whole_deviation(stat, count) if stat.metric in whole else spread(stat, count)
         total = " + ".join(f"coalesce({name}, 0D)" for name in stretches(source.sum, stat, ["sum", "mean"]))
         value = f"({total}) / {count}" if stat.statistic == "mean" else total
         return f"if({so_far} > {too_old}, {value}, NULL)"

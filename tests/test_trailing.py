@@ -85,3 +85,14 @@ def test_any_entity_can_be_a_panel(spark):
     table = small_table(spark, rows, "row_id bigint, machine string, measured_on date, heat double")
     featured = with_trailing(table, [Trailing("heat", "sum", 2)], Panel(("machine",), day="measured_on"))
     assert values_of(featured, "heat_sum_2_days") == [None, 0, 1, 3, 5]
+
+
+def test_whole_numbers_get_their_exact_spread_without_lists_of_values(spark, capsys):
+    values = [400_000_000, 400_000_001, 400_000_003, None, -7, -7, -2, 0]
+    table = series(spark, [(day("03-01") + timedelta(offset), x) for offset, x in enumerate(values)])
+    featured = with_trailing(table, [Trailing("x", "std", 3)])
+    featured.explain()
+    assert "collect_list" not in capsys.readouterr().out
+    windows = ([x for x in values[max(0, end - 3) : end] if x is not None] for end in range(len(values)))
+    expected = [statistics.stdev(window) if len(window) > 1 else None for window in windows]
+    assert values_of(featured, "x_std_3_days") == pytest.approx(expected, rel=1e-14, abs=0)
