@@ -3,16 +3,18 @@
 Each merge gives the table that a full rebuild would, and applying it twice is the same as applying it once.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindlecast.functions.columns import add_columns, aggregate, array_of
+from spindlecast import settings
+from spindlecast.functions.columns import add_columns, aggregate, array_of, listed
 from spindlecast.functions.labels import fails_within
 from spindlecast.operators.labels import first_faults, label_by_first_fault
 from spindlecast.operators.ranking import first_per_group
-from spindlecast.operators.skew import lookup
+from spindlecast.operators.skew import heavy_keys, lookup
 from spindlecast.operators.trailing import Trailing, metrics_of, with_trailing
 from spindlecast.panel import DISKS
 from spindlecast.smart import USUAL_METRICS
@@ -24,6 +26,9 @@ from spindlecast.sources.telemetry import append_by_name
 # Of two readings of a disk and day, the one from the later of these sources wins.
 SOURCE_ORDER = (LOGS, TEST_LOGS, DAILY)
 
+# A disk's readings of a week compress well side by side, and a task that holds a week still writes few files.
+_WEEK = "unix_date(dt) DIV 7 AS _week"
+
 # A late row changes the features of a month, and a fault the labels of a disk's whole life, so those tables are stored
 # by month: days would multiply the folders without sparing any rewrite.
 _MONTH = "trunc(dt, 'month') AS month"
@@ -49,9 +54,30 @@ def _as_deliveries(sources: Mapping[str, DataFrame], metrics: Sequence[str]) ->
     )
 
 
+def _in_week_shards(rows: DataFrame, sized_like: DataFrame) -> DataFrame:
+    """Shuffle `rows` by `_week` and `_shard`, which cuts the disks of a large week into chunks."""
+    spark, sizes = rows.sparkSession, dict(sized_like.selectExpr(_WEEK).groupBy("_week").count().collect())
+    chunk = settings.chunk_rows(spark)
+    large = " ".join(f"WHEN {week} THEN {math.ceil(size / chunk)}" for week, size in sizes.items() if size > chunk)
+    n_shards = f"CASE _week {large} ELSE 1 END" if large else "1"
+    sharded = rows.selectExpr("*", _WEEK).selectExpr("*", f"pmod(hash({listed(DISKS.keys)}), {n_shards}) AS _shard")
+    return sharded.repartition(settings.tasks_for(spark, sum(sizes.values())), "_week", "_shard")
+
+
 def _latest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The winning row of each disk and day. One shuffle brings the rivals together and lays them out for writing.
+
+    A heavy disk is first cut to one row a day, so that it fits a task like any other.
+    """
     source_rank = f"array_position({array_of(map(repr, SOURCE_ORDER))}, source_table)"
-    return first_per_group(deliveries, DISKS.entity_day, [f"{source_rank} DESC", "file_day DESC", "row_id DESC"])
+    order = [f"{source_rank} DESC", "file_day DESC", "row_id DESC"]
+    candidates = ordinary = deliveries
+    if heavy := heavy_keys(deliveries, DISKS.keys):
+        ordinary = deliveries.where(f"NOT {heavy}")
+        candidates = ordinary.unionByName(first_per_group(deliveries.where(heavy), DISKS.entity_day, order))
+    # With the day first, the window's sort is also the one that the writer needs.
+    rivals = [DISKS.day, *DISKS.keys, "_week", "_shard"]
+    return first_per_group(_in_week_shards(candidates, ordinary), rivals, order).drop("_week", "_shard")
 
 
 def build_latest_readings(
@@ -59,7 +85,7 @@ def build_latest_readings(
 ) -> None:
     """Store the last delivered reading of each disk and day. `sources` maps names in `SOURCE_ORDER` to readings."""
     latest = _latest_deliveries(_as_deliveries(sources, metrics))
-    DatedTable(latest.sparkSession, location).write(latest)
+    DatedTable(latest.sparkSession, location, regroup=False).write(latest)
 
 
 def merge_latest_readings(
@@ -67,7 +93,7 @@ def merge_latest_readings(
 ) -> DataFrame:
     """Merge further readings into that table and return it. Stored rows keep their rank, so order does not matter."""
     arrived = _as_deliveries(sources, metrics)
-    table = DatedTable(arrived.sparkSession, location)
+    table = DatedTable(arrived.sparkSession, location, regroup=False)
     table.merge(arrived, lambda stored: _latest_deliveries(stored.unionByName(arrived)))
     return table.read(arrived.schema)
 

@@ -9,6 +9,7 @@ from spindlecast import Period, settings
 from spindlecast.operators import delivered
 from spindlecast.operators.trailing import trailing
 from spindlecast.plans import maintenance
+from spindlecast.sources.fleet import DAILY, LOGS
 from spindlecast.sources.scratch import materialize
 from spindlecast.sources.tables import DatedTable
 from tests.conftest import configured
@@ -80,3 +81,14 @@ def test_a_larger_fleet_gives_delivered_means_more_tasks_and_not_larger_ones(spa
             totals = delivered.delivered_totals(rows, ["x0"])
             delivered.with_delivered_means(rows, totals, means, Period.parse("2018-06"))
     assert largest[1] < 2 * largest[0]
+
+
+def test_readings_are_shuffled_once_on_their_way_into_the_table(spark, tmp_path):
+    rows, table = noise(spark), str(tmp_path)
+    resent = rows.where("row_id % 100 = 0").selectExpr("*", "dt AS file_day")
+    with configured(spark, {settings.CHUNK_ROWS: 2000}):
+        building = shuffled_bytes(spark, lambda: maintenance.build_latest_readings({LOGS: rows}, table, METRICS))
+        merging = shuffled_bytes(spark, lambda: maintenance.merge_latest_readings({DAILY: resent}, table, METRICS))
+    assert max(building, merging) < 1.8 * METRIC_BYTES
+    expected = [(row_id, LOGS if row_id % 100 else DAILY) for row_id in range(N_ROWS)]
+    assert sorted(rows_of(spark.read.parquet(table), "row_id", "source_table")) == expected
