@@ -4,10 +4,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from spindlecast.functions.columns import add_columns, aggregate, listed
+from spindlecast.functions.columns import add_columns, aggregate, array_of, listed
 from spindlecast.functions.labels import DAYS_TO_FAULT
 from spindlecast.operators.labels import dated_faults, first_faults
-from spindlecast.operators.profile import per_column
 from spindlecast.operators.skew import lookup
 from spindlecast.panel import DISKS
 from spindlecast.smart import HORIZON_DAYS, MIN_CORRELATION, MONTH_DAYS
@@ -78,13 +77,19 @@ def screen_by_correlation(labelled: DataFrame, features: Sequence[str], at_least
     """Each feature's Pearson correlation with the 0/1 `label`, over the rows that have the feature.
 
     It is null if either side is constant. `selected` marks the features whose correlation is `at_least` that strong.
-    With a 0/1 label it follows from each class's count, mean and variance, so one scan serves all features.
+    With a 0/1 label it follows from each class's count, mean and variance, so one scan serves all features. They are
+    stacked within that scan, as Spark updates a few narrow totals far faster than one row of hundreds.
     """
-    moments = {"n": "count({x})", "mean": "avg({x})", "variance": "var_pop({x})", "low": "min({x})", "high": "max({x})"}
-    classes = per_column(labelled, features, moments, by=["label"])
+    moments = {"n": "count(*)", "mean": "avg(x)", "variance": "var_pop(x)", "low": "min(x)", "high": "max(x)"}
+    # Before a plain `posexplode`, Spark would add a filter on the array's size, and so compute every feature twice.
+    values = (
+        labelled.selectExpr("label", f"{array_of(f'double({name})' for name in features)} AS all_values")
+        .selectExpr("label", "posexplode_outer(all_values) AS (feature_no, x)")
+        .where("x IS NOT NULL")
+    )
     totals = aggregate(
-        classes.withColumnRenamed("column_name", "feature"),
-        ["feature"],
+        aggregate(values, ["label", "feature_no"], moments),
+        ["feature_no"],
         {
             "n_rows": "sum(n)",
             "n_positive": "double(sum(n * label))",
@@ -95,10 +100,13 @@ def screen_by_correlation(labelled: DataFrame, features: Sequence[str], at_least
     )
     between = "gap * sqrt(try_divide(n_positive * (n_rows - n_positive), n_rows))"
     correlations = totals.selectExpr(
-        "feature", "n_rows", f"if(varies, try_divide({between}, hypot({between}, sqrt(within))), NULL) AS correlation"
+        "feature_no",
+        "n_rows",
+        f"if(varies, try_divide({between}, hypot({between}, sqrt(within))), NULL) AS correlation",
     )
-    names = labelled.sparkSession.range(1).selectExpr(f"explode(array({listed(map(repr, features))})) AS feature")
-    return names.join(correlations, "feature", "left").selectExpr(
+    numbered = f"posexplode({array_of(map(repr, features))}) AS (feature_no, feature)"
+    names = labelled.sparkSession.range(1).selectExpr(numbered)
+    return names.join(correlations, "feature_no", "left").selectExpr(
         "feature",
         "coalesce(n_rows, 0) AS n_rows",
         "correlation",

@@ -5,8 +5,11 @@ from collections.abc import Callable
 from contextlib import suppress
 from pathlib import Path
 
+import pytest
+
 from spindlecast import Period, settings
 from spindlecast.operators import delivered
+from spindlecast.operators.failures import screen_by_correlation
 from spindlecast.operators.trailing import trailing
 from spindlecast.plans import maintenance
 from spindlecast.sources.fleet import DAILY, LOGS
@@ -92,3 +95,14 @@ def test_readings_are_shuffled_once_on_their_way_into_the_table(spark, tmp_path)
     assert max(building, merging) < 1.8 * METRIC_BYTES
     expected = [(row_id, LOGS if row_id % 100 else DAILY) for row_id in range(N_ROWS)]
     assert sorted(rows_of(spark.read.parquet(table), "row_id", "source_table")) == expected
+
+
+def test_a_screen_needs_no_more_aggregates_for_many_features_than_for_one(spark, capsys):
+    labelled, n_variances = noise(spark).selectExpr(*METRICS, "int(x0 + x1 > 1) AS label"), []
+    for features in (METRICS[:1], METRICS):
+        screen = screen_by_correlation(labelled, features)
+        screen.explain()
+        n_variances.append(capsys.readouterr().out.count("var_pop"))
+    assert n_variances[0] == n_variances[1] > 0
+    expected = labelled.toPandas().corr()["label"].drop("label").to_dict()
+    assert dict(rows_of(screen, "feature", "correlation")) == pytest.approx(expected)
