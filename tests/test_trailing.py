@@ -94,5 +94,5 @@ def test_whole_numbers_get_their_exact_spread_without_lists_of_values(spark, cap
     featured.explain()
     assert "collect_list" not in capsys.readouterr().out
     windows = ([x for x in values[max(0, end - 3) : end] if x is not None] for end in range(len(values)))
-    expected = [statistics.stdev(window) if len(window) > 1 else None for window in windows]
-    assert values_of(featured, "x_std_3_days") == pytest.approx(expected, rel=1e-14, abs=0)
+    for window, found in zip(windows, values_of(featured, "x_std_3_days"), strict=True):
+        assert found == (pytest.approx(statistics.stdev(window), rel=1e-14, abs=0) if len(window) > 1 else None)
