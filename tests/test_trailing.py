@@ -3,6 +3,7 @@ import statistics
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from spindlecast import Panel
 from spindlecast.operators.trailing import (
@@ -16,7 +17,8 @@ from spindlecast.operators.trailing import (
 )
 from spindlecast.smart import MULTI_DAY_WINDOWS, UNSIGNED_WINDOWS, WINDOWS
 from spindlecast.sources.tables import small_table
-from tests.rows import day, readings, series, values_of
+from tests.conftest import configured
+from tests.rows import day, readings, rows_of, series, values_of
 
 pytestmark = pytest.mark.usefixtures("both_plans")
 
@@ -96,3 +98,16 @@ def test_whole_numbers_get_their_exact_spread_without_lists_of_values(spark, cap
     windows = ([x for x in values[max(0, end - 3) : end] if x is not None] for end in range(len(values)))
     for window, found in zip(windows, values_of(featured, "x_std_3_days"), strict=True):
         assert found == (pytest.approx(statistics.stdev(window), rel=1e-14, abs=0) if len(window) > 1 else None)
+
+
+def test_wanted_rows_get_the_same_digits_wherever_a_batch_ends(spark):
+    rng = random.Random(3)
+    days = [(disk, day("01-01") + timedelta(offset)) for disk in "abc" for offset in rng.sample(range(70), 40)]
+    rows = [(*key, rng.choice([None, 1e17, rng.uniform(-9, 9)]), rng.choice([None, -rng.random()])) for key in days]
+    table = readings(spark, rows + rows[::5] + [("d", "02-01", 1.0, None)], "x double, y double")
+    table = table.withColumn("model", F.expr("if(serial_number = 'b' AND day(dt) % 2 = 0, 2, 1)"))
+    stats = trailing("mean", ["x"]) + trailing("mean", ["y"], [2, 9]) + trailing("max", ["x", "y"], [3, 30])
+    expected = rows_of(with_trailing(table, stats).where("month(dt) = 2"))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert rows_of(with_trailing(table, stats, only="month(dt) = 2")) == expected
+        assert with_trailing(table, stats, only="month(dt) = 12").isEmpty()
