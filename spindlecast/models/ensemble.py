@@ -113,14 +113,15 @@ class TreeEnsemble:
         width = len(self.inputs)
 
         def running_totals(vectors: pa.Array) -> Iterator[np.ndarray]:
-            values = vectors.flatten().to_numpy(zero_copy_only=False)
-            row_starts = np.arange(len(vectors)) * width
-            total = np.zeros(len(vectors))
+            # Stored input by input, the values that the rows of one node ask for lie side by side in memory.
+            values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).T.copy()
+            rows, total = np.arange(len(vectors)), np.zeros(len(vectors))
             for depth, columns, thresholds, children, node_values in tables:
-                node = np.zeros(len(vectors), np.intp)
-                for _ in range(depth):
-                    goes_left = values.take(row_starts + columns.take(node)) <= thresholds.take(node)
-                    node = children.take(2 * node + goes_left)
+                starts, node = columns * len(rows), children.take(values[columns[0]] <= thresholds[0])
+                for _ in range(depth - 1):
+                    # No index is out of range; clipping is just quicker than checking that.
+                    inputs = values.take(starts.take(node, mode="clip") + rows, mode="clip")
+                    node = children.take(node + node + (inputs <= thresholds.take(node, mode="clip")), mode="clip")
                 total = total + node_values.take(node)
                 yield total
 

@@ -1,6 +1,7 @@
 """Risk scores for readings. Functions return the reading's identity and its score, usually as `pred`."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +12,7 @@ from spindlecast.operators.changes import with_previous_values
 from spindlecast.operators.delivered import with_previous_delivered
 from spindlecast.operators.disks import with_age
 from spindlecast.operators.skew import by_weight
-from spindlecast.operators.trailing import with_trailing, with_trailing_of_part
+from spindlecast.operators.trailing import with_trailing_of_part
 from spindlecast.panel import DISKS, Panel
 from spindlecast.period import Period
 from spindlecast.plans.history_tables import scored_set_with_history
@@ -60,15 +61,27 @@ def store_archive_scores(fleet: Fleet, forest: TreeEnsemble, location: str) -> D
 
 def boosted_scores(featured: DataFrame, boosted: TreeEnsemble, first_seen: DataFrame) -> DataFrame:
     """Score rows that have the model's metrics and trailing statistics; the disk's age comes from `first_seen`."""
-    inputs = HistoryInputs(boosted.inputs).derive(with_age(featured, first_seen), DISKS.identity)
-    return boosted.score(inputs, DISKS.identity)
+    return scores_with_known_age(with_age(featured, first_seen), boosted)
+
+
+def scores_with_known_age(featured: DataFrame, boosted: TreeEnsemble) -> DataFrame:
+    """`boosted_scores` for rows that have their `time_to_first` already."""
+    return boosted.score(HistoryInputs(boosted.inputs).derive(featured, DISKS.identity), DISKS.identity)
+
+
+def _with_age_and_trailing(
+    inputs: HistoryInputs, first_seen: DataFrame, only: str, rows: DataFrame, panel: Panel
+) -> DataFrame:
+    """A step of `by_weight`. The age is joined while the rows are narrow, and in the shuffle that the windows need."""
+    return with_trailing_of_part(with_age(rows, first_seen), inputs.trailing, panel, only)
 
 
 def boosted_archive_scores(fleet: Fleet, boosted: TreeEnsemble, first_seen: DataFrame, period: Period) -> DataFrame:
     """Score the archive's readings of `period`."""
     inputs = HistoryInputs(boosted.inputs)
     readings = fleet.logs(inputs.metrics, period.with_lead_in(inputs.lead_in_days))
-    return boosted_scores(with_trailing(readings, inputs.trailing).where(period.holds()), boosted, first_seen)
+    featured = by_weight(readings, partial(_with_age_and_trailing, inputs, first_seen, period.holds()))
+    return scores_with_known_age(featured, boosted)
 
 
 def archive_scores_of_both(
@@ -80,10 +93,10 @@ def archive_scores_of_both(
 
     def with_history(rows: DataFrame, panel: Panel) -> DataFrame:
         shifted = with_previous_values(rows, changes.metrics, LOOKBACK_DAYS, panel)
-        return with_trailing_of_part(shifted, history.trailing, panel)
+        return _with_age_and_trailing(history, first_seen, period.holds(), shifted, panel)
 
     readings = fleet.logs(metrics, period.with_lead_in(max(history.lead_in_days, LOOKBACK_DAYS)))
-    featured = with_age(by_weight(readings, with_history).where(period.holds()), first_seen)
+    featured = by_weight(readings, with_history)
     # The two models give some names different meanings, so the forest's sources wait in a struct.
     sources = [column for name in changes.metrics for column in (name, f"{name}_shift")]
     inputs = history.derive(featured, [f"struct({listed([*DISKS.identity, *sources])}) AS reading"])
@@ -104,5 +117,6 @@ def boosted_set_scores(
     """Score a test set's readings of `period` and `disk_models`, with the set and the archive as history."""
     inputs = HistoryInputs(boosted.inputs)
     readings = scored_set_with_history(fleet, inputs.metrics, period, test_set, inputs.lead_in_days)
-    featured = with_trailing(readings.where(f"model IN ({listed(disk_models)})"), inputs.trailing)
-    return boosted_scores(featured.where("to_score"), boosted, first_seen)
+    of_models = readings.where(f"model IN ({listed(disk_models)})")
+    featured = by_weight(of_models, partial(_with_age_and_trailing, inputs, first_seen, "to_score"))
+    return scores_with_known_age(featured, boosted)

@@ -143,3 +143,13 @@ def test_two_models_share_one_shuffle_of_the_readings(spark, tiny_folder, plan_o
     ages = materialize(first_seen(fleet.logs(())))
     plan = plan_of(archive_scores_of_both(fleet, *models, ages, Period.parse("2018-06")))
     assert plan.count("smart_logs.parquet") == plan.count("Exchange hashpartitioning") == 1
+
+
+def test_readings_are_not_shuffled_again_once_they_have_their_inputs(spark, tiny_folder, plan_of):
+    fleet, models = Fleet(spark, tiny_folder), (load_model(spark, tiny_folder, kind) for kind in (FOREST, BOOSTED))
+    ages = materialize(first_seen(fleet.logs(())))
+    with configured(spark, as_if_large(heavy_rows=100, chunk_rows=500)):
+        plan = plan_of(archive_scores_of_both(fleet, *models, ages, Period.parse("2018-06..2018-07")))
+    after_inputs, union, before = plan.partition("Union")
+    assert union and "Exchange" not in after_inputs
+    assert before.count("MapInArrow") == 1
