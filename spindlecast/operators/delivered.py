@@ -120,4 +120,6 @@ def with_delivered_means(rows: DataFrame, totals: DataFrame, means: Sequence[Tra
         return " + ".join(f"coalesce(_to_{end}.{mean.metric}_{part}, 0)" for end in ends if end <= mean.days)
 
     quotients = {mean.name: f"try_divide({total(mean, 'sum')}, {total(mean, 'count')})" for mean in means}
-    return lookup(rows, materialize(days.selectExpr(*DISKS.entity_day, *named(quotients))), DISKS.entity_day)
+    means_by_day = materialize(days.selectExpr(*DISKS.entity_day, *named(quotients)))
+    n_joining = settings.tasks_for(rows.sparkSession, (rows.count() + means_by_day.count()) * len(ends))
+    return lookup(rows, means_by_day, DISKS.entity_day, n_tasks=n_joining)

@@ -81,6 +81,7 @@ def lookup(
     spread_by: str = "row_id",
     sized_like: DataFrame | None = None,
     broadcast_bytes: int | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Join many `rows` per key to the few that `table` has for it; `how` is left, inner, left_semi or left_anti.
 
@@ -88,16 +89,25 @@ def lookup(
     threshold. A larger one is shuffled: heavy keys are then salted by the column `spread_by`, and only their table rows
     are repeated per salt. Key sizes are taken from `sized_like`, if given, in place of `rows`. Measuring reads the
     table once more, so store one that is costly to compute.
+
+    Spark sizes the tasks of a shuffled join by compressed bytes. Where rows are far larger in memory, ask for at least
+    `n_tasks`.
     """
+
+    def merge(many: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
+        if n_tasks:
+            many, few = many.repartition(n_tasks, *on), few.repartition(n_tasks, *on)
+        return many.join(few.hint("merge"), list(on), how)
+
     if _size_in_bytes(table) <= (broadcast_bytes or settings.broadcast_bytes(rows.sparkSession)):
         return rows.join(F.broadcast(table), list(keys), how)
     heavy = heavy_keys(rows if sized_like is None else sized_like, keys)
     if heavy is None:
-        return rows.join(table.hint("merge"), list(keys), how)
+        return merge(rows, table, keys)
     n_salts = min(_SALTS_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession), _MOST_SALTS)
     salted = rows.selectExpr("*", f"if({heavy}, pmod(hash({spread_by}), {n_salts}), 0) AS _salt")
     repeated = table.selectExpr("*", f"explode(sequence(0, if({heavy}, {n_salts - 1}, 0))) AS _salt")
-    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return merge(salted, repeated, [*keys, "_salt"]).drop("_salt")
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -10,10 +10,11 @@ from spindlecast.models.ensemble import TreeEnsemble
 from spindlecast.models.inputs import HistoryInputs, UnknownInputError
 from spindlecast.operators.alerts import as_alerts, first_crossings
 from spindlecast.operators.delivered import delivered_totals, with_delivered_means
+from spindlecast.operators.disks import with_age
 from spindlecast.operators.trailing import Trailing, deviation_name, metrics_of, trailing, with_deviations
 from spindlecast.panel import DISKS
 from spindlecast.period import Period
-from spindlecast.plans.scoring import boosted_scores
+from spindlecast.plans.scoring import scores_with_known_age
 from spindlecast.smart import THRESHOLD_MODELS, WINDOWS
 from spindlecast.sources.feed import DailyFeed
 from spindlecast.sources.tables import DatedTable
@@ -86,8 +87,10 @@ def stream_threshold_alerts(
         readings, totals = _advance(batch, inputs.metrics, inputs.trailing, f"model IN ({listed(disk_models)})")
         if (period := batch.period(first_day)) is None:
             return None
-        featured = with_delivered_means(_on_time(readings, period), totals, inputs.trailing, period)
-        crossings = first_crossings(boosted_scores(featured, boosted, first_seen), threshold)
+        # The age comes first, so that no row is shuffled or sorted once it has its means.
+        aged = with_age(_on_time(readings, period), first_seen)
+        featured = with_delivered_means(aged, totals, inputs.trailing, period)
+        crossings = first_crossings(scores_with_known_age(featured, boosted), threshold)
         alerted = alerts.read(_ALERT_SCHEMA).where(f"dt < DATE '{period.start}'")
         return as_alerts(crossings.join(alerted, list(DISKS.keys), "left_anti"), "pred")
 

@@ -106,3 +106,12 @@ def test_a_screen_needs_no_more_aggregates_for_many_features_than_for_one(spark,
     assert n_variances[0] == n_variances[1] > 0
     expected = labelled.toPandas().corr()["label"].drop("label").to_dict()
     assert dict(rows_of(screen, "feature", "correlation")) == pytest.approx(expected)
+
+
+def test_no_task_joins_more_than_a_chunk_of_readings_to_their_means(spark):
+    readings, means = noise(spark).selectExpr("*", "dt AS file_day"), trailing("mean", ["x0"], [3, 7])
+    with configured(spark, {settings.CHUNK_ROWS: 2000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        totals = delivered.delivered_totals(readings, ["x0"])
+        joined = delivered.with_delivered_means(readings, totals, means, Period.parse("2018-06"))
+        tasks = joined.selectExpr("*", "spark_partition_id() AS task").toPandas()["task"]
+    assert len(tasks) == N_ROWS and tasks.value_counts().max() <= 2000
