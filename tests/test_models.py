@@ -2,12 +2,13 @@ import math
 import random
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import RandomForestRegressor
 
 from spindlecast import settings
-from spindlecast.models import growth
+from spindlecast.models import ensemble, growth
 from spindlecast.models.anomaly import RarityModel
 from spindlecast.models.ensemble import BOOSTED, FOREST, LEAF, Tree, TreeEnsemble
 from spindlecast.models.inputs import BOOSTED_INPUTS, FOREST_INPUTS, ChangeInputs, HistoryInputs, UnknownInputError
@@ -42,6 +43,35 @@ def test_a_row_at_the_threshold_goes_left_and_null_counts_as_minus_one(spark):
     assert values_of(boosted, "pred") == pytest.approx([1 / (1 + math.exp(-total)) for total in totals])
 
 
+@pytest.mark.parametrize("most_masked_nodes", [0, 2_047])
+def test_masks_and_descent_both_give_the_totals_of_a_plain_walk(monkeypatch, most_masked_nodes):
+    rng, values = random.Random(5), [-math.inf, -1.0, 0.0, 0.5, 2.0, math.inf]
+
+    def random_tree(depth):
+        nodes, depths = [], [0]
+        for level in depths:
+            if level == depth or (level and rng.random() < 0.2):
+                nodes.append(("", 0.0, LEAF, LEAF, rng.random()))
+            else:
+                nodes.append((rng.choice(INPUTS), rng.choice(values), len(depths), len(depths) + 1, rng.random()))
+                depths += [level + 1] * 2
+        return Tree(*map(list, zip(*nodes)))
+
+    def walk(tree, row, node=0):
+        if tree.left_child[node] == LEAF:
+            return tree.node_value[node]
+        goes_left = row[INPUTS.index(tree.split_feature[node])] <= tree.threshold[node]
+        return walk(tree, row, (tree.left_child if goes_left else tree.right_child)[node])
+
+    monkeypatch.setattr(ensemble, "_MOST_MASKED_NODES", most_masked_nodes)
+    trees = tuple(random_tree(depth) for depth in (10, 0, 1, 3, 8, 9))
+    rows, expected = [rng.choices([*values, math.nan], k=3) for _ in range(1001)], [0.0] * 1001
+    running_totals = TreeEnsemble(FOREST, trees, INPUTS, ()).running_totals()
+    for tree, totals in zip(trees, running_totals(pa.array(rows)), strict=True):
+        expected = [total + walk(tree, row) for total, row in zip(expected, rows)]
+        assert totals.tolist() == expected
+
+
 def test_a_saved_model_loads_unchanged(spark, tiny_folder, tmp_path):
     boosted = load_model(spark, tiny_folder, BOOSTED)
     save_model(spark, str(tmp_path), boosted)
