@@ -6,6 +6,7 @@ cheap, scores cross the shuffle in arrays, one per size and band of scores, rath
 
 import math
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from spindlecast.sources.scratch import materialize
 # A band's edges are estimated from this many rows. With the most bands, edges take 8 kB per tree.
 _PROBES_PER_BAND = 50
 _MOST_BANDS = 1000
+# Bands grow in number with the rows, so several Arrow batches are packed together to keep the arrays long.
+_BATCHES_AT_ONCE = 8
 
 _PACKED = "n_trees int, band int, pred array<double>, n_positive array<int>, n_negative array<int>"
 
@@ -51,18 +54,18 @@ def _band_edges(forest: TreeEnsemble, vectors: DataFrame, n_rows: int, n_bands:
 
 
 def _packed_counts(forest: TreeEnsemble, vectors: DataFrame, edges: np.ndarray) -> DataFrame:
-    """Per batch of rows, size and band: the distinct scores and their class counts. Ties thus never pile up."""
-    running_totals = forest.running_totals()
+    """Per run of rows, size and band that it reaches: the distinct scores and their class counts."""
+    running_totals, at_once = forest.running_totals(), _BATCHES_AT_ONCE
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(pa.concat_batches, batched(batches, at_once)):
             is_positive = batch["label"].to_numpy(zero_copy_only=False) == 1
             for n_trees, total in enumerate(running_totals(batch["vector"]), 1):
                 means = total / n_trees
                 scores, counts = np.unique(means, return_counts=True)
                 positives = np.bincount(scores.searchsorted(means[is_positive]), minlength=len(scores))
                 offsets = np.r_[0, scores.searchsorted(edges[n_trees - 1]), len(scores)].astype(np.int32)
-                bands = np.arange(len(offsets) - 1, dtype=np.int32)
+                bands, offsets = np.flatnonzero(np.diff(offsets)).astype(np.int32), np.unique(offsets)
                 yield pa.record_batch(
                     {
                         "n_trees": np.full_like(bands, n_trees),

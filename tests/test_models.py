@@ -159,3 +159,11 @@ def test_a_rarity_score_does_not_depend_on_the_row_before(spark):
     rows = spark.range(9, numPartitions=1).selectExpr("id AS row_id", "array(64D, -1D, 0D)[int(id % 3)] AS x")
     model = RarityModel.fit(rows.where("x != 64"), ["x"])
     assert values_of(model.score(rows, ["row_id"]), "anomaly_score") == [math.log(4), 0, 0] * 3
+
+
+def test_the_size_curve_ships_nothing_for_a_band_without_scores(spark):
+    forest = TreeEnsemble(FOREST, (TREE,), ("x",), ())
+    vectors = spark.range(80, numPartitions=1).selectExpr("int(id % 2) AS label", "array(id % 5 - 1D) AS vector")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
+        packed = growth._packed_counts(forest, vectors, [[0.1, 0.2, 0.3, 0.4, 0.6, 0.7]]).collect()
+    assert [tuple(row)[1:] for row in packed] == [(2, [0.25], [8], [8]), (4, [0.5], [24], [24]), (6, [1], [8], [8])]
