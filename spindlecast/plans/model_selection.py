@@ -11,8 +11,9 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlecast.models.ensemble import BOOSTED
+from spindlecast.models.ensemble import BOOSTED, TreeEnsemble
 from spindlecast.models.growth import area_by_size
+from spindlecast.models.histograms import SharedGrowth
 from spindlecast.models.inputs import FOREST_INPUTS, ChangeInputs, HistoryInputs
 from spindlecast.models.training import BoostingSettings, ForestSettings, fit_boosted, fit_forest, training_matrix
 from spindlecast.operators.disks import with_age
@@ -24,13 +25,13 @@ from spindlecast.period import Period
 from spindlecast.plans.boosted_training import BoostedRun
 from spindlecast.plans.forest_training import LABELLED, fit_on, save_with_scores
 from spindlecast.plans.history_tables import archive_features
-from spindlecast.plans.reports import report_roc_area, report_splits
+from spindlecast.plans.reports import report_roc_area
 from spindlecast.plans.training_set import TrainingSet, inputs_with_full_history
 from spindlecast.smart import BOOSTED_VALIDATION, HORIZON_DAYS
 from spindlecast.sources import files
 from spindlecast.sources.fleet import Fleet
 from spindlecast.sources.model_store import save_feature_lists
-from spindlecast.sources.scratch import materialize
+from spindlecast.sources.scratch import materialize, temporary_tables
 from spindlecast.sources.tables import small_table, write_table
 from spindlecast.sources.telemetry import append_by_name
 
@@ -69,15 +70,21 @@ def choose_forest_depth(
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Fit a forest per depth limit and save the one that ranks the validation rows best. One row per depth."""
-    spark = tables.train.sparkSession
-    with training_matrix(tables.train, tables.inputs.names, tables.inputs.metrics) as matrix:
-        fits = map_in_parallel(spark, lambda depth: fit_forest(matrix, replace(settings, max_depth=depth)), depths)
-    forests = {depth: fit.model for depth, fit in zip(depths, fits)}
-    splits = {"train": tables.train, "validation": tables.validation}
-    areas = report_splits(
-        {f"{name}_{depth}": forests[depth].score(rows, ["label"]) for depth in depths for name, rows in splits.items()},
-        location,
-    )
+    spark, shared, deepest_first = tables.train.sparkSession, SharedGrowth(), sorted(depths, reverse=True)
+    with training_matrix(tables.train, tables.inputs.names, tables.inputs.metrics) as matrix, temporary_tables():
+
+        def fit(depth: int) -> TreeEnsemble:
+            return fit_forest(matrix, replace(settings, max_depth=depth), shared=shared).model
+
+        fitted = map(fit, deepest_first) if matrix.is_large else map_in_parallel(spark, fit, deepest_first)
+        forests = dict(zip(deepest_first, fitted))
+    areas, scored = {}, []
+    for name, rows in {"train": tables.train, "validation": tables.validation}.items():
+        scores = {f"{name}_{depth}": forest.score_column() for depth, forest in forests.items()}
+        areas |= dict.fromkeys(scores)
+        side_by_side = rows.select("label", *(score.alias(split) for split, score in scores.items()))
+        scored.append(side_by_side.unpivot("label", list(scores), "split", "pred"))
+    areas |= report_roc_area(append_by_name(scored), "split", location)
     chosen = best_of({depth: areas[f"validation_{depth}"] for depth in depths}) or min(depths)
     n_validation = save_with_scores(forests[chosen], tables.validation, location).count()
     return small_table(
